@@ -43,7 +43,7 @@ def _patches(points: DataFrame, side: float, level: int, name: str) -> DataFrame
         f"""named_struct(
             'cell', _cell,
             'place', struct(x, y),
-            'parent', struct(x >> {_SPLIT_BITS} AS x, y >> {_SPLIT_BITS} AS y),
+            'parent', struct(shiftright(x, {_SPLIT_BITS}) AS x, shiftright(y, {_SPLIT_BITS}) AS y),
             'lon', min(lon),
             'lat', min_by(lat, lon),
             'spread', hypot(max(lon) - min(lon), max(lat) - min(lat)))"""

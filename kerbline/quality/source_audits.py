@@ -59,6 +59,32 @@ def source_geometry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, lines, crashes)
 
 
+def measure_lines(features: DataFrame) -> DataFrame:
+    """Whether each feature's WKT is a valid line, and if so its size, extent and length."""
+    bounds = [
+        F.expr(f"array_{end}(vertices.{axis}) AS {end}_{axis}")
+        for end in ("min", "max")
+        for axis in ("lon", "lat")
+    ]
+    return (
+        features.select("fid", geometry.valid_line("geom").alias("geom"))
+        .withColumn("vertices", F.flatten(geometry.pieces("geom")))
+        .select(
+            "fid",
+            F.expr("geom IS NOT NULL AS is_valid"),
+            geometry.piece_count("geom").alias("piece_count"),
+            geometry.vertex_count("geom").alias("vertex_count"),
+            *bounds,
+            geometry.length_miles("geom").alias("length_miles"),
+        )
+    )
+
+
+def parse_line_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and measure every line of the centerline, repeated segment ids included."""
+    return measure_lines(Warehouse(spark, data_dir).table("street_segments"))
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact null, blank and length figures and a distinct estimate per column, in one scan."""
 
