@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is a definition of that name; estimates and learned models have none."""
+    return name in _FILES
+
+
 def expand(sql: str) -> str:
     """Fill in the definitions that a text includes."""
     return re.sub(r"\$\{(\w+)\}", lambda included: f"(\n{sql_definition(included[1])})", sql)

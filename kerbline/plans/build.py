@@ -70,7 +70,7 @@ def build_all_models(
     return reduce(DataFrame.unionByName, counts)
 
 
-def build_model(
+def _build_model(
     spark: SparkSession, data_dir: str, name: str, target_dir: str | None = None
 ) -> DataFrame:
     """Compute one model without storing its ancestors, replace its table and read it back."""
@@ -81,72 +81,72 @@ def build_model(
 
 def stg_collisions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stage the crash export: typed and renamed, without the crashes that lack coordinates."""
-    return build_model(spark, data_dir, "stg_collisions", target_dir)
+    return _build_model(spark, data_dir, "stg_collisions", target_dir)
 
 
 def stg_street_segments(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Stage the centerline: codes decoded, geometry validated, one row per segment."""
-    return build_model(spark, data_dir, "stg_street_segments", target_dir)
+    return _build_model(spark, data_dir, "stg_street_segments", target_dir)
 
 
 def stg_pavement(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stage the pavement inspections with their time, geometry and rating tier."""
-    return build_model(spark, data_dir, "stg_pavement", target_dir)
+    return _build_model(spark, data_dir, "stg_pavement", target_dir)
 
 
 def int_collisions_geocoded(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Match each crash to the nearest driveable segment within 0.001 degrees."""
-    return build_model(spark, data_dir, "int_collisions_geocoded", target_dir)
+    return _build_model(spark, data_dir, "int_collisions_geocoded", target_dir)
 
 
 def int_crash_factors_unpivoted(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """List the factor named for each vehicle of each crash."""
-    return build_model(spark, data_dir, "int_crash_factors_unpivoted", target_dir)
+    return _build_model(spark, data_dir, "int_crash_factors_unpivoted", target_dir)
 
 
 def dim_street_segments(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Build the dimension of driveable segments and their design."""
-    return build_model(spark, data_dir, "dim_street_segments", target_dir)
+    return _build_model(spark, data_dir, "dim_street_segments", target_dir)
 
 
 def dim_intersections(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Build the dimension of points at which differently named streets meet."""
-    return build_model(spark, data_dir, "dim_intersections", target_dir)
+    return _build_model(spark, data_dir, "dim_intersections", target_dir)
 
 
 def fct_crashes_enriched(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Build the crash fact: date, position, segment and casualties of each matched crash."""
-    return build_model(spark, data_dir, "fct_crashes_enriched", target_dir)
+    return _build_model(spark, data_dir, "fct_crashes_enriched", target_dir)
 
 
 def fct_crash_factors(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Build the junction of crashes and their distinct contributing factors."""
-    return build_model(spark, data_dir, "fct_crash_factors", target_dir)
+    return _build_model(spark, data_dir, "fct_crash_factors", target_dir)
 
 
 def rpt_dangerous_corridors(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Rank segments by severity score, each with its three most cited factors."""
-    return build_model(spark, data_dir, "rpt_dangerous_corridors", target_dir)
+    return _build_model(spark, data_dir, "rpt_dangerous_corridors", target_dir)
 
 
 def rpt_factor_contributions(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Compare each road attribute's crashes per segment, by factor, with the network's."""
-    return build_model(spark, data_dir, "rpt_factor_contributions", target_dir)
+    return _build_model(spark, data_dir, "rpt_factor_contributions", target_dir)
