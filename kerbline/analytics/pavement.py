@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geometry
 from kerbline.functions.names import STREET, borough_key, label, street_keys
+from kerbline.functions.numbers import digest
 from kerbline.operators.asof import as_of_day
-from kerbline.operators.lineage import materialize
+from kerbline.operators.lineage import materialize_all
 from kerbline.operators.skew import spread_join
 from kerbline.operators.spatial import lines_along
 from kerbline.plans.warehouse import Warehouse
@@ -16,11 +17,6 @@ LINK_RADIUS = 0.0002
 UNRATED = "unrated"
 
 
-def _digest(name: str) -> Column:
-    """A short key for a line. Stretches are inspected again and again, but are linked only once."""
-    return F.unhex(F.md5("geom")).alias(name)
-
-
 def _newest_rating() -> Column:
     """The latest dated rating, and the lowest of those at that time; combine these with ``max``."""
     rating = F.expr("struct(inspection_time, -system_rating AS negated, rating_tier)")
@@ -29,13 +25,16 @@ def _newest_rating() -> Column:
 
 
 def _linked_ratings(segments: DataFrame, inspections: DataFrame, *per: str) -> DataFrame:
-    """Per segment and ``per`` columns: the number of linked inspections and the newest rating."""
+    """Per segment and ``per`` columns: the number of linked inspections and the newest rating.
+
+    A stretch is inspected again and again, but each distinct line is linked only once.
+    """
     segments, inspections = (rows.where("geom IS NOT NULL") for rows in (segments, inspections))
-    shapes = materialize(segments.select("segment_id", _digest("shape"), "geom"))
-    lines = materialize(
+    shapes, lines = materialize_all(
+        segments.select("segment_id", digest("geom").alias("shape"), "geom"),
         inspections.groupBy("geom", *per)
         .agg(F.count("*").alias("link_count"), _newest_rating())
-        .select("*", _digest("line"))
+        .select("*", digest("geom").alias("line")),
     )
     links = lines_along(
         shapes.select("shape", "geom").distinct(),
@@ -101,10 +100,11 @@ def ratings_at_crashes(
     matched: DataFrame, segments: DataFrame, inspections: DataFrame
 ) -> DataFrame:
     """Each crash with its segment's newest rating from that day or before, however old."""
-    history = _linked_ratings(
-        segments, inspections.withColumn("day", F.to_date("inspection_time")), "day"
-    ).where("rating_tier IS NOT NULL")
-    crashes = materialize(matched.selectExpr("collision_id", "segment_id", "crash_date AS day"))
+    by_day = inspections.withColumn("day", F.to_date("inspection_time"))
+    crashes, history = materialize_all(
+        matched.selectExpr("collision_id", "segment_id", "crash_date AS day"),
+        _linked_ratings(segments, by_day.dropna(subset=["day", "rating_tier"]), "day"),
+    )
     return as_of_day(crashes, history, ["segment_id"], "day", ["collision_id"]).select(
         "collision_id",
         "segment_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.names import STREET, street_keys
 from kerbline.operators.asof import as_of_day
-from kerbline.operators.lineage import materialize
+from kerbline.operators.lineage import materialize_all
 from kerbline.operators.skew import spread_join
 from kerbline.plans.warehouse import Warehouse
 
@@ -32,12 +32,9 @@ def crashes_around_permits(
     Both counts are differences of the street's running total, which is looked up on three days.
     So a permit costs the same however long it runs and however many crashes its street has.
     """
-    streets = materialize(
-        segments.withColumns(street_keys("borough", "full_street_name")).select(
-            "segment_id", *STREET
-        )
-    )
-    works = materialize(
+    named = segments.withColumns(street_keys("borough", "full_street_name"))
+    streets, works = materialize_all(
+        named.select("segment_id", *STREET),
         permits.where("work_end_date >= work_start_date")
         .withColumns(street_keys("boroughname", "onstreetname"))
         .selectExpr(
@@ -45,7 +42,7 @@ def crashes_around_permits(
             *STREET,
             "unix_date(work_end_date) AS last_day",
             "datediff(work_end_date, work_start_date) + 1 AS work_days",
-        )
+        ),
     )
     probes = works.selectExpr("*", "explode(array(0, 1, 2)) AS periods_back").selectExpr(
         "permit_id", *STREET, "periods_back", "last_day - periods_back * work_days AS day"

@@ -39,6 +39,7 @@ def _street_lines(segments: DataFrame) -> DataFrame:
 def _steps(lines: DataFrame) -> DataFrame:
     """Each segment once per direction of travel, with the step that continues it, if any.
 
+    Step 2n runs along the line of segment n from side 0 to side 1, and step 2n + 1 runs back.
     A street continues where exactly two of its segments end; it stops at a dead end or a fork.
     """
     ends = lines.selectExpr(
@@ -56,15 +57,13 @@ def _steps(lines: DataFrame) -> DataFrame:
         .where("tips = 2")
         .selectExpr("stack(2, one, other, other, one) AS (leaving, entering)")
         .selectExpr(
-            "struct(leaving.segment_id, leaving.side = 1 AS forward) AS step",
-            "struct(entering.segment_id, entering.side = 0 AS forward) AS next",
+            "2 * leaving.segment_id + 1 - leaving.side AS step",
+            "2 * entering.segment_id + entering.side AS next",
         )
     )
-    return (
-        lines.selectExpr("segment_id", "length", "explode(array(true, false)) AS forward")
-        .selectExpr("struct(segment_id, forward) AS step", "length")
-        .join(joints, "step", "left")
-    )
+    both_ways = "explode(array(2 * segment_id, 2 * segment_id + 1)) AS step"
+    steps = lines.selectExpr("full_street_name AS area", "length", both_ways)
+    return steps.join(joints, "step", "left")
 
 
 def street_routes(segments: DataFrame) -> DataFrame:
@@ -75,12 +74,16 @@ def street_routes(segments: DataFrame) -> DataFrame:
     """
     lines = materialize(_street_lines(segments))
     walks = chain_positions(_steps(lines)).selectExpr(
-        "step.segment_id", "step.forward AS is_reversed", "anchor", "distance AS from_mile"
+        "shiftright(step, 1) AS segment_id",
+        "step % 2 = 0 AS is_reversed",
+        "anchor",
+        "distance AS from_mile",
     )
-    placed = first_per_key(walks, ["segment_id"], "anchor")
+    # Where both walks end in the same segment, mileposts follow the way its line is drawn.
+    placed = first_per_key(walks, ["segment_id"], "anchor ^ 1")
     return lines.join(placed, "segment_id").selectExpr(
         "segment_id",
-        "anchor.segment_id AS route_id",
+        "shiftright(anchor, 1) AS route_id",
         "full_street_name",
         "geom",
         "from_mile",
@@ -112,7 +115,7 @@ def _mileposts(crashes: DataFrame, routes: DataFrame) -> DataFrame:
         geometry.distance_to_edge().alias("distance"),
         F.greatest(F.col("from_mile") + offset, F.lit(0.0)).alias("milepost"),
     )
-    return first_per_key(candidates, [*site, SALT], "struct(distance, milepost)")
+    return first_per_key(candidates, [*site, SALT], "distance, milepost")
 
 
 def harmful_stretches(

@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.crashes import cited_factors, harm_totals, severity
@@ -25,20 +25,25 @@ def _borough_and_year() -> list[Column]:
 def casualty_cube(matched: DataFrame) -> DataFrame:
     """Crashes, segments and casualties for all subtotals of borough, road class and year.
 
-    Crashes are totalled per segment and year first; only those totals are repeated eight times.
+    A segment has one borough and one class, so segment counts add up over both. Only the years
+    have to be rolled up per segment, and nothing needs a distinct count.
     """
-    dimensions = ["borough", "roadway_type", "crash_year"]
+    road = ["borough", "roadway_type"]
     casualties = ("persons_killed", "persons_injured")
+    crashes = F.sum("crash_count").alias("crash_count")
+    harm = [F.sum(name).alias(name) for name in (*casualties, "total_severity")]
     return (
         matched.groupBy("segment_id", "roadway_type", *_borough_and_year())
         .agg(*harm_totals(), *[F.sum(F.zeroifnull(name)).alias(name) for name in casualties])
-        .cube(*dimensions)
-        .agg(
-            F.sum("crash_count").alias("crash_count"),
-            F.count_distinct("segment_id").alias("segment_count"),
-            *[F.sum(name).alias(name) for name in (*casualties, "total_severity")],
-        )
-        .fillna(ALL, dimensions)
+        .withColumn("first_year", F.min("crash_year").over(Window.partitionBy("segment_id")))
+        .selectExpr("*", f"explode(array(crash_year, '{ALL}')) AS period")
+        .groupBy(*road, "period")
+        .agg(crashes, F.expr("count_if(crash_year IN (period, first_year)) AS segments"), *harm)
+        .cube(*road, "period")
+        .agg(crashes, F.sum("segments").alias("segment_count"), *harm)
+        .where("period IS NOT NULL")
+        .withColumnRenamed("period", "crash_year")
+        .fillna(ALL, road)
     )
 
 

@@ -1,4 +1,4 @@
-"""Totals, sketches, exact quotients and number formatting."""
+"""Totals, sketches, digests, exact quotients and number formatting."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def distinct_sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.when(is_complete, F.xxhash64(*columns)), _SKETCH_BITS)
 
 
+def digest(text: Column | str) -> Column:
+    """Sixteen bytes that stand for a long text as the key of a join or a group."""
+    return F.unhex(F.md5(text))
+
+
 def wide_product(left: Column, right: Column) -> Column:
     """The exact product of two counts, which may not fit in 64 bits."""
     return left.cast(_WIDE_INTEGER) * right.cast(_WIDE_INTEGER)

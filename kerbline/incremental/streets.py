@@ -13,6 +13,7 @@ from kerbline.operators.dedupe import last_per_key
 from kerbline.operators.lineage import materialize
 from kerbline.operators.spatial import line_edges, points_around
 from kerbline.plans.warehouse import Warehouse
+from kerbline.session import side_by_side
 from kerbline.sources.store import TableStore
 
 _EDIT_COLUMNS = ("edit_id", "effective_date", "is_retired")
@@ -167,6 +168,8 @@ def rematch_after_street_edits(
 ) -> DataFrame:
     """List the crashes that centerline edits give another segment, and correct their matches."""
     warehouse, store = Warehouse(spark, data_dir), TableStore(spark, target_dir)
-    matches = CrashMatches(store, warehouse.table("stg_collisions")).start_from(warehouse.segments)
-    history = merge_street_edits(spark, data_dir, store.folder)
+    matches = CrashMatches(store, warehouse.table("stg_collisions"))
+    with side_by_side(spark) as start:
+        start(matches.start_from, warehouse.segments)
+        history = merge_street_edits(spark, data_dir, store.folder)
     return matches.move_to(driveable_segments(history.where("is_current")))

@@ -6,14 +6,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import minute_of_day
 
-ROAD_DESIGN = (
-    "roadway_type",
-    "speed_limit",
-    "number_of_travel_lanes",
-    "bike_lane",
-    "one_way",
-    "borough",
-)
 _HASHED_FEATURES = 4096
 
 
@@ -34,7 +26,7 @@ def with_calendar(crashes: DataFrame) -> DataFrame:
     )
 
 
-def hashed(rows: DataFrame) -> DataFrame:
-    """Add ``features`` for the ``terms``. Hashing needs no pass over the data and no vocabulary."""
+def hashed(rows: DataFrame, row_terms: Column) -> DataFrame:
+    """Add the terms as ``features``. Hashing needs no pass over the data and no vocabulary."""
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hashing.transform(rows)
+    return hashing.transform(rows.withColumn("terms", row_terms))

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 from kerbline.functions import geometry
 from kerbline.functions.crashes import is_harmful
 from kerbline.functions.numbers import overall
-from kerbline.learning.features import ROAD_DESIGN, terms
+from kerbline.learning.features import terms
 from kerbline.models import marts
 from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
 from kerbline.plans.warehouse import Warehouse
 
+ROAD_DESIGN = (
+    "roadway_type",
+    "speed_limit",
+    "number_of_travel_lanes",
+    "bike_lane",
+    "one_way",
+    "borough",
+)
 # The multipliers are not unique, since one attribute's can be scaled against another's. A penalty
 # worth this many crashes lets the solver pick one set, and moves no total by more than a trace.
 _TIE_BREAK_CRASHES = 1e-3

@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.crashes import FACTOR_COLUMNS, cited_factors, named_factor, severity_score
-from kerbline.learning.features import ROAD_DESIGN, hashed, terms, with_calendar
+from kerbline.learning.features import hashed, terms, with_calendar
 from kerbline.operators.lineage import materialize
 from kerbline.plans.warehouse import Warehouse
 
 # Crashes before this day are learned from.
 HOLDOUT_START = date(2024, 1, 1)
+# Speed limit and lanes mostly repeat the road class, and naive Bayes would count them again.
+_SITUATION = ("roadway_type", "is_harmful", "hour", "is_weekend", "season")
 
 
 def score_injury_risk(matched: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Logistic regression of harm on road design, time, vehicles and the factors cited."""
-    vehicles = F.size(F.array_compact(F.array(*FACTOR_COLUMNS)))
-    inputs = terms(*ROAD_DESIGN, "hour", "is_weekend", "vehicles", "factor_1")
+    """Logistic regression of harm on road design, time, vehicles and the factors cited.
+
+    Crashes that are alike in all inputs are one weighted example, so the solver's passes grow with
+    the variety of crashes and not with their number.
+    """
+    traits = ("roadway_type", "speed_limit", "hour", "is_weekend", "vehicles", "factor_1")
+    vehicles = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in FACTOR_COLUMNS))
     crashes = materialize(
         with_calendar(matched)
         .withColumn("vehicles", vehicles)
@@ -29,18 +35,26 @@ def score_injury_risk(matched: DataFrame, holdout_start: date = HOLDOUT_START) -
             "collision_id",
             (severity_score() > 0).alias("is_harmful"),
             (F.col("crash_date") >= holdout_start).alias("is_held_out"),
-            F.concat(inputs, cited_factors()).alias("terms"),
+            cited_factors().alias("factors"),
+            *traits,
         )
     )
-    training = crashes.where("NOT is_held_out AND is_harmful IS NOT NULL")
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        return hashed(rows, F.concat(terms(*traits), "factors"))
+
+    examples = materialize(
+        crashes.where("NOT is_held_out AND is_harmful IS NOT NULL")
+        .groupBy(*traits, "factors", F.expr("double(is_harmful) AS label"))
+        .count()
+    )
     held_out = crashes.where("is_held_out")
-    if training.isEmpty():
+    if examples.isEmpty():
         return held_out.selectExpr("collision_id", "is_harmful", "0.5D AS probability")
-    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=50, tol=1e-4)
-    model = regression.fit(hashed(training.selectExpr("terms", "double(is_harmful) AS label")))
-    return model.transform(hashed(held_out)).select(
-        "collision_id", "is_harmful", vector_to_array(F.col("probability"))[1].alias("probability")
-    )
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.01, tol=1e-4)
+    scored = regression.fit(encoded(examples)).transform(encoded(held_out))
+    chance = vector_to_array(F.col("probability"))[1]
+    return scored.select("collision_id", "is_harmful", chance.alias("probability"))
 
 
 def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +62,22 @@ def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_injury_risk(Warehouse(spark, data_dir).crashes)
 
 
-def suggest_factors(matched: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Naive Bayes for the first factor, from road class, time and harm, in one pass of counting.
+def _likeliest_factors(examples: DataFrame, situations: DataFrame) -> DataFrame:
+    """Add a ``predicted_factor`` to each situation, learned from counted examples."""
+    if examples.isEmpty():
+        return situations.withColumn("predicted_factor", F.lit(None).cast("string"))
+    traits = terms(*[f"situation.{name}" for name in _SITUATION])
+    numbering = StringIndexer(inputCol="reported_factor", outputCol="label")
+    stages = [numbering, NaiveBayes(weightCol="count", smoothing=0.1)]
+    numbered, model = Pipeline(stages=stages).fit(hashed(examples, traits)).stages
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_factor")
+    predicted = model.transform(hashed(situations, traits))
+    named = naming.setLabels(numbered.labels).transform(predicted)
+    return named.select("situation", "predicted_factor")
 
-    Speed limit and lanes mostly repeat the road class, which naive Bayes would count twice.
-    """
+
+def suggest_factors(matched: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
+    """Naive Bayes for the first factor, from road class, time and harm."""
     crashes = materialize(
         with_calendar(matched)
         .withColumn("is_harmful", severity_score() > 0)
@@ -60,21 +85,16 @@ def suggest_factors(matched: DataFrame, holdout_start: date = HOLDOUT_START) ->
             "collision_id",
             named_factor(F.col("factor_1")).alias("reported_factor"),
             (F.col("crash_date") >= holdout_start).alias("is_held_out"),
-            terms("roadway_type", "is_harmful", "hour", "is_weekend", "season").alias("terms"),
+            F.struct(*_SITUATION).alias("situation"),
         )
     )
-    training = crashes.where("NOT is_held_out AND reported_factor IS NOT NULL")
-    if training.isEmpty():
-        predicted = crashes.withColumn("predicted_factor", F.lit(None).cast("string"))
-    else:
-        numbering = StringIndexer(inputCol="reported_factor", outputCol="label")
-        fitted = Pipeline(stages=[numbering, NaiveBayes(smoothing=0.1)]).fit(hashed(training))
-        numbered, model = fitted.stages
-        naming = IndexToString(
-            inputCol="prediction", outputCol="predicted_factor", labels=numbered.labels
-        )
-        predicted = naming.transform(model.transform(hashed(crashes)))
-    return predicted.select("collision_id", "reported_factor", "predicted_factor")
+    counts = materialize(crashes.groupBy("situation", "reported_factor", "is_held_out").count())
+    examples = counts.where("NOT is_held_out AND reported_factor IS NOT NULL")
+    # The traits take few values each and make at most 5,625 situations, whatever the data.
+    answers = F.broadcast(_likeliest_factors(examples, counts.select("situation").distinct()))
+    return crashes.join(answers, "situation").select(
+        "collision_id", "reported_factor", "predicted_factor"
+    )
 
 
 def predict_missing_factor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from kerbline.models.codes import DRIVEABLE_TYPES
 
 def driveable_segments(segments: DataFrame) -> DataFrame:
     """The staged segments that motor vehicles use, with their design attributes."""
-    return segments.where(F.col("roadway_type").isin(*DRIVEABLE_TYPES)).select(
+    return segments.where(F.col("roadway_type").isin(*DRIVEABLE_TYPES)).selectExpr(
         "segment_id",
         "roadway_type",
         "geom",

@@ -1,28 +1,21 @@
 """Keeping one row per key.
 
-These are aggregations rather than windows: each task reduces its own rows before the shuffle, so a
-key with millions of versions costs one row per task. ``order`` must never be null, and rows that
-are equal in key and order must be copies of each other.
+Spark turns a filter on the first row of a window into a limit that each task applies before the
+shuffle, so a key with millions of versions costs one row per task. Rows that are equal in key and
+``order`` must be copies of each other.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key, the row with the lowest ``order``."""
-    return _one_per_key(rows, keys, order, "min_by")
+    """For each key, the first row by ``order``, which is written as after ``ORDER BY``."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key, the row with the highest ``order``."""
-    return _one_per_key(rows, keys, order, "max_by")
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
-    # One aggregate per column, not one over a struct, lets Spark prune the unused ones.
-    others = [name for name in rows.columns if name not in keys]
-    picked = [F.expr(f"{pick}({name}, {order}) AS {name}") for name in others]
-    return rows.groupBy(*keys).agg(*picked).selectExpr(*rows.columns)
+def last_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """For each key, the row with the highest value of a column."""
+    return first_per_key(rows, keys, f"{column} DESC")

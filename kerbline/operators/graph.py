@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.dedupe import first_per_key
-from kerbline.operators.graph_steps import local_distances, local_roots
+from kerbline.operators.graph_steps import local_chains, local_distances, local_roots
 from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
 
@@ -91,38 +91,41 @@ def shortest_distances(
         )
         # A distance already passed on has no found_in, and so wins a tie against a new offer.
         candidates = offers.unionByName(known.drop("found_in"), allowMissingColumns=True)
-        known = materialize(first_per_key(candidates, ["node"], "struct(distance, found_in)"))
+        known = materialize(first_per_key(candidates, ["node"], "distance, found_in"))
 
 
-def chain_positions(steps: DataFrame) -> DataFrame:
+def chain_positions(steps: DataFrame, share_size: int = SHARE_SIZE) -> DataFrame:
     """``step``, its chain's ``anchor``, and the ``distance`` from the step's end to the anchor's.
 
-    Each ``step`` has a ``length`` and names the ``next`` one, or null; no two name the same. The
-    anchor is the last step of an open chain and the lowest step of a ring. Every pass doubles how
-    far each step has looked ahead, so a chain of n steps takes log2(n) passes.
+    Each ``step`` is a number, has a ``length`` and an ``area``, and names the ``next`` one or null;
+    no two name the same. The anchor is the last step of an open chain and the lowest step of a
+    ring. Chains that leave their share are finished by pointer jumping, in log2(n) passes.
     """
+    schema = """step long, length double, next long, seen double,
+                anchor long, is_end boolean, to_anchor double"""
     state = materialize(
-        steps.selectExpr(
-            "step",
-            "next",
-            "length",
-            "length AS seen",
-            "named_struct('continues', next IS NOT NULL, 'step', step) AS anchor",
-            "length AS to_anchor",
-            "next IS NOT NULL AS moved",
-        )
+        steps.hint("rebalance", "area")
+        .sortWithinPartitions("area")
+        .select("step", "next", "length")
+        .mapInArrow(partial(local_chains, size=share_size), schema)
+        .withColumn("moved", F.col("next").isNotNull())
     )
     while not state.where("moved").isEmpty():
-        ahead = state.selectExpr("step AS next", "struct(next, seen, anchor, to_anchor) AS ahead")
-        jumped = state.join(ahead, "next").selectExpr(
-            "step",
-            "ahead.next AS next",
-            "length",
-            "seen + ahead.seen AS seen",
-            "least(anchor, ahead.anchor) AS anchor",
-            "if(ahead.anchor < anchor, seen + ahead.to_anchor, to_anchor) AS to_anchor",
-            "ahead.anchor < anchor AS moved",
+        ahead = state.selectExpr("step AS next", "struct(*) AS ahead")
+        jumped = (
+            state.join(ahead, "next")
+            .withColumn("moved", F.expr("ahead.is_end OR ahead.anchor < anchor"))
+            .selectExpr(
+                "step",
+                "length",
+                "ahead.next",
+                "seen + ahead.seen AS seen",
+                "if(moved, ahead.anchor, anchor) AS anchor",
+                "ahead.is_end",
+                "if(moved, seen + ahead.to_anchor, to_anchor) AS to_anchor",
+                "moved",
+            )
         )
         arrived = state.where("next IS NULL").withColumn("moved", F.lit(False))
         state = materialize(jumped.unionByName(arrived))
-    return state.selectExpr("step", "anchor.step AS anchor", "to_anchor - length AS distance")
+    return state.selectExpr("step", "anchor", "to_anchor - length AS distance")

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Ship these functions with the tasks, so that executors need not have the package installed.
@@ -76,3 +77,34 @@ def local_distances(links: pa.Table, seeds: pa.Table, limit: float) -> pa.Table:
     reached = np.flatnonzero(np.isfinite(best))
     share = pa.repeat(seeds["share"][0], reached.size)
     return pa.table({"node": nodes.take(reached), "distance": best[reached], "share": share})
+
+
+def local_chains(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Per share of steps, follow each chain until it ends, closes or leaves the share.
+
+    A step learns where it got to (``next``), the length ``seen`` on the way, and the best
+    ``anchor`` passed: the chain's end if that was reached, and else the lowest step.
+    """
+    for steps in _shares(batches, size):
+        ahead = pc.index_in(steps["next"], steps["step"]).fill_null(-1).to_numpy().copy()
+        anchor, seen = steps["step"].to_numpy().copy(), steps["length"].to_numpy().copy()
+        is_end, to_anchor = steps["next"].is_null().to_numpy(), seen.copy()
+        last_seen = np.arange(steps.num_rows)
+        for _ in range(steps.num_rows.bit_length()):
+            own = np.flatnonzero(ahead >= 0)
+            onto = ahead[own]
+            better = is_end[onto] | (anchor[onto] < anchor[own])
+            to_anchor[own] = np.where(better, seen[own] + to_anchor[onto], to_anchor[own])
+            anchor[own] = np.where(better, anchor[onto], anchor[own])
+            seen[own] += seen[onto]
+            is_end[own], last_seen[own], ahead[own] = is_end[onto], last_seen[onto], ahead[onto]
+        followed = {
+            "step": steps["step"],
+            "length": steps["length"],
+            "next": steps["next"].take(last_seen),
+            "seen": seen,
+            "anchor": anchor,
+            "is_end": is_end,
+            "to_anchor": to_anchor,
+        }
+        yield from pa.table(followed).to_batches()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from kerbline.session import side_by_side
 from kerbline.sources import files
 
 
@@ -12,7 +13,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     ``checkpoint()`` because later steps can prune its columns, and because Spark then plans joins
     from its real size instead of an estimate that is multiplied on every pass of a loop.
     """
-    spark = rows.sparkSession
-    path = files.join(files.scratch_folder(spark), "rows")
+    return _write_and_read(rows, files.scratch_folder(rows.sparkSession))
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize results that don't depend on each other, side by side."""
+    spark = tables[0].sparkSession
+    with side_by_side(spark) as start:
+        written = [start(_write_and_read, rows, files.scratch_folder(spark)) for rows in tables]
+    return [each.result() for each in written]
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = files.join(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

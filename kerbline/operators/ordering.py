@@ -26,6 +26,11 @@ def _summaries(sliced: DataFrame, *aggregates: Column) -> list[Row]:
     return sorted(sliced.groupBy(_SLICE).agg(*aggregates).collect(), key=lambda row: row[_SLICE])
 
 
+def _one_task_per_slice(sliced: DataFrame, summaries: Sequence[Row]) -> DataFrame:
+    """Hashing the slice numbers would give some tasks several slices and others none."""
+    return sliced.repartitionById(summaries[-1][_SLICE] + 1 if summaries else 1, _SLICE)
+
+
 def _from_slice_before(summaries: Sequence[Row], values: Sequence) -> Column:
     """For each row, the value that belongs to the slice before its own; null in the first."""
     handed_on = {row[_SLICE]: value for row, value in zip(summaries[1:], values, strict=False)}
@@ -46,7 +51,8 @@ def running_totals(
         opening = F.zeroifnull(_from_slice_before(summaries, closing))
         return opening + F.sum(F.zeroifnull(totals[name])).over(so_far)
 
-    return sliced.withColumns({name: total(name) for name in totals}).drop(_SLICE)
+    added = {name: total(name) for name in totals}
+    return _one_task_per_slice(sliced, summaries).withColumns(added).drop(_SLICE)
 
 
 def rank_by(rows: DataFrame, key: str, score: str, name: str) -> DataFrame:
@@ -76,4 +82,5 @@ def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         handed_on = _from_slice_before(summaries, [row["last"][name] for row in summaries])
         return F.when(opens_slice, handed_on).otherwise(F.lag(name).over(in_slice))
 
-    return sliced.withColumns({f"previous_{name}": previous(name) for name in order}).drop(_SLICE)
+    added = {f"previous_{name}": previous(name) for name in order}
+    return _one_task_per_slice(sliced, summaries).withColumns(added).drop(_SLICE)

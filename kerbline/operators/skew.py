@@ -15,6 +15,15 @@ SALT = "_salt"
 MIN_PART_ROWS = 2_000
 # More parts than partitions, because hashing does not deal them out evenly.
 PARTS_PER_PARTITION = 4
+# Rows that come from less input than this, such as one batch of a feed, cannot overload a task.
+TINY_INPUT_BYTES = 2**20
+
+
+def _is_tiny(rows: DataFrame) -> bool:
+    """Judged by the real size of the files behind the rows; an unknown size counts as huge."""
+    inputs = rows._jdf.logicalPlan().collectLeaves()
+    sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    return sum(sizes) < TINY_INPUT_BYTES
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,13 +54,16 @@ def salt_both(
     the same way, and ``other`` repeats that key once per salt. All other keys get salt 0 and are
     not repeated. The key columns of ``rows`` are scanned once more to find the hot keys.
     """
+    if _is_tiny(rows):
+        return rows.selectExpr("*", f"0 AS {SALT}"), other.selectExpr("*", f"0 AS {SALT}")
     hot = F.broadcast(_hot_keys(rows, keys))
     key_types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*[F.expr(f"cast({key} AS {key_types[key]})") for key in keys])
+    typed_keys = ", ".join(f"cast({key} AS {key_types[key]})" for key in keys)
+    is_hot = F.expr(f"xxhash64({typed_keys}) = _key_hash")
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_parts = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
-        return with_parts.withColumn(SALT, F.expr(salt)).drop("_key_hash", "_parts")
+        with_parts = side.join(hot, is_hot, "left")
+        return with_parts.selectExpr("* EXCEPT (_key_hash, _parts)", f"{salt} AS {SALT}")
 
     return (
         salted(rows, f"pmod(hash({', '.join(spread_by)}), coalesce(_parts, 1))"),

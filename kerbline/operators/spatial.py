@@ -10,7 +10,7 @@ Points carry ``lon`` and ``lat``; all other columns of both sides are passed thr
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import geometry
@@ -31,11 +31,11 @@ def line_edges(lines: DataFrame) -> DataFrame:
 
     Edges point west to east, so a line and its reverse give bit-identical distances.
     """
-    drawn = lines.select("*", F.inline(geometry.edges("geom"))).drop("geom")
     is_reversed = "a_lon > b_lon OR (a_lon = b_lon AND a_lat > b_lat)"
     opposites = {"a_lon": "b_lon", "a_lat": "b_lat", "b_lon": "a_lon", "b_lat": "a_lat"}
-    return drawn.withColumns(
-        {own: F.expr(f"if({is_reversed}, {other}, {own})") for own, other in opposites.items()}
+    return lines.select("*", F.inline(geometry.edges("geom"))).selectExpr(
+        f"* EXCEPT (geom, {', '.join(EDGE_COLUMNS)})",
+        *[f"if({is_reversed}, {other}, {own}) AS {own}" for own, other in opposites.items()],
     )
 
 
@@ -63,22 +63,21 @@ def _edge_cells(edges: DataFrame, radius: float) -> DataFrame:
     """Walk each edge column by column, so a long diagonal covers a strip and not its whole box."""
     size, reach = f"{_cell_size(radius)}D", f"{radius + 1e-9}D"
 
-    def covering(low: str, high: str) -> Column:
+    def covering(low: str, high: str) -> str:
         first, last = f"floor(({low} - {reach}) / {size})", f"floor(({high} + {reach}) / {size})"
-        return F.expr(f"explode(sequence({first}, {last}))")
+        return f"explode(sequence({first}, {last}))"
 
-    def lat_at(lon: str) -> Column:
-        return F.expr(
-            f"""CASE WHEN {lon} <= a_lon THEN a_lat
-                     WHEN {lon} >= b_lon THEN b_lat
-                     ELSE a_lat + (b_lat - a_lat) * ({lon} - a_lon) / (b_lon - a_lon) END"""
-        )
+    def lat_at(lon: str) -> str:
+        return f"""CASE WHEN {lon} <= a_lon THEN a_lat
+                        WHEN {lon} >= b_lon THEN b_lat
+                        ELSE a_lat + (b_lat - a_lat) * ({lon} - a_lon) / (b_lon - a_lon) END"""
 
+    west, east = f"_column * {size} - {reach}", f"(_column + 1) * {size} + {reach}"
+    rows = covering("least(_enters, _leaves)", "greatest(_enters, _leaves)")
     return (
-        edges.withColumn("_column", covering("a_lon", "b_lon"))
-        .withColumn("_enters", lat_at(f"_column * {size} - {reach}"))
-        .withColumn("_leaves", lat_at(f"(_column + 1) * {size} + {reach}"))
-        .withColumn("_row", covering("least(_enters, _leaves)", "greatest(_enters, _leaves)"))
+        edges.selectExpr("*", f"{covering('a_lon', 'b_lon')} AS _column")
+        .selectExpr("*", f"{lat_at(west)} AS _enters", f"{lat_at(east)} AS _leaves")
+        .selectExpr("*", f"{rows} AS _row")
         .selectExpr(*edges.columns, f"_column * {geometry.CELL_STRIDE} + _row AS _cell")
     )
 
@@ -127,13 +126,9 @@ def nearest_line(
     keep_unmatched: bool = False,
 ) -> DataFrame:
     """Give each point the nearest line at most ``radius`` away; ties go to the lowest key."""
-    nearest_first = Window.partitionBy(*PAIR_PARTITION, *point_keys).orderBy(DISTANCE, line_key)
-    return (
-        edges_within(points, edges, radius, point_keys, keep_unmatched)
-        .withColumn("_place", F.row_number().over(nearest_first))
-        .where("_place = 1")
-        .drop("_place", *PAIR_PARTITION)
-    )
+    pairs = edges_within(points, edges, radius, point_keys, keep_unmatched)
+    nearest = first_per_key(pairs, [*PAIR_PARTITION, *point_keys], f"{DISTANCE}, {line_key}")
+    return nearest.drop(*PAIR_PARTITION)
 
 
 def nearest_line_widening(

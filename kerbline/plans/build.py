@@ -4,24 +4,26 @@ Where ``target_dir`` is left out, the tables go to a scratch folder that lasts f
 """
 
 from collections.abc import Iterable
+from concurrent.futures import Future
 from functools import reduce
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbline.plans.warehouse import MODELS, WORKING, Warehouse
+from kerbline.session import side_by_side
 from kerbline.sources.raw import read_source
 from kerbline.sources.store import TableStore
 
 
-def _with_ancestors(names: Iterable[str]) -> dict[str, list[str]]:
-    """The named models and all they depend on, each with the models it reads."""
-    graph = {}
-    for name in names:
-        graph[name] = [source for source in MODELS[name].inputs if source in MODELS]
-        graph |= _with_ancestors(graph[name])
-    return graph
+def _with_ancestors(names: Iterable[str]) -> list[str]:
+    """The named models and all that they depend on, each after its inputs."""
+    needed = set(names)
+    if unknown := needed - MODELS.keys():
+        raise ValueError(f"There are no models named {sorted(unknown)}")
+    for name in reversed(MODELS):
+        if name in needed:
+            needed.update(MODELS[name].inputs)
+    return [name for name in MODELS if name in needed]
 
 
 def build_all_models(
@@ -40,43 +42,39 @@ def build_all_models(
     started again. Given the ``run_id`` of the stopped build, it keeps the tables that one finished.
     """
     store = TableStore(spark, target_dir)
+    built: dict[str, Future[DataFrame]] = {}
 
     def table(name: str) -> DataFrame:
         if name in MODELS:
-            return store.read(name)
+            return built[name].result()
         return read_source(spark, data_dir, name, multiline_csv)
 
-    def rows_of(name: str) -> DataFrame:
+    def build(name: str) -> DataFrame:
+        if run_id and store.has(name, run_id):
+            return store.read(name)
         model = MODELS[name]
-        return model.in_order(model.derive(*map(table, model.inputs)))
+        return store.write(name, model.derive(*map(table, model.inputs)), run_id=run_id)
 
-    graph = _with_ancestors(select)
-    order = TopologicalSorter(graph)
-    order.prepare()
-    while ready := order.get_ready():
-        unfinished = [name for name in ready if not (run_id and store.has(name, run_id))]
-        store.write_all({name: rows_of(name) for name in unfinished}, run_id=run_id)
-        order.done(*ready)
+    with side_by_side(spark) as start:
+        for name in _with_ancestors(select):
+            built[name] = start(build, name)
 
     counts = [
-        store.read(name).select(
-            F.lit(name).alias("model"),
-            F.lit(model.layer).alias("layer"),
-            F.count("*").alias("row_count"),
+        table(name).selectExpr(
+            f"'{name}' AS model", f"'{MODELS[name].layer}' AS layer", "count(*) AS row_count"
         )
-        for name, model in MODELS.items()
-        if name in graph and model.layer != WORKING
+        for name in built
+        if MODELS[name].layer != WORKING
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
 def _build_model(
-    spark: SparkSession, data_dir: str, name: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, name: str, target_dir: str | None
 ) -> DataFrame:
     """Compute one model without storing its ancestors, replace its table and read it back."""
-    model = MODELS[name]
-    rows = model.in_order(Warehouse(spark, data_dir).derive(name))
-    return model.in_order(TableStore(spark, target_dir).write(name, rows))
+    rows = Warehouse(spark, data_dir).derive(name)
+    return MODELS[name].in_order(TableStore(spark, target_dir).write(name, rows))
 
 
 def stg_collisions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

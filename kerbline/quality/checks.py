@@ -5,7 +5,7 @@ relationship emits its keys under the same check. Counting equal values then ans
 without a join, and a value that fills a third of a table is combined before the shuffle.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -57,39 +57,49 @@ def declare(
     ]
 
 
-def _evidence(checks: Sequence[Check], table: str) -> Iterator[Column]:
-    """Per check that concerns the table: a row's value, or null if it is of no interest."""
-    for number, check in enumerate(checks):
-        value = check.expression or check.column
-        if check.kind == NOT_NULL:
-            matters = F.expr(f"({value}) IS NULL")
-        elif check.kind == ACCEPTED_VALUES:
-            matters = F.expr(value).isNotNull() & ~F.expr(value).isin(*check.accepted)
-        else:
-            matters = F.expr(f"({value}) IS NOT NULL")
-        for role, is_own in ((check.table, True), (check.parent, False)):
-            if role == table:
-                entry = f"{number} AS number, {is_own} AS is_own, nvl(string({value}), '') AS value"
-                yield F.when(matters, F.expr(f"struct({entry})"))
+def _telling_value(check: Check) -> Column:
+    """A row's value as text if it can bear on the check, and otherwise null."""
+    value = check.expression or check.column
+    if check.kind == NOT_NULL:
+        return F.expr(f"if(({value}) IS NULL, '', NULL)")
+    text = F.expr(f"string({value})")
+    if check.kind == ACCEPTED_VALUES:
+        return F.when(~F.expr(value).isin(*check.accepted), text)
+    return text
 
 
-def _with_evidence(checks: Sequence[Check], read: TableReader, table: str) -> DataFrame:
-    entries = F.explode(F.array(*_evidence(checks, table)))
-    return read(table).withColumn("_entry", entries).where("_entry IS NOT NULL")
+def _with_evidence(checks: Sequence[Check], rows: DataFrame, table: str, *kept: str) -> DataFrame:
+    """Per row and check that it bears on: ``number``, ``value``, and ``is_own`` unless a parent."""
+    own = [number for number, check in enumerate(checks) if check.table == table]
+    numbers = own + [number for number, check in enumerate(checks) if check.parent == table]
+    values = F.array(*[_telling_value(checks[number]) for number in numbers])
+    return (
+        rows.select(*kept, F.posexplode(values).alias("_slot", "value"))
+        .where("value IS NOT NULL")
+        .selectExpr(
+            *kept,
+            f"get(array({', '.join(map(str, numbers))}), _slot) AS number",
+            f"_slot < {len(own)} AS is_own",
+            "value",
+        )
+    )
 
 
 def offending_values(checks: Sequence[Check], read: TableReader) -> DataFrame:
     """Each failing ``value`` as text, with the ``number`` of its check and its ``row_count``."""
     tables = dict.fromkeys(name for check in checks for name in (check.table, check.parent) if name)
-    evidence = [_with_evidence(checks, read, table).select("_entry.*") for table in tables]
-    kind = _described(checks)["check_name"]
+    evidence = [_with_evidence(checks, read(table), table) for table in tables]
+
+    def is_of_kind(kind: str) -> Column:
+        return F.col("number").isin([n for n, check in enumerate(checks) if check.kind == kind])
+
     fails = (
-        F.when(kind == UNIQUE, F.col("row_count") > 1)
-        .when(kind == RELATIONSHIPS, ~F.col("in_parent"))
+        F.when(is_of_kind(UNIQUE), F.col("row_count") > 1)
+        .when(is_of_kind(RELATIONSHIPS), ~F.col("in_parent"))
         .otherwise(True)
     )
     return (
-        reduce(DataFrame.unionByName, evidence)
+        reduce(DataFrame.union, evidence)
         .groupBy("number", "value")
         .agg(F.count_if("is_own").alias("row_count"), F.expr("bool_or(NOT is_own) AS in_parent"))
         .where(fails)
@@ -128,9 +138,7 @@ def failing_rows(
 ) -> DataFrame:
     """The table's rows once per check they fail, with its ``column_name`` and ``check_name``."""
     columns = read(table).columns
-    suspects = (
-        _with_evidence(checks, read, table).where("_entry.is_own").select(*columns, "_entry.*")
-    )
+    suspects = _with_evidence(checks, read(table), table, *columns).where("is_own")
     return (
         spread_join(suspects, offending, ["number", "value"], columns, "left_semi")
         .withColumn("names", _described(checks))

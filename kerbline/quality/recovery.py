@@ -59,13 +59,8 @@ def _crossings(pairs: DataFrame, intersections: DataFrame) -> DataFrame:
     both_ways = pairs.selectExpr(
         "*", "stack(2, first_street, second_street, second_street, first_street) AS (street, other)"
     )
-    shorter = materialize(
-        first_per_key(
-            spread_join(both_ways, lengths, ["street"], ["other"], "left"),
-            _PAIR,
-            "struct(corners, street)",
-        )
-    )
+    measured = spread_join(both_ways, lengths, ["street"], ["other"], "left")
+    shorter = materialize(first_per_key(measured, _PAIR, "corners, street"))
     crossed = corners.selectExpr("intersection_id", "street AS other")
     return spread_join(shorter, corners, ["street"], ["other"]).join(
         crossed, ["intersection_id", "other"], "left_semi"

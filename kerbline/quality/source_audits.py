@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geometry
 from kerbline.functions.crashes import FACTOR_COLUMNS, factor_mentions
-from kerbline.functions.numbers import distinct_sketch, overall
+from kerbline.functions.numbers import digest, distinct_sketch, overall
 from kerbline.functions.parsing import empty_to_null, minute_of_day
 from kerbline.models import codes
+from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
 from kerbline.plans.warehouse import Warehouse
 
@@ -137,14 +138,18 @@ def conflicting_segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_reports(crashes: DataFrame) -> DataFrame:
-    """Staged crashes equal to one with a lower id in place, minute, factors and casualties."""
-    details = ("lat", "lon", *FACTOR_COLUMNS, "persons_injured", "persons_killed")
-    # As fields of a struct, nulls equal each other in the join as they do in the grouping.
-    reports = (
+    """Staged crashes equal to one with a lower id in place, minute, factors and casualties.
+
+    Each report is read once and shrunk to a 128-bit digest, and only digests are shuffled.
+    """
+    # Adding zero makes -0.0 and 0.0 the same text.
+    position = F.expr("lon + 0"), F.expr("lat + 0")
+    details = ("crash_date", "minute", *FACTOR_COLUMNS, "persons_injured", "persons_killed")
+    reports = materialize(
         crashes.withColumn("minute", minute_of_day("crash_time"))
         .where("crash_date IS NOT NULL AND minute IS NOT NULL")
         .where(~geometry.is_zero_position("lon", "lat"))
-        .select("collision_id", F.struct("crash_date", "minute", *details).alias("report"))
+        .select("collision_id", digest(F.to_json(F.struct(*position, *details))).alias("report"))
     )
     groups = (
         reports.groupBy("report")

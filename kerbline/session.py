@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs; any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -9,6 +12,13 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Parsing geometry and listing grid cells is much work per byte, so merge partitions late.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The feed monitors never forget a key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their generated code; the default cache holds only 100 classes.
@@ -24,3 +34,21 @@ def start_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts an action in a thread, within the caller's Spark job group.
+
+    The block ends when all actions have, and raises the error of the first that failed.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable, *arguments: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for action in started:
+        action.result()

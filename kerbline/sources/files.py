@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_enclosing_scratch: ContextVar[str | None] = ContextVar("enclosing_scratch", default=None)
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a folder given as a plain path or a URI."""
@@ -14,7 +20,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -59,8 +65,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared checkpoint folder; it goes when the application ends."""
-    path = join(_shared_folder(spark), f"kerbline-{uuid.uuid4().hex}")
+    path = join(_enclosing_scratch.get() or _shared_folder(spark), f"kerbline-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, lest a stream pile them up."""
+    path = scratch_folder(spark)
+    outer = _enclosing_scratch.set(path)
+    try:
+        yield
+    finally:
+        _enclosing_scratch.reset(outer)
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

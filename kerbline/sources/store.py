@@ -4,15 +4,13 @@ The tables are plain Parquet folders that any tool can read. One job writes to a
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbline.session import side_by_side
 from kerbline.sources import files
 
 # Written into a table's folder after its data; a folder without it is unfinished.
@@ -73,16 +71,11 @@ class TableStore:
         files.write_text(self.spark, self.path(table, _DESCRIPTION), json.dumps(description))
         return self.read(table)
 
-    def write_all(
-        self,
-        tables: Mapping[str, DataFrame],
-        partition_by: str | None = None,
-        run_id: str | None = None,
-    ) -> None:
+    def write_all(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> None:
         """Write tables that don't depend on each other, side by side."""
-        self._together(
-            partial(self.write, table, rows, partition_by, run_id) for table, rows in tables.items()
-        )
+        with side_by_side(self.spark) as start:
+            for table, rows in tables.items():
+                start(self.write, table, rows, partition_by)
 
     def write_partition(self, table: str, value: int | str, rows: DataFrame) -> None:
         """Add or replace one partition with rows that don't have the partition column."""
@@ -94,7 +87,9 @@ class TableStore:
         The new rows, which may be computed from the old, are staged first. A note of what is
         pending is the point of no return: from there on ``finish_pending`` completes the change.
         """
-        self._together(partial(self._stage, replacement) for replacement in replacements)
+        with side_by_side(self.spark) as start:
+            for replacement in replacements:
+                start(self._stage, replacement)
         pending = {each.table: list(each.partitions) for each in replacements}
         files.write_text(self.spark, self.path(_PENDING), json.dumps(pending))
         self.finish_pending()
@@ -103,7 +98,9 @@ class TableStore:
         """Complete a replacement that was stopped; call it before reading tables to change them."""
         pending = self._note(_PENDING)
         if pending:
-            self._together(partial(self._publish, *change) for change in pending.items())
+            with side_by_side(self.spark) as start:
+                for table, partitions in pending.items():
+                    start(self._publish, table, partitions)
             files.write_text(self.spark, self.path(_PENDING), "{}")
 
     def _stage(self, replacement: Replacement) -> None:
@@ -137,9 +134,3 @@ class TableStore:
             return json.loads(files.read_text(self.spark, self.path(*names)) or "{}")
         except json.JSONDecodeError:
             return {}
-
-    def _together(self, actions: Iterable[Callable[[], object]]) -> None:
-        with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(each)) for each in actions]
-        for action in running:
-            action.result()

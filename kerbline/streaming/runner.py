@@ -50,12 +50,17 @@ def run_stream(
     pace: Pace,
 ) -> None:
     """Pass each batch's new or changed rows to ``handle``; progress is kept beside the tables."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with files.short_lived_scratch(store.spark):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.path("_progress", name))
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
         .start()
         .awaitTermination()
     )
