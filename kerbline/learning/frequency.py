@@ -1,5 +1,6 @@
 """How many crashes a segment should be expected to have, given its design and its record."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -46,9 +47,13 @@ def expected_crashes(segment_harm: DataFrame) -> DataFrame:
             F.ln(F.sum("length_miles")).alias("log_miles"), F.sum("crash_count").alias("label")
         )
     )
-    (all_crashes,) = designs.agg(F.sum("label")).first()
-    if not all_crashes:
-        return segments.drop("terms").withColumn("expected_count", F.lit(0.0))
+    all_crashes, design_count, log_miles = designs.selectExpr(
+        "sum(label)", "count(*)", "max(log_miles)"
+    ).first()
+    if not all_crashes or design_count == 1:
+        only_rate = all_crashes / math.exp(log_miles) if all_crashes else 0.0
+        expected = only_rate * F.col("length_miles")
+        return segments.drop("terms").withColumn("expected_count", expected)
     # A value that every design has is left to the intercept.
     values = CountVectorizer(inputCol="terms", outputCol="features", maxDF=1 - 1e-9)
     poisson = GeneralizedLinearRegression(

@@ -24,6 +24,9 @@ DISTANCE = "distance_degrees"
 PAIR_PARTITION = ("_cell", SALT)
 # About one city block; finer cells would repeat each edge more often than they save in tests.
 MIN_CELL_DEGREES = 0.001
+# Cells are listed this much too generously, so that rounding at a border loses no pair.
+_MARGIN = 1e-9
+_CELL_OF_COLUMN_AND_ROW = f"_column * {geometry.CELL_STRIDE} + _row AS _cell"
 
 
 def line_edges(lines: DataFrame) -> DataFrame:
@@ -59,26 +62,28 @@ def _point_cells(points: DataFrame, radius: float) -> DataFrame:
     return points.withColumn("_cell", F.when(geometry.is_on_globe("lon", "lat", radius), cell))
 
 
-def _edge_cells(edges: DataFrame, radius: float) -> DataFrame:
-    """Walk each edge column by column, so a long diagonal covers a strip and not its whole box."""
-    size, reach = f"{_cell_size(radius)}D", f"{radius + 1e-9}D"
+def _covering(low: str, high: str, reach: str, size: float) -> str:
+    """A generator of the grid columns, or rows, within ``reach`` of a range of coordinates."""
+    first, last = f"floor(({low} - {reach}) / {size}D)", f"floor(({high} + {reach}) / {size}D)"
+    return f"explode(sequence({first}, {last}))"
+
 
-    def covering(low: str, high: str) -> str:
-        first, last = f"floor(({low} - {reach}) / {size})", f"floor(({high} + {reach}) / {size})"
-        return f"explode(sequence({first}, {last}))"
+def _edge_cells(edges: DataFrame, radius: float, size: float) -> DataFrame:
+    """Walk each edge column by column, so a long diagonal covers a strip and not its whole box."""
+    reach = f"{radius + _MARGIN}D"
 
     def lat_at(lon: str) -> str:
         return f"""CASE WHEN {lon} <= a_lon THEN a_lat
                         WHEN {lon} >= b_lon THEN b_lat
                         ELSE a_lat + (b_lat - a_lat) * ({lon} - a_lon) / (b_lon - a_lon) END"""
 
-    west, east = f"_column * {size} - {reach}", f"(_column + 1) * {size} + {reach}"
-    rows = covering("least(_enters, _leaves)", "greatest(_enters, _leaves)")
+    west, east = f"_column * {size}D - {reach}", f"(_column + 1) * {size}D + {reach}"
+    rows = _covering("least(_enters, _leaves)", "greatest(_enters, _leaves)", reach, size)
     return (
-        edges.selectExpr("*", f"{covering('a_lon', 'b_lon')} AS _column")
+        edges.selectExpr("*", f"{_covering('a_lon', 'b_lon', reach, size)} AS _column")
         .selectExpr("*", f"{lat_at(west)} AS _enters", f"{lat_at(east)} AS _leaves")
         .selectExpr("*", f"{rows} AS _row")
-        .selectExpr(*edges.columns, f"_column * {geometry.CELL_STRIDE} + _row AS _cell")
+        .selectExpr(*edges.columns, _CELL_OF_COLUMN_AND_ROW)
     )
 
 
@@ -86,7 +91,7 @@ def points_around(
     points: DataFrame, edges: DataFrame, radius: float, point_keys: Sequence[str]
 ) -> DataFrame:
     """The points in the cells that the edges reach: all within ``radius``, and some beyond."""
-    cells = _edge_cells(edges, radius).select("_cell").distinct()
+    cells = _edge_cells(edges, radius, _cell_size(radius)).select("_cell").distinct()
     located = _point_cells(points, radius)
     return spread_join(located, materialize(cells), ["_cell"], point_keys, "semi").drop("_cell")
 
@@ -103,9 +108,8 @@ def edges_within(
     Adds ``DISTANCE`` and ``PAIR_PARTITION``. With ``keep_unmatched``, a point without such an edge
     has one row with nulls.
     """
-    located, listed = salt_both(
-        _point_cells(points, radius), _edge_cells(edges, radius), ["_cell"], point_keys
-    )
+    located, listed = _point_cells(points, radius), _edge_cells(edges, radius, _cell_size(radius))
+    located, listed = salt_both(located, listed, ["_cell"], point_keys)
     # Spark's size estimate ignores how often edges are repeated, so it must not broadcast them.
     listed = listed.withColumnsRenamed({"_cell": "_edge_cell", SALT: "_edge_salt"}).hint("merge")
     distance = geometry.distance_to_edge()
@@ -131,27 +135,34 @@ def nearest_line(
     return nearest.drop(*PAIR_PARTITION)
 
 
-def nearest_line_widening(
-    points: DataFrame,
-    edges: DataFrame,
-    radii: Sequence[float],
-    point_keys: Sequence[str],
-    line_key: str,
+def nearest_distant_line(
+    points: DataFrame, edges: DataFrame, radius: float, point_keys: Sequence[str], line_key: str
 ) -> DataFrame:
-    """``nearest_line`` within the last of the rising ``radii``, keeping unmatched points.
+    """``nearest_line`` for a radius that takes in thousands of edges.
 
-    A line found within a small radius is the nearest of all, so only the points that are still
-    without one go on to the next radius and its many more candidates.
+    The nearest of a few scouts, one edge per tile, bounds how far a point's nearest line can be.
+    Only the tiles within that bound are then searched in full, and most of those are empty.
     """
-    found, pending = [], points
-    for radius in radii[:-1]:
-        searched = materialize(
-            nearest_line(pending, edges, radius, point_keys, line_key, keep_unmatched=True)
-        )
-        found.append(searched.where(F.col(DISTANCE).isNotNull()))
-        pending = searched.where(F.col(DISTANCE).isNull()).select(*points.columns)
-    found.append(nearest_line(pending, edges, radii[-1], point_keys, line_key, keep_unmatched=True))
-    return reduce(DataFrame.unionByName, found)
+    tile = radius / 8
+    tiled = _edge_cells(edges, 0, tile)
+    scouts = first_per_key(tiled, ["_cell"], ", ".join(EDGE_COLUMNS)).drop("_cell")
+    # An edge in reach has a scout less than a tile's diagonal farther away.
+    bounded = nearest_line(points, scouts, radius + 1.5 * tile, point_keys, line_key)
+    bound = f"(least({DISTANCE}, {radius}D) + {_MARGIN}D)"
+    searches = (
+        materialize(bounded.selectExpr(*points.columns, f"{bound} AS _bound"))
+        .selectExpr("*", f"{_covering('lon', 'lon', '_bound', tile)} AS _column")
+        .selectExpr("*", f"{_covering('lat', 'lat', '_bound', tile)} AS _row")
+        .selectExpr(*points.columns, "_bound", _CELL_OF_COLUMN_AND_ROW)
+    )
+    searches, tiled = salt_both(searches, tiled, ["_cell"], point_keys)
+    pairs = (
+        searches.join(tiled.hint("merge"), list(PAIR_PARTITION))
+        .withColumn(DISTANCE, geometry.distance_to_edge())
+        .where(f"{DISTANCE} <= least(_bound, {radius}D)")
+        .drop("_bound", *PAIR_PARTITION, *EDGE_COLUMNS)
+    )
+    return first_per_key(pairs, point_keys, f"{DISTANCE}, {line_key}")
 
 
 def lines_along(

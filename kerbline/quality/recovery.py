@@ -7,30 +7,33 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geometry import lacks_position
 from kerbline.functions.names import street_key
-from kerbline.models.intermediate import MATCH_RADIUS, street_edges
+from kerbline.models.intermediate import match_to_edges, street_edges
 from kerbline.operators.dedupe import first_per_key
 from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
-from kerbline.operators.spatial import DISTANCE, nearest_line_widening
+from kerbline.operators.spatial import DISTANCE, nearest_distant_line
 from kerbline.plans.warehouse import Warehouse
 
 _PAIR = ["first_street", "second_street"]
 
 
 def nearest_beyond_radius(
-    crashes: DataFrame, segments: DataFrame, wider_radii: Sequence[float] = (0.008, 0.05)
+    crashes: DataFrame, segments: DataFrame, wider_radius: float = 0.05
 ) -> DataFrame:
-    """Unmatched crashes with their nearest segment within the last radius, or else nulls.
+    """Unmatched crashes with their nearest segment within the wider radius, or else nulls.
 
     A wide search weighs many edges, so it is made once per position rather than per crash.
     """
     site = ["lon", "lat"]
     edges = materialize(street_edges(segments.select("segment_id", "geom")))
-    found = nearest_line_widening(
-        crashes.select(*site).distinct(), edges, [MATCH_RADIUS, *wider_radii], site, "segment_id"
+    unmatched = materialize(
+        match_to_edges(crashes, edges, keep_unmatched=True)
+        .where("segment_id IS NULL")
+        .select("collision_id", *site)
     )
-    unmatched = found.where(F.isnull(DISTANCE) | (F.col(DISTANCE) > MATCH_RADIUS))
-    return spread_join(crashes, unmatched, site, ["collision_id"]).select(
+    sites = unmatched.select(*site).distinct()
+    found = nearest_distant_line(sites, edges, wider_radius, site, "segment_id")
+    return spread_join(unmatched, found, site, ["collision_id"], "left").select(
         "collision_id", "segment_id", DISTANCE
     )
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from kerbline.operators import skew
 from kerbline.session import start_session
 from tests.awkward_town import awkward_sources
 from tests.support import write_sources
@@ -38,3 +39,24 @@ def awkward_town(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_town(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def salt_everything(monkeypatch):
+    """Treat a key as hot from a handful of rows on."""
+    monkeypatch.setattr(skew, "TINY_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_PART_ROWS", 3)
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Keep Spark from merging small partitions or broadcasting small tables of its own accord."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -2,7 +2,9 @@
 
 import math
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -109,3 +111,19 @@ def assert_same_rows(found, expected):
 
 def assert_as_defined(found, folder, definition):
     assert_same_rows(found, run_sql(folder, f"FROM ${{{definition}}}"))
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_at(owner, method, call):
+    """Within the block, make one call of a method fail, as if the job were killed just then."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **options)
+
+    return mock.patch.object(owner, method, interrupted)
