@@ -1,11 +1,7 @@
 """How many crashes a segment should be expected to have, given its design and its record."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +9,7 @@ from kerbline.functions import geometry
 from kerbline.functions.crashes import is_harmful
 from kerbline.functions.numbers import overall
 from kerbline.learning.features import terms
+from kerbline.learning.poisson import fit_poisson, poisson_rate
 from kerbline.models import marts
 from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
@@ -26,9 +23,6 @@ ROAD_DESIGN = (
     "one_way",
     "borough",
 )
-# The multipliers are not unique, since one attribute's can be scaled against another's. A penalty
-# worth this many crashes lets the solver pick one set, and moves no total by more than a trace.
-_TIE_BREAK_CRASHES = 1e-3
 
 
 def expected_crashes(segment_harm: DataFrame) -> DataFrame:
@@ -42,32 +36,11 @@ def expected_crashes(segment_harm: DataFrame) -> DataFrame:
             "segment_id", "length_miles", "crash_count", terms(*ROAD_DESIGN).alias("terms")
         )
     ).where("length_miles > 0")
-    designs = materialize(
-        segments.groupBy("terms").agg(
-            F.ln(F.sum("length_miles")).alias("log_miles"), F.sum("crash_count").alias("label")
-        )
-    )
-    all_crashes, design_count, log_miles = designs.selectExpr(
-        "sum(label)", "count(*)", "max(log_miles)"
-    ).first()
-    if not all_crashes or design_count == 1:
-        only_rate = all_crashes / math.exp(log_miles) if all_crashes else 0.0
-        expected = only_rate * F.col("length_miles")
-        return segments.drop("terms").withColumn("expected_count", expected)
-    # A value that every design has is left to the intercept.
-    values = CountVectorizer(inputCol="terms", outputCol="features", maxDF=1 - 1e-9)
-    poisson = GeneralizedLinearRegression(
-        family="poisson",
-        offsetCol="log_miles",
-        predictionCol="expected_count",
-        regParam=_TIE_BREAK_CRASHES / all_crashes,
-        maxIter=100,
-        tol=1e-4,
-    )
-    model = Pipeline(stages=[values, poisson]).fit(designs)
-    return model.transform(segments.withColumn("log_miles", F.ln("length_miles"))).select(
-        "segment_id", "length_miles", "crash_count", "expected_count"
+    designs = segments.groupBy("terms").agg(
+        F.sum("length_miles").alias("exposure"), F.sum("crash_count").alias("events")
     )
+    per_mile = poisson_rate(fit_poisson(materialize(designs)))
+    return segments.withColumn("expected_count", F.col("length_miles") * per_mile).drop("terms")
 
 
 def crash_frequency_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.analytics.traffic import daily_volumes
 from kerbline.learning import frequency, outcomes, profiles, volumes
+from kerbline.learning.poisson import fit_poisson, poisson_rate
 from kerbline.plans.warehouse import Warehouse
 from tests.support import assert_same_rows, crash, line, run_sql, segment, write_sources
 
@@ -40,6 +41,22 @@ def test_expected_crashes_add_up_for_every_attribute_value(request, spark, data)
     assert list(rates.min()) == pytest.approx(list(rates.max()))
 
 
+def test_the_poisson_fit_withstands_one_group_with_nearly_all_events(spark):
+    groups = spark.range(200).selectExpr(
+        "array('a' || id % 7, 'b' || id % 5, 'c' || id % 3, 'same as a' || id % 7) AS terms",
+        "exp(id % 11 - 8) AS exposure",
+        "if(id = 0, 100000000, id % 4) AS events",
+    )
+    totals = (
+        groups.withColumn("expected", F.col("exposure") * poisson_rate(fit_poisson(groups)))
+        .withColumn("term", F.explode("terms"))
+        .groupBy("term")
+        .sum("expected", "events")
+    )
+    for _, expected, events in totals.collect():
+        assert expected == pytest.approx(events, rel=1e-5, abs=0.05)
+
+
 def test_the_forecast_beats_repeating_last_year_without_seeing_the_outcome(warehouse):
     result = frequency.forecast_year(warehouse.crashes, warehouse.segments, 2025)
     found = result.toPandas()
