@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.analytics.rankings import INTERSECTION_RADIUS
 from kerbline.functions import geometry
+from kerbline.functions.crashes import harm_totals
 from kerbline.models.marts import road_totals, segment_ends, with_ends
 from kerbline.operators.clustering import chain_nearby
 from kerbline.operators.graph import connected_components, shortest_distances
 from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
+from kerbline.operators.spatial import centres_within
 from kerbline.plans.warehouse import Warehouse
 
 # Segment ends this close, in planar degrees (about two metres), are meant to meet.
@@ -150,3 +153,43 @@ def protected_lane_distances(segment_harm: DataFrame, limit_miles: float = 1.0)
 def distance_to_protected_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each segment's severity beside its distance to a protected bike lane, up to a mile."""
     return protected_lane_distances(Warehouse(spark, data_dir).segment_harm)
+
+
+def design_changes(
+    segments: DataFrame, crashes: DataFrame, radius: float = INTERSECTION_RADIUS
+) -> DataFrame:
+    """Joints of two segments of one street that differ in design, with the crashes around each.
+
+    An unknown speed limit or lane count is no change. A crash counts for every joint in reach.
+    """
+    joint = ["lon", "lat", "full_street_name"]
+
+    def differs(attribute: str) -> Column:
+        return F.expr(f"nvl(min({attribute}) < max({attribute}), false)")
+
+    joints = materialize(
+        segment_ends(segments.where("full_street_name IS NOT NULL"))
+        .groupBy(*joint)
+        .agg(
+            F.count("*").alias("ends"),
+            (F.count("bike_lane") == 1).alias("bike_lane_ends"),
+            differs("speed_limit").alias("speed_limit_changes"),
+            differs("number_of_travel_lanes").alias("lane_count_changes"),
+        )
+        .where("ends = 2 AND (bike_lane_ends OR speed_limit_changes OR lane_count_changes)")
+        .drop("ends")
+    )
+    reach = radius + geometry.ROUNDING_SLACK
+    totals = (
+        centres_within(crashes, joints.select(*joint), reach, ["collision_id"])
+        .groupBy(*[f"centre.{name}" for name in joint])
+        .agg(*harm_totals())
+        .drop("harmful_count")
+    )
+    return joints.join(totals, joint, "left").fillna(0)
+
+
+def design_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where a bike lane ends or speed limit or lanes change, and the crashes right there."""
+    warehouse = Warehouse(spark, data_dir)
+    return design_changes(warehouse.segments, warehouse.table("stg_collisions"))

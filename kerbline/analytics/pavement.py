@@ -96,14 +96,19 @@ def link_pavement_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_by_name(warehouse.segments, warehouse.table("stg_pavement"))
 
 
+def daily_ratings(segments: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Per segment and ``day`` on which it was rated, the newest rating of that day."""
+    by_day = inspections.withColumn("day", F.to_date("inspection_time"))
+    return _linked_ratings(segments, by_day.dropna(subset=["day", "rating_tier"]), "day")
+
+
 def ratings_at_crashes(
     matched: DataFrame, segments: DataFrame, inspections: DataFrame
 ) -> DataFrame:
     """Each crash with its segment's newest rating from that day or before, however old."""
-    by_day = inspections.withColumn("day", F.to_date("inspection_time"))
     crashes, history = materialize_all(
         matched.selectExpr("collision_id", "segment_id", "crash_date AS day"),
-        _linked_ratings(segments, by_day.dropna(subset=["day", "rating_tier"]), "day"),
+        daily_ratings(segments, inspections),
     )
     return as_of_day(crashes, history, ["segment_id"], "day", ["collision_id"]).select(
         "collision_id",

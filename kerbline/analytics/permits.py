@@ -1,37 +1,19 @@
 """Crashes during street works. Permits rarely have geometry, so they are linked by name."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.names import STREET, street_keys
-from kerbline.operators.asof import as_of_day
-from kerbline.operators.lineage import materialize_all
+from kerbline.operators.asof import count_in_periods
+from kerbline.operators.lineage import materialize, materialize_all
 from kerbline.operators.skew import spread_join
 from kerbline.plans.warehouse import Warehouse
 
 
-def _crashes_to_date(matched: DataFrame, streets: DataFrame) -> DataFrame:
-    """Per street and day with a crash, its crashes up to and including that day."""
-    return (
-        matched.where("crash_date IS NOT NULL")
-        .groupBy("segment_id", F.unix_date("crash_date").alias("day"))
-        .count()
-        .join(streets.dropna(), "segment_id")
-        .groupBy(*STREET, "day")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("to_date", F.sum("count").over(Window.partitionBy(*STREET).orderBy("day")))
-        .drop("count")
-    )
-
-
 def crashes_around_permits(
     permits: DataFrame, matched: DataFrame, segments: DataFrame
 ) -> DataFrame:
-    """Per permit, its street's crashes during the works and in as many days before them.
-
-    Both counts are differences of the street's running total, which is looked up on three days.
-    So a permit costs the same however long it runs and however many crashes its street has.
-    """
+    """Per permit, its street's crashes during the works and in as many days before them."""
     named = segments.withColumns(street_keys("borough", "full_street_name"))
     streets, works = materialize_all(
         named.select("segment_id", *STREET),
@@ -40,29 +22,25 @@ def crashes_around_permits(
         .selectExpr(
             "permit_id",
             *STREET,
-            "unix_date(work_end_date) AS last_day",
+            "unix_date(work_start_date) AS first_day",
             "datediff(work_end_date, work_start_date) + 1 AS work_days",
         ),
     )
-    probes = works.selectExpr("*", "explode(array(0, 1, 2)) AS periods_back").selectExpr(
-        "permit_id", *STREET, "periods_back", "last_day - periods_back * work_days AS day"
-    )
-
-    def total(periods_back: int) -> Column:
-        return F.expr(f"nvl(sum(to_date) FILTER (WHERE periods_back = {periods_back}), 0)")
-
-    counts = (
-        as_of_day(probes, _crashes_to_date(matched, streets), STREET, "day", ["permit_id"])
-        .groupBy("permit_id")
-        .agg(
-            (total(0) - total(1)).alias("crashes_during"),
-            (total(1) - total(2)).alias("crashes_before"),
-        )
+    per_day = (
+        matched.groupBy("segment_id", F.unix_date("crash_date").alias("day"))
+        .count()
+        .join(streets, "segment_id")
+        .groupBy(*STREET, "day")
+        .agg(F.sum("count").alias("count"))
     )
-    return (
-        spread_join(works, streets.groupBy(*STREET).count(), STREET, ["permit_id"], "left")
-        .select("permit_id", "work_days", F.zeroifnull("count").alias("segment_count"))
-        .join(counts, "permit_id")
+    first, days = F.col("first_day"), F.col("work_days")
+    periods = {
+        "crashes_during": (first, first + days - 1),
+        "crashes_before": (first - days, first - 1),
+    }
+    sized = spread_join(works, streets.groupBy(*STREET).count(), STREET, ["permit_id"], "left")
+    return count_in_periods(materialize(sized), ["permit_id"], per_day, STREET, periods).select(
+        "permit_id", "work_days", F.zeroifnull("count").alias("segment_count"), *periods
     )
 
 

@@ -1,6 +1,6 @@
 """Other ways to rank dangerous places: per crash, per mile, by street and by intersection."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions import geometry
@@ -8,7 +8,7 @@ from kerbline.functions.crashes import harm_totals, is_harmful, severity
 from kerbline.functions.numbers import overall
 from kerbline.models.marts import road_totals
 from kerbline.operators.lineage import materialize
-from kerbline.operators.ordering import rank_by, running_totals
+from kerbline.operators.ordering import leaders, rank_by, running_totals
 from kerbline.operators.spatial import nearest_line, points_as_edges
 from kerbline.plans.warehouse import Warehouse
 
@@ -95,17 +95,13 @@ def dangerous_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_streets(segment_harm: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` streets of each borough by severity, ties included; a street is a name."""
-    worst_first = Window.partitionBy("borough").orderBy(F.desc("total_severity"))
-    return (
+    streets = (
         segment_harm.dropna(subset=["borough", "full_street_name"])
         .groupBy("borough", "full_street_name")
         .agg(*road_totals())
         .where("total_severity > 0")
-        # Filtering on the bare rank lets each task drop all but its own leaders before the shuffle.
-        .withColumn("borough_rank", F.rank().over(worst_first))
-        .where(F.col("borough_rank") <= top)
-        .withColumn("borough_rank", F.col("borough_rank").cast("long"))
     )
+    return leaders(streets, "borough", "total_severity", top, "borough_rank")
 
 
 def dangerous_streets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ def segment_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_volumes(Warehouse(spark, data_dir).table("traffic_counts"))
 
 
-def rates_per_vehicle(matched: DataFrame, segments: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Dated crashes on each counted segment against its traffic over the whole crash period."""
+def exposure(matched: DataFrame, segments: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Segments that have traffic, with their ``miles``, dated crashes and ``million_vehicles``."""
     totals = materialize(
         matched.where("crash_date IS NOT NULL")
         .groupBy("segment_id")
@@ -60,15 +60,20 @@ def rates_per_vehicle(matched: DataFrame, segments: DataFrame, volumes: DataFram
         .where("days IS NOT NULL")
         .join(totals, "segment_id", "left")
         .fillna(0, ["crash_count", "total_severity"])
-        .selectExpr(
-            "segment_id",
-            "daily_volume * days / 1000000 AS million_vehicles",
-            "crash_count",
-            "total_severity",
-            "crash_count / million_vehicles AS crashes_per_million_vehicles",
-            "total_severity / million_vehicles AS severity_per_million_vehicles",
-            "try_divide(crashes_per_million_vehicles, miles) AS crashes_per_million_vehicle_miles",
-        )
+        .withColumn("million_vehicles", F.expr("daily_volume * days / 1000000"))
+    )
+
+
+def rates_per_vehicle(matched: DataFrame, segments: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Dated crashes on each counted segment against its traffic over the whole crash period."""
+    return exposure(matched, segments, volumes).selectExpr(
+        "segment_id",
+        "million_vehicles",
+        "crash_count",
+        "total_severity",
+        "crash_count / million_vehicles AS crashes_per_million_vehicles",
+        "total_severity / million_vehicles AS severity_per_million_vehicles",
+        "try_divide(crashes_per_million_vehicles, miles) AS crashes_per_million_vehicle_miles",
     )
 
 

@@ -10,14 +10,14 @@ NO_FACTOR = "Unspecified"
 FACTOR_COLUMNS = ("factor_1", "factor_2", "factor_3", "factor_4", "factor_5")
 
 
-def severity_score() -> Column:
+def severity_score(death_weight: int = DEATH_WEIGHT) -> Column:
     """Weighted casualties of a crash; null if either count is missing."""
-    return F.col("persons_killed").cast("long") * DEATH_WEIGHT + F.col("persons_injured")
+    return F.col("persons_killed").cast("long") * death_weight + F.col("persons_injured")
 
 
-def severity() -> Column:
+def severity(death_weight: int = DEATH_WEIGHT) -> Column:
     """The score as it enters totals: 0 where it is missing or negative."""
-    return F.greatest(severity_score(), F.lit(0))
+    return F.greatest(severity_score(death_weight), F.lit(0))
 
 
 def is_harmful() -> Column:

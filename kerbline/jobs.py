@@ -1,4 +1,4 @@
-"""The jobs that can be run by name: every function here that starts ``(spark, data_dir``."""
+"""The jobs that can be run by name: the public functions of ``spark`` and ``data_dir``."""
 
 import inspect
 from collections.abc import Callable
@@ -12,24 +12,26 @@ from kerbline.analytics import (
     pavement,
     permits,
     rankings,
+    resurfacing,
+    robustness,
     screening,
     summaries,
     timing,
     traffic,
 )
-from kerbline.incremental import corridors, crashes, streets
+from kerbline.incremental import as_it_was, corridors, crashes, streets
 from kerbline.learning import frequency, outcomes, profiles, volumes
 from kerbline.plans import build, loads
-from kerbline.quality import match_audits, recovery, source_audits, validation
+from kerbline.quality import catalog, match_audits, recovery, source_audits, validation
 from kerbline.streaming import alerts, live_tables, monitors
 
 _MODULES = (
     *(build, loads),
-    *(validation, source_audits, match_audits, recovery),
-    *(rankings, screening, hotspots, design, summaries, timing),
-    *(pavement, traffic, permits, network),
+    *(validation, catalog, source_audits, match_audits, recovery),
+    *(rankings, robustness, screening, hotspots, design, summaries, timing),
+    *(pavement, resurfacing, traffic, permits, network),
     *(frequency, outcomes, volumes, profiles),
-    *(crashes, corridors, streets),
+    *(crashes, corridors, streets, as_it_was),
     *(live_tables, monitors, alerts),
 )
 
@@ -38,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
+    and function.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }

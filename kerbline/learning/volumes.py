@@ -12,9 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.analytics.traffic import daily_volumes
+from kerbline.analytics.design import ALL_ATTRIBUTES
+from kerbline.analytics.traffic import daily_volumes, exposure
 from kerbline.functions.names import street_key
 from kerbline.models.codes import BOROUGHS, DRIVEABLE_TYPES
+from kerbline.models.reports import ATTRIBUTE, by_attribute
 from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
 from kerbline.plans.warehouse import Warehouse
@@ -105,3 +107,38 @@ def estimate_traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily traffic on every segment, so that rates per vehicle can cover the network."""
     warehouse = Warehouse(spark, data_dir)
     return estimate_volumes(warehouse.segments, daily_volumes(warehouse.table("traffic_counts")))
+
+
+def rates_per_vehicle_mile(
+    matched: DataFrame, segments: DataFrame, estimates: DataFrame
+) -> DataFrame:
+    """Dated crashes per design attribute value, against the traffic of the whole crash period.
+
+    ``counted_share`` is the part of that traffic that rests on counts rather than on estimates.
+    """
+    volumes = estimates.withColumn("daily_volume", F.coalesce("counted_volume", "estimated_volume"))
+    travel = F.expr("million_vehicles * miles")
+    return (
+        by_attribute(exposure(matched, segments, volumes).where("miles > 0"), ALL_ATTRIBUTES)
+        .fillna({"attribute_value": "none"})
+        .groupBy(*ATTRIBUTE)
+        .agg(
+            F.sum(travel).alias("million_vehicle_miles"),
+            F.sum(F.when(F.isnotnull("counted_volume"), travel).otherwise(0)).alias("counted"),
+            F.sum("crash_count").alias("crash_count"),
+            F.sum("total_severity").alias("total_severity"),
+        )
+        .selectExpr(
+            "* EXCEPT (counted)",
+            "crash_count / million_vehicle_miles AS crashes_per_million_vehicle_miles",
+            "total_severity / million_vehicle_miles AS severity_per_million_vehicle_miles",
+            "counted / million_vehicle_miles AS counted_share",
+        )
+    )
+
+
+def network_exposure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare road designs by crashes per vehicle-mile, with estimates where counts are missing."""
+    warehouse = Warehouse(spark, data_dir)
+    estimates = estimate_traffic_volume(spark, data_dir)
+    return rates_per_vehicle_mile(warehouse.crashes, warehouse.segments, estimates)

@@ -1,8 +1,8 @@
-"""Looking up the state that held on a given day."""
+"""Looking up the state that held on a given day, and counting events between two days."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.skew import spread_join
@@ -32,3 +32,28 @@ def as_of_day(
         .select(*keys, day, "_latest.*")
     )
     return spread_join(rows, answers, [*keys, day], spread_by, "left")
+
+
+def count_in_periods(
+    rows: DataFrame,
+    identity: Sequence[str],
+    per_day: DataFrame,
+    keys: Sequence[str],
+    periods: Mapping[str, tuple[Column, Column]],
+) -> DataFrame:
+    """Add to each row its key's events in each named period, from a first to a last day number.
+
+    ``per_day`` has a ``count`` per key and ``day``; ``identity`` is unique in ``rows``. A count is
+    the difference of two running totals, so it costs the same however long the period is and
+    however many events fall in it.
+    """
+    to_date = F.sum("count").over(Window.partitionBy(*keys).orderBy("day"))
+    totals = per_day.dropna().select(*keys, "day", to_date.alias("_to_date"))
+    bounds = [day for first, last in periods.values() for day in (first - 1, last)]
+    probes = rows.select("*", F.posexplode(F.array(*bounds)).alias("_bound", "day"))
+
+    def total_at(bound: int) -> Column:
+        return F.expr(f"nvl(sum(_to_date) FILTER (WHERE _bound = {bound}), 0)")
+
+    counts = [(total_at(2 * n + 1) - total_at(2 * n)).alias(name) for n, name in enumerate(periods)]
+    return as_of_day(probes, totals, keys, "day", identity).groupBy(*rows.columns).agg(*counts)

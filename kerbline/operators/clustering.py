@@ -15,7 +15,7 @@ from kerbline.functions import geometry
 from kerbline.operators.graph import connected_components
 from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
-from kerbline.operators.spatial import edges_within, points_as_edges
+from kerbline.operators.spatial import centres_within
 
 # Cell side over radius; just under 1 / sqrt(2), so a cell's diagonal is shorter than the radius.
 _CELL_SIDE = 0.7
@@ -39,11 +39,12 @@ def _patches(points: DataFrame, side: float, level: int, name: str) -> DataFrame
     def place(axis: str) -> str:
         return f"floor({axis} / {side}D * {2**bits})"
 
+    parent = ", ".join(f"shiftright({axis}, {_SPLIT_BITS}) AS {axis}" for axis in "xy")
     patch = F.expr(
         f"""named_struct(
             'cell', _cell,
             'place', struct(x, y),
-            'parent', struct(shiftright(x, {_SPLIT_BITS}) AS x, shiftright(y, {_SPLIT_BITS}) AS y),
+            'parent', struct({parent}),
             'lon', min(lon),
             'lat', min_by(lat, lon),
             'spread', hypot(max(lon) - min(lon), max(lat) - min(lat)))"""
@@ -104,12 +105,6 @@ def chain_nearby(points: DataFrame, radius: float) -> DataFrame:
     )
 
 
-def _around(points: DataFrame, centres: DataFrame, radius: float) -> DataFrame:
-    """Each point with every ``centre`` within the radius. Centres must be few per cell."""
-    targets = points_as_edges(centres.selectExpr("lon", "lat", "struct(*) AS centre"))
-    return edges_within(points, targets, radius, ["lon", "lat"])
-
-
 def density_clusters(
     points: DataFrame, radius: float, min_weight: int, key: str, weight: str
 ) -> DataFrame:
@@ -129,7 +124,7 @@ def density_clusters(
     by_cell = spread_join(located, crowded, ["_cell"], [key], "left").drop("_cell")
     # Fewer than min_weight points per cell are left to count neighbours for.
     by_neighbours = (
-        _around(points, by_cell.where("is_core IS NULL").drop("is_core"), radius)
+        centres_within(points, by_cell.where("is_core IS NULL").drop("is_core"), radius, [key])
         .groupBy("centre")
         .agg((F.sum(weight) >= min_weight).alias("is_core"))
         .select("centre.*", "is_core")
@@ -140,7 +135,7 @@ def density_clusters(
     names = chained.groupBy("chain").agg(F.min(key).alias("cluster_id"))
     cores = spread_join(chained, names, ["chain"], [key]).drop("chain")
     borders = (
-        _around(cores, classified.where("NOT is_core"), radius)
+        centres_within(cores, classified.where("NOT is_core"), radius, [key])
         .groupBy("centre")
         .agg(F.min("cluster_id").alias("cluster_id"))
         .select("centre.*", "cluster_id")

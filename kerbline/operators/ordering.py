@@ -67,6 +67,14 @@ def rank_by(rows: DataFrame, key: str, score: str, name: str) -> DataFrame:
     return spread_join(rows, ranks, [score], [key]).select(*rows.columns, name)
 
 
+def leaders(rows: DataFrame, group: str, score: str, top: int, name: str) -> DataFrame:
+    """The ``top`` rows of each group by ``score``, ties included, with their rank as ``name``."""
+    rank = F.rank().over(Window.partitionBy(group).orderBy(F.desc(score)))
+    # Filtering on the bare rank lets each task drop all but its own leaders before the shuffle.
+    ranked = rows.withColumn(name, rank).where(F.col(name) <= top)
+    return ranked.withColumn(name, F.col(name).cast("long"))
+
+
 def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``previous_<column>`` for each column of the ascending ``order``, which has no ties.
 

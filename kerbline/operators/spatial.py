@@ -121,6 +121,20 @@ def edges_within(
     )
 
 
+def centres_within(
+    points: DataFrame, centres: DataFrame, radius: float, point_keys: Sequence[str]
+) -> DataFrame:
+    """Pair each point with every one of a sparse set of points in reach, as a struct ``centre``."""
+    targets = points_as_edges(centres.selectExpr("lon", "lat", "struct(*) AS centre"))
+    return edges_within(points, targets, radius, point_keys)
+
+
+def nearest_of(pairs: DataFrame, point_keys: Sequence[str], line_key: str) -> DataFrame:
+    """Of each point's pairs from ``edges_within``, the nearest; ties go to the lowest key."""
+    nearest = first_per_key(pairs, [*PAIR_PARTITION, *point_keys], f"{DISTANCE}, {line_key}")
+    return nearest.drop(*PAIR_PARTITION)
+
+
 def nearest_line(
     points: DataFrame,
     edges: DataFrame,
@@ -131,8 +145,7 @@ def nearest_line(
 ) -> DataFrame:
     """Give each point the nearest line at most ``radius`` away; ties go to the lowest key."""
     pairs = edges_within(points, edges, radius, point_keys, keep_unmatched)
-    nearest = first_per_key(pairs, [*PAIR_PARTITION, *point_keys], f"{DISTANCE}, {line_key}")
-    return nearest.drop(*PAIR_PARTITION)
+    return nearest_of(pairs, point_keys, line_key)
 
 
 def nearest_distant_line(

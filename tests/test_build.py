@@ -9,6 +9,7 @@ from kerbline.analytics.summaries import severity_cube
 from kerbline.cli import main
 from kerbline.plans.build import build_all_models
 from kerbline.plans.warehouse import MODELS, WORKING
+from kerbline.quality.catalog import describe_models
 from kerbline.quality.validation import check_raw_sources
 from kerbline.sources.csv_exports import write_csv
 from kerbline.sources.raw import read_source
@@ -24,6 +25,8 @@ from tests.support import (
     write_sources,
 )
 
+PUBLISHED = [name for name, model in MODELS.items() if model.layer != WORKING]
+
 
 @pytest.fixture(scope="module")
 def built(spark, small_city, tmp_path_factory):
@@ -36,7 +39,7 @@ def built(spark, small_city, tmp_path_factory):
     return str(target)
 
 
-@pytest.mark.parametrize("name", [name for name in MODELS if MODELS[name].layer != WORKING])
+@pytest.mark.parametrize("name", PUBLISHED)
 def test_models_built_from_csv_equal_those_of_the_tables(spark, small_city, built, name):
     assert_as_defined(spark.read.parquet(f"{built}/{name}"), small_city, name)
 
@@ -45,6 +48,17 @@ def test_analyses_need_no_raw_source_once_the_models_are_built(spark, small_city
     assert_as_defined(severity_cube(spark, built), small_city, "severity_cube")
 
 
+def test_the_catalog_explains_and_counts_every_column(spark, built):
+    catalog = describe_models(spark, built)
+    expected = []
+    for name in PUBLISHED:
+        table = spark.read.parquet(f"{built}/{name}").toArrow()
+        expected += [(name, c, len(table), table[c].null_count) for c in table.column_names]
+    assert_same_rows(catalog.select("model", "column_name", "row_count", "null_count"), expected)
+    key = catalog.where("model = 'dim_intersections' AND column_name = 'intersection_id'").first()
+    assert (key.built_from, key.checks) == ("dim_street_segments", "unique, not_null")
+
+
 def test_a_job_is_run_by_name(spark, small_city, built, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "dangerous_streets" in capsys.readouterr().out

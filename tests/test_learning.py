@@ -1,16 +1,21 @@
 """Learned models: their accuracy on held-out rows, what they may not look at, and scarce data."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kerbline.analytics.traffic import daily_volumes
+from kerbline.functions.geometry import EARTH_RADIUS_MILES
 from kerbline.learning import frequency, outcomes, profiles, volumes
 from kerbline.learning.poisson import fit_poisson, poisson_rate
 from kerbline.plans.warehouse import Warehouse
 from tests.support import assert_same_rows, crash, line, run_sql, segment, write_sources
 
+MILES_PER_DEGREE = EARTH_RADIUS_MILES * np.pi / 180
+
 
 @pytest.fixture(scope="module")
 def warehouse(spark, city):
@@ -121,6 +126,28 @@ def test_a_counted_segment_is_estimated_as_if_it_had_not_been_counted(warehouse)
     assert pd.isna(alone[chosen]) and np.allclose(alone.drop(chosen), found.counted_volume[chosen])
 
 
+def test_rates_per_vehicle_mile_use_counts_first_and_estimates_elsewhere(spark, tmp_path):
+    reading = {"request_id": 1, "physicalid": 1, "direction": "NB", "volume": 1000}
+    folder = write_sources(
+        tmp_path,
+        street_segments=[
+            segment(1, line((0, 0), (1, 0))),
+            segment(2, line((2, 0), (3, 0)), bike_lane=1),
+            segment(3, None),
+        ],
+        collisions=[crash(1, 0.5, 0.0, 2), crash(2, 2.5, 0.0, crash_date="07/13/2019")],
+        traffic_counts=[reading | {"counted_at": datetime(2019, 1, 1, h)} for h in range(24)],
+    )
+    travel = 24_000 * 10 * MILES_PER_DEGREE / 1e6
+    assert_same_rows(
+        volumes.network_exposure_rates(spark, folder).where("attribute_name = 'bike_lane'"),
+        [
+            ("bike_lane", "none", travel, 1, 2, 1 / travel, 2 / travel, 1.0),
+            ("bike_lane", "protected", travel, 1, 0, 1 / travel, 0.0, 0.0),
+        ],
+    )
+
+
 def test_profile_clusters_are_tight_and_measured_from_their_means(warehouse):
     described = profiles.factor_profiles(warehouse.crashes)
     found = profiles.cluster_profiles(described).join(described, "segment_id").toPandas()
@@ -136,7 +163,7 @@ def test_profile_clusters_are_tight_and_measured_from_their_means(warehouse):
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
-        (frequency.crash_frequency_model, [(1, 69.09409442795152, 10, 10.0)]),
+        (frequency.crash_frequency_model, [(1, MILES_PER_DEGREE, 10, 10.0)]),
         (frequency.forecast_segment_crashes, [(1, 1, 0, 1.5)]),
         (outcomes.injury_risk_model, [(9, False, 0.0)]),
         (outcomes.predict_missing_factor, [(n, "Speeding", "Speeding") for n in range(10)]),

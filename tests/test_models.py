@@ -27,7 +27,8 @@ CRASHES = [
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corner")
-    return Warehouse(spark, write_sources(folder, street_segments=SEGMENTS, collisions=CRASHES)).table
+    write_sources(folder, street_segments=SEGMENTS, collisions=CRASHES)
+    return Warehouse(spark, folder).table
 
 
 def test_crashes_go_to_the_nearest_driveable_segment_and_ties_to_the_lowest(model):
