@@ -17,7 +17,7 @@ from kerbline.plans.warehouse import Warehouse
 # Segment ends this close, in planar degrees (about two metres), are meant to meet.
 SNAP_RADIUS = 0.00002
 # Segments in the same tile of this many degrees are worked on together first.
-_AREA_DEGREES = 0.25
+_AREA_DEGREES = 0.05
 
 
 def _as_links(segments: DataFrame, *within: str) -> DataFrame:

@@ -7,6 +7,7 @@ from kerbline.functions import geometry
 from kerbline.functions.names import STREET, borough_key, label, street_keys
 from kerbline.functions.numbers import digest
 from kerbline.operators.asof import as_of_day
+from kerbline.operators.dedupe import first_per_key
 from kerbline.operators.lineage import materialize_all
 from kerbline.operators.skew import spread_join
 from kerbline.operators.spatial import lines_along
@@ -97,9 +98,13 @@ def link_pavement_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_ratings(segments: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Per segment and ``day`` on which it was rated, the newest rating of that day."""
+    """Per segment and ``day`` on which it was rated, the newest rating of that day.
+
+    Of segments that are copies of one line only the lowest is listed, as it gets all the crashes.
+    """
+    originals = first_per_key(segments, ["geom"], "segment_id")
     by_day = inspections.withColumn("day", F.to_date("inspection_time"))
-    return _linked_ratings(segments, by_day.dropna(subset=["day", "rating_tier"]), "day")
+    return _linked_ratings(originals, by_day.dropna(subset=["day", "rating_tier"]), "day")
 
 
 def ratings_at_crashes(

@@ -3,6 +3,7 @@ WITH daily AS (
         segment_id, inspection_time::date AS rated_on, system_rating
     FROM ${pavement_links}
     WHERE rating_tier IS NOT NULL AND inspection_time IS NOT NULL
+        AND segment_id IN (SELECT min(segment_id) FROM ${dim_street_segments} GROUP BY geom)
     ORDER BY inspection_time DESC, system_rating
 ),
 renewals AS (

@@ -8,6 +8,7 @@ from kerbline.incremental.feed_target import FeedTarget, MatchingTarget
 from kerbline.incremental.keyed import ChangedKeys, write_keyed
 from kerbline.models.marts import crash_facts
 from kerbline.operators.lineage import materialize
+from kerbline.operators.skew import gather_for_writing
 from kerbline.plans.warehouse import Warehouse
 from kerbline.sources.store import Replacement, TableStore
 
@@ -52,8 +53,12 @@ class MonthlyCrashFolders(MatchingTarget):
         month = label(F.expr("left(string(crash_date), 7)"))
         return crash_facts(self._match(crashes)).withColumn(self.MONTH, month)
 
+    def _by_month(self, facts: DataFrame) -> DataFrame:
+        # Ids run with time, so a small month stays in one file and a large one is shared out.
+        return gather_for_writing(facts, self.MONTH, "collision_id div 16384")
+
     def _create(self, crashes: DataFrame) -> None:
-        self.store.write(self.TABLE, self._facts(crashes).hint("rebalance", self.MONTH), self.MONTH)
+        self.store.write(self.TABLE, self._by_month(self._facts(crashes)), self.MONTH)
 
     def _replacements(self, changed: ChangedKeys, crashes: DataFrame) -> list[Replacement]:
         stored, arriving = self.store.read(self.TABLE), materialize(self._facts(crashes))
@@ -65,7 +70,7 @@ class MonthlyCrashFolders(MatchingTarget):
             .join(changed.keys, "collision_id", "left_anti")
             .unionByName(arriving)
         )
-        return [Replacement(self.TABLE, months, rows.hint("rebalance", self.MONTH))]
+        return [Replacement(self.TABLE, months, self._by_month(rows))]
 
 
 def refresh_monthly_crash_folders(

@@ -9,31 +9,44 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.skew import gather_for_writing
 from kerbline.sources.store import Replacement, TableStore
 
-BLOCK = "key_block"
-KEYS_PER_BLOCK = 2**20
+# Raise this setting for keys that span over four billion, to about a thousandth of their span.
+BLOCK_SETTING = "spark.kerbline.keysPerBlock"
+DEFAULT_KEYS_PER_BLOCK = 2**20
 # Block numbers wrap around, so that sparse keys cannot make a folder each.
 MAX_BLOCKS = 4096
+_BLOCK_PREFIX = "block_of_"
 
 
-def _with_block(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn(BLOCK, F.expr(f"int(pmod({key} div {KEYS_PER_BLOCK}, {MAX_BLOCKS}))"))
+class _Blocks:
+    """How a key is cut into blocks.
 
+    The size is part of the partition column's name, so a job that assumes another size than a
+    table was written with fails instead of looking for rows in the wrong block.
+    """
+
+    def __init__(self, store: TableStore, key: str):
+        size = int(store.spark.conf.get(BLOCK_SETTING, str(DEFAULT_KEYS_PER_BLOCK)))
+        self.column = f"{_BLOCK_PREFIX}{size}"
+        self.number = F.expr(f"int(pmod({key} div {size}, {MAX_BLOCKS}))")
+        self._key = key
 
-def _into_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Gather each block in few files; unlike a repartition, a rebalance splits a huge block."""
-    return _with_block(rows, key).hint("rebalance", BLOCK)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return gather_for_writing(rows.withColumn(self.column, self.number), self.column, self._key)
 
 
 def write_keyed(store: TableStore, key: str, tables: Mapping[str, DataFrame]) -> None:
     """Create tables that can be changed by ``key``, a column or an integer SQL expression."""
-    store.write_all({name: _into_blocks(rows, key) for name, rows in tables.items()}, BLOCK)
+    blocks = _Blocks(store, key)
+    store.write_all({name: blocks.arrange(rows) for name, rows in tables.items()}, blocks.column)
 
 
 def read_keyed(store: TableStore, table: str) -> DataFrame:
     """All rows of such a table."""
-    return store.read(table).drop(BLOCK)
+    rows = store.read(table)
+    return rows.selectExpr(*[name for name in rows.columns if not name.startswith(_BLOCK_PREFIX)])
 
 
 class ChangedKeys:
@@ -46,26 +59,26 @@ class ChangedKeys:
         self, store: TableStore, batch: DataFrame, key: str, columns: Sequence[str] | None = None
     ):
         self._store = store
-        self._key = key
+        self._blocks = _Blocks(store, key)
         self.keys = batch.select(*(columns or [key]))
         # At most MAX_BLOCKS numbers are collected.
-        self.blocks = [row[0] for row in _with_block(batch, key).select(BLOCK).distinct().collect()]
+        self._touched = batch.agg(F.collect_set(self._blocks.number)).first()[0]
 
     def __bool__(self) -> bool:
-        return bool(self.blocks)
+        return bool(self._touched)
 
     def _stored(self, table: str, how: str) -> DataFrame:
-        nearby = self._store.read(table).where(F.col(BLOCK).isin(self.blocks))
-        return nearby.join(self.keys, self.keys.columns, how).select(*nearby.columns)
+        nearby = self._store.read(table).where(F.col(self._blocks.column).isin(self._touched))
+        return nearby.join(self.keys, self.keys.columns, how).selectExpr(*nearby.columns)
 
     def rows_in(self, table: str) -> DataFrame:
         """The table's present rows for these keys."""
-        return self._stored(table, "left_semi").drop(BLOCK)
+        return self._stored(table, "left_semi").drop(self._blocks.column)
 
     def replaced_in(self, table: str, rows: DataFrame) -> Replacement:
         """The change after which these keys have just ``rows``: insert, update and delete."""
-        merged = self._stored(table, "left_anti").unionByName(_into_blocks(rows, self._key))
-        return Replacement(table, self.blocks, merged)
+        merged = self._stored(table, "left_anti").unionByName(self._blocks.arrange(rows))
+        return Replacement(table, self._touched, merged)
 
 
 def negated(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

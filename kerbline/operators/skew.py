@@ -1,4 +1,4 @@
-"""Equi-joins that spread a hot key over many tasks.
+"""Joins and writes that spread a hot key over many tasks.
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and
 nothing downstream relies on the join's partitioning. A join against an aggregate, or one that is
@@ -17,6 +17,8 @@ MIN_PART_ROWS = 2_000
 PARTS_PER_PARTITION = 4
 # Rows that come from less input than this, such as one batch of a feed, cannot overload a task.
 TINY_INPUT_BYTES = 2**20
+# Tasks that share the writing of one folder, before adaptive execution merges or splits them.
+WRITERS_PER_FOLDER = 16
 
 
 def _is_tiny(rows: DataFrame) -> bool:
@@ -81,3 +83,9 @@ def spread_join(
     """``rows.join(other, keys, how)`` for inner, left, semi and anti joins with hot keys."""
     salted_rows, salted_other = salt_both(rows, other, keys, spread_by)
     return salted_rows.join(salted_other, [*keys, SALT], how).drop(SALT)
+
+
+def gather_for_writing(rows: DataFrame, folder: str, spread_by: str) -> DataFrame:
+    """Bring the rows of each ``folder`` together in few files, yet not a full one in one task."""
+    writer = F.expr(f"pmod(hash({spread_by}), {WRITERS_PER_FOLDER})")
+    return rows.withColumn(SALT, writer).hint("rebalance", folder, SALT).drop(SALT)

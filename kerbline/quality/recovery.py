@@ -65,7 +65,7 @@ def _crossings(pairs: DataFrame, intersections: DataFrame) -> DataFrame:
     measured = spread_join(both_ways, lengths, ["street"], ["other"], "left")
     shorter = materialize(first_per_key(measured, _PAIR, "corners, street"))
     crossed = corners.selectExpr("intersection_id", "street AS other")
-    return spread_join(shorter, corners, ["street"], ["other"]).join(
+    return spread_join(corners, shorter, ["street"], ["intersection_id"]).join(
         crossed, ["intersection_id", "other"], "left_semi"
     )
 

@@ -28,8 +28,10 @@ from tests.support import (
 
 
 @pytest.fixture(autouse=True)
-def several_blocks(monkeypatch):
-    monkeypatch.setattr(keyed, "KEYS_PER_BLOCK", 128)
+def several_blocks(spark):
+    spark.conf.set(keyed.BLOCK_SETTING, 128)
+    yield
+    spark.conf.unset(keyed.BLOCK_SETTING)
 
 
 def run_in_two_deliveries(spark, job, folder, source="collision_updates"):
