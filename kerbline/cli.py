@@ -1,4 +1,4 @@
-"""The command line: build and check the warehouse, load arriving files, or run any one job."""
+"""The command line: build, check and query the warehouse, load arriving files, or run a job."""
 
 import argparse
 import inspect
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from kerbline.jobs import JOBS
 from kerbline.plans.build import build_all_models
-from kerbline.plans.warehouse import MODELS
+from kerbline.plans.warehouse import MODELS, Warehouse
 from kerbline.quality.validation import check_warehouse
 from kerbline.session import start_session
 from kerbline.streaming.csv_files import ingest_csv_files
@@ -37,6 +37,12 @@ def _check(given: argparse.Namespace) -> int:
     return 0 if outcome.passed else 1
 
 
+def _sql(given: argparse.Namespace) -> None:
+    spark = start_session()
+    Warehouse(spark, given.target_dir).create_views()
+    _show(spark.sql(given.query))
+
+
 def _ingest(given: argparse.Namespace) -> None:
     pace = Pace(interval=given.every)
     _show(ingest_csv_files(start_session(), given.landing_dir, given.target_dir, pace))
@@ -74,6 +80,11 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("target_dir")
     check.set_defaults(action=_check)
 
+    sql = commands.add_parser("sql", help="query the built tables with Spark SQL")
+    sql.add_argument("target_dir")
+    sql.add_argument("query")
+    sql.set_defaults(action=_sql)
+
     ingest = commands.add_parser("ingest", help="load the crash CSV files that are new in a folder")
     ingest.add_argument("landing_dir")
     ingest.add_argument("target_dir")

@@ -19,9 +19,11 @@ def distinct_sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.when(is_complete, F.xxhash64(*columns)), _SKETCH_BITS)
 
 
-def digest(text: Column | str) -> Column:
-    """Sixteen bytes that stand for a long text as the key of a join or a group."""
-    return F.unhex(F.md5(text))
+def digest(*columns: str) -> Column:
+    """A 128-bit hash that stands for long or many values as the key of a join or a group."""
+    # The hash skips nulls, so it is told where they are.
+    values = ", ".join(f"{name} IS NULL, {name}" for name in columns)
+    return F.expr(f"concat(hex(xxhash64(0, {values})), '-', hex(xxhash64(1, {values})))")
 
 
 def wide_product(left: Column, right: Column) -> Column:

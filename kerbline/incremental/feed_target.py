@@ -41,7 +41,8 @@ class FeedTarget(ABC):
     def apply(self, updates: DataFrame) -> list[Replacement]:
         """Apply the updates that are newer than what is stored, and return the changes made."""
         self.store.finish_pending()
-        applied = ChangedKeys(self.store, updates, "collision_id").rows_in(self._ledger)
+        mentioned = updates.select("collision_id").distinct()
+        applied = ChangedKeys(self.store, mentioned, "collision_id").rows_in(self._ledger)
         fresh = materialize(
             last_per_key(updates, ["collision_id"], "update_id")
             .join(applied.withColumnRenamed("update_id", "applied_id"), "collision_id", "left")

@@ -1,4 +1,4 @@
-"""Computing a result once, in a way that survives the loss of executors."""
+"""What a result is computed from, and computing it once so that it survives lost executors."""
 
 from pyspark.sql import DataFrame
 
@@ -6,6 +6,12 @@ from kerbline.session import side_by_side
 from kerbline.sources import files
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The real size of all files behind the rows. An input of unknown size counts as enormous."""
+    inputs = rows._jdf.logicalPlan().collectLeaves()
+    return sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the cluster's shared checkpoint folder and read them back.
 

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.lineage import input_bytes
+
 SALT = "_salt"
 # A key is not split into parts smaller than this.
 MIN_PART_ROWS = 2_000
@@ -21,13 +23,6 @@ TINY_INPUT_BYTES = 2**20
 WRITERS_PER_FOLDER = 16
 
 
-def _is_tiny(rows: DataFrame) -> bool:
-    """Judged by the real size of the files behind the rows; an unknown size counts as huge."""
-    inputs = rows._jdf.logicalPlan().collectLeaves()
-    sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
-    return sum(sizes) < TINY_INPUT_BYTES
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the heaviest keys, with the number of parts to split each into.
 
@@ -56,7 +51,7 @@ def salt_both(
     the same way, and ``other`` repeats that key once per salt. All other keys get salt 0 and are
     not repeated. The key columns of ``rows`` are scanned once more to find the hot keys.
     """
-    if _is_tiny(rows):
+    if input_bytes(rows) < TINY_INPUT_BYTES:
         return rows.selectExpr("*", f"0 AS {SALT}"), other.selectExpr("*", f"0 AS {SALT}")
     hot = F.broadcast(_hot_keys(rows, keys))
     key_types = dict(rows.dtypes)

@@ -8,7 +8,6 @@ Points carry ``lon`` and ``lat``; all other columns of both sides are passed thr
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import geometry
 from kerbline.functions.geometry import EDGE_COLUMNS
 from kerbline.operators.dedupe import first_per_key
-from kerbline.operators.lineage import materialize
+from kerbline.operators.lineage import input_bytes, materialize
 from kerbline.operators.skew import SALT, salt_both, spread_join
 
 DISTANCE = "distance_degrees"
@@ -24,6 +23,9 @@ DISTANCE = "distance_degrees"
 PAIR_PARTITION = ("_cell", SALT)
 # About one city block; finer cells would repeat each edge more often than they save in tests.
 MIN_CELL_DEGREES = 0.001
+# For points from less input than this, such as one batch of a feed, the occupied cells are
+# broadcast, so that the rest of a far larger map is dropped before the shuffle.
+FEW_POINTS_BYTES = 2**25
 # Cells are listed this much too generously, so that rounding at a border loses no pair.
 _MARGIN = 1e-9
 _CELL_OF_COLUMN_AND_ROW = f"_column * {geometry.CELL_STRIDE} + _row AS _cell"
@@ -109,6 +111,8 @@ def edges_within(
     has one row with nulls.
     """
     located, listed = _point_cells(points, radius), _edge_cells(edges, radius, _cell_size(radius))
+    if input_bytes(points) < min(FEW_POINTS_BYTES, input_bytes(edges) / 8):
+        listed = listed.join(F.broadcast(located.select("_cell").distinct()), "_cell", "left_semi")
     located, listed = salt_both(located, listed, ["_cell"], point_keys)
     # Spark's size estimate ignores how often edges are repeated, so it must not broadcast them.
     listed = listed.withColumnsRenamed({"_cell": "_edge_cell", SALT: "_edge_salt"}).hint("merge")

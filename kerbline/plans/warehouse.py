@@ -90,6 +90,11 @@ class Warehouse:
         model = MODELS[name]
         return model.derive(*map(self.table, model.inputs))
 
+    def create_views(self) -> None:
+        """Make each built model a temporary view of its name, for use in Spark SQL."""
+        for name in filter(self._store.has, MODELS):
+            self.table(name).createOrReplaceTempView(name)
+
     def compute_once(self, *names: str) -> None:
         """Materialize models that are not stored and are about to be read several times."""
         for name in names:

@@ -1,7 +1,5 @@
 """Finding a place for the crashes that the street match leaves out."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

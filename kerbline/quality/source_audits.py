@@ -142,14 +142,13 @@ def repeated_reports(crashes: DataFrame) -> DataFrame:
 
     Each report is read once and shrunk to a 128-bit digest, and only digests are shuffled.
     """
-    # Adding zero makes -0.0 and 0.0 the same text.
-    position = F.expr("lon + 0"), F.expr("lat + 0")
-    details = ("crash_date", "minute", *FACTOR_COLUMNS, "persons_injured", "persons_killed")
+    place_and_time = ("lon", "lat", "crash_date", "minute")
+    report = digest(*place_and_time, *FACTOR_COLUMNS, "persons_injured", "persons_killed")
     reports = materialize(
         crashes.withColumn("minute", minute_of_day("crash_time"))
         .where("crash_date IS NOT NULL AND minute IS NOT NULL")
         .where(~geometry.is_zero_position("lon", "lat"))
-        .select("collision_id", digest(F.to_json(F.struct(*position, *details))).alias("report"))
+        .select("collision_id", report.alias("report"))
     )
     groups = (
         reports.groupBy("report")

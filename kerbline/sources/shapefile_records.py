@@ -16,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _FILE_CODE, _HEADER_BYTES = 9994, 100
 _NULL_SHAPE, _POLYLINE = 0, 3
 _END_OF_FIELDS, _DELETED = 0x0D, ord("*")
+_BATCH_ROWS = 10_000
 
 
 def _pieces(shape: bytes) -> list[list[tuple[float, float]]]:
@@ -83,9 +84,14 @@ def _features(shp: bytes | None, dbf: bytes | None) -> list[dict]:
 def split_sheets(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One row per live feature, or a single row with the ``problem`` of an unreadable sheet."""
     for batch in batches:
+        rows = []
         for sheet in batch.to_pylist():
             try:
-                rows = _features(sheet.pop("shp_bytes"), sheet.pop("dbf_bytes"))
+                found = _features(sheet.pop("shp_bytes"), sheet.pop("dbf_bytes"))
             except (ValueError, struct.error) as problem:
-                rows = [{"problem": str(problem)}]
-            yield pa.RecordBatch.from_pylist([sheet | row for row in rows], schema)
+                found = [{"problem": str(problem)}]
+            rows += [sheet | row for row in found]
+            if len(rows) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows = []
+        yield pa.RecordBatch.from_pylist(rows, schema)

@@ -15,6 +15,8 @@ from kerbline.sources import files
 
 # Written into a table's folder after its data; a folder without it is unfinished.
 _DESCRIPTION = "_table.json"
+# Holds an empty file per table, made before its folder. No other folder is ever replaced.
+_CLAIMS = "_tables"
 _STAGING = "_staging"
 _PENDING = "_pending.json"
 
@@ -62,6 +64,7 @@ class TableStore:
         run_id: str | None = None,
     ) -> DataFrame:
         """Store the rows in place of any earlier table of that name, and read them back."""
+        self._claim(table)
         _overwrite(rows, self.path(table), partition_by)
         description = {
             "schema": rows.schema.jsonValue(),
@@ -103,6 +106,13 @@ class TableStore:
                     start(self._publish, table, partitions)
             files.write_text(self.spark, self.path(_PENDING), "{}")
 
+    def _claim(self, table: str) -> None:
+        if files.exists(self.spark, self.path(_CLAIMS, table)):
+            return
+        if files.exists(self.spark, self.path(table)):
+            raise FileExistsError(f"{self.path(table)} is in the way and is no table of this store")
+        files.write_text(self.spark, self.path(_CLAIMS, table), "")
+
     def _stage(self, replacement: Replacement) -> None:
         column = self._describe(replacement.table)["partition_by"]
         _overwrite(replacement.rows, self.path(_STAGING, replacement.table), column)

@@ -58,10 +58,11 @@ def source_table(source, rows):
 
 
 def deliver(folder, source, rows):
-    """Add one more file to a source's folder."""
+    """Add one more file to a source's folder. Spark sees it only once it is whole."""
     target = Path(folder) / f"{source}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(source_table(source, rows), target / f"{len(list(target.iterdir()))}.parquet")
+    pq.write_table(source_table(source, rows), target / "_arriving")
+    (target / "_arriving").rename(target / f"{len(list(target.iterdir()))}.parquet")
 
 
 def write_sources(folder, **tables):

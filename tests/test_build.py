@@ -69,6 +69,11 @@ def test_a_job_is_run_by_name(spark, small_city, built, tmp_path, capsys):
         main(["run", "dangerous_streets", built, "--target-dir", output])
 
 
+def test_built_models_can_be_queried_in_sql(spark, built, capsys):
+    assert main(["sql", built, "SELECT DISTINCT attribute_name FROM rpt_factor_contributions"]) == 0
+    assert "road_class" in capsys.readouterr().out
+
+
 def test_the_exit_status_says_whether_all_checks_passed(spark, built, tmp_path):
     assert main(["check", built]) == 1
     flawless = write_sources(
@@ -97,7 +102,8 @@ def test_a_stopped_build_resumes_and_a_new_one_replaces(spark, small_city, tmp_p
     assert staged_files() == finished_before_the_stop
     build("tuesday")
     assert staged_files().isdisjoint(finished_before_the_stop)
-    assert {path.name for path in tmp_path.iterdir()} == {"stg_collisions", "fct_crash_factors"}
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {"_tables", "stg_collisions", "fct_crash_factors"}
 
 
 def test_failing_source_rows_are_kept_with_their_check(spark, awkward_town, tmp_path):

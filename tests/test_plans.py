@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.models.intermediate import match_crashes
+from kerbline.operators.lineage import materialize
 from kerbline.plans.warehouse import Warehouse
 from tests.support import line
 
@@ -49,3 +50,13 @@ def test_a_site_with_half_of_all_crashes_is_spread_over_the_tasks(spark, as_on_a
     per_task = [row[1] for row in matched.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 200_000
     assert max(per_task) < 200_000 / 4
+
+
+def test_a_small_batch_shuffles_only_the_streets_around_it(spark, capsys):
+    wkt = "format_string('LINESTRING (%f 1, %f 1)', id / 1e3, (id + 1) / 1e3) AS geom"
+    streets = materialize(spark.range(50_000).selectExpr("id AS segment_id", wkt))
+    batch = materialize(spark.sql("SELECT 1L AS collision_id, 0.0425D AS lon, 1.0002D AS lat"))
+    matched = match_crashes(batch, streets)
+    matched.explain()
+    assert re.search("BroadcastHashJoin .*_cell.* LeftSemi", capsys.readouterr().out)
+    assert matched.first().segment_id == 42

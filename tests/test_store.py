@@ -54,6 +54,13 @@ def test_a_table_whose_write_failed_does_not_count_as_present(store):
         store.read("left")
 
 
+def test_a_folder_that_is_not_one_of_its_tables_is_left_alone(store, tmp_path):
+    (tmp_path / "photos").mkdir()
+    with pytest.raises(FileExistsError):
+        store.write("photos", store.read("left"))
+    assert not any((tmp_path / "photos").iterdir())
+
+
 def test_intermediate_results_lie_in_the_shared_folder_for_as_long_as_needed(spark):
     def file_of(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://"))

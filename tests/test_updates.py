@@ -1,11 +1,15 @@
 """Incremental and streaming jobs end in the same tables however their input reaches them."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from kerbline.incremental import corridors, crashes, keyed, streets
 from kerbline.plans.loads import LOADED_CRASHES
+from kerbline.sources.raw import read_source
 from kerbline.sources.store import TableStore
 from kerbline.streaming import alerts, live_tables, monitors
 from kerbline.streaming.csv_files import ingest_csv_files
@@ -61,6 +65,30 @@ def test_order_batches_repeats_and_stops_change_nothing(spark, tmp_path, job):
     assert_as_defined(run_in_two_deliveries(spark, job, tmp_path), tmp_path, job.__name__)
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    folder, updates = write_sources(tmp_path), awkward_sources()["collision_updates"]
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(monitors.stream_feed_checks, spark, folder, None, Pace(10, "1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                for part in (updates[:100], updates[100:]):
+                    deliver(folder, "collision_updates", part)
+                    stream.processAllAvailable()
+            finally:
+                stream.stop()
+    assert_as_defined(job.result(), folder, "stream_feed_checks")
+
+
+def test_a_table_cannot_be_updated_under_another_block_size(spark, awkward_town, tmp_path):
+    target = crashes.StagedCrashes(TableStore(spark, tmp_path))
+    target.start_from(read_source(spark, awkward_town, "collisions"))
+    spark.conf.set(keyed.BLOCK_SETTING, 64)
+    with pytest.raises(AnalysisException, match="block_of_64"):
+        target.apply(read_source(spark, awkward_town, "collision_updates"))
+
+
 def test_the_refreshed_report_and_facts_equal_a_full_rebuild(spark, tmp_path):
     run_in_two_deliveries(spark, corridors.refresh_dangerous_corridors, tmp_path)
     store, report = TableStore(spark, tmp_path / "target"), corridors.CorridorReport
