@@ -17,6 +17,9 @@ from kerbline.operators.lineage import materialize
 from kerbline.operators.ordering import rank_by
 from kerbline.operators.skew import SALT, salt_both, spread_join
 from kerbline.plans.warehouse import Warehouse
+from kerbline.session import side_by_side
+
+_SITE = ("segment_id", "lon", "lat")
 
 
 def _street_lines(segments: DataFrame) -> DataFrame:
@@ -92,10 +95,8 @@ def street_routes(segments: DataFrame) -> DataFrame:
     )
 
 
-def _mileposts(crashes: DataFrame, routes: DataFrame) -> DataFrame:
-    """Crash totals per position, with the ``milepost`` of the closest point of its segment."""
-    site = ["segment_id", "lon", "lat"]
-    sites = materialize(crashes.groupBy(*site).agg(*harm_totals()))
+def _mileposts(sites: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each site's crash totals, with the ``milepost`` of the closest point of its segment."""
     drawn_so_far = Window.partitionBy("segment_id").orderBy("number")
     edges = (
         routes.select("*", F.posexplode(geometry.edges("geom")).alias("number", "edge"))
@@ -107,7 +108,7 @@ def _mileposts(crashes: DataFrame, routes: DataFrame) -> DataFrame:
     offset = F.when(F.col("is_reversed"), F.col("length_miles") - along).otherwise(along)
     salted_sites, salted_edges = salt_both(sites, edges, ["segment_id"], ["lon", "lat"])
     candidates = salted_sites.join(salted_edges.hint("merge"), ["segment_id", SALT]).select(
-        *site,
+        *_SITE,
         SALT,
         "crash_count",
         "total_severity",
@@ -115,7 +116,7 @@ def _mileposts(crashes: DataFrame, routes: DataFrame) -> DataFrame:
         geometry.distance_to_edge().alias("distance"),
         F.greatest(F.col("from_mile") + offset, F.lit(0.0)).alias("milepost"),
     )
-    return first_per_key(candidates, [*site, SALT], "distance, milepost")
+    return first_per_key(candidates, [*_SITE, SALT], "distance, milepost")
 
 
 def harmful_stretches(
@@ -127,7 +128,9 @@ def harmful_stretches(
     Each row names its first and last segment with a crash and the mean position of its crashes.
     """
     step, reach = window_miles / steps_per_window, steps_per_window - 1
-    routes = materialize(street_routes(segments))
+    with side_by_side(harmful.sparkSession) as start:
+        sites = start(materialize, harmful.groupBy(*_SITE).agg(*harm_totals()))
+        routes = materialize(street_routes(segments))
     extents = routes.groupBy("route_id", "full_street_name").agg(
         F.expr("max(from_mile + length_miles) AS route_miles")
     )
@@ -141,7 +144,7 @@ def harmful_stretches(
     ]
     place = F.struct("milepost", "segment_id")
     bins = materialize(
-        _mileposts(harmful, routes)
+        _mileposts(sites.result(), routes)
         .withColumns({"first_crash": place, "last_crash": place})
         .groupBy("route_id", F.floor(F.col("milepost") / step).alias("bin"))
         .agg(*sums)
