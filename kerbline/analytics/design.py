@@ -9,7 +9,7 @@ from kerbline.functions.numbers import overall, wide_product
 from kerbline.models import reports
 from kerbline.models.marts import road_totals
 from kerbline.models.reports import ATTRIBUTE, DESIGN, by_attribute, tally_factors
-from kerbline.operators.lineage import materialize
+from kerbline.operators.lineage import materialize, materialize_all
 from kerbline.plans.warehouse import Warehouse
 
 ALL_ATTRIBUTES = {
@@ -28,12 +28,14 @@ def full_grain_rates(matched: DataFrame, segments: DataFrame) -> DataFrame:
         "bike_lane": label(F.col("bike_lane"), "none"),
         "road_class": F.col("roadway_type"),
     }
-    tallies = materialize(tally_factors(matched, *DESIGN).withColumns(design))
-    sizes = segments.withColumns(design).groupBy(*design).agg(F.count("*").alias("segment_count"))
+    tallies, sizes = materialize_all(
+        tally_factors(matched, *DESIGN).withColumns(design),
+        reports.design_sizes(segments).withColumns(design),
+    )
     counts = tallies.join(sizes, list(design)).selectExpr(
         *design, "contributing_factor", "citing_crashes AS crash_count", "segment_count"
     )
-    return reports.with_rates(reports.with_network_totals(counts, tallies, segments))
+    return reports.with_rates(reports.with_network_totals(counts, tallies, sizes))
 
 
 def factor_contributions_full_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def ratio_intervals(matched: DataFrame, segments: DataFrame, z: float = Z_95) ->
     Segments without a crash add nothing to the sums, so they are counted but never listed.
     """
     squares = wide_product(F.col("citing_crashes"), F.col("citing_crashes"))
-    tallies = materialize(
+    tallies = (
         tally_factors(matched, "segment_id", *DESIGN)
         .withColumn("squares", squares)
         .groupBy(*DESIGN, "contributing_factor")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.crashes import cited_factors, severity
 from kerbline.functions.numbers import overall, rounded_quotient, wide_product
-from kerbline.operators.lineage import materialize
+from kerbline.operators.lineage import materialize_all
 
 TOP_FACTORS = 3
 # The road attributes that the factor report compares, by the name it gives them.
@@ -73,25 +73,32 @@ def by_attribute(rows: DataFrame, attributes: Mapping[str, str] = REPORTED_ATTRI
     return rows.selectExpr("*", f"stack({len(attributes)}, {pairs}) AS ({', '.join(ATTRIBUTE)})")
 
 
-def with_network_totals(rows: DataFrame, tallies: DataFrame, segments: DataFrame) -> DataFrame:
+def design_sizes(segments: DataFrame) -> DataFrame:
+    """The ``segment_count`` of each ``DESIGN``."""
+    return segments.groupBy(*DESIGN).agg(F.count("*").alias("segment_count"))
+
+
+def with_network_totals(rows: DataFrame, tallies: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add both sides of the baseline rate: ``network_crashes`` and ``network_segments``."""
     return rows.withColumns(
         {
             "network_crashes": overall(tallies, F.sum("led_crashes")),
-            "network_segments": overall(segments, F.count("*")),
+            "network_segments": overall(sizes, F.sum("segment_count")),
         }
     )
 
 
 def attribute_factor_counts(tallies: DataFrame, segments: DataFrame, *more: Column) -> DataFrame:
     """From tallies per ``DESIGN``: crashes and segments per known attribute value and factor."""
+    tallies, sizes = materialize_all(tallies, design_sizes(segments))
     crashes = (
         by_attribute(tallies)
         .groupBy(*ATTRIBUTE, "contributing_factor")
         .agg(F.sum("citing_crashes").alias("crash_count"), *more)
     )
-    sizes = by_attribute(segments).groupBy(*ATTRIBUTE).agg(F.count("*").alias("segment_count"))
-    return with_network_totals(crashes.join(sizes, list(ATTRIBUTE)), tallies, segments)
+    segment_count = F.sum("segment_count").alias("segment_count")
+    roads = by_attribute(sizes).groupBy(*ATTRIBUTE).agg(segment_count)
+    return with_network_totals(crashes.join(roads, list(ATTRIBUTE)), tallies, sizes)
 
 
 def with_rates(counts: DataFrame) -> DataFrame:
@@ -112,5 +119,4 @@ def factor_contributions(matched: DataFrame, segments: DataFrame) -> DataFrame:
 
     The baseline divides the matched crashes that cite any factor by all driveable segments.
     """
-    tallies = materialize(tally_factors(matched, *DESIGN))
-    return with_rates(attribute_factor_counts(tallies, segments))
+    return with_rates(attribute_factor_counts(tally_factors(matched, *DESIGN), segments))

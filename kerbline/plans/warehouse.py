@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.crashes import cites_factor
 from kerbline.models import intermediate, marts, reports, staging
 from kerbline.operators.lineage import materialize
 from kerbline.sources.raw import read_source
@@ -17,12 +18,17 @@ WORKING = "working"
 
 @dataclass(frozen=True)
 class Model:
-    """A table that ``derive`` computes from ``inputs``; ``-name`` in ``order`` is descending."""
+    """A table that ``derive`` computes from ``inputs``.
+
+    ``-name`` in ``order`` is descending. A model that ignores some crashes says in ``counts_only``
+    which ones it needs, so that the others are not matched just for its sake.
+    """
 
     layer: str
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     order: tuple[str, ...] = ()
+    counts_only: Callable[[], Column] | None = None
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The rows in the order in which the model is read, if it has one."""
@@ -53,12 +59,14 @@ MODELS = {
         reports.dangerous_corridors,
         ("matched_crashes", "dim_street_segments"),
         order=("-total_severity_score", "segment_id", "factor_rank", "contributing_factor"),
+        counts_only=cites_factor,
     ),
     "rpt_factor_contributions": Model(
         "reports",
         reports.factor_contributions,
         ("matched_crashes", "dim_street_segments"),
         order=("attribute_name", "-rate_ratio", "attribute_value", "contributing_factor"),
+        counts_only=cites_factor,
     ),
 }
 
@@ -73,6 +81,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self._store = TableStore(spark, folder)
         self._tables: dict[str, DataFrame] = {}
+        self._materialized: set[str] = set()
+
+    def _is_computed(self, name: str) -> bool:
+        return name in self._materialized or self._store.has(name)
 
     def table(self, name: str) -> DataFrame:
         """A raw source or a model."""
@@ -88,7 +100,13 @@ class Warehouse:
     def derive(self, name: str) -> DataFrame:
         """Compute a model from its inputs, even if it is stored."""
         model = MODELS[name]
-        return model.derive(*map(self.table, model.inputs))
+
+        def rows_of(source: str) -> DataFrame:
+            if source == "matched_crashes" and model.counts_only:
+                return self.crashes_where(model.counts_only())
+            return self.table(source)
+
+        return model.derive(*map(rows_of, model.inputs))
 
     def create_views(self) -> None:
         """Make each built model a temporary view of its name, for use in Spark SQL."""
@@ -98,8 +116,9 @@ class Warehouse:
     def compute_once(self, *names: str) -> None:
         """Materialize models that are not stored and are about to be read several times."""
         for name in names:
-            if not self._store.has(name):
+            if not self._is_computed(name):
                 self._tables[name] = materialize(self.table(name))
+                self._materialized.add(name)
 
     @property
     def segments(self) -> DataFrame:
@@ -116,7 +135,7 @@ class Warehouse:
 
         Spark cannot push a filter through the choice of the nearest segment, so it is put first.
         """
-        if self._store.has("matched_crashes"):
+        if self._is_computed("matched_crashes"):
             return self.crashes.where(condition)
         chosen = self.table("stg_collisions").where(condition)
         return intermediate.match_crashes(chosen, self.segments)
