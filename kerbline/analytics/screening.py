@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.analytics.network import SNAP_RADIUS
 from kerbline.functions import geometry
 from kerbline.functions.crashes import harm_totals, is_harmful
+from kerbline.functions.names import street_key
 from kerbline.operators.clustering import chain_nearby
 from kerbline.operators.dedupe import first_per_key
 from kerbline.operators.graph import chain_positions
@@ -23,13 +24,13 @@ _SITE = ("segment_id", "lon", "lat")
 
 
 def _street_lines(segments: DataFrame) -> DataFrame:
-    """Named lines with their ends and length.
+    """Named lines with their ends and length. Names are tidied, since uneven typing is no break.
 
-    Of copies of a line only the one that gets its crashes is kept, lest it be taken for a fork.
+    Of copies of a line, which would look like a fork, only the one that gets its crashes is kept.
     """
-    lines = segments.where("full_street_name IS NOT NULL AND geom IS NOT NULL").select(
+    lines = segments.where("trim(full_street_name) <> '' AND geom IS NOT NULL").select(
         "segment_id",
-        "full_street_name",
+        street_key(F.col("full_street_name")).alias("full_street_name"),
         "geom",
         geometry.first_vertex("geom").alias("start"),
         geometry.last_vertex("geom").alias("end"),

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs; any other session works too."""
+"""A session that suits these jobs, though any other works too, and concurrent actions in it."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor

@@ -6,6 +6,7 @@ The layouts are those of the ESRI Shapefile Technical Description (1998) and of
 import struct
 import sys
 from collections.abc import Iterator
+from itertools import islice, zip_longest
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -34,22 +35,21 @@ def _pieces(shape: bytes) -> list[list[tuple[float, float]]]:
     return [vertices[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
 
 
-def _shapes(shp: bytes) -> list[list]:
+def _shapes(shp: bytes) -> Iterator[list]:
     file_code, words = struct.unpack_from(">i20xI", shp)
     if file_code != _FILE_CODE or not _HEADER_BYTES <= 2 * words <= len(shp):
         raise ValueError("the geometry file is cut off or is no shapefile")
-    shapes, offset = [], _HEADER_BYTES
+    offset = _HEADER_BYTES
     while offset < 2 * words:
         start = offset + 8
         offset = start + 2 * struct.unpack_from(">4xI", shp, offset)[0]
         if offset > 2 * words:
             raise ValueError("a shape runs past the end of the geometry file")
-        shapes.append(_pieces(shp[start:offset]))
-    return shapes
+        yield _pieces(shp[start:offset])
 
 
-def _attributes(dbf: bytes) -> list[dict[str, str] | None]:
-    """The text of each record's fields by name; None for a deleted record."""
+def _attributes(dbf: bytes) -> Iterator[dict[str, str]]:
+    """The text of each record's fields by name; a deleted record has none."""
     count, header_size, record_size = struct.unpack_from("<4xIHH", dbf)
     fields, position = {}, 1
     for offset in range(32, min(header_size, len(dbf)) - 31, 32):
@@ -61,37 +61,33 @@ def _attributes(dbf: bytes) -> list[dict[str, str] | None]:
     end = header_size + count * record_size
     if not fields or position > record_size or end > len(dbf):
         raise ValueError("the attribute file is cut off or is no dBASE file")
-    records = (dbf[start : start + record_size] for start in range(header_size, end, record_size))
-    return [
-        None if row[0] == _DELETED else {name: row[span].decode() for name, span in fields.items()}
-        for row in records
-    ]
+    for start in range(header_size, end, record_size):
+        row = dbf[start : start + record_size]
+        yield {name: row[span].decode() for name, span in fields.items() if row[0] != _DELETED}
 
 
-def _features(shp: bytes | None, dbf: bytes | None) -> list[dict]:
+def _features(shp: bytes | None, dbf: bytes | None) -> Iterator[dict]:
     if shp is None or dbf is None:
         raise ValueError(f"the {'geometry' if shp is None else 'attribute'} file is missing")
-    shapes, attributes = _shapes(shp), _attributes(dbf)
-    if len(shapes) != len(attributes):
-        raise ValueError(f"{len(shapes)} shapes but {len(attributes)} attribute records")
-    return [
-        {"record_number": number, "pieces": pieces, "fields": fields}
-        for number, (pieces, fields) in enumerate(zip(shapes, attributes, strict=True), start=1)
-        if fields is not None
-    ]
+    for number, (pieces, fields) in enumerate(zip_longest(_shapes(shp), _attributes(dbf)), start=1):
+        if pieces is None or fields is None:
+            raise ValueError("the two files differ in their number of records")
+        if fields:
+            yield {"record_number": number, "pieces": pieces, "fields": fields}
 
 
-def split_sheets(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One row per live feature, or a single row with the ``problem`` of an unreadable sheet."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        rows = []
         for sheet in batch.to_pylist():
             try:
-                found = _features(sheet.pop("shp_bytes"), sheet.pop("dbf_bytes"))
+                for feature in _features(sheet.pop("shp_bytes"), sheet.pop("dbf_bytes")):
+                    yield sheet | feature
             except (ValueError, struct.error) as problem:
-                found = [{"problem": str(problem)}]
-            rows += [sheet | row for row in found]
-            if len(rows) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
-        yield pa.RecordBatch.from_pylist(rows, schema)
+                yield sheet | {"problem": str(problem)}
+
+
+def split_sheets(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One row per live feature. A damaged sheet breaks off with a row that has a ``problem``."""
+    rows = _rows(batches)
+    while some := list(islice(rows, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some, schema)

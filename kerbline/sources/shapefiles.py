@@ -11,6 +11,7 @@ from kerbline.functions import geometry
 from kerbline.functions.parsing import empty_to_null, whole_number
 from kerbline.operators.lineage import materialize
 from kerbline.operators.ordering import running_totals
+from kerbline.operators.skew import spread_join
 from kerbline.sources.schemas import CENTERLINE_ATTRIBUTES, SOURCE_SCHEMAS
 from kerbline.sources.shapefile_records import split_sheets
 
@@ -41,9 +42,10 @@ def decode_sheets(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
             partial(split_sheets, schema=to_arrow_schema(schema)), schema
         )
     )
+    unreadable = records.where("problem IS NOT NULL").select("file_id", "file_name", "problem")
     vertices = F.flatten("pieces")
     start, end = (F.try_element_at(vertices, F.lit(place)) for place in (1, -1))
-    features = records.where("problem IS NULL").select(
+    features = spread_join(records, unreadable, ["file_id"], ["record_number"], "anti").select(
         "file_id",
         "record_number",
         *[_attribute(name, kind) for name, kind in ATTRIBUTES.items()],
@@ -55,7 +57,7 @@ def decode_sheets(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
         end["lat"].alias("end_lat"),
         geometry.line_text("pieces").alias("geom"),
     )
-    return features, records.where("problem IS NOT NULL").select("file_id", "file_name", "problem")
+    return features, unreadable
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_routes_bridge_near_misses_open_rings_and_stop_at_forks(spark, tmp_path)
     ring = [at_mile(5), at_mile(6), at_mile(6, 1), at_mile(5, 1), at_mile(5)]
     streets = [
         segment(1, line(at_mile(0), at_mile(1))),
-        segment(2, line(at_mile(2), at_mile(1.0005))),
+        segment(2, line(at_mile(2), at_mile(1.0005)), " Main  Street"),
         segment(3, line(at_mile(2), at_mile(3))),
         segment(4, line(at_mile(2), at_mile(2, 1))),
         segment(5, line(at_mile(1), at_mile(1, 1)), "SIDE ST"),
