@@ -69,7 +69,7 @@ class SegmentHistory:
         """Merge raw edits; of a segment's edits for one day, the one entered last counts."""
         self.store.finish_pending()
         decoded = decode_segments(edits, *_EDIT_COLUMNS)
-        if edited := ChangedKeys(self.store, decoded, "segment_id"):
+        if edited := ChangedKeys(self.store, decoded.select("segment_id").distinct(), "segment_id"):
             events = edited.rows_in(self.EVENTS).unionByName(decoded)
             events = materialize(last_per_key(events, ["segment_id", "effective_date"], "edit_id"))
             self.store.replace_partitions(

@@ -80,8 +80,7 @@ def _cell_links(points: DataFrame, radius: float) -> DataFrame:
                 "p.cell AS a", "q.cell AS b", "p.place AS at_a", "q.place AS at_b", "area", "gap"
             )
         )
-        near = compared.where(f"gap <= {radius}D")
-        links.append(near.groupBy("a", "b").agg(F.min("area").alias("area")))
+        links.append(compared.where(f"gap <= {radius}D").select("a", "b", "area"))
         undecided = compared.where(f"gap > {radius}D").join(links[-1], ["a", "b"], "left_anti")
         if undecided.isEmpty():
             break

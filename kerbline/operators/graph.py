@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, share_size: int = SHARE_SIZE) -> Data
     contract = partial(local_roots, size=share_size)
     # A node has one row per share that it occurs in, whatever its degree.
     first_root = F.min(F.struct(F.xxhash64("root"), "root")).over(Window.partitionBy("node"))
-    passes = []
+    links, passes = links.select("a", "b", "area").distinct(), []
     while True:
         roots = (
             links.hint("rebalance", "area")
@@ -67,7 +67,9 @@ def shortest_distances(
     """
     schema = f"node {dict(links.dtypes)['a']}, distance double, share long"
     links = materialize(
-        links.hint("rebalance", "area")
+        links.groupBy("a", "b", "area")
+        .agg(F.min("cost").alias("cost"))
+        .hint("rebalance", "area")
         .sortWithinPartitions("area")
         .selectExpr("a", "b", "cost", f"monotonically_increasing_id() div {share_size} AS share")
     )

@@ -136,11 +136,13 @@ def summarize(checks: Sequence[Check], offending: DataFrame) -> DataFrame:
 def failing_rows(
     checks: Sequence[Check], read: TableReader, table: str, offending: DataFrame
 ) -> DataFrame:
-    """The table's rows once per check they fail, with its ``column_name`` and ``check_name``."""
+    """A stored table's rows once per failed check, with its ``column_name`` and ``check_name``."""
     columns = read(table).columns
     suspects = _with_evidence(checks, read(table), table, *columns).where("is_own")
+    # Exact copies of a row differ only in their position, which in stored files is repeatable.
+    suspects = suspects.withColumn("_position", F.monotonically_increasing_id())
     return (
-        spread_join(suspects, offending, ["number", "value"], columns, "left_semi")
+        spread_join(suspects, offending, ["number", "value"], ["_position"], "left_semi")
         .withColumn("names", _described(checks))
         .select("names.column_name", "names.check_name", *columns)
     )

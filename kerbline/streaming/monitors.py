@@ -1,17 +1,17 @@
-"""Running counts over the crash feed, kept in Spark's streaming state.
+"""Running counts over the crash feed.
 
-Rows come weeks late and must still count exactly once, so there is no watermark: the state keeps
-one small key per update or citation. ``start_session`` puts that state on disk, in RocksDB.
+Rows come weeks late and must still count exactly once, so there is no watermark: Spark's state
+keeps one small key per update or citation. ``start_session`` puts that state on disk, in RocksDB.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.crashes import cited_factors
 from kerbline.functions.geometry import lacks_position
-from kerbline.incremental.keyed import ChangedKeys, read_keyed, write_keyed
+from kerbline.incremental.keyed import ChangedKeys, read_keyed, summed, write_keyed
 from kerbline.models.staging import stage_collisions, type_collisions
 from kerbline.operators.lineage import materialize
 from kerbline.sources.raw import no_rows
@@ -21,9 +21,28 @@ from kerbline.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 # A report published more than this many days after its crash is late.
 LATE_AFTER_DAYS = 7
 
+_DAY = ("published_day",)
+_WINDOW = ("window_start", "contributing_factor")
+_LAST_BATCH = "last_batch_id"
 
-def daily_faults(updates: DataFrame) -> DataFrame:
-    """Per publication day: distinct updates, deletions, and the faults of the other updates."""
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of
+    redelivered rows does not land in one task. All rows of a batch get the same timestamp.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def update_faults(updates: DataFrame) -> DataFrame:
+    """Each update's publication day, and a flag for every daily count that it adds to."""
     delay = F.datediff("published_day", "crash_date")
     faults = {
         "no_position_count": lacks_position("lon", "lat"),
@@ -35,23 +54,27 @@ def daily_faults(updates: DataFrame) -> DataFrame:
     return (
         type_collisions(updates, "update_id", "published_at", "is_deleted")
         .withColumn("published_day", F.to_date("published_at"))
-        .withColumns({name: ~F.col("is_deleted") & fault for name, fault in faults.items()})
-        .select("update_id", "published_day", "is_deleted", *faults)
-        .dropDuplicates(["update_id"])
-        .groupBy("published_day")
-        .agg(
-            F.count("*").alias("update_count"),
-            F.count_if("is_deleted").alias("delete_count"),
-            *[F.count_if(name).alias(name) for name in faults],
+        .select(
+            "update_id",
+            "published_day",
+            F.lit(True).alias("update_count"),
+            F.col("is_deleted").alias("delete_count"),
+            *[(~F.col("is_deleted") & fault).alias(name) for name, fault in faults.items()],
         )
     )
 
 
-def sliding_factor_counts(updates: DataFrame, days: int = 7) -> DataFrame:
-    """Distinct crashes per factor in the windows of ``days`` days that start on every day.
+def daily_counts(faults: DataFrame) -> DataFrame:
+    """Add up the flags of distinct updates per publication day."""
+    flags = faults.drop("update_id", *_DAY).columns
+    return faults.groupBy(*_DAY).agg(*[F.count_if(name).alias(name) for name in flags])
+
+
+def window_citations(updates: DataFrame, days: int = 7) -> DataFrame:
+    """Each factor of each report, under every window of ``days`` days that holds its crash date.
 
     A citation stands even if its report is later amended or withdrawn. A crash whose date is
-    corrected can fall into one window twice, so repeats are removed per window.
+    corrected can fall into one window twice, so repeats can only be removed per window.
     """
     return (
         stage_collisions(updates.where("NOT is_deleted"))
@@ -59,44 +82,59 @@ def sliding_factor_counts(updates: DataFrame, days: int = 7) -> DataFrame:
         .withColumn("contributing_factor", F.explode(cited_factors()))
         .withColumn("days_back", F.explode(F.lit(list(range(days)))))
         .withColumn("window_start", F.date_sub("crash_date", "days_back"))
-        .select("window_start", "contributing_factor", "collision_id")
-        .dropDuplicates()
-        .groupBy("window_start", "contributing_factor")
-        .agg(F.count("*").alias("crash_count"))
+        .select(*_WINDOW, "collision_id")
     )
 
 
+def window_counts(citations: DataFrame) -> DataFrame:
+    """Count distinct citations per window and factor."""
+    return citations.groupBy(*_WINDOW).agg(F.count("*").alias("crash_count"))
+
+
 def _keep_counts(
-    counts: DataFrame, table: str, store: TableStore, keys: Sequence[str], pace: Pace
+    stream: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    store: TableStore,
+    table: str,
+    pace: Pace,
 ) -> DataFrame:
-    """Upsert the counts that each batch changes into a table; the first key is a date."""
+    """Add the counts of each batch's new rows to a stored table; the first key is a date.
+
+    A stored row names the last batch that added to it, so a replayed batch adds nothing.
+    """
     day_number = f"unix_date({keys[0]})"
-    if not store.has(table):
-        write_keyed(store, day_number, {table: no_rows(store.spark, counts.schema)})
 
-    def upsert(batch: DataFrame, _: int) -> None:
+    def stamped(counts: DataFrame, batch_id: int) -> DataFrame:
+        return counts.withColumn(_LAST_BATCH, F.lit(batch_id).cast("long"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
         store.finish_pending()
-        batch = materialize(batch)
-        if changed := ChangedKeys(store, batch, day_number, keys):
-            store.replace_partitions(changed.replaced_in(table, batch))
+        more = materialize(count(batch))
+        changed = ChangedKeys(store, more, day_number, keys)
+        so_far = changed.rows_in(table)
+        if changed and so_far.where(F.col(_LAST_BATCH) == batch_id).isEmpty():
+            totals = summed(so_far.drop(_LAST_BATCH), more, keys)
+            store.replace_partitions(changed.replaced_in(table, stamped(totals, batch_id)))
 
-    run_stream(counts, table, store, upsert, pace)
-    return read_keyed(store, table)
+    if not store.has(table):
+        nothing_yet = count(no_rows(store.spark, stream.schema))
+        write_keyed(store, day_number, {table: stamped(nothing_yet, -1)})
+    run_stream(first_arrivals(stream), table, store, add, pace)
+    return read_keyed(store, table).drop(_LAST_BATCH)
 
 
 def stream_feed_checks(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Monitor the feed per publication day for missing values, impossible ones and late reports."""
-    counts = daily_faults(read_feed(spark, data_dir, pace))
-    store = TableStore(spark, target_dir)
-    return _keep_counts(counts, "daily_feed_checks", store, ["published_day"], pace)
+    faults, store = update_faults(read_feed(spark, data_dir, pace)), TableStore(spark, target_dir)
+    return _keep_counts(faults, daily_counts, _DAY, store, "daily_feed_checks", pace)
 
 
 def stream_weekly_factor_counts(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count crashes per contributing factor in sliding seven-day windows as reports arrive."""
-    counts = sliding_factor_counts(read_feed(spark, data_dir, pace))
-    keys = ["window_start", "contributing_factor"]
-    return _keep_counts(counts, "weekly_factor_counts", TableStore(spark, target_dir), keys, pace)
+    cited, store = window_citations(read_feed(spark, data_dir, pace)), TableStore(spark, target_dir)
+    return _keep_counts(cited, window_counts, _WINDOW, store, "weekly_factor_counts", pace)
