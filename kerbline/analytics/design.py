@@ -39,7 +39,10 @@ def full_grain_rates(matched: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def factor_contributions_full_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give crash rates for each combination of speed limit, bike lane, road class and factor."""
+    """Break the factor report down by speed limit, bike lane and road class jointly.
+
+    Taken one at a time, the attributes stand in for each other: fast roads are mostly highways.
+    """
     warehouse = Warehouse(spark, data_dir)
     return full_grain_rates(warehouse.crashes_where(cites_factor()), warehouse.segments)
 
@@ -60,7 +63,10 @@ def rates_by_attribute(segment_harm: DataFrame) -> DataFrame:
 
 
 def road_design_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare crash and severity rates across all five design attributes, over all crashes."""
+    """Give miles, crashes and severity for every value of five design attributes.
+
+    Nothing is left out: neither crashes without a factor nor segments without a value.
+    """
     return rates_by_attribute(Warehouse(spark, data_dir).segment_harm)
 
 
@@ -96,7 +102,10 @@ def overrepresented_factors(matched: DataFrame) -> DataFrame:
 
 
 def factor_overrepresentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the factors cited more often on a kind of road than on the network as a whole."""
+    """Set each factor's citations on a kind of road against what the network's mix predicts.
+
+    By raw count the same few factors lead on every road; this shows what is peculiar to each.
+    """
     return overrepresented_factors(Warehouse(spark, data_dir).crashes_where(cites_factor()))
 
 
@@ -130,7 +139,10 @@ def ratio_intervals(matched: DataFrame, segments: DataFrame, z: float = Z_95) ->
 
 
 def rate_ratio_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 95% interval on each rate ratio, so that a few segments aren't taken for a finding."""
+    """Give the factor report's ratios a standard error and 95% bounds.
+
+    A striking ratio with bounds far apart rests on a handful of segments.
+    """
     warehouse = Warehouse(spark, data_dir)
     return ratio_intervals(warehouse.crashes_where(cites_factor()), warehouse.segments)
 
@@ -170,5 +182,8 @@ def adjust_bike_lane_rates(segment_harm: DataFrame) -> DataFrame:
 
 
 def bike_lane_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether bike lanes still see more crashes when compared only with similar roads."""
+    """Compare each kind of bike lane with no lane, first crudely and then on like roads.
+
+    Lanes are built on busy roads, which makes the crude ratio blame them for the traffic.
+    """
     return adjust_bike_lane_rates(Warehouse(spark, data_dir).segment_harm)

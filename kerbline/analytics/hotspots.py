@@ -35,5 +35,5 @@ def find_hotspots(crashes: DataFrame, radius: float = 0.0003, min_crashes: int =
 
 
 def crash_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find dense clusters of harmful crashes."""
+    """Group harmful crashes that crowd together into hot spots of any shape."""
     return find_hotspots(Warehouse(spark, data_dir).crashes_where(is_harmful()))

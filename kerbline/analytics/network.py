@@ -63,7 +63,7 @@ def classify_nodes(segments: DataFrame) -> DataFrame:
 
 
 def street_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify all segment end points as intersections, dead ends or plain continuations."""
+    """List the network's nodes with the number of ends, segments and names that meet there."""
     return classify_nodes(Warehouse(spark, data_dir).segments)
 
 
@@ -79,7 +79,10 @@ def network_components(segments: DataFrame) -> DataFrame:
 
 
 def street_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the driveable network into connected parts, to find islands and breaks in the map."""
+    """Label each segment with the part of the network that it is connected to.
+
+    A city should be nearly one part, so small parts usually mark drawing errors.
+    """
     return network_components(Warehouse(spark, data_dir).segments)
 
 
@@ -102,7 +105,10 @@ def chain_corridors(segment_harm: DataFrame) -> DataFrame:
 
 
 def contiguous_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain touching segments of the same street into corridors and total their crashes."""
+    """Total crashes along unbroken runs of one street name.
+
+    Unlike totals by name, this keeps apart the distant streets that happen to share one.
+    """
     return chain_corridors(Warehouse(spark, data_dir).segment_harm)
 
 
@@ -124,7 +130,7 @@ def snap_intersections(segments: DataFrame, radius: float = SNAP_RADIUS) -> Data
 
 
 def snapped_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive intersections from clusters of segment ends, so that near misses still meet."""
+    """Find intersections while forgiving ends that are drawn up to two metres apart."""
     return snap_intersections(Warehouse(spark, data_dir).segments)
 
 
@@ -151,7 +157,10 @@ def protected_lane_distances(segment_harm: DataFrame, limit_miles: float = 1.0)
 
 
 def distance_to_protected_lane(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each segment's severity beside its distance to a protected bike lane, up to a mile."""
+    """Measure the way along streets from each segment to a protected bike lane, up to a mile.
+
+    High severity far from any such lane marks a gap in the cycling network.
+    """
     return protected_lane_distances(Warehouse(spark, data_dir).segment_harm)
 
 

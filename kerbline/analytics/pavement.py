@@ -65,7 +65,7 @@ def current_ratings(segments: DataFrame, inspections: DataFrame) -> DataFrame:
 
 
 def link_pavement_spatial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link inspections to segments by geometry and give each segment its current rating."""
+    """Give segments the latest rating of the inspections whose line runs along them."""
     warehouse = Warehouse(spark, data_dir)
     return current_ratings(warehouse.segments, warehouse.table("stg_pavement"))
 
@@ -92,7 +92,10 @@ def ratings_by_name(segments: DataFrame, inspections: DataFrame) -> DataFrame:
 
 
 def link_pavement_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link inspections to segments by borough and street name, for where geometry is missing."""
+    """Give segments the mean rating of their whole street, found by name and borough.
+
+    This is coarser than the spatial link, but also uses inspections that have no line.
+    """
     warehouse = Warehouse(spark, data_dir)
     return ratings_by_name(warehouse.segments, warehouse.table("stg_pavement"))
 
@@ -125,7 +128,10 @@ def ratings_at_crashes(
 
 
 def pavement_at_crash_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each crash the pavement rating that its segment had at the time."""
+    """Look up the state of the road under each crash, and how old that information was.
+
+    Today's rating would mislead wherever the road has been resurfaced since.
+    """
     warehouse = Warehouse(spark, data_dir)
     return ratings_at_crashes(
         warehouse.crashes, warehouse.segments, warehouse.table("stg_pavement")
@@ -150,7 +156,7 @@ def rates_by_tier(segment_harm: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def crash_rate_by_pavement_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare crash rates across pavement condition tiers within each road class."""
+    """Show whether worn segments have more crashes than others of their road class."""
     warehouse = Warehouse(spark, data_dir)
     ratings = current_ratings(warehouse.segments, warehouse.table("stg_pavement"))
     return rates_by_tier(warehouse.segment_harm, ratings)
@@ -176,5 +182,5 @@ def inspected_miles(inspections: DataFrame) -> DataFrame:
 
 
 def pavement_condition_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report inspected miles by borough, year and condition tier."""
+    """Show what share of each year's inspected miles fell in each tier, by borough."""
     return inspected_miles(Warehouse(spark, data_dir).table("stg_pavement"))

@@ -45,7 +45,7 @@ def crashes_around_permits(
 
 
 def crashes_during_street_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the crashes on a street during each work permit with those just before it."""
+    """Count a street's crashes while each permit ran and in an equal span before it."""
     warehouse = Warehouse(spark, data_dir)
     return crashes_around_permits(
         warehouse.table("street_permits"), warehouse.crashes, warehouse.segments

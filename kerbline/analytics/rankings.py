@@ -28,7 +28,11 @@ def segment_casualties(harmful: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def corridor_severity_per_crash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank segments by severity with every harmful crash counted once, factor cited or not."""
+    """Rank all segments by the plain sum of their crashes' severity.
+
+    Unlike the corridor report, this neither skips crashes without a factor nor repeats those with
+    several.
+    """
     warehouse = Warehouse(spark, data_dir)
     named = warehouse.segments.select("segment_id", "full_street_name", "roadway_type", "borough")
     totals = segment_casualties(warehouse.crashes_where(is_harmful()), named)
@@ -50,7 +54,10 @@ def per_mile(corridors: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def corridors_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the dangerous corridors per mile, so that long segments don't lead by length alone."""
+    """Reorder the corridor report's segments by score per mile.
+
+    Totals favour long segments. Rates favour very short ones, so the length is shown too.
+    """
     warehouse = Warehouse(spark, data_dir)
     return per_mile(warehouse.table("rpt_dangerous_corridors"), warehouse.segments)
 
@@ -66,7 +73,10 @@ def rank_road_class(corridors: DataFrame, roadway_type: str = "street") -> DataF
 
 
 def street_only_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank ordinary streets apart from the highways and ramps that dominate the report."""
+    """Cut the corridor report down to the class ``street`` and number its segments afresh.
+
+    Highways and ramps head the full report, but are seldom the city's to redesign.
+    """
     return rank_road_class(Warehouse(spark, data_dir).table("rpt_dangerous_corridors"))
 
 
@@ -86,7 +96,10 @@ def rank_intersections(
 
 
 def dangerous_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank intersections by the severity of the crashes at them."""
+    """Total and rank the crashes within about 30 m of each intersection.
+
+    By segment, the crashes at one crossing are split among its legs and none of them stands out.
+    """
     warehouse = Warehouse(spark, data_dir)
     return rank_intersections(
         warehouse.table("stg_collisions"), warehouse.table("dim_intersections")
@@ -105,7 +118,7 @@ def worst_streets(segment_harm: DataFrame, top: int = 20) -> DataFrame:
 
 
 def dangerous_streets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each borough's 20 most dangerous whole streets."""
+    """Add up segments by street name and keep the 20 worst names of each borough."""
     return worst_streets(Warehouse(spark, data_dir).segment_harm)
 
 
@@ -133,7 +146,10 @@ def densest_harm(casualties: DataFrame, share: float = 0.5) -> DataFrame:
 
 
 def high_injury_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the segments with the most harm per mile that account for half of all severity."""
+    """Find the short part of the network on which half of all severity falls.
+
+    Segments come in order of ``priority``, with the miles and share of harm covered so far.
+    """
     warehouse = Warehouse(spark, data_dir)
     harmful = warehouse.crashes_where(is_harmful())
     return densest_harm(segment_casualties(harmful, warehouse.segments))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.analytics.network import SNAP_RADIUS
+from kerbline.concurrency import side_by_side
 from kerbline.functions import geometry
 from kerbline.functions.crashes import harm_totals, is_harmful
 from kerbline.functions.names import street_key
@@ -18,7 +19,6 @@ from kerbline.operators.lineage import materialize
 from kerbline.operators.ordering import rank_by
 from kerbline.operators.skew import SALT, salt_both, spread_join
 from kerbline.plans.warehouse import Warehouse
-from kerbline.session import side_by_side
 
 _SITE = ("segment_id", "lon", "lat")
 
@@ -185,6 +185,9 @@ def harmful_stretches(
 
 
 def sliding_window_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slide a half-mile window along each street to find its most harmful stretches."""
+    """Rank the half-mile stretches of street that hold the most severity.
+
+    Where the centerline happens to be cut into segments has no effect on a stretch's total.
+    """
     warehouse = Warehouse(spark, data_dir)
     return harmful_stretches(warehouse.crashes_where(is_harmful()), warehouse.segments)

@@ -48,7 +48,10 @@ def casualty_cube(matched: DataFrame) -> DataFrame:
 
 
 def severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize crashes and casualties by borough, road class and year, with every subtotal."""
+    """Total crashes, segments and casualties for every roll-up of borough, class and year.
+
+    A dimension that is summed over reads ``all``, so a dashboard only has to filter.
+    """
     return casualty_cube(Warehouse(spark, data_dir).crashes)
 
 
@@ -72,7 +75,10 @@ def distinct_sites(matched: DataFrame) -> DataFrame:
 
 
 def approx_distinct_crash_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many places and segments see crashes, per borough and year and in total."""
+    """Sketch the number of distinct crash positions and segments by borough and year.
+
+    Beside the crash count, it shows whether crashes are concentrated or spread thin.
+    """
     return distinct_sites(Warehouse(spark, data_dir).crashes)
 
 
@@ -99,7 +105,7 @@ def heat_grid(matched: DataFrame, cells_per_degree: int = 500) -> DataFrame:
 
 
 def crash_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a smoothed severity heat map that does not depend on how streets are segmented."""
+    """Map severity onto cells of 0.002 degrees and blur it into the neighbouring cells."""
     return heat_grid(Warehouse(spark, data_dir).crashes)
 
 
@@ -135,5 +141,8 @@ def co_cited_factors(crashes: DataFrame) -> DataFrame:
 
 
 def factor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find factors that are cited in the same crash, and how harmful those crashes are."""
+    """List the causes that occur in one crash together, with their mean severity.
+
+    A ``lift`` above 1 means that they do so more often than chance would have it.
+    """
     return co_cited_factors(Warehouse(spark, data_dir).table("stg_collisions"))

@@ -53,7 +53,10 @@ def monthly_trend(matched: DataFrame) -> DataFrame:
 
 
 def monthly_borough_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track monthly crashes and severity per borough against the year before."""
+    """Give each borough a monthly series of crashes and severity.
+
+    The twelve-month sum and the count of a year earlier let a reader see past the seasons.
+    """
     return monthly_trend(Warehouse(spark, data_dir).crashes)
 
 
@@ -73,7 +76,7 @@ def weekly_profile(matched: DataFrame) -> DataFrame:
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when in the week each road class has its crashes, and how often they hurt someone."""
+    """Spread each road class's crashes over the 168 hours of the week, to time enforcement."""
     return weekly_profile(Warehouse(spark, data_dir).crashes)
 
 
@@ -104,7 +107,7 @@ def yearly_trends(matched: DataFrame) -> DataFrame:
 
 
 def segment_crash_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the segments where crashes are rising or falling over the years."""
+    """Fit a straight line to each segment's yearly crashes, to spot those getting worse."""
     return yearly_trends(Warehouse(spark, data_dir).crashes)
 
 
@@ -129,5 +132,8 @@ def following_crashes(matched: DataFrame, within_minutes: int = 60) -> DataFrame
 
 
 def secondary_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find crashes that follow another on the same segment within an hour."""
+    """List crashes that came within an hour of the previous one on their segment.
+
+    Many are caused by the first one's queue, so they measure how fast scenes are cleared.
+    """
     return following_crashes(Warehouse(spark, data_dir).crashes)

@@ -42,7 +42,7 @@ def daily_volumes(counts: DataFrame) -> DataFrame:
 
 
 def segment_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn sparse hourly traffic counts into an average daily volume per segment."""
+    """Work out vehicles per day for the segments that have been counted around the clock."""
     return daily_volumes(Warehouse(spark, data_dir).table("traffic_counts"))
 
 
@@ -78,7 +78,10 @@ def rates_per_vehicle(matched: DataFrame, segments: DataFrame, volumes: DataFram
 
 
 def exposure_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give crash and severity rates per vehicle wherever traffic has been counted."""
+    """Relate each counted segment's crashes to the vehicles that passed over it.
+
+    A busy road has many crashes without being more dangerous for those who use it.
+    """
     warehouse = Warehouse(spark, data_dir)
     volumes = daily_volumes(warehouse.table("traffic_counts"))
     return rates_per_vehicle(warehouse.crashes, warehouse.segments, volumes)

@@ -21,7 +21,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(_PREVIEW_ROWS, truncate=60)
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _describe_jobs(given: argparse.Namespace) -> None:
+    if given.job:
+        print(inspect.getdoc(JOBS[given.job]))
+        return
     for name, job in JOBS.items():
         print(f"{name:33} {inspect.getdoc(job).splitlines()[0]}")
 
@@ -66,7 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     every = "keep the stream running and look for files this often, such as '1 minute'"
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(action=_list_jobs)
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
+    jobs.set_defaults(action=_describe_jobs)
 
     build = commands.add_parser("build", help="build the models as tables")
     build.add_argument("data_dir", help="folder of the raw sources")

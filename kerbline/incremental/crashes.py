@@ -32,7 +32,10 @@ class StagedCrashes(FeedTarget):
 def merge_collision_updates(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Upsert new, amended and withdrawn reports into the stored table of staged crashes."""
+    """Bring the stored staged crashes up to the newest version of each report.
+
+    On an empty ``target_dir`` the table is first filled from the crash export.
+    """
     warehouse = Warehouse(spark, data_dir)
     target = StagedCrashes(TableStore(spark, target_dir)).start_from(warehouse.table("collisions"))
     target.apply(warehouse.table("collision_updates"))
@@ -76,7 +79,10 @@ class MonthlyCrashFolders(MatchingTarget):
 def refresh_monthly_crash_folders(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite only the monthly folders that updates touch, and count each before and after."""
+    """Keep the crash fact published by month, rewriting no month that the updates leave alone.
+
+    Returns each month's rows before and after, and whether its readers have to fetch it again.
+    """
     warehouse = Warehouse(spark, data_dir)
     folders = MonthlyCrashFolders(TableStore(spark, target_dir), warehouse.segments)
     folders.start_from(warehouse.table("collisions"))

@@ -5,6 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbline.concurrency import side_by_side
 from kerbline.incremental.keyed import ChangedKeys, read_keyed, write_keyed
 from kerbline.models.intermediate import MATCH_RADIUS, match_crashes
 from kerbline.models.marts import driveable_segments
@@ -13,7 +14,6 @@ from kerbline.operators.dedupe import last_per_key
 from kerbline.operators.lineage import materialize
 from kerbline.operators.spatial import line_edges, points_around
 from kerbline.plans.warehouse import Warehouse
-from kerbline.session import side_by_side
 from kerbline.sources.store import TableStore
 
 _EDIT_COLUMNS = ("edit_id", "effective_date", "is_retired")
@@ -86,7 +86,7 @@ class SegmentHistory:
 def merge_street_edits(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Merge centerline edits into the stored history of road designs."""
+    """Apply centerline edits to the stored history and return every version of every segment."""
     warehouse = Warehouse(spark, data_dir)
     return (
         SegmentHistory(TableStore(spark, target_dir))
@@ -166,7 +166,7 @@ class CrashMatches:
 def rematch_after_street_edits(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """List the crashes that centerline edits give another segment, and correct their matches."""
+    """Move stored matches onto the edited centerline, and list those gained, lost or moved."""
     warehouse, store = Warehouse(spark, data_dir), TableStore(spark, target_dir)
     matches = CrashMatches(store, warehouse.table("stg_collisions"))
     with side_by_side(spark) as start:

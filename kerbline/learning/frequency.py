@@ -44,7 +44,10 @@ def expected_crashes(segment_harm: DataFrame) -> DataFrame:
 
 
 def crash_frequency_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit crashes per mile on all design attributes at once, and score every segment."""
+    """Give each segment the crashes expected for its length and design, beside its real count.
+
+    All attributes are fitted together. A large excess is one that the design does not explain.
+    """
     return expected_crashes(Warehouse(spark, data_dir).segment_harm)
 
 
@@ -77,7 +80,7 @@ def shrink_to_peers(
 
 
 def empirical_bayes_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank segments by harmful crashes, discounting the peaks that chance alone would produce."""
+    """Rank segments by harmful crashes, discounted where chance could explain them."""
     warehouse = Warehouse(spark, data_dir)
     harmful = warehouse.crashes_where(is_harmful())
     return shrink_to_peers(marts.segment_harm(warehouse.segments, harmful))
@@ -125,6 +128,6 @@ def forecast_year(
 
 
 def forecast_segment_crashes(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Forecast each segment's crashes in a year from its history and design."""
+    """Predict each segment's crashes in ``year`` from the years before, beside what happened."""
     warehouse = Warehouse(spark, data_dir)
     return forecast_year(warehouse.crashes, warehouse.segments, year)

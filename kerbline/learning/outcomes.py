@@ -58,7 +58,7 @@ def score_injury_risk(matched: DataFrame, holdout_start: date = HOLDOUT_START) -
 
 
 def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how likely a crash is to hurt someone, and score the crashes from 2024 on."""
+    """Give each crash from 2024 on its chance of casualties, as learned from earlier ones."""
     return score_injury_risk(Warehouse(spark, data_dir).crashes)
 
 
@@ -98,5 +98,8 @@ def suggest_factors(matched: DataFrame, holdout_start: date = HOLDOUT_START) ->
 
 
 def predict_missing_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the likeliest first factor of each crash, for reports that leave it unspecified."""
+    """Give every crash the first factor that is likeliest in its circumstances.
+
+    It fills in for reports that name none; the others show how often it is right.
+    """
     return suggest_factors(Warehouse(spark, data_dir).crashes)

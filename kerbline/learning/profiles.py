@@ -60,6 +60,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> D
 
 
 def segment_factor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group segments by their mix of factors, so that like problems can get like treatment."""
+    """Sort segments with enough crashes into five kinds by their mix of causes.
+
+    Segments of one kind are candidates for the same remedy.
+    """
     citing = Warehouse(spark, data_dir).crashes_where(cites_factor())
     return cluster_profiles(factor_profiles(citing))

@@ -104,7 +104,10 @@ def estimate_volumes(segments: DataFrame, volumes: DataFrame) -> DataFrame:
 
 
 def estimate_traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily traffic on every segment, so that rates per vehicle can cover the network."""
+    """Extend daily traffic from the counted segments to all of them.
+
+    A counted segment's estimate ignores its own count, so the two columns show the real error.
+    """
     warehouse = Warehouse(spark, data_dir)
     return estimate_volumes(warehouse.segments, daily_volumes(warehouse.table("traffic_counts")))
 

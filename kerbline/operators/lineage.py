@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from kerbline.session import side_by_side
-from kerbline.sources import files
+from kerbline import files
+from kerbline.concurrency import side_by_side
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -9,8 +9,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.concurrency import side_by_side
 from kerbline.plans.warehouse import MODELS, WORKING, Warehouse
-from kerbline.session import side_by_side
 from kerbline.sources.raw import read_source
 from kerbline.sources.store import TableStore
 
@@ -78,73 +78,89 @@ def _build_model(
 
 
 def stg_collisions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Stage the crash export: typed and renamed, without the crashes that lack coordinates."""
+    """Store the typed crash reports that have both coordinates.
+
+    A crash without them can never be placed on a street. Implausible ones stay for the match to
+    reject.
+    """
     return _build_model(spark, data_dir, "stg_collisions", target_dir)
 
 
 def stg_street_segments(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Stage the centerline: codes decoded, geometry validated, one row per segment."""
+    """Store the centerline with labels for its codes and one row per segment id.
+
+    The source repeats some ids; the row that comes first in it is kept, whatever its road class.
+    """
     return _build_model(spark, data_dir, "stg_street_segments", target_dir)
 
 
 def stg_pavement(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Stage the pavement inspections with their time, geometry and rating tier."""
+    """Store every pavement inspection with a parsed time, a checked line and a tier."""
     return _build_model(spark, data_dir, "stg_pavement", target_dir)
 
 
 def int_collisions_geocoded(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Match each crash to the nearest driveable segment within 0.001 degrees."""
+    """Store the segment of each crash: the closest driveable one within the match radius.
+
+    Crashes in car parks, on private roads or with bad coordinates have none and get no row.
+    """
     return _build_model(spark, data_dir, "int_collisions_geocoded", target_dir)
 
 
 def int_crash_factors_unpivoted(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """List the factor named for each vehicle of each crash."""
+    """Store one row for each vehicle for which a cause was cited."""
     return _build_model(spark, data_dir, "int_crash_factors_unpivoted", target_dir)
 
 
 def dim_street_segments(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Build the dimension of driveable segments and their design."""
+    """Store the roads that motor vehicles use, with the attributes that reports group by."""
     return _build_model(spark, data_dir, "dim_street_segments", target_dir)
 
 
 def dim_intersections(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Build the dimension of points at which differently named streets meet."""
+    """Store the points where streets of different names end together."""
     return _build_model(spark, data_dir, "dim_intersections", target_dir)
 
 
 def fct_crashes_enriched(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Build the crash fact: date, position, segment and casualties of each matched crash."""
+    """Store when, where and how badly each matched crash happened.
+
+    The borough is left to the segment, because the one typed on reports is often missing or wrong.
+    """
     return _build_model(spark, data_dir, "fct_crashes_enriched", target_dir)
 
 
 def fct_crash_factors(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Build the junction of crashes and their distinct contributing factors."""
+    """Store each cause once per crash, so that counting rows counts crashes and not vehicles."""
     return _build_model(spark, data_dir, "fct_crash_factors", target_dir)
 
 
 def rpt_dangerous_corridors(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Rank segments by severity score, each with its three most cited factors."""
+    """Store the report of the most harmful segments and their leading causes, worst first."""
     return _build_model(spark, data_dir, "rpt_dangerous_corridors", target_dir)
 
 
 def rpt_factor_contributions(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Compare each road attribute's crashes per segment, by factor, with the network's."""
+    """Store the report of crashes per segment by bike lane, speed limit, road class and cause.
+
+    A ``rate_ratio`` above 1 means more such crashes per segment than the network has of all causes.
+    """
     return _build_model(spark, data_dir, "rpt_factor_contributions", target_dir)

@@ -33,7 +33,10 @@ def candidate_segments(
 
 
 def crash_segment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every driveable segment in reach of each crash, to look into ambiguous matches."""
+    """List all segments within the match radius of each crash, not just the winner.
+
+    Where ``candidate_count`` is high and the distances are close, the match is a guess.
+    """
     warehouse = Warehouse(spark, data_dir)
     return candidate_segments(warehouse.table("stg_collisions"), warehouse.segments)
 
@@ -62,7 +65,10 @@ def losses_by_year(collisions: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def geocoding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per year how many crashes and casualties each step on the way to the reports loses."""
+    """Account for every raw crash: per year, whether it reaches the reports and if not, why.
+
+    A trend in the reports means little if the share that reaches them is changing too.
+    """
     warehouse = Warehouse(spark, data_dir)
     return losses_by_year(warehouse.table("collisions"), warehouse.segments)
 
@@ -108,7 +114,10 @@ def matches_by_radius(
 
 
 def match_radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the choice of match radius changes the matched and the ambiguous crashes."""
+    """Count the crashes with one and with several segments in reach, for five radii.
+
+    A wider radius loses fewer crashes and is less sure of the rest; this shows the trade.
+    """
     warehouse = Warehouse(spark, data_dir)
     return matches_by_radius(warehouse.table("stg_collisions"), warehouse.segments)
 
@@ -132,7 +141,10 @@ def compare_boroughs(matched: DataFrame) -> DataFrame:
 
 
 def borough_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the sparse self-reported borough of crashes with that of their segments."""
+    """Cross-tabulate the borough on the map with the borough on the report.
+
+    Disagreement points to bad coordinates or careless typing.
+    """
     return compare_boroughs(Warehouse(spark, data_dir).crashes)
 
 
@@ -151,7 +163,10 @@ def distance_percentiles(
 
 
 def approx_match_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far crashes lie from their segment, per road class, to assess the radius."""
+    """Sketch the median, 90th and 99th percentile of the match distance for each road class.
+
+    If the last is close to the match radius, the radius is cutting off real crashes.
+    """
     return distance_percentiles(Warehouse(spark, data_dir).crashes)
 
 
@@ -180,5 +195,8 @@ def stratified_sample(matched: DataFrame, size: int = 100, seed: int = 0) -> Dat
 
 
 def match_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of matches per borough and road class, to be verified by hand."""
+    """Pick 100 matches from each borough and road class for a person to verify on a map.
+
+    The same data always gives the same picks, and ``weight`` scales findings up to the whole.
+    """
     return stratified_sample(Warehouse(spark, data_dir).crashes)

@@ -37,7 +37,10 @@ def nearest_beyond_radius(
 
 
 def nearest_segment_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search up to 0.05 degrees for the nearest segment of each crash that has no match."""
+    """Say how far each unmatched crash is from a road, looking up to 0.05 degrees away.
+
+    That separates near misses of the match radius from coordinates that are plainly wrong.
+    """
     warehouse = Warehouse(spark, data_dir)
     return nearest_beyond_radius(warehouse.table("stg_collisions"), warehouse.segments)
 
@@ -96,6 +99,9 @@ def locate_by_names(collisions: DataFrame, intersections: DataFrame) -> DataFram
 
 
 def geocode_by_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover a position for crashes without coordinates from the two streets on the report."""
+    """Place crashes that lack coordinates at the crossing of the two streets they name.
+
+    Streets that cross more than once give only a ``candidate_count`` and no position.
+    """
     warehouse = Warehouse(spark, data_dir)
     return locate_by_names(warehouse.table("collisions"), warehouse.table("dim_intersections"))

@@ -39,7 +39,10 @@ def geometry_coverage(
 
 
 def source_geometry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each source has usable geometry, and so can be joined spatially."""
+    """Count missing, invalid and valid geometry in the four sources that have any.
+
+    A source flagged ``below_one_percent`` has to be linked by street name instead.
+    """
     warehouse = Warehouse(spark, data_dir)
     position = ("longitude", "latitude")
     crashes = geometry_coverage(
@@ -82,7 +85,7 @@ def measure_lines(features: DataFrame) -> DataFrame:
 
 
 def parse_line_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and measure every line of the centerline, repeated segment ids included."""
+    """Give validity, pieces, vertices, bounding box and miles for each row of the centerline."""
     return measure_lines(Warehouse(spark, data_dir).table("street_segments"))
 
 
@@ -107,7 +110,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def profile_collision_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column of the crash export: how full it is and how many values it takes."""
+    """Give nulls, blanks, longest text and estimated variety for each column of the crash export."""
     return profile_columns(Warehouse(spark, data_dir).table("collisions"))
 
 
@@ -133,7 +136,10 @@ def repeated_segments(features: DataFrame) -> DataFrame:
 
 
 def conflicting_segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the segment ids that the centerline repeats, where staging may hide a conflict."""
+    """List the ids with several centerline rows, and whether those disagree on line or class.
+
+    Staging keeps one of them without comment, and a wrong choice moves crashes to another street.
+    """
     return repeated_segments(Warehouse(spark, data_dir).table("street_segments"))
 
 
@@ -163,7 +169,10 @@ def repeated_reports(crashes: DataFrame) -> DataFrame:
 
 
 def duplicate_crash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find crashes filed again under another id, which inflate the rankings."""
+    """List second and later filings of a crash, each with the id of the first.
+
+    Nothing else removes them, so this shows how far they swell the rankings.
+    """
     return repeated_reports(Warehouse(spark, data_dir).table("stg_collisions"))
 
 
@@ -190,7 +199,7 @@ def mention_inflation(crashes: DataFrame) -> DataFrame:
 
 
 def factor_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much counting factors per vehicle rather than per crash overstates them."""
+    """Give each factor's mentions by vehicle beside its crashes, and the excess as a share."""
     return mention_inflation(Warehouse(spark, data_dir).table("stg_collisions"))
 
 
@@ -215,5 +224,8 @@ def heavy_locations(crashes: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def frequent_crash_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find coordinates with 0.1% or more of all crashes, such as placeholders and defaults."""
+    """List the exact positions that hold a thousandth or more of all crashes.
+
+    These tend to be a form's default value rather than a real black spot.
+    """
     return heavy_locations(Warehouse(spark, data_dir).table("stg_collisions"))

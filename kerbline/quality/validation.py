@@ -46,7 +46,11 @@ def check_warehouse(spark: SparkSession, folder: str) -> CheckOutcome:
 def check_all_models(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Check the warehouse stored in ``target_dir``, building it first if it is not there."""
+    """Give the outcome of every declared model check, layer by layer.
+
+    The warehouse in ``target_dir`` is checked as it is stored, and is built first only if it is
+    missing.
+    """
     store = TableStore(spark, target_dir)
     checked = dict.fromkeys(check.table for check in MODEL_CHECKS)
     if not all(map(store.has, checked)):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbline.sources import files
+from kerbline import files
 from kerbline.sources.csv_exports import read_csv
 from kerbline.sources.schemas import SOURCE_SCHEMAS
 from kerbline.sources.shapefiles import read_centerline

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbline.session import side_by_side
-from kerbline.sources import files
+from kerbline import files
+from kerbline.concurrency import side_by_side
 
 # Written into a table's folder after its data; a folder without it is unfinished.
 _DESCRIPTION = "_table.json"

@@ -66,7 +66,7 @@ class FatalCrashAlerts:
 def stream_fatal_crash_alerts(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Raise one alert, with its street if it has one, for each newly fatal crash."""
+    """Follow the feed into one alert per crash that turns out fatal, naming its street."""
     warehouse, store = Warehouse(spark, data_dir), TableStore(spark, target_dir)
     alerts = FatalCrashAlerts(store, warehouse.table("collisions"), warehouse.segments)
     feed = read_feed(spark, data_dir, pace)

@@ -70,7 +70,7 @@ def _follow(target: LiveCrashes | SegmentSeverity, data_dir: str, pace: Pace) ->
 def stream_crashes_enriched(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Match the feed's reports to segments as they arrive, keeping each crash's newest version."""
+    """Follow the feed into a crash fact that holds each report's newest version, if matched."""
     target = LiveCrashes(TableStore(spark, target_dir), Warehouse(spark, data_dir).segments)
     return _follow(target.start_from(no_rows(spark, SOURCE_SCHEMAS["collisions"])), data_dir, pace)
 

@@ -127,7 +127,10 @@ def _keep_counts(
 def stream_feed_checks(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Monitor the feed per publication day for missing values, impossible ones and late reports."""
+    """Follow the feed into daily counts of updates, deletions and faulty or late reports.
+
+    A jump in one of them shows that something has changed at the source.
+    """
     faults, store = update_faults(read_feed(spark, data_dir, pace)), TableStore(spark, target_dir)
     return _keep_counts(faults, daily_counts, _DAY, store, "daily_feed_checks", pace)
 
@@ -135,6 +138,6 @@ def stream_feed_checks(
 def stream_weekly_factor_counts(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count crashes per contributing factor in sliding seven-day windows as reports arrive."""
+    """Follow the feed into counts of crashes per factor for every run of seven days."""
     cited, store = window_citations(read_feed(spark, data_dir, pace)), TableStore(spark, target_dir)
     return _keep_counts(cited, window_counts, _WINDOW, store, "weekly_factor_counts", pace)

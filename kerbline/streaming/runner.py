@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.sources import files
+from kerbline import files
 from kerbline.sources.schemas import SOURCE_SCHEMAS
 from kerbline.sources.store import TableStore
 

@@ -2,8 +2,8 @@ from pathlib import Path
 
 import pytest
 
+from kerbline import files
 from kerbline.operators.lineage import materialize
-from kerbline.sources import files
 from kerbline.sources.store import Replacement, TableStore
 from tests.support import Stopped, assert_same_rows, stop_at
 
