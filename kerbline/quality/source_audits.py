@@ -110,7 +110,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def profile_collision_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give nulls, blanks, longest text and estimated variety for each column of the crash export."""
+    """Give nulls, blanks, longest text and estimated variety per column of the crash export."""
     return profile_columns(Warehouse(spark, data_dir).table("collisions"))
 
 
