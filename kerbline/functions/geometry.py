@@ -113,12 +113,14 @@ def edges(wkt: str) -> Column:
 
 def first_vertex(wkt: str) -> Column:
     """Where a valid line starts, read without parsing the rest."""
-    return F.expr(_vertex(_plain_spaces(f"split_part(substring_index({wkt}, ',', 1), '(', -1)")))
+    pair = f"substring_index(substring_index({wkt}, ',', 1), '(', -1)"
+    return F.expr(_vertex(_plain_spaces(pair)))
 
 
 def last_vertex(wkt: str) -> Column:
     """Where a valid line ends, read without parsing the rest."""
-    return F.expr(_vertex(_plain_spaces(f"split_part(substring_index({wkt}, ',', -1), ')', 1)")))
+    pair = f"substring_index(substring_index({wkt}, ',', -1), ')', 1)"
+    return F.expr(_vertex(_plain_spaces(pair)))
 
 
 def line_text(parsed: str) -> Column:
