@@ -1,6 +1,5 @@
 """Small files and scratch folders on whatever file system the cluster uses."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -53,34 +52,44 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
-    return context.getCheckpointDir()
+    return (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or join(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
+    )
+
+
+class Scratch:
+    """A new folder that all executors share; it goes when the application ends, if not before.
+
+    It lies in the checkpoint folder or, where none is set, under Spark's warehouse folder.
+    """
+
+    def __init__(self, spark: SparkSession):
+        parent = _enclosing_scratch.get() or _shared_folder(spark)
+        self.path = join(parent, f"kerbline-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Free the space now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared checkpoint folder; it goes when the application ends."""
-    path = join(_enclosing_scratch.get() or _shared_folder(spark), f"kerbline-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    """The path of a new shared folder that lasts until the application ends."""
+    return Scratch(spark).path
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end, lest a stream pile them up."""
-    path = scratch_folder(spark)
-    outer = _enclosing_scratch.set(path)
+    scratch = Scratch(spark)
+    outer = _enclosing_scratch.set(scratch.path)
     try:
         yield
     finally:
         _enclosing_scratch.reset(outer)
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        scratch.remove()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.dedupe import first_per_key
 from kerbline.operators.graph_steps import local_chains, local_distances, local_roots
-from kerbline.operators.lineage import materialize
+from kerbline.operators.lineage import materialize, release, supersede
 from kerbline.operators.skew import spread_join
 
 # Links that a task holds in memory at a time.
@@ -93,7 +93,8 @@ def shortest_distances(
         )
         # A distance already passed on has no found_in, and so wins a tie against a new offer.
         candidates = offers.unionByName(known.drop("found_in"), allowMissingColumns=True)
-        known = materialize(first_per_key(candidates, ["node"], "distance, found_in"))
+        known = supersede(known, first_per_key(candidates, ["node"], "distance, found_in"))
+        release(seeds)
 
 
 def chain_positions(steps: DataFrame, share_size: int = SHARE_SIZE) -> DataFrame:
@@ -129,5 +130,5 @@ def chain_positions(steps: DataFrame, share_size: int = SHARE_SIZE) -> DataFrame
             )
         )
         arrived = state.where("next IS NULL").withColumn("moved", F.lit(False))
-        state = materialize(jumped.unionByName(arrived))
+        state = supersede(state, jumped.unionByName(arrived))
     return state.selectExpr("step", "anchor", "to_anchor - length AS distance")

@@ -1,10 +1,15 @@
 """What a result is computed from, and computing it once so that it survives lost executors."""
 
-from pyspark.sql import DataFrame
+import uuid
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbline import files
 from kerbline.concurrency import side_by_side
 
+_scratch_of: WeakKeyDictionary[DataFrame, files.Scratch] = WeakKeyDictionary()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The real size of all files behind the rows. An input of unknown size counts as enormous."""
@@ -12,25 +17,65 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write the rows to the cluster's shared checkpoint folder and read them back.
 
     Use it where a result feeds several branches or a loop. Parquet is used rather than
     ``checkpoint()`` because later steps can prune its columns, and because Spark then plans joins
     from its real size instead of an estimate that is multiplied on every pass of a loop.
     """
-    return _write_and_read(rows, files.scratch_folder(rows.sparkSession))
+    return _write_and_read(rows, files.Scratch(rows.sparkSession), compression)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize results that don't depend on each other, side by side."""
     spark = tables[0].sparkSession
     with side_by_side(spark) as start:
-        written = [start(_write_and_read, rows, files.scratch_folder(spark)) for rows in tables]
+        written = [start(_write_and_read, rows, files.Scratch(spark)) for rows in tables]
     return [each.result() for each in written]
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    path = files.join(folder, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Materialize bulky rows in buckets of ``key``, so that joins on it don't shuffle them.
+
+    Spark buckets only named tables. The name is dropped at once; the files stay with the result.
+    """
+    spark = rows.sparkSession
+    scratch, name = files.Scratch(spark), f"kerbline_{uuid.uuid4().hex}"
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    rows.write.bucketBy(min(shuffle_partitions(spark), most_buckets), key).saveAsTable(
+        name, format="parquet", path=files.join(scratch.path, "rows"), compression="zstd"
+    )
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _scratch_of[stored] = scratch
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of materialized rows that nothing will read again; others are left alone."""
+    for rows in tables:
+        if scratch := _scratch_of.pop(rows, None):
+            scratch.remove()
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, and then release the pass that it was made from."""
+    stored = materialize(new)
+    release(old)
+    return stored
+
+
+def _write_and_read(
+    rows: DataFrame, scratch: files.Scratch, compression: str = "snappy"
+) -> DataFrame:
+    path = files.join(scratch.path, "rows")
+    rows.write.parquet(path, compression=compression)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _scratch_of[stored] = scratch
+    return stored

@@ -10,15 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.lineage import input_bytes
+from kerbline.operators.lineage import shuffle_partitions
 
 SALT = "_salt"
 # A key is not split into parts smaller than this.
 MIN_PART_ROWS = 2_000
 # More parts than partitions, because hashing does not deal them out evenly.
 PARTS_PER_PARTITION = 4
-# Rows that come from less input than this, such as one batch of a feed, cannot overload a task.
-TINY_INPUT_BYTES = 2**20
 # Tasks that share the writing of one folder, before adaptive execution merges or splits them.
 WRITERS_PER_FOLDER = 16
 
@@ -30,8 +28,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     which is less than an average partition, and is joined unsplit. So the result has at most n
     rows of two numbers whatever the data, and can be broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_parts = PARTS_PER_PARTITION * partitions
+    most_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .count()
@@ -51,8 +48,6 @@ def salt_both(
     the same way, and ``other`` repeats that key once per salt. All other keys get salt 0 and are
     not repeated. The key columns of ``rows`` are scanned once more to find the hot keys.
     """
-    if input_bytes(rows) < TINY_INPUT_BYTES:
-        return rows.selectExpr("*", f"0 AS {SALT}"), other.selectExpr("*", f"0 AS {SALT}")
     hot = F.broadcast(_hot_keys(rows, keys))
     key_types = dict(rows.dtypes)
     typed_keys = ", ".join(f"cast({key} AS {key_types[key]})" for key in keys)

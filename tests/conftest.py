@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -44,7 +45,6 @@ def empty_town(tmp_path_factory):
 @pytest.fixture
 def salt_everything(monkeypatch):
     """Treat a key as hot from a handful of rows on."""
-    monkeypatch.setattr(skew, "TINY_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "MIN_PART_ROWS", 3)
 
 
