@@ -1,9 +1,9 @@
 """Encoding a corpus through a table of its distinct words, and decoding through one of pieces.
 
 Spark splits the texts into words. Each block of documents is stored as its distinct words, and for
-every position the slot of the word that stands there. Only those words are shuffled: the corpus's
-distinct words are encoded once each, joined to the slots that hold them, and brought to their
-block, where the ids are laid out by position.
+every position the slot of the word that stands there. Only those words are shuffled, to the shard
+of the word table that their hash names. A shard encodes each of its distinct words once, and the
+ids are joined back to the blocks, where they are laid out by position.
 """
 
 from collections.abc import Iterator
@@ -12,26 +12,32 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import as_lists, in_blocks, number_words, offsets_of
+from kerbline.llm.arrays import as_lists, hash_strings, in_blocks, number_words, offsets_of
 from kerbline.llm.byte_bpe import ByteBpe, encode_word, split_words
 from kerbline.llm.corpus import texts_of
-from kerbline.operators.lineage import materialize_by
+from kerbline.operators.lineage import materialize, materialize_by, shuffle_partitions
 
 # Bytes of text in a block. A word is shuffled once per block, however often it occurs there.
 BLOCK_BYTES = 32 * 2**20
 
+# The words, counted once per block that holds them, for which the table gets one shard.
+_SHARD_WORDS = 2**20
+# Ids that are joined to their pieces in one row; a row per id would cost several times as much.
+_IDS_PER_ROW = 8
 
-def _pack(slots: np.ndarray) -> bytes:
-    """Compress each byte of the numbers apart; the high ones are mostly zero."""
-    planes = slots.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress each byte of 32-bit numbers apart; the high ones are mostly zero."""
+    planes = numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
 
-def _unpack(packed: pa.Buffer, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
     return np.stack(planes, axis=1).view("<i4").ravel()
 
 
@@ -44,28 +50,60 @@ def _number_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa
                 "n_words": as_lists(words.per_text.astype(np.int32), [len(block)]),
                 "slots": [_pack(words.numbers)],
                 "words": as_lists(words.distinct, [len(words.distinct)]),
+                "n_distinct": [len(words.distinct)],
             }
         )
 
 
-def _lay_out(block: pa.Table, encoded: pa.Table) -> pa.Table:
-    ids_of_slot = encoded.sort_by("slot")["ids"].combine_chunks()
-    offsets = offsets_of(block["n_words"][0].values.to_numpy())
-    slots = _unpack(block["slots"][0].as_buffer(), offsets[-1])
-    per_text = [ids_of_slot.take(own).flatten() for own in np.split(slots, offsets[1:-1])]
-    ids = as_lists(pa.concat_arrays(per_text), [len(own) for own in per_text])
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids})
+def _by_shard(words: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of a block's words in the order of their shards, and those shards."""
+    shard = (hash_strings(words) % np.uint64(shards)).astype(np.int64)
+    slots = np.argsort(shard, kind="stable")
+    return slots, shard[slots]
 
 
-def word_table(words: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Each distinct ``word`` with its ``ids``."""
+def _send_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, words in zip(batch["block"], batch["words"], strict=True):
+            slots, shard = _by_shard(words.values, shards)
+            numbers, sizes = np.unique(shard, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "shard": numbers,
+                    "home": pa.repeat(block, len(numbers)),
+                    "words": as_lists(words.values.take(slots), sizes),
+                }
+            )
+
+
+def _encode_shard(asked: pa.Table, tokenizer: ByteBpe) -> pa.Table:
+    """For each block, the ids of the words that it sent, and how many each word has."""
+    words = number_words(asked["words"].combine_chunks())
+    encoded = (encode_word(word, tokenizer) for word in words.distinct.to_numpy(False))
+    table = pa.array(encoded, pa.list_(pa.int32()), size=len(words.distinct))
+    answers = [table.take(own) for own in np.split(words.numbers, np.cumsum(words.per_text)[:-1])]
+    return pa.table(
+        {
+            "shard": asked["shard"],
+            "home": asked["home"],
+            "ids": [_pack(own.flatten().to_numpy()) for own in answers],
+            "lengths": [_pack(own.value_lengths().to_numpy()) for own in answers],
+        }
+    )
 
-    @F.arrow_udf("array<int>")
-    def encode_words(distinct: pa.Array) -> pa.Array:
-        ids = [encode_word(word, tokenizer) for word in distinct.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
 
-    return words.select("word").distinct().withColumn("ids", encode_words("word"))
+def _lay_out(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
+    def unpacked(column: str) -> np.ndarray:
+        parts = map(_unpack, answers.sort_by("shard")[column].to_pylist())
+        return np.concatenate([np.zeros(0, np.int32), *parts])
+
+    sent, _ = _by_shard(block["words"][0].values, shards)
+    ids_of_slot = as_lists(unpacked("ids"), unpacked("lengths")).take(np.argsort(sent))
+    slots = _unpack(block["slots"][0].as_py())
+    borders = offsets_of(block["n_words"][0].values.to_numpy())[1:-1]
+    per_text = [ids_of_slot.take(own).flatten() for own in np.split(slots, borders)]
+    ids = as_lists(pa.concat_arrays(per_text), [len(own) for own in per_text])
+    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids})
 
 
 def encode(docs: DataFrame, tokenizer: ByteBpe, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -80,16 +118,24 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, block_bytes: int = BLOCK_BYTES)
     )
     numbered = split.mapInArrow(
         partial(_number_blocks, limit=block_bytes),
-        "doc_ids array<long>, n_words array<int>, slots binary, words array<string>",
+        """doc_ids array<long>, n_words array<int>, slots binary,
+           words array<string>, n_distinct long""",
     )
     blocks = materialize_by(numbered.withColumn("block", F.monotonically_increasing_id()), "block")
-    slots = blocks.select(F.col("block").alias("home"), F.posexplode("words").alias("slot", "word"))
-    encoded = slots.join(word_table(slots, tokenizer).hint("merge"), "word").drop("word")
+    sent = blocks.agg(F.sum("n_distinct")).first()[0] or 0
+    shards = max(sent // _SHARD_WORDS, 2 * shuffle_partitions(docs.sparkSession))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(tokenizer))
+    asked = blocks.select("block", "words").mapInArrow(
+        partial(_send_words, shards=shards), "shard long, home long, words array<string>"
+    )
+    answers = asked.groupBy("shard").applyInArrow(
+        lambda shard: _encode_shard(shard, ByteBpe(*shared.value)),
+        "shard long, home long, ids binary, lengths binary",
+    )
     return (
-        blocks.drop("words")
-        .groupBy("block")
-        .cogroup(encoded.groupBy("home"))
-        .applyInArrow(_lay_out, "doc_id long, ids array<int>")
+        blocks.groupBy("block")
+        .cogroup(answers.groupBy("home"))
+        .applyInArrow(lambda row, own: _lay_out(row, own, shards), "doc_id long, ids array<int>")
     )
 
 
@@ -129,14 +175,16 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
         "id": pa.array(tokenizer.pieces.keys(), pa.int32()),
         "piece": pa.array(tokenizer.pieces.values(), pa.binary()),
     }
-    pieces = encoded.sparkSession.createDataFrame(pa.table(vocabulary))
+    pieces = F.broadcast(materialize(encoded.sparkSession.createDataFrame(pa.table(vocabulary))))
     others = F.struct("*").withField("text", F.lit("")).dropFields("ids")
-    tokens = (
-        encoded.select(others.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .selectExpr("if(position > 0, NULL, row) AS row", "coalesce(piece, X'') AS piece")
-    )
+    firsts = F.sequence(F.lit(1), F.greatest(F.array_size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    runs = F.transform(firsts, lambda first: F.slice("ids", first, _IDS_PER_ROW))
+    tokens = encoded.select(others.alias("row"), "ids").select("row", F.posexplode(runs))
+    for place in range(_IDS_PER_ROW):
+        is_own = F.expr(f"get(col, {place}) = id_{place}")
+        tokens = tokens.join(pieces.toDF(f"id_{place}", f"piece_{place}"), is_own, "left")
+    joined = " || ".join(f"coalesce(piece_{place}, X'')" for place in range(_IDS_PER_ROW))
+    tokens = tokens.selectExpr("if(pos = 0, row, NULL) AS row", f"{joined} AS piece")
     schema = tokens.selectExpr("row", "string(piece) AS text").schema
     texts = tokens.mapInArrow(_join_pieces, schema)
     return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
