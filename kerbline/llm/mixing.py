@@ -22,6 +22,8 @@ TERMS = 2**17
 _SMOOTHING = 0.1
 # Gradient steps that are stacked in one plan before the rates are written again.
 _STEPS_PER_WRITE = 5
+# A step that makes up less than this share of what is missing shows that the rest is out of reach.
+_STALLED = 1e-3
 
 
 class DomainClassifier(NamedTuple):
@@ -119,9 +121,9 @@ def fit_rates(
     Accelerated projected gradient descent (Beck and Teboulle, 2009) starts from rate 1 and
     minimises the sum over domains of (expected - wanted)^2 / present tokens. Measured with
     documents weighted by length, that has curvature 1, so no step size needs tuning. Each step
-    is one aggregation that returns a number per domain. The descent ends when the gradient moves
-    no total by more than ``tolerance`` of the whole; targets out of reach end at their least
-    squares. Documents without tokens keep rate 1.
+    is one aggregation that returns a number per domain. The descent ends when no total misses its
+    target by more than ``tolerance`` of the whole, or at the least squares of targets that are out
+    of reach. Documents without tokens keep rate 1.
     """
     if any(weight < 0 for weight in targets.values()):
         raise ValueError("Target weights cannot be negative.")
@@ -148,7 +150,8 @@ def fit_rates(
         if (step + 1) % _STEPS_PER_WRITE == 0:
             stored = rates = supersede(stored, rates)
         before, now = now, expected_tokens(rates, list(present))
-        if max(abs(now[name] - ahead[name]) for name in present) <= tolerance * whole:
+        missing, moved = (max(abs(now[name] - of[name]) for name in now) for of in (wanted, ahead))
+        if missing <= tolerance * whole or moved <= _STALLED * missing:
             break
     return rates.drop("last_rate")
 
