@@ -15,40 +15,53 @@ from kerbline.operators.lineage import shuffle_partitions
 SALT = "_salt"
 # A key is not split into parts smaller than this.
 MIN_PART_ROWS = 2_000
+# Where the other side is weighed too, so many pairs are as much work as one row.
+PAIRS_PER_ROW = 50
 # More parts than partitions, because hashing does not deal them out evenly.
-PARTS_PER_PARTITION = 4
+PARTS_PER_PARTITION = 8
 # Tasks that share the writing of one folder, before adaptive execution merges or splits them.
 WRITERS_PER_FOLDER = 16
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, partners: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Hashes of the heaviest keys, with the number of parts to split each into.
 
-    With n as ``most_parts``, a key that is not among the n heaviest holds at most 1/n of the rows,
+    A key weighs as much as its rows or, if that is more, as the pairs they make with its partners.
+    With n as ``most_parts``, a key that is not among the n heaviest holds at most 1/n of the work,
     which is less than an average partition, and is joined unsplit. So the result has at most n
     rows of two numbers whatever the data, and can be broadcast.
     """
     most_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    sides = rows.select(key_hash, F.lit(True).alias("is_row"))
+    if partners is not None:
+        sides = sides.union(partners.select(key_hash, F.lit(False)))
+    weight = f"count_if(is_row) * greatest(count_if(NOT is_row) / {PAIRS_PER_ROW}, 1)"
     return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(f"count > {MIN_PART_ROWS}")
-        .orderBy(F.desc("count"), "_key_hash")
+        sides.groupBy("_key_hash")
+        .agg(F.expr(f"ceil({weight} / {MIN_PART_ROWS}) AS _parts"))
+        .where("_parts > 1")
+        .orderBy(F.desc("_parts"), "_key_hash")
         .limit(most_parts)
-        .selectExpr("_key_hash", f"least(ceil(count / {MIN_PART_ROWS}), {most_parts}) AS _parts")
+        .selectExpr("_key_hash", f"least(_parts, {most_parts}) AS _parts")
     )
 
 
 def salt_both(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    weigh_other: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both sides, to be joined on together with ``keys``.
 
     Rows of a hot key get a salt from their ``spread_by`` columns, so a retried task deals them out
     the same way, and ``other`` repeats that key once per salt. All other keys get salt 0 and are
-    not repeated. The key columns of ``rows`` are scanned once more to find the hot keys.
+    not repeated. The key columns of ``rows`` are scanned once more to find the hot keys. Set
+    ``weigh_other`` if ``other`` may have many rows for a key too; its keys are then also counted.
     """
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(rows, other if weigh_other else None, keys))
     key_types = dict(rows.dtypes)
     typed_keys = ", ".join(f"cast({key} AS {key_types[key]})" for key in keys)
     is_hot = F.expr(f"xxhash64({typed_keys}) = _key_hash")

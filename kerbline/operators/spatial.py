@@ -2,7 +2,8 @@
 
 Each edge of a line is listed under every cell that comes within the radius of it, and each point
 under its own cell only. All candidates of a point therefore meet in one task, and picking among
-them needs no further shuffle: the points cross the network once. Crowded cells are salted.
+them needs no further shuffle: the points cross the network once. Cells with many points, or with
+many pairs of a point and an edge, are salted.
 
 Points carry ``lon`` and ``lat``; all other columns of both sides are passed through.
 """
@@ -113,7 +114,7 @@ def edges_within(
     located, listed = _point_cells(points, radius), _edge_cells(edges, radius, _cell_size(radius))
     if input_bytes(points) < min(FEW_POINTS_BYTES, input_bytes(edges) / 8):
         listed = listed.join(F.broadcast(located.select("_cell").distinct()), "_cell", "left_semi")
-    located, listed = salt_both(located, listed, ["_cell"], point_keys)
+    located, listed = salt_both(located, listed, ["_cell"], point_keys, weigh_other=True)
     # Spark's size estimate ignores how often edges are repeated, so it must not broadcast them.
     listed = listed.withColumnsRenamed({"_cell": "_edge_cell", SALT: "_edge_salt"}).hint("merge")
     distance = geometry.distance_to_edge()
@@ -172,7 +173,7 @@ def nearest_distant_line(
         .selectExpr("*", f"{_covering('lat', 'lat', '_bound', tile)} AS _row")
         .selectExpr(*points.columns, "_bound", _CELL_OF_COLUMN_AND_ROW)
     )
-    searches, tiled = salt_both(searches, tiled, ["_cell"], point_keys)
+    searches, tiled = salt_both(searches, tiled, ["_cell"], point_keys, weigh_other=True)
     pairs = (
         searches.join(tiled.hint("merge"), list(PAIR_PARTITION))
         .withColumn(DISTANCE, geometry.distance_to_edge())

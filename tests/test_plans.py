@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.models.intermediate import match_crashes
 from kerbline.operators.lineage import materialize
+from kerbline.operators.spatial import edges_within
 from kerbline.plans.warehouse import Warehouse
 from tests.support import line
 
@@ -52,6 +53,17 @@ def test_a_site_with_half_of_all_crashes_is_spread_over_the_tasks(spark, as_on_a
     assert max(per_task) < 200_000 / 4
 
 
+def test_a_cell_with_few_points_and_many_edges_is_spread_over_the_tasks(spark, as_on_a_cluster):
+    points = spark.range(1900).selectExpr("id", "0.0005D + id / 1e8 AS lon", "0.0005D AS lat")
+    edges = spark.range(5000).selectExpr(
+        "0.0004D AS a_lon", "id / 1e7 AS a_lat", "0.0006D AS b_lon", "a_lat AS b_lat"
+    )
+    pairs = edges_within(points, edges, 0.001, ["id"])
+    per_task = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1900 * 5000
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_a_small_batch_shuffles_only_the_streets_around_it(spark, capsys):
     wkt = "format_string('LINESTRING (%f 1, %f 1)', id / 1e3, (id + 1) / 1e3) AS geom"
     streets = materialize(spark.range(50_000).selectExpr("id AS segment_id", wkt))
