@@ -9,7 +9,7 @@ from kerbline.functions import geometry
 from kerbline.functions.crashes import is_harmful
 from kerbline.functions.numbers import overall
 from kerbline.learning.features import terms
-from kerbline.learning.poisson import fit_poisson, poisson_rate
+from kerbline.learning.poisson import fit_poisson
 from kerbline.models import marts
 from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
@@ -39,8 +39,10 @@ def expected_crashes(segment_harm: DataFrame) -> DataFrame:
     designs = segments.groupBy("terms").agg(
         F.sum("length_miles").alias("exposure"), F.sum("crash_count").alias("events")
     )
-    per_mile = poisson_rate(fit_poisson(materialize(designs)))
-    return segments.withColumn("expected_count", F.col("length_miles") * per_mile).drop("terms")
+    rates = fit_poisson(materialize(designs))
+    return spread_join(segments, rates, ["terms"], ["segment_id"]).selectExpr(
+        "segment_id", "length_miles", "crash_count", "length_miles * rate AS expected_count"
+    )
 
 
 def crash_frequency_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.crashes import FACTOR_COLUMNS, cited_factors, named_factor, severity_score
+from kerbline.functions.numbers import overall
 from kerbline.learning.features import hashed, terms, with_calendar
+from kerbline.operators.dedupe import first_per_key
 from kerbline.operators.lineage import materialize
 from kerbline.plans.warehouse import Warehouse
 
@@ -18,6 +18,8 @@ from kerbline.plans.warehouse import Warehouse
 HOLDOUT_START = date(2024, 1, 1)
 # Speed limit and lanes mostly repeat the road class, and naive Bayes would count them again.
 _SITUATION = ("roadway_type", "is_harmful", "hour", "is_weekend", "season")
+# Each factor's traits are blended with those of so many average crashes, lest rare ones stand out.
+_PRIOR_CRASHES = 10
 
 
 def score_injury_risk(matched: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
@@ -63,17 +65,39 @@ def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _likeliest_factors(examples: DataFrame, situations: DataFrame) -> DataFrame:
-    """Add a ``predicted_factor`` to each situation, learned from counted examples."""
-    if examples.isEmpty():
-        return situations.withColumn("predicted_factor", F.lit(None).cast("string"))
+    """The ``predicted_factor`` of each situation, from a ``count`` per situation and ``factor``.
+
+    The counts stay in tables, since factors are free text. A situation chooses among the factors
+    that were reported in it, the commonest one of each of its traits, and the commonest of all.
+    """
     traits = terms(*[f"situation.{name}" for name in _SITUATION])
-    numbering = StringIndexer(inputCol="reported_factor", outputCol="label")
-    stages = [numbering, NaiveBayes(weightCol="count", smoothing=0.1)]
-    numbered, model = Pipeline(stages=stages).fit(hashed(examples, traits)).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_factor")
-    predicted = model.transform(hashed(situations, traits))
-    named = naming.setLabels(numbered.labels).transform(predicted)
-    return named.select("situation", "predicted_factor")
+    # Every crash also has the empty trait, whose counts are each factor's totals.
+    trait = F.explode(F.array_append(traits, ""))
+    counts = materialize(
+        examples.withColumn("trait", trait)
+        .groupBy("trait", "factor")
+        .agg(F.sum("count").alias("count"))
+    )
+    per_trait = counts.groupBy("trait").agg(
+        F.sum("count").alias("crashes"), F.expr("max(struct(count, factor)).factor AS factor")
+    )
+    commonest = situations.withColumn("trait", trait).join(per_trait, "trait")
+    candidates = commonest.select("situation", "factor").union(examples.drop("count")).distinct()
+
+    share = F.col("crashes") / overall(examples, F.sum("count"))
+    total = F.max("count")
+    log_likelihood = F.sum(F.log("blended")) - F.count("*") * F.log(total + _PRIOR_CRASHES)
+    scored = (
+        candidates.withColumn("trait", trait)
+        .join(counts, ["trait", "factor"], "left")
+        # The five traits have some forty values between them.
+        .join(F.broadcast(per_trait.drop("factor")), "trait")
+        .withColumn("blended", F.zeroifnull("count") + _PRIOR_CRASHES * share)
+        .groupBy("situation", "factor")
+        .agg(F.round(F.log(total) + log_likelihood, 9).alias("score"))
+    )
+    likeliest = first_per_key(scored, ["situation"], "score DESC, factor")
+    return likeliest.selectExpr("situation", "factor AS predicted_factor")
 
 
 def suggest_factors(matched: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
@@ -89,10 +113,12 @@ def suggest_factors(matched: DataFrame, holdout_start: date = HOLDOUT_START) ->
         )
     )
     counts = materialize(crashes.groupBy("situation", "reported_factor", "is_held_out").count())
-    examples = counts.where("NOT is_held_out AND reported_factor IS NOT NULL")
+    examples = counts.where("NOT is_held_out AND reported_factor IS NOT NULL").selectExpr(
+        "situation", "reported_factor AS factor", "count"
+    )
     # The traits take few values each and make at most 5,625 situations, whatever the data.
     answers = F.broadcast(_likeliest_factors(examples, counts.select("situation").distinct()))
-    return crashes.join(answers, "situation").select(
+    return crashes.join(answers, "situation", "left").select(
         "collision_id", "reported_factor", "predicted_factor"
     )
 

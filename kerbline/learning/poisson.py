@@ -1,8 +1,9 @@
-"""Poisson regression on categories, by Newton's method with a line search.
+"""Poisson regression on categories with any number of values.
 
-Spark ML's solver always takes the full step, and overflows when one group holds most of the
-events, as a single hot site makes it do. Here Spark adds up the expected events for every two
-terms that occur together, which gives the likelihood, its gradient and its curvature in one pass.
+Iterative proportional fitting scales each value's groups until they expect the events they have.
+That needs no matrix, but crawls where values nearly always occur together, as those of one hot
+site do. So the heaviest values are fitted jointly, by Newton's method with a line search, and the
+two take turns. Their common fixed point is the maximum of the likelihood.
 """
 
 import json
@@ -12,25 +13,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The solver holds a square matrix with a row per term.
-MAX_TERMS = 2048
+from kerbline.operators.lineage import materialize, supersede
+from kerbline.operators.skew import spread_join
+
+# The terms in Newton's square matrix. Their number affects the speed of the fit, not its result.
+JOINT_TERMS = 128
 # The fit is done when no term's expected events are further than this from its observed ones.
 _TOLERANCE_EVENTS, _TOLERANCE_SHARE = 0.02, 1e-6
+_LIGHT_TOLERANCE_EVENTS, _LIGHT_TOLERANCE_SHARE = 0.1, 0.002
 _LONGEST_STEP = 4.0
 _MAX_PASSES = 500
 
 
-def poisson_rate(effects: Mapping[str, float]) -> Column:
-    """Expected events per unit of exposure for the row's ``terms``."""
+def _multiplier(effects: Mapping[str, float]) -> Column:
+    """The product of the multipliers of the row's ``joint`` terms, given as logarithms."""
     effect_of = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
-    return F.exp(F.aggregate("terms", F.lit(0.0), lambda total, term: total + effect_of[term]))
+    return F.exp(F.aggregate("joint", F.lit(0.0), lambda total, term: total + effect_of[term]))
 
 
 def _expected_together(groups: DataFrame, effects: Mapping[str, float]) -> np.ndarray:
     """Expected events of the groups that have both of two terms; the diagonal is per term."""
     totals = (
-        groups.select("terms", (F.col("exposure") * poisson_rate(effects)).alias("expected"))
-        .selectExpr("expected", "explode(terms) AS one", "explode(terms) AS other")
+        groups.select("joint", (F.expr("exposure * rate") * _multiplier(effects)).alias("expected"))
+        .selectExpr("expected", "explode(joint) AS one", "explode(joint) AS other")
         .groupBy("one", "other")
         .agg(F.sum("expected"))
     )
@@ -49,25 +54,23 @@ def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     return step * min(1, _LONGEST_STEP / np.abs(step).max())
 
 
-def fit_poisson(groups: DataFrame) -> dict[str, float]:
-    """The logarithm of each term's multiplier, by maximum likelihood without penalty.
+def _fit_jointly(groups: DataFrame) -> dict[str, float]:
+    """The logarithms of the multipliers of the ``joint`` terms that best improve the rates.
 
-    A group has one of its ``terms`` per category, a positive ``exposure`` and its ``events``.
+    Spark adds up the expected events for every two terms that occur together, which gives the
+    likelihood, its gradient and its curvature in one pass.
     """
     per_term = (
-        groups.selectExpr("*", "explode(terms) AS term")
+        groups.selectExpr("*", "explode(joint) AS term")
         .groupBy("term")
-        .agg(F.sum("events"), F.sum("exposure"), F.max(F.size("terms")))
-        .orderBy("term")
-        .take(MAX_TERMS + 1)
+        .agg(F.sum("events"), F.expr("sum(exposure * rate)"), F.max(F.size("joint")))
+        .collect()
     )
-    if len(per_term) > MAX_TERMS:
-        raise ValueError(f"The categories have more than {MAX_TERMS} values between them.")
     if not per_term:
         return {}
-    names, observed, exposure, categories = map(np.array, zip(*per_term, strict=True))
-    overall_rate = max(observed.sum(), _TOLERANCE_SHARE) / exposure.sum()
-    accepted, step, best = np.log(overall_rate) / categories, 0.0, -np.inf
+    names, observed, so_far, categories = map(np.array, zip(*sorted(per_term), strict=True))
+    overall = max(observed.sum(), _TOLERANCE_SHARE) / so_far.sum()
+    accepted, step, best = np.log(overall) / categories, 0.0, -np.inf
     for _ in range(_MAX_PASSES):
         effects = dict(zip(names, accepted + step, strict=True))
         together = _expected_together(groups, effects)
@@ -83,3 +86,60 @@ def fit_poisson(groups: DataFrame) -> dict[str, float]:
         else:
             step = step / 2
     raise RuntimeError(f"The Poisson fit did not converge in {_MAX_PASSES} passes.")
+
+
+def _light_totals(groups: DataFrame) -> DataFrame:
+    """``observed`` and ``expected`` events of each ``term`` that is not fitted jointly."""
+    return (
+        groups.selectExpr("*", "posexplode(terms) AS (category, term)")
+        .where("term <> joint[category]")
+        .groupBy("category", "term")
+        .agg(F.expr("sum(events) AS observed"), F.expr("sum(exposure * rate) AS expected"))
+    )
+
+
+def _unfit_categories(groups: DataFrame) -> list[int]:
+    allowed = f"{_LIGHT_TOLERANCE_EVENTS} + {_LIGHT_TOLERANCE_SHARE} * observed"
+    unfit = _light_totals(groups).where(f"abs(expected - observed) > {allowed}")
+    return sorted(row.category for row in unfit.select("category").distinct().collect())
+
+
+def _fit_proportionally(groups: DataFrame, category: int) -> DataFrame:
+    totals = _light_totals(groups).where(f"category = {category}")
+    own = groups.withColumn("term", F.col("terms")[category])
+    return (
+        spread_join(own, totals, ["term"], ["terms"], "left")
+        .withColumn("rate", F.expr("rate * coalesce(try_divide(observed, expected), 1)"))
+        .select(*groups.columns)
+    )
+
+
+def fit_poisson(groups: DataFrame) -> DataFrame:
+    """Add to each group its ``rate`` per unit of exposure, by maximum likelihood without penalty.
+
+    A group has one of its ``terms`` per category, a positive ``exposure`` and its ``events``.
+    """
+    heaviest = (
+        groups.selectExpr("*", "explode(terms) AS term")
+        .groupBy("term")
+        .agg(F.sum("events").alias("events"))
+        .orderBy(F.desc("events"), "term")
+        .take(JOINT_TERMS)
+    )
+
+    def as_joint(term: Column, category: Column) -> Column:
+        """The light terms of a category move as one."""
+        is_heavy = term.isin([row.term for row in heaviest])
+        return F.when(is_heavy, term).otherwise(F.format_string("others of %d", category))
+
+    fitted = materialize(
+        groups.withColumns({"joint": F.transform("terms", as_joint), "rate": F.lit(1.0)})
+    )
+    for _ in range(_MAX_PASSES):
+        improved = F.col("rate") * _multiplier(_fit_jointly(fitted.where("rate > 0")))
+        fitted = supersede(fitted, fitted.withColumn("rate", F.coalesce(improved, F.lit(0.0))))
+        if not (categories := _unfit_categories(fitted)):
+            return fitted.drop("joint")
+        for category in categories:
+            fitted = supersede(fitted, _fit_proportionally(fitted, category))
+    raise RuntimeError(f"The Poisson fit did not converge in {_MAX_PASSES} rounds.")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.analytics.traffic import daily_volumes
 from kerbline.functions.geometry import EARTH_RADIUS_MILES
 from kerbline.learning import frequency, outcomes, profiles, volumes
-from kerbline.learning.poisson import fit_poisson, poisson_rate
+from kerbline.learning.poisson import fit_poisson
 from kerbline.plans.warehouse import Warehouse
 from tests.support import assert_same_rows, crash, line, run_sql, segment, write_sources
 
@@ -20,7 +20,7 @@ MILES_PER_DEGREE = EARTH_RADIUS_MILES * np.pi / 180
 @pytest.fixture(scope="module")
 def warehouse(spark, city):
     warehouse = Warehouse(spark, city)
-    warehouse.compute_once("dim_street_segments", "matched_crashes")
+    warehouse.compute_once("stg_street_segments", "matched_crashes")
     return warehouse
 
 
@@ -53,7 +53,8 @@ def test_the_poisson_fit_withstands_one_group_with_nearly_all_events(spark):
         "if(id = 0, 100000000, id % 4) AS events",
     )
     totals = (
-        groups.withColumn("expected", F.col("exposure") * poisson_rate(fit_poisson(groups)))
+        fit_poisson(groups)
+        .withColumn("expected", F.expr("exposure * rate"))
         .withColumn("term", F.explode("terms"))
         .groupBy("term")
         .sum("expected", "events")
@@ -62,6 +63,38 @@ def test_the_poisson_fit_withstands_one_group_with_nearly_all_events(spark):
         assert expected == pytest.approx(events, rel=1e-5, abs=0.05)
 
 
+def test_the_poisson_fit_takes_thousands_of_values_beside_a_hot_group(spark):
+    groups = spark.range(12_000).selectExpr(
+        "array('speed' || id % 5000, 'class' || id % 7, 'lane' || pmod(hash(id), 3)) AS terms",
+        "0.1 + id % 11 / 10 AS exposure",
+        "if(id = 0, 20000, pmod(hash(id, 1), 2 + id % 7)) AS events",
+    )
+    totals = (
+        fit_poisson(groups)
+        .selectExpr("exposure * rate AS expected", "events", "explode(terms) AS term")
+        .groupBy("term")
+        .sum("expected", "events")
+        .collect()
+    )
+    assert len(totals) == 5010
+    for _, expected, events in totals:
+        assert expected == pytest.approx(events, rel=0.01, abs=0.5)
+
+
+def test_factors_are_suggested_among_a_hundred_thousand_texts(spark):
+    crashes = spark.range(100_600).selectExpr(
+        "id AS collision_id",
+        "date'2020-01-01' + int(id % 300) AS crash_date",
+        "id % 24 || ':00' AS crash_time",
+        "if(id < 300, 'ramp', 'street') AS roadway_type",
+        "0 AS persons_injured",
+        "0 AS persons_killed",
+        "CASE WHEN id < 300 THEN 'Merging' WHEN id < 600 THEN 'Glare' ELSE hex(id) END AS factor_1",
+    )
+    found = outcomes.suggest_factors(crashes).groupBy("predicted_factor").count()
+    assert_same_rows(found, [("Merging", 300), ("Glare", 100_300)])
+
+
 def test_the_forecast_beats_repeating_last_year_without_seeing_the_outcome(warehouse):
     result = frequency.forecast_year(warehouse.crashes, warehouse.segments, 2025)
     found = result.toPandas()
