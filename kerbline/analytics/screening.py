@@ -4,96 +4,26 @@ Segments of one name are strung into routes, each crash gets a milepost on its r
 of fixed length moves along the route in small steps.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.analytics.network import SNAP_RADIUS
+from kerbline.analytics.routes import lay_out_routes
 from kerbline.concurrency import side_by_side
 from kerbline.functions import geometry
 from kerbline.functions.crashes import harm_totals, is_harmful
-from kerbline.functions.names import street_key
-from kerbline.operators.clustering import chain_nearby
 from kerbline.operators.dedupe import first_per_key
-from kerbline.operators.graph import chain_positions
 from kerbline.operators.lineage import materialize
 from kerbline.operators.ordering import rank_by
 from kerbline.operators.skew import SALT, salt_both, spread_join
 from kerbline.plans.warehouse import Warehouse
 
-_SITE = ("segment_id", "lon", "lat")
-
-
-def _street_lines(segments: DataFrame) -> DataFrame:
-    """Named lines with their ends and length. Names are tidied, since uneven typing is no break.
-
-    Of copies of a line, which would look like a fork, only the one that gets its crashes is kept.
-    """
-    lines = segments.where("trim(full_street_name) <> '' AND geom IS NOT NULL").select(
-        "segment_id",
-        street_key(F.col("full_street_name")).alias("full_street_name"),
-        "geom",
-        geometry.first_vertex("geom").alias("start"),
-        geometry.last_vertex("geom").alias("end"),
-        geometry.length_miles("geom").alias("length"),
-        F.expr("sort_array(array(start, end)) AS ends"),
-    )
-    return first_per_key(lines, ["full_street_name", "ends", "length"], "segment_id").drop("ends")
-
-
-def _steps(lines: DataFrame) -> DataFrame:
-    """Each segment once per direction of travel, with the step that continues it, if any.
+# Window positions of a route that are settled in one row; about fifty miles of the usual steps.
+SECTION_STEPS = 512
 
-    Step 2n runs along the line of segment n from side 0 to side 1, and step 2n + 1 runs back.
-    A street continues where exactly two of its segments end; it stops at a dead end or a fork.
-    """
-    ends = lines.selectExpr(
-        "segment_id", "full_street_name", "posexplode(array(start, end)) AS (side, point)"
-    ).select("segment_id", "full_street_name", "side", "point.*")
-    joints = (
-        chain_nearby(ends, SNAP_RADIUS + geometry.ROUNDING_SLACK)
-        .groupBy("full_street_name", "chain", "segment_id")
-        .agg(F.min("side").alias("side"), F.count("*").alias("ends"))
-        # A loop, or a line of no length, ends there twice and leads nowhere.
-        .where("ends = 1")
-        .selectExpr("full_street_name", "chain", "struct(segment_id, side) AS tip")
-        .groupBy("full_street_name", "chain")
-        .agg(F.count("*").alias("tips"), F.min("tip").alias("one"), F.max("tip").alias("other"))
-        .where("tips = 2")
-        .selectExpr("stack(2, one, other, other, one) AS (leaving, entering)")
-        .selectExpr(
-            "2 * leaving.segment_id + 1 - leaving.side AS step",
-            "2 * entering.segment_id + entering.side AS next",
-        )
-    )
-    both_ways = "explode(array(2 * segment_id, 2 * segment_id + 1)) AS step"
-    steps = lines.selectExpr("full_street_name AS area", "length", both_ways)
-    return steps.join(joints, "step", "left")
-
-
-def street_routes(segments: DataFrame) -> DataFrame:
-    """Each named segment with its ``route_id``, and ``from_mile`` where it begins on the route.
-
-    A route is named after the segment at its mile 0. ``is_reversed`` says that the segment's line
-    is drawn against the mileposts. A ring road is opened at its lowest segment.
-    """
-    lines = materialize(_street_lines(segments))
-    walks = chain_positions(_steps(lines)).selectExpr(
-        "shiftright(step, 1) AS segment_id",
-        "step % 2 = 0 AS is_reversed",
-        "anchor",
-        "distance AS from_mile",
-    )
-    # Where both walks end in the same segment, mileposts follow the way its line is drawn.
-    placed = first_per_key(walks, ["segment_id"], "anchor ^ 1")
-    return lines.join(placed, "segment_id").selectExpr(
-        "segment_id",
-        "shiftright(anchor, 1) AS route_id",
-        "full_street_name",
-        "geom",
-        "from_mile",
-        "length AS length_miles",
-        "is_reversed",
-    )
+_SITE = ("segment_id", "lon", "lat")
 
 
 def _mileposts(sites: DataFrame, routes: DataFrame) -> DataFrame:
@@ -106,34 +36,88 @@ def _mileposts(sites: DataFrame, routes: DataFrame) -> DataFrame:
         .withColumn("edge_end", F.sum("edge_miles").over(drawn_so_far))
     )
     along = F.col("edge_end") - F.col("edge_miles") * (1 - geometry.fraction_along_edge())
-    offset = F.when(F.col("is_reversed"), F.col("length_miles") - along).otherwise(along)
-    salted_sites, salted_edges = salt_both(sites, edges, ["segment_id"], ["lon", "lat"])
-    candidates = salted_sites.join(salted_edges.hint("merge"), ["segment_id", SALT]).select(
+    backwards = F.when(F.col("is_reversed"), F.col("end_mile") - along)
+    sites, edges = salt_both(sites, edges, ["segment_id"], ["lon", "lat"], weigh_other=True)
+    candidates = sites.join(edges.hint("merge"), ["segment_id", SALT]).select(
         *_SITE,
         SALT,
         "crash_count",
         "total_severity",
         "route_id",
         geometry.distance_to_edge().alias("distance"),
-        F.greatest(F.col("from_mile") + offset, F.lit(0.0)).alias("milepost"),
+        F.greatest(backwards.otherwise(F.col("start_mile") + along), F.lit(0.0)).alias("milepost"),
     )
     return first_per_key(candidates, [*_SITE, SALT], "distance, milepost")
 
 
+def _settle_sections(windows: DataFrame, reach: int) -> DataFrame:
+    """Per section of a route, the starts that are ``chosen`` and those still ``unsure``.
+
+    A section goes through its windows from the most harmful down. It also sees the overlapping
+    ones of its neighbours, whose fate it cannot know, and leaves open whatever depends on those.
+    """
+
+    def section(start: str) -> str:
+        return f"floor(({start}) / {SECTION_STEPS})"
+
+    def overlaps(starts: str) -> str:
+        return f"exists(so_far.{starts}, other -> abs(other - own.start) <= {reach})"
+
+    outcome = f"""aggregate(
+        sort_array(collect_list(struct(-total_severity, start))),
+        struct(array_repeat(0L, 0) AS chosen, array_repeat(0L, 0) AS unsure),
+        (so_far, own) -> CASE
+            WHEN {overlaps("chosen")} THEN so_far
+            WHEN {overlaps("unsure")} OR {section("own.start")} <> section
+                THEN struct(so_far.chosen AS chosen, so_far.unsure || array(own.start) AS unsure)
+            ELSE struct(so_far.chosen || array(own.start) AS chosen, so_far.unsure AS unsure)
+        END)"""
+    sections = f"sequence({section(f'start - {reach}')}, {section(f'start + {reach}')})"
+    return (
+        windows.selectExpr("*", f"explode({sections}) AS section")
+        .groupBy("route_id", "section")
+        .agg(F.expr(outcome).alias("outcome"))
+        .selectExpr(
+            "route_id",
+            "outcome.chosen",
+            f"filter(outcome.unsure, start -> {section('start')} = section) AS unsure",
+        )
+    )
+
+
+def _choose_apart(windows: DataFrame, reach: int) -> DataFrame:
+    """``route_id`` and ``start`` of each window that overlaps no more harmful one that is chosen.
+
+    A further pass is needed only for what the border between two sections has left unsure.
+    """
+    keys, passes = ["route_id", "start"], []
+    while True:
+        settled = materialize(_settle_sections(windows, reach))
+        passes.append(settled.selectExpr("route_id", "explode(chosen) AS start"))
+        unsure = settled.selectExpr("route_id", "explode(unsure) AS start")
+        if unsure.isEmpty():
+            return reduce(DataFrame.union, passes)
+        covered = f"explode(sequence(start - {reach}, start + {reach})) AS start"
+        unsure = unsure.join(passes[-1].selectExpr("route_id", covered), keys, "left_anti")
+        windows = materialize(windows.join(unsure, keys, "left_semi"))
+
+
 def harmful_stretches(
     harmful: DataFrame, segments: DataFrame, window_miles: float = 0.5, steps_per_window: int = 5
 ) -> DataFrame:
-    """The windows that hold more severity than any window they overlap, ranked over the network.
+    """The most harmful windows that don't overlap, ranked over the network.
 
+    Every window with any harm is listed, or overlaps a listed one that holds at least as much.
     Ties go to the earlier window. A route shorter than the window is a single, shorter window.
     Each row names its first and last segment with a crash and the mean position of its crashes.
     """
     step, reach = window_miles / steps_per_window, steps_per_window - 1
     with side_by_side(harmful.sparkSession) as start:
         sites = start(materialize, harmful.groupBy(*_SITE).agg(*harm_totals()))
-        routes = materialize(street_routes(segments))
-    extents = routes.groupBy("route_id", "full_street_name").agg(
-        F.expr("max(from_mile + length_miles) AS route_miles")
+        lines = segments.select("segment_id", "geom")
+        routes = materialize(lay_out_routes(segments, SNAP_RADIUS).join(lines, "segment_id"))
+    extents = routes.where("segment_id = route_id").selectExpr(
+        "route_id", "street_key AS full_street_name", "route_miles"
     )
     sums = [
         F.sum("crash_count").alias("crash_count"),
@@ -158,13 +142,8 @@ def harmful_stretches(
         .groupBy(*extents.columns, "start")
         .agg(*sums)
     )
-    peaks = (
-        windows.selectExpr("*", f"explode(sequence(start - {reach}, start + {reach})) AS rival")
-        .groupBy("route_id", "rival")
-        .agg(F.expr("max_by(start, struct(total_severity, -start)) AS start"))
-        .where("start = rival")
-    )
-    stretches = windows.join(peaks, ["route_id", "start"], "left_semi").selectExpr(
+    chosen = _choose_apart(windows, reach)
+    stretches = windows.join(chosen, ["route_id", "start"], "left_semi").selectExpr(
         "struct(route_id, start) AS stretch",
         "route_id",
         "full_street_name",
@@ -190,4 +169,5 @@ def sliding_window_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     Where the centerline happens to be cut into segments has no effect on a stretch's total.
     """
     warehouse = Warehouse(spark, data_dir)
+    warehouse.compute_once("stg_street_segments")
     return harmful_stretches(warehouse.crashes_where(is_harmful()), warehouse.segments)

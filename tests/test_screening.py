@@ -6,7 +6,10 @@ from itertools import pairwise
 
 import pytest
 
-from kerbline.analytics.screening import sliding_window_screening, street_routes
+from kerbline.analytics import screening
+from kerbline.analytics.network import SNAP_RADIUS
+from kerbline.analytics.routes import lay_out_routes, street_routes
+from kerbline.analytics.screening import sliding_window_screening
 from kerbline.functions.geometry import EARTH_RADIUS_MILES
 from kerbline.plans.warehouse import Warehouse
 from tests.support import assert_same_rows, crash, line, segment, write_sources
@@ -18,7 +21,9 @@ def at_mile(east, north=0.0):
     return east * DEGREES_PER_MILE, north * DEGREES_PER_MILE
 
 
-def test_stretches_equal_a_window_slid_by_hand(spark, tmp_path):
+@pytest.mark.parametrize("section_steps", [screening.SECTION_STEPS, 12])
+def test_stretches_equal_a_window_slid_by_hand(spark, tmp_path, monkeypatch, section_steps):
+    monkeypatch.setattr(screening, "SECTION_STEPS", section_steps)
     draw = random.Random(1)
     cuts = [0, *sorted(draw.uniform(0, 6.05) for _ in range(25)), 6.05]
     ids = [1, *draw.sample(range(2, 99), len(cuts) - 2)]
@@ -26,22 +31,23 @@ def test_stretches_equal_a_window_slid_by_hand(spark, tmp_path):
         segment(number, line(*draw.sample([at_mile(west), at_mile(east)], 2)))
         for number, (west, east) in zip(ids, pairwise(cuts), strict=True)
     ]
+    streets[0] = segment(1, line(at_mile(0), at_mile(cuts[1])))
     harm = {draw.uniform(0, 6.05): draw.randrange(4) for _ in range(90)}
+    harm |= {3.05 + step / 10: 10 * step for step in range(30)}
     crashes = [crash(n, *at_mile(mile, 0.01), harm[mile]) for n, mile in enumerate(harm)]
 
     windows = [
         sum(injured for mile, injured in harm.items() if start <= mile * 10 < start + 5)
         for start in range(57)
     ]
-    peaks = [
-        (1, start / 10, total)
-        for start, total in enumerate(windows)
-        if total > max(windows[max(start - 4, 0) : start], default=0)
-        and total == max(windows[start : start + 5])
-    ]
+    chosen = []
+    for start in sorted(range(57), key=lambda start: -windows[start]):
+        if windows[start] and all(abs(start - other) >= 5 for other in chosen):
+            chosen.append(start)
+    peaks = [(1, start / 10, windows[start]) for start in chosen]
     folder = write_sources(tmp_path, street_segments=streets, collisions=crashes)
     found = sliding_window_screening(spark, folder)
-    assert len(peaks) > 3
+    assert len(peaks) > 8
     assert_same_rows(found.select("route_id", "from_mile", "total_severity"), peaks)
 
 
@@ -57,14 +63,60 @@ def test_routes_bridge_near_misses_open_rings_and_stop_at_forks(spark, tmp_path)
         *(segment(n, line(*ends), "RING RD") for n, ends in enumerate(pairwise(ring), 10)),
     ]
     segments = Warehouse(spark, write_sources(tmp_path, street_segments=streets)).segments
-    routes = street_routes(segments).selectExpr("segment_id", "route_id", "round(from_mile, 2)")
+    routes = lay_out_routes(segments, SNAP_RADIUS)
     assert_same_rows(
-        routes,
-        [(1, 1, 0.0), (2, 1, 1.0), (3, 3, 0.0), (4, 4, 0.0), (5, 5, 0.0)]
+        routes.selectExpr("segment_id", "route_id", "round(start_mile, 2)"),
+        [(1, 1, 0.0), (2, 1, 1.0), (3, 3, 0.0), (4, 4, 0.0), (5, 5, 0.0), (6, 1, 0.0)]
         + [(10, 10, 0.0), (11, 10, 1.0), (12, 10, 2.0), (13, 10, 3.0)],
     )
 
 
+def test_a_route_runs_as_its_lowest_segment_and_copies_share_their_miles(spark, tmp_path):
+    def drawn(number, name, *places):
+        return segment(number, line(*(at_mile(*place) for place in places)), name)
+
+    streets = [
+        drawn(5, "MAIN ST", [0], [1]),
+        drawn(-2, "Main Street", [3], [1]),
+        drawn(7, "MAIN ST", [1], [3]),
+        drawn(6, "MAIN ST", [6], [3]),
+        drawn(8, "MAIN ST", [6.0005], [7]),
+        drawn(9, "MAIN ST", [3], [3, 1], [3]),
+        drawn(10, "RING RD", [13], [10]),
+        drawn(11, "RING RD", [13], [10, 4]),
+        drawn(12, "RING RD", [10], [10, 4]),
+        drawn(20, None, [20], [21]),
+        drawn(21, " ", [21], [22]),
+        segment(30, None),
+    ]
+    routes = street_routes(spark, write_sources(tmp_path, street_segments=streets))
+    miles = [f"round({name}, 2)" for name in routes.columns[4:]]
+    assert_same_rows(
+        routes.selectExpr(*routes.columns[:4], *miles),
+        [
+            (6, -2, "MAIN ST", False, 0.0, 3.0, 6.0),
+            (-2, -2, "MAIN ST", False, 3.0, 5.0, 6.0),
+            (7, -2, "MAIN ST", True, 3.0, 5.0, 6.0),
+            (5, -2, "MAIN ST", True, 5.0, 6.0, 6.0),
+            (8, 8, "MAIN ST", False, 0.0, 1.0, 1.0),
+            (9, 9, "MAIN ST", False, 0.0, 2.0, 2.0),
+            (10, 10, "RING RD", False, 0.0, 3.0, 12.0),
+            (12, 10, "RING RD", False, 3.0, 7.0, 12.0),
+            (11, 10, "RING RD", True, 7.0, 12.0, 12.0),
+            (20, 20, None, False, 0.0, 1.0, 1.0),
+            (21, 21, None, False, 0.0, 1.0, 1.0),
+        ],
+    )
+
+
+def test_mirrored_carriageways_both_keep_their_crashes(spark, tmp_path):
+    ways = [segment(n, line(at_mile(0), at_mile(1, 1.5 - n), at_mile(2))) for n in (1, 2)]
+    crashes = [crash(1, *at_mile(1, 0.5), injured=1), crash(2, *at_mile(1, -0.5), killed=4)]
+    folder = write_sources(tmp_path, street_segments=ways, collisions=crashes)
+    found = sliding_window_screening(spark, folder).select("first_segment_id", "total_severity")
+    assert_same_rows(found, [(1, 1), (2, 20)])
+
+
 @pytest.mark.parametrize("data", ["awkward_town", "empty_town"])
 def test_stretches_are_ranked_and_never_overlap(request, spark, data):
     found = sliding_window_screening(spark, request.getfixturevalue(data)).collect()
