@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.analytics.rankings import INTERSECTION_RADIUS
+from kerbline.analytics.routes import with_line_identity
 from kerbline.functions import geometry
 from kerbline.functions.crashes import harm_totals
 from kerbline.models.marts import road_totals, segment_ends, with_ends
 from kerbline.operators.clustering import chain_nearby
+from kerbline.operators.dedupe import first_per_key
 from kerbline.operators.graph import connected_components, shortest_distances
 from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
@@ -167,26 +169,26 @@ def distance_to_protected_lane(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_changes(
     segments: DataFrame, crashes: DataFrame, radius: float = INTERSECTION_RADIUS
 ) -> DataFrame:
-    """Joints of two segments of one street that differ in design, with the crashes around each.
+    """Points where lines of one street meet that differ in design, with the crashes around each.
 
-    An unknown speed limit or lane count is no change. A crash counts for every joint in reach.
+    Names are compared by ``street_key``, and of the copies of a line only the lowest counts. An
+    unknown speed limit or lane count is no change. A crash counts for every joint in reach.
     """
-    joint = ["lon", "lat", "full_street_name"]
+    joint = ["lon", "lat", "street_key"]
 
     def differs(attribute: str) -> Column:
         return F.expr(f"nvl(min({attribute}) < max({attribute}), false)")
 
     joints = materialize(
-        segment_ends(segments.where("full_street_name IS NOT NULL"))
+        segment_ends(first_per_key(with_line_identity(segments), ["line"], "segment_id"))
+        .where("street_key IS NOT NULL")
         .groupBy(*joint)
         .agg(
-            F.count("*").alias("ends"),
-            (F.count("bike_lane") == 1).alias("bike_lane_ends"),
+            F.expr("count(bike_lane) BETWEEN 1 AND count(*) - 1 AS bike_lane_ends"),
             differs("speed_limit").alias("speed_limit_changes"),
             differs("number_of_travel_lanes").alias("lane_count_changes"),
         )
-        .where("ends = 2 AND (bike_lane_ends OR speed_limit_changes OR lane_count_changes)")
-        .drop("ends")
+        .where("bike_lane_ends OR speed_limit_changes OR lane_count_changes")
     )
     reach = radius + geometry.ROUNDING_SLACK
     totals = (

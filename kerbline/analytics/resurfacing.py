@@ -1,6 +1,6 @@
 """Crashes before and after resurfacing, which shows as a jump in a segment's pavement rating."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.analytics.pavement import daily_ratings
@@ -25,8 +25,8 @@ def find_renewals(ratings: DataFrame, min_rise: float = 3) -> DataFrame:
 def crashes_around_renewals(renewals: DataFrame, matched: DataFrame, days: int = 365) -> DataFrame:
     """Each renewal with the crashes in the ``days`` before and after its two inspections.
 
-    The time between the inspections is left out, since the works may fall anywhere in it. So are
-    renewals for which the crash records do not cover both periods.
+    The time between the inspections is left out, since the works may fall anywhere in it.
+    ``days_before`` and ``days_after`` say how much of each period the crash records cover.
     """
     per_day = matched.groupBy("segment_id", F.unix_date("crash_date").alias("day")).count()
     renewals, per_day = materialize_all(renewals, per_day)
@@ -36,9 +36,15 @@ def crashes_around_renewals(renewals: DataFrame, matched: DataFrame, days: int =
         "crashes_after": (renewed + 1, renewed + days),
     }
     identity = ["segment_id", "last_seen_worn"]
-    return count_in_periods(renewals, identity, per_day, ["segment_id"], periods).where(
-        (worn - days >= overall(per_day, F.min("day")))
-        & (renewed + days <= overall(per_day, F.max("day")))
+    counted = count_in_periods(renewals, identity, per_day, ["segment_id"], periods)
+    first_day, last_day = (overall(per_day, end("day")) for end in (F.min, F.max))
+
+    def covered(first: Column, last: Column) -> Column:
+        shared = F.least(last, last_day) - F.greatest(first, first_day) + 1
+        return F.when(first_day.isNotNull() & (shared > 0), shared).otherwise(0)
+
+    return counted.withColumns(
+        {f"days_{side}": covered(*periods[f"crashes_{side}"]) for side in ("before", "after")}
     )
 
 

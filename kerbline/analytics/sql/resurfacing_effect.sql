@@ -17,13 +17,24 @@ renewals AS (
     WINDOW in_time AS (PARTITION BY segment_id ORDER BY rated_on)
     QUALIFY rating_after - rating_before >= 3
 ),
-crashes AS ${fct_crashes_enriched}
+crashes AS ${fct_crashes_enriched},
+recorded AS (
+    SELECT unnest(generate_series(min(crash_date), max(crash_date), INTERVAL 1 DAY))::date AS day
+    FROM crashes
+),
+counted AS (
+    SELECT
+        renewals.*,
+        count(*) FILTER (last_seen_worn - crash_date BETWEEN 1 AND 365) AS crashes_before,
+        count(*) FILTER (crash_date - first_seen_renewed BETWEEN 1 AND 365) AS crashes_after
+    FROM renewals
+    LEFT JOIN crashes USING (segment_id)
+    GROUP BY ALL
+)
 SELECT
-    renewals.*,
-    count(*) FILTER (last_seen_worn - crash_date BETWEEN 1 AND 365) AS crashes_before,
-    count(*) FILTER (crash_date - first_seen_renewed BETWEEN 1 AND 365) AS crashes_after
-FROM renewals
-LEFT JOIN crashes USING (segment_id)
-WHERE last_seen_worn - 365 >= (SELECT min(crash_date) FROM crashes)
-    AND first_seen_renewed + 365 <= (SELECT max(crash_date) FROM crashes)
-GROUP BY ALL
+    *,
+    (SELECT count(*) FROM recorded WHERE last_seen_worn - day BETWEEN 1 AND 365)::int
+        AS days_before,
+    (SELECT count(*) FROM recorded WHERE day - first_seen_renewed BETWEEN 1 AND 365)::int
+        AS days_after
+FROM counted

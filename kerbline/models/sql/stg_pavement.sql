@@ -3,10 +3,13 @@ SELECT
     len(flatten(${line_pieces}))::int AS vertex_count,
     nullif(oftcode, '') AS oft_code,
     if(systemrating = 0 OR isnan(systemrating), NULL, systemrating) AS system_rating,
-    -- The tiers from worst to best; each after the first starts at the next of the four ratings.
-    ['very_poor', 'poor', 'fair', 'good', 'excellent'][
-        if(system_rating > 0, 1 + len([low FOR low IN [3, 5, 7, 9] IF systemrating >= low]), NULL)
-    ] AS rating_tier,
+    CASE
+        WHEN system_rating >= 9 THEN 'excellent'
+        WHEN system_rating >= 7 THEN 'good'
+        WHEN system_rating >= 5 THEN 'fair'
+        WHEN system_rating >= 3 THEN 'poor'
+        WHEN system_rating > 0 THEN 'very_poor'
+    END AS rating_tier,
     nullif(nonratingreason, '') AS non_rating_reason,
     nullif(boroughname, '') AS borough,
     nullif(onstreetname, '') AS on_street_name,
