@@ -30,7 +30,7 @@ def _describe_jobs(given: argparse.Namespace) -> None:
 
 
 def _build(given: argparse.Namespace) -> None:
-    options = {"select": given.select, "run_id": given.run_id, "multiline_csv": given.multiline_csv}
+    options = {"select": given.select, "run_id": given.run_id}
     _show(build_all_models(start_session(), given.data_dir, given.target_dir, **options))
 
 
@@ -78,7 +78,6 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("target_dir", help="folder for the tables; may be the same")
     build.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL")
     build.add_argument("--run-id", help="give a stopped build's id to keep its finished tables")
-    build.add_argument("--multiline-csv", action="store_true", help="fields hold line breaks")
     build.set_defaults(action=_build)
 
     check = commands.add_parser("check", help="check the built tables; exit with 1 on a failure")

@@ -51,6 +51,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path at which there is nothing yet."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, target)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"{path} could not be moved to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     return (
         spark.conf.get(CHECKPOINT_SETTING, None)

@@ -1,24 +1,65 @@
-"""Crashes matched to the streets as they were on the day, not as they have been redrawn since."""
+"""Crashes on the streets as they were on the day, and what became of them when a design changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from kerbline.concurrency import side_by_side
 from kerbline.functions.geometry import EDGE_COLUMNS
 from kerbline.incremental.crashes import merge_collision_updates
-from kerbline.incremental.streets import merge_street_edits
+from kerbline.incremental.streets import segment_versions
 from kerbline.models.codes import DRIVEABLE_TYPES
 from kerbline.models.intermediate import MATCH_RADIUS
-from kerbline.operators.dedupe import first_per_key
+from kerbline.models.staging import decode_segments
+from kerbline.operators.asof import count_in_periods
+from kerbline.operators.dedupe import first_per_key, last_per_key
+from kerbline.operators.lineage import materialize, materialize_all
 from kerbline.operators.spatial import edges_within, line_edges, nearest_of
-from kerbline.sources.store import TableStore
+from kerbline.plans.warehouse import Warehouse
+
+# When the design ``before`` a day and the one ``after`` make a change of each kind.
+CHANGE_KINDS = {
+    "bike_lane_added": "before.bike_lane IS NULL AND after.bike_lane IS NOT NULL",
+    "speed_lowered": "after.speed_limit < before.speed_limit",
+    "lanes_reduced": "after.number_of_travel_lanes < before.number_of_travel_lanes",
+}
 
 _DESIGN = ("roadway_type", "number_of_travel_lanes", "speed_limit", "one_way", "bike_lane")
 _VALIDITY = ("valid_from", "valid_to")
 
 
+def _is_driveable(roadway_type: str) -> Column:
+    return F.col(roadway_type).isin(*DRIVEABLE_TYPES)
+
+
+def segment_states(staged: DataFrame, archive: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of every segment: the archived ones, the centerline's, and the edited ones.
+
+    An archived state holds until the day it was replaced, and the centerline's from the last such
+    day on. An edit overrides both from its date. Of rows for the same day, the last entered counts.
+    """
+    archived = last_per_key(archive, ["physicalid", "replaced_on"], "archive_id")
+    edited = last_per_key(edits, ["physicalid", "effective_date"], "edit_id")
+    segment = Window.partitionBy("segment_id")
+    began = F.lag("replaced_on").over(segment.orderBy(F.asc_nulls_last("replaced_on"), "edit_id"))
+    first_edit = F.min("effective_date").over(segment)
+    events = (
+        staged.unionByName(decode_segments(archived, "replaced_on"), allowMissingColumns=True)
+        .unionByName(
+            decode_segments(edited, "edit_id", "effective_date", "is_retired"),
+            allowMissingColumns=True,
+        )
+        .withColumns({"began": began, "first_edit": first_edit})
+        .where("edit_id IS NOT NULL OR nvl(began < first_edit, true)")
+        .withColumn("effective_date", F.coalesce("effective_date", "began"))
+        .fillna({"is_retired": False})
+    )
+    return segment_versions(events.drop("replaced_on", "began", "first_edit"))
+
+
 def match_to_history(crashes: DataFrame, history: DataFrame) -> DataFrame:
     """Each dated crash with the nearest driveable version that was in force on its day."""
     version = ("segment_id", "version_number", *_DESIGN)
-    driveable = history.where(history["roadway_type"].isin(*DRIVEABLE_TYPES))
+    driveable = history.where(_is_driveable("roadway_type"))
     edges = line_edges(driveable.select(*version, *_VALIDITY, "geom"))
     pairs = edges_within(
         crashes.where("crash_date IS NOT NULL"),
@@ -30,10 +71,75 @@ def match_to_history(crashes: DataFrame, history: DataFrame) -> DataFrame:
     return matched.select("collision_id", "crash_date", *version)
 
 
+def _crashes_and_states(
+    spark: SparkSession, data_dir: str, target_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    sources = ("stg_street_segments", "street_segment_archive", "street_segment_edits")
+    with side_by_side(spark) as start:
+        states = start(materialize, segment_states(*map(Warehouse(spark, data_dir).table, sources)))
+        crashes = merge_collision_updates(spark, data_dir, target_dir)
+    return crashes, states.result()
+
+
 def road_design_at_crash_time(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Merge both feeds, then give each crash the segment and design that it met on its day."""
-    folder = TableStore(spark, target_dir).folder
-    crashes = merge_collision_updates(spark, data_dir, folder)
-    return match_to_history(crashes, merge_street_edits(spark, data_dir, folder))
+    """Merge the crash feed, then give each crash the segment and design that it met on its day."""
+    return match_to_history(*_crashes_and_states(spark, data_dir, target_dir))
+
+
+def safety_changes(history: DataFrame) -> DataFrame:
+    """The ``CHANGE_KINDS`` from one day to the next, with the ``roadway_type`` before each."""
+    previous = F.lag("after").over(Window.partitionBy("segment_id").orderBy("version_number"))
+    kinds = F.array(*(F.when(F.expr(rule), kind) for kind, rule in CHANGE_KINDS.items()))
+    return (
+        history.withColumn("after", F.struct(*_DESIGN, "valid_to"))
+        .withColumn("before", previous)
+        .where("before.valid_to = valid_from")
+        .where(_is_driveable("before.roadway_type") & _is_driveable("after.roadway_type"))
+        .select(
+            "segment_id",
+            F.col("valid_from").alias("change_date"),
+            F.explode(F.array_compact(kinds)).alias("change_kind"),
+            "before.roadway_type",
+        )
+    )
+
+
+def change_effects(changes: DataFrame, matched: DataFrame, days: int = 365) -> DataFrame:
+    """Each change with its segment's crashes in the ``days`` before it and from it on.
+
+    The controls are the crashes, on the same days, on roads of that class without any change. Their
+    trend gives ``expected_after``, and ``kind_effect`` is observed over expected for all changes
+    of the kind: below 1, it went with fewer crashes.
+    """
+    per_day = matched.groupBy("segment_id", "roadway_type", F.unix_date("crash_date").alias("day"))
+    changes, per_day = materialize_all(changes, per_day.count())
+    day, identity = F.unix_date("change_date"), ["segment_id", "change_date", "change_kind"]
+
+    def with_counts(rows: DataFrame, name: str, key: str, how: str) -> DataFrame:
+        counted = per_day.join(changes, "segment_id", how).groupBy(key, "day")
+        periods = {f"{name}_before": (day - days, day - 1), f"{name}_after": (day, day + days - 1)}
+        totals = counted.agg(F.sum("count").alias("count"))
+        return materialize(count_in_periods(rows, identity, totals, [key], periods))
+
+    own = with_counts(changes, "crashes", "segment_id", "left_semi")
+    compared = with_counts(own, "control", "roadway_type", "left_anti").selectExpr(
+        "* EXCEPT (roadway_type)",
+        "try_divide(double(crashes_before) * control_after, control_before) AS expected_after",
+    )
+    # One row for each of the three kinds.
+    effects = F.broadcast(
+        compared.where("expected_after IS NOT NULL")
+        .groupBy("change_kind")
+        .agg(F.expr("try_divide(sum(crashes_after), sum(expected_after)) AS kind_effect"))
+    )
+    return compared.join(effects, "change_kind", "left").select(*compared.columns, "kind_effect")
+
+
+def design_change_effects(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Judge new bike lanes, lower speed limits and removed lanes by the crashes around each."""
+    crashes, states = _crashes_and_states(spark, data_dir, target_dir)
+    return change_effects(safety_changes(states), match_to_history(crashes, states))

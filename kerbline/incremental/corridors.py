@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.incremental.baseline import Baseline
 from kerbline.incremental.feed_target import MatchingTarget
 from kerbline.incremental.keyed import ChangedKeys, negated, summed, write_keyed
 from kerbline.models.marts import crash_factors, crash_facts
@@ -26,6 +27,18 @@ class CorridorReport(MatchingTarget):
     TALLIES = "current_factor_tallies"
     TABLE = "current_dangerous_corridors"
 
+    def __init__(self, store: TableStore, segments: DataFrame):
+        super().__init__(store, segments)
+        self._baseline = Baseline(store, "corridors_before_refresh")
+
+    def last_refresh(self) -> DataFrame:
+        """The report, with each segment's ``previous_severity_score`` if it had one."""
+        return self.read().join(self._baseline.report(self._scores()), "segment_id", "left")
+
+    def _scores(self) -> DataFrame:
+        score = F.col("total_severity_score").alias("previous_severity_score")
+        return self.read().select("segment_id", score).distinct()
+
     def _create(self, crashes: DataFrame) -> None:
         matched = materialize(self._match(crashes))
         tallies = materialize(tally_factors(matched, "segment_id"))
@@ -56,6 +69,7 @@ class CorridorReport(MatchingTarget):
             changed.replaced_in(self.FACTORS, crash_factors(crashes)),
             affected.replaced_in(self.TALLIES, tallies),
             affected.replaced_in(self.TABLE, corridor_rows(tallies, self.segments)),
+            self._baseline.replaced_by(self._baseline.carried_on(self._scores())),
         ]
 
 
@@ -65,9 +79,5 @@ def refresh_dangerous_corridors(
     """Apply crash updates to the stored corridor report; show each score beside its old value."""
     warehouse = Warehouse(spark, data_dir)
     report = CorridorReport(TableStore(spark, target_dir), warehouse.segments)
-    report.start_from(warehouse.table("collisions"))
-    old_score = F.col("total_severity_score").alias("previous_severity_score")
-    before = materialize(report.read().select("segment_id", old_score).distinct())
-    report.apply(warehouse.table("collision_updates"))
-    refreshed = report.read().join(before, "segment_id", "left")
-    return MODELS["rpt_dangerous_corridors"].in_order(refreshed)
+    report.start_from(warehouse.table("collisions")).apply(warehouse.table("collision_updates"))
+    return MODELS["rpt_dangerous_corridors"].in_order(report.last_refresh())

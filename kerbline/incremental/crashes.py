@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.names import label
+from kerbline.incremental.baseline import Baseline
 from kerbline.incremental.feed_target import FeedTarget, MatchingTarget
 from kerbline.incremental.keyed import ChangedKeys, write_keyed
 from kerbline.models.marts import crash_facts
@@ -48,10 +49,25 @@ class MonthlyCrashFolders(MatchingTarget):
     TABLE = "crashes_by_month"
     MONTH = "crash_month"
 
-    def row_counts(self, name: str) -> DataFrame:
-        """The rows now stored per month, in a column of that name."""
+    def __init__(self, store: TableStore, segments: DataFrame):
+        super().__init__(store, segments)
+        self._baseline = Baseline(store, "months_before_refresh")
+
+    def last_refresh(self) -> DataFrame:
+        """Each month's ``rows_before`` and ``rows_after``, and whether it ``is_rewritten``."""
+        return (
+            self._baseline.report(self._untouched())
+            .join(self._row_counts("rows_after"), self.MONTH, "left")
+            .select(self.MONTH, "rows_before", "rows_after", "is_rewritten")
+            .fillna(0)
+        )
+
+    def _row_counts(self, name: str) -> DataFrame:
         return self.store.read(self.TABLE).groupBy(self.MONTH).agg(F.count("*").alias(name))
 
+    def _untouched(self) -> DataFrame:
+        return self._row_counts("rows_before").withColumn("is_rewritten", F.lit(False))
+
     def _facts(self, crashes: DataFrame) -> DataFrame:
         month = label(F.expr("left(string(crash_date), 7)"))
         return crash_facts(self._match(crashes)).withColumn(self.MONTH, month)
@@ -66,14 +82,23 @@ class MonthlyCrashFolders(MatchingTarget):
     def _replacements(self, changed: ChangedKeys, crashes: DataFrame) -> list[Replacement]:
         stored, arriving = self.store.read(self.TABLE), materialize(self._facts(crashes))
         leaving = stored.join(changed.keys, "collision_id", "left_semi")
-        touched = leaving.unionByName(arriving).select(self.MONTH).distinct()
+        touched = materialize(leaving.unionByName(arriving).select(self.MONTH).distinct())
         months = [row[self.MONTH] for row in touched.collect()]
         rows = (
             stored.where(F.col(self.MONTH).isin(months))
             .join(changed.keys, "collision_id", "left_anti")
             .unionByName(arriving)
         )
-        return [Replacement(self.TABLE, months, self._by_month(rows))]
+        figures = (
+            self._baseline.carried_on(self._untouched())
+            .unionByName(touched.selectExpr("*", "0L AS rows_before", "true AS is_rewritten"))
+            .groupBy(self.MONTH)
+            .agg(*(F.max(name).alias(name) for name in ("rows_before", "is_rewritten")))
+        )
+        return [
+            Replacement(self.TABLE, months, self._by_month(rows)),
+            self._baseline.replaced_by(figures),
+        ]
 
 
 def refresh_monthly_crash_folders(
@@ -82,15 +107,9 @@ def refresh_monthly_crash_folders(
     """Keep the crash fact published by month, rewriting no month that the updates leave alone.
 
     Returns each month's rows before and after, and whether its readers have to fetch it again.
+    A run that finds no new update repeats the report of the last one that did.
     """
     warehouse = Warehouse(spark, data_dir)
     folders = MonthlyCrashFolders(TableStore(spark, target_dir), warehouse.segments)
-    folders.start_from(warehouse.table("collisions"))
-    before = materialize(folders.row_counts("rows_before"))
-    changes = folders.apply(warehouse.table("collision_updates"))
-    rewritten = [month for change in changes for month in change.partitions]
-    return (
-        before.join(folders.row_counts("rows_after"), folders.MONTH, "full")
-        .fillna(0)
-        .withColumn("is_rewritten", F.col(folders.MONTH).isin(rewritten))
-    )
+    folders.start_from(warehouse.table("collisions")).apply(warehouse.table("collision_updates"))
+    return folders.last_refresh()

@@ -38,8 +38,8 @@ class FeedTarget(ABC):
             write_keyed(self.store, "collision_id", {self._ledger: nothing_applied})
         return self
 
-    def apply(self, updates: DataFrame) -> list[Replacement]:
-        """Apply the updates that are newer than what is stored, and return the changes made."""
+    def apply(self, updates: DataFrame) -> None:
+        """Apply the updates that are newer than what is stored."""
         self.store.finish_pending()
         mentioned = updates.select("collision_id").distinct()
         applied = ChangedKeys(self.store, mentioned, "collision_id").rows_in(self._ledger)
@@ -48,14 +48,10 @@ class FeedTarget(ABC):
             .join(applied.withColumnRenamed("update_id", "applied_id"), "collision_id", "left")
             .where("applied_id IS NULL OR update_id > applied_id")
         )
-        changed = ChangedKeys(self.store, fresh, "collision_id")
-        if not changed:
-            return []
-        crashes = stage_collisions(fresh.where("NOT is_deleted"), "update_id")
-        replacements = self._replacements(changed, crashes)
-        ledger = changed.replaced_in(self._ledger, fresh.select("collision_id", "update_id"))
-        self.store.replace_partitions(ledger, *replacements)
-        return replacements
+        if changed := ChangedKeys(self.store, fresh, "collision_id"):
+            crashes = stage_collisions(fresh.where("NOT is_deleted"), "update_id")
+            ledger = changed.replaced_in(self._ledger, fresh.select("collision_id", "update_id"))
+            self.store.replace(ledger, *self._replacements(changed, crashes))
 
     def read(self) -> DataFrame:
         """The main table as it now stands."""

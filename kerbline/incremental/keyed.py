@@ -27,8 +27,8 @@ class _Blocks:
     table was written with fails instead of looking for rows in the wrong block.
     """
 
-    def __init__(self, store: TableStore, key: str):
-        size = int(store.spark.conf.get(BLOCK_SETTING, str(DEFAULT_KEYS_PER_BLOCK)))
+    def __init__(self, store: TableStore, key: str, size: int | None):
+        size = size or int(store.spark.conf.get(BLOCK_SETTING, str(DEFAULT_KEYS_PER_BLOCK)))
         self.column = f"{_BLOCK_PREFIX}{size}"
         self.number = F.expr(f"int(pmod({key} div {size}, {MAX_BLOCKS}))")
         self._key = key
@@ -37,9 +37,11 @@ class _Blocks:
         return gather_for_writing(rows.withColumn(self.column, self.number), self.column, self._key)
 
 
-def write_keyed(store: TableStore, key: str, tables: Mapping[str, DataFrame]) -> None:
+def write_keyed(
+    store: TableStore, key: str, tables: Mapping[str, DataFrame], block_size: int | None = None
+) -> None:
     """Create tables that can be changed by ``key``, a column or an integer SQL expression."""
-    blocks = _Blocks(store, key)
+    blocks = _Blocks(store, key, block_size)
     store.write_all({name: blocks.arrange(rows) for name, rows in tables.items()}, blocks.column)
 
 
@@ -56,10 +58,15 @@ class ChangedKeys:
     """
 
     def __init__(
-        self, store: TableStore, batch: DataFrame, key: str, columns: Sequence[str] | None = None
+        self,
+        store: TableStore,
+        batch: DataFrame,
+        key: str,
+        columns: Sequence[str] | None = None,
+        block_size: int | None = None,
     ):
         self._store = store
-        self._blocks = _Blocks(store, key)
+        self._blocks = _Blocks(store, key, block_size)
         self.keys = batch.select(*(columns or [key]))
         # At most MAX_BLOCKS numbers are collected.
         self._touched = batch.agg(F.collect_set(self._blocks.number)).first()[0]

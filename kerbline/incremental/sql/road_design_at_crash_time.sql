@@ -1,7 +1,7 @@
 WITH crashes AS (FROM ${merge_collision_updates} WHERE crash_date IS NOT NULL),
 versions AS (
     SELECT *, [segment_id, version_number] AS line_id
-    FROM ${merge_street_edits}
+    FROM ${segment_states}
     WHERE ${is_driveable}
 ),
 points AS (SELECT collision_id AS point_id, lon, lat FROM crashes),

@@ -72,7 +72,7 @@ class SegmentHistory:
         if edited := ChangedKeys(self.store, decoded.select("segment_id").distinct(), "segment_id"):
             events = edited.rows_in(self.EVENTS).unionByName(decoded)
             events = materialize(last_per_key(events, ["segment_id", "effective_date"], "edit_id"))
-            self.store.replace_partitions(
+            self.store.replace(
                 edited.replaced_in(self.EVENTS, events),
                 edited.replaced_in(self.HISTORY, segment_versions(events)),
             )
@@ -137,7 +137,7 @@ class CrashMatches:
         )
         moved = ChangedKeys(self.store, changes, "collision_id")
         edited = ChangedKeys(self.store, redrawn, "segment_id")
-        self.store.replace_partitions(
+        self.store.replace(
             moved.replaced_in(self.MATCHES, changes.drop("old_segment_id").dropna()),
             edited.replaced_in(self.LINES, new.join(redrawn, "segment_id", "left_semi")),
         )

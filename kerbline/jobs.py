@@ -14,12 +14,13 @@ from kerbline.analytics import (
     rankings,
     resurfacing,
     robustness,
+    routes,
     screening,
     summaries,
     timing,
     traffic,
 )
-from kerbline.incremental import as_it_was, corridors, crashes, streets
+from kerbline.incremental import all_models, as_it_was, corridors, crashes, streets
 from kerbline.learning import frequency, outcomes, profiles, volumes
 from kerbline.plans import build, loads
 from kerbline.quality import catalog, match_audits, recovery, source_audits, validation
@@ -29,9 +30,9 @@ _MODULES = (
     *(build, loads),
     *(validation, catalog, source_audits, match_audits, recovery),
     *(rankings, robustness, screening, hotspots, design, summaries, timing),
-    *(pavement, resurfacing, traffic, permits, network),
+    *(pavement, resurfacing, traffic, permits, network, routes),
     *(frequency, outcomes, volumes, profiles),
-    *(crashes, corridors, streets, as_it_was),
+    *(crashes, corridors, streets, all_models, as_it_was),
     *(live_tables, monitors, alerts),
 )
 

@@ -3,29 +3,19 @@
 Where ``target_dir`` is left out, the tables go to a scratch folder that lasts for the application.
 """
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Collection, Iterable
 from concurrent.futures import Future
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.concurrency import side_by_side
-from kerbline.plans.warehouse import MODELS, WORKING, Warehouse
+from kerbline.plans.warehouse import MODELS, PUBLISHED, Warehouse, is_built, with_ancestors
 from kerbline.sources.raw import read_source
 from kerbline.sources.store import TableStore
 
 
-def _with_ancestors(names: Iterable[str]) -> list[str]:
-    """The named models and all that they depend on, each after its inputs."""
-    needed = set(names)
-    if unknown := needed - MODELS.keys():
-        raise ValueError(f"There are no models named {sorted(unknown)}")
-    for name in reversed(MODELS):
-        if name in needed:
-            needed.update(MODELS[name].inputs)
-    return [name for name in MODELS if name in needed]
-
-
 def build_all_models(
     spark: SparkSession,
     data_dir: str,
@@ -33,30 +23,30 @@ def build_all_models(
     *,
     select: Iterable[str] = MODELS,
     run_id: str | None = None,
-    multiline_csv: bool = False,
 ) -> DataFrame:
     """Build the selected models and their ancestors from the raw sources, and count their rows.
 
     Every model reads the stored tables of its inputs, so the street match runs once. A table
-    replaces its predecessor and counts as present only when complete, so a stopped build is simply
-    started again. Given the ``run_id`` of the stopped build, it keeps the tables that one finished.
+    replaces its predecessor only when it is complete, so a stopped build is simply started again.
+    Given the ``run_id`` of the stopped build, it keeps the tables that one finished.
     """
-    store = TableStore(spark, target_dir)
+    store, run_id = TableStore(spark, target_dir), run_id or uuid.uuid4().hex
+    store.finish_pending()
     built: dict[str, Future[DataFrame]] = {}
 
     def table(name: str) -> DataFrame:
         if name in MODELS:
             return built[name].result()
-        return read_source(spark, data_dir, name, multiline_csv)
+        return read_source(spark, data_dir, name)
 
     def build(name: str) -> DataFrame:
-        if run_id and store.has(name, run_id):
+        if store.has(name, run_id):
             return store.read(name)
         model = MODELS[name]
         return store.write(name, model.derive(*map(table, model.inputs)), run_id=run_id)
 
     with side_by_side(spark) as start:
-        for name in _with_ancestors(select):
+        for name in with_ancestors(select):
             built[name] = start(build, name)
 
     counts = [
@@ -64,17 +54,31 @@ def build_all_models(
             f"'{name}' AS model", f"'{MODELS[name].layer}' AS layer", "count(*) AS row_count"
         )
         for name in built
-        if MODELS[name].layer != WORKING
+        if name in PUBLISHED
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
+def built_store(
+    spark: SparkSession, data_dir: str, target_dir: str | None, models: Collection[str]
+) -> TableStore:
+    """The tables in ``target_dir``, built first only if one of the models is missing there."""
+    store = TableStore(spark, target_dir)
+    store.finish_pending()
+    if not all(is_built(store, name) for name in models):
+        build_all_models(spark, data_dir, store.folder, select=models)
+    return store
+
+
 def _build_model(
     spark: SparkSession, data_dir: str, name: str, target_dir: str | None
 ) -> DataFrame:
     """Compute one model without storing its ancestors, replace its table and read it back."""
-    rows = Warehouse(spark, data_dir).derive(name)
-    return MODELS[name].in_order(TableStore(spark, target_dir).write(name, rows))
+    store, warehouse = TableStore(spark, target_dir), Warehouse(spark, data_dir)
+    store.finish_pending()
+    if MODELS[name].layer == "reports":
+        warehouse.compute_once("stg_street_segments")
+    return MODELS[name].in_order(store.write(name, warehouse.derive(name)))
 
 
 def stg_collisions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The model graph, and a view of a data folder through which every job gets its inputs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,15 +36,17 @@ class Model:
         return rows.orderBy(*keys) if keys else rows
 
 
+def _match_staged(crashes: DataFrame, segments: DataFrame) -> DataFrame:
+    return intermediate.match_crashes(crashes, marts.driveable_segments(segments))
+
+
 # Each model comes after its inputs. An input that is not a model is a raw source.
 MODELS = {
     "stg_collisions": Model("staging", staging.stage_collisions, ("collisions",)),
     "stg_street_segments": Model("staging", staging.stage_segments, ("street_segments",)),
     "stg_pavement": Model("staging", staging.stage_pavement, ("pavement_ratings",)),
     "dim_street_segments": Model("marts", marts.driveable_segments, ("stg_street_segments",)),
-    "matched_crashes": Model(
-        WORKING, intermediate.match_crashes, ("stg_collisions", "dim_street_segments")
-    ),
+    "matched_crashes": Model(WORKING, _match_staged, ("stg_collisions", "stg_street_segments")),
     "int_collisions_geocoded": Model(
         "intermediate", intermediate.crash_matches, ("matched_crashes",)
     ),
@@ -69,6 +71,28 @@ MODELS = {
         counts_only=cites_factor,
     ),
 }
+PUBLISHED = tuple(name for name, model in MODELS.items() if model.layer != WORKING)
+
+
+def with_ancestors(names: Iterable[str]) -> list[str]:
+    """The named models and all that they depend on, each after its inputs."""
+    needed = set(names)
+    if unknown := needed - MODELS.keys():
+        raise ValueError(f"There are no models named {sorted(unknown)}")
+    for name in reversed(MODELS):
+        if name in needed:
+            needed.update(MODELS[name].inputs)
+    return [name for name in MODELS if name in needed]
+
+
+def is_built(store: TableStore, name: str) -> bool:
+    """Whether a model is stored and can be read.
+
+    No job stores a working table on its own, so it is out of date as soon as another run has
+    replaced a model that it was made from.
+    """
+    tables = with_ancestors([name]) if MODELS[name].layer == WORKING else [name]
+    return all(store.has(table, store.run_of(name)) for table in tables)
 
 
 class Warehouse:
@@ -84,14 +108,14 @@ class Warehouse:
         self._materialized: set[str] = set()
 
     def _is_computed(self, name: str) -> bool:
-        return name in self._materialized or self._store.has(name)
+        return name in self._materialized or is_built(self._store, name)
 
     def table(self, name: str) -> DataFrame:
         """A raw source or a model."""
         if name not in self._tables:
             if name not in MODELS:
                 self._tables[name] = read_source(self._store.spark, self._store.folder, name)
-            elif self._store.has(name):
+            elif is_built(self._store, name):
                 self._tables[name] = self._store.read(name)
             else:
                 self._tables[name] = self.derive(name)
@@ -138,7 +162,7 @@ class Warehouse:
         if self._is_computed("matched_crashes"):
             return self.crashes.where(condition)
         chosen = self.table("stg_collisions").where(condition)
-        return intermediate.match_crashes(chosen, self.segments)
+        return _match_staged(chosen, self.table("stg_street_segments"))
 
     @property
     def segment_harm(self) -> DataFrame:

@@ -1,14 +1,76 @@
-"""The data catalog: what each model column means, where it comes from and how full it is."""
+"""The data catalog: what each model and column means, where it comes from and how full it is."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.crashes import FACTOR_COLUMNS
-from kerbline.plans.warehouse import MODELS, WORKING, Warehouse
+from kerbline.plans.build import built_store
+from kerbline.plans.warehouse import MODELS, PUBLISHED, Warehouse
 from kerbline.quality.rules import MODEL_CHECKS
 
+
+class Entry(NamedTuple):
+    """What a model holds, the columns that should identify a row, and what defines its rows.
+
+    The ``parents`` are published models or raw sources. The build may take a shorter way to the
+    same rows, through a working table.
+    """
+
+    description: str
+    grain: tuple[str, ...]
+    parents: tuple[str, ...]
+
+
+_CRASH_AND_FACTOR = ("collision_id", "contributing_factor")
+_FACTS_AND_ROADS = ("dim_street_segments", "fct_crash_factors", "fct_crashes_enriched")
+
+ENTRIES = {
+    "stg_collisions": Entry(
+        "Typed crash reports that have both coordinates.", ("collision_id",), ("collisions",)
+    ),
+    "stg_street_segments": Entry(
+        "The centerline with its codes decoded.", ("segment_id",), ("street_segments",)
+    ),
+    "stg_pavement": Entry("Pavement inspections with a rating tier.", (), ("pavement_ratings",)),
+    "int_collisions_geocoded": Entry(
+        "The nearest driveable segment of each crash that has one in reach.",
+        ("collision_id",),
+        ("stg_collisions", "stg_street_segments"),
+    ),
+    "int_crash_factors_unpivoted": Entry(
+        "The factors of each crash, repeated where several vehicles cite the same one.",
+        _CRASH_AND_FACTOR,
+        ("stg_collisions",),
+    ),
+    "dim_street_segments": Entry(
+        "The roads that motor vehicles use.", ("segment_id",), ("stg_street_segments",)
+    ),
+    "dim_intersections": Entry(
+        "Points where differently named streets end.", ("lat", "lon"), ("dim_street_segments",)
+    ),
+    "fct_crashes_enriched": Entry(
+        "When, where and how harmful each matched crash was.",
+        ("collision_id",),
+        ("int_collisions_geocoded", "stg_collisions"),
+    ),
+    "fct_crash_factors": Entry(
+        "The distinct factors of each crash.", _CRASH_AND_FACTOR, ("int_crash_factors_unpivoted",)
+    ),
+    "rpt_dangerous_corridors": Entry(
+        "Segments by the severity of their crashes, with their most cited factors.",
+        ("contributing_factor", "segment_id"),
+        _FACTS_AND_ROADS,
+    ),
+    "rpt_factor_contributions": Entry(
+        "Crashes per segment by road attribute and factor, against the network's rate.",
+        ("attribute_name", "attribute_value", "contributing_factor"),
+        _FACTS_AND_ROADS,
+    ),
+}
+
 # A column means the same in every model, unless it is also listed as model.column.
 MEANINGS = {
     "collision_id": "Number of the crash report.",
@@ -57,15 +119,16 @@ MEANINGS = {
 
 def describe_model(name: str, rows: DataFrame) -> DataFrame:
     """One catalog row per column of a model, from a single pass over it."""
-    model = MODELS[name]
+    model = ENTRIES[name]
 
     def entry(column: str, data_type: str) -> Column:
         checks = [each.kind for each in MODEL_CHECKS if (each.table, each.column) == (name, column)]
         meaning = MEANINGS.get(f"{name}.{column}") or MEANINGS[column]
         return F.expr(
             f"""struct(
-                {model.layer!r} AS layer, {name!r} AS model,
-                {", ".join(model.inputs)!r} AS built_from,
+                {MODELS[name].layer!r} AS layer, {name!r} AS model,
+                {model.description!r} AS description, {", ".join(model.grain)!r} AS grain,
+                {", ".join(model.parents)!r} AS built_from,
                 {column!r} AS column_name, {data_type!r} AS data_type, {meaning!r} AS meaning,
                 {", ".join(checks)!r} AS checks,
                 count(*) AS row_count, count_if({column} IS NULL) AS null_count)"""
@@ -79,5 +142,37 @@ def describe_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog every model column with its meaning, lineage, checks and number of nulls."""
     warehouse = Warehouse(spark, data_dir)
     warehouse.compute_once("stg_street_segments", "matched_crashes")
-    published = [name for name, model in MODELS.items() if model.layer != WORKING]
-    return reduce(DataFrame.union, [describe_model(n, warehouse.table(n)) for n in published])
+    return reduce(DataFrame.union, [describe_model(n, warehouse.table(n)) for n in PUBLISHED])
+
+
+def upstream_of(name: str) -> set[str]:
+    """All models and raw sources that a model depends on, at any depth."""
+    parents = ENTRIES[name].parents if name in ENTRIES else ()
+    return set(parents).union(*map(upstream_of, parents))
+
+
+def trace_model(name: str, rows: DataFrame) -> DataFrame:
+    """One row with a model's lineage, its ``row_count`` and the rows that exceed its grain."""
+    entry = ENTRIES[name]
+    names = {"parents": entry.parents, "upstream": upstream_of(name), "grain": entry.grain}
+    surplus = F.zeroifnull(F.sum(F.col("count") - 1)) if entry.grain else F.lit(None)
+    return (
+        rows.groupBy(*entry.grain)
+        .count()
+        .select(
+            F.lit(name).alias("model"),
+            F.lit(entry.description).alias("description"),
+            *(F.lit(sorted(names[each])).cast("array<string>").alias(each) for each in names),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            surplus.cast("long").alias("surplus_rows"),
+        )
+    )
+
+
+def model_lineage(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Describe each stored model, trace it to the raw sources and test whether it keeps its grain.
+
+    The warehouse in ``target_dir`` is built first only if it is missing.
+    """
+    store = built_store(spark, data_dir, target_dir, PUBLISHED)
+    return reduce(DataFrame.union, [trace_model(name, store.read(name)) for name in PUBLISHED])

@@ -1,13 +1,15 @@
 """Four kinds of column check, all evaluated by one aggregation.
 
-Each table is scanned once and emits, per check, the values that matter to it; the parent of a
-relationship emits its keys under the same check. Counting equal values then answers every check
-without a join, and a value that fills a third of a table is combined before the shuffle.
+Each table is scanned once. It emits each of its keys once, under the key's own type and however
+many checks concern it, and its values that are null or not accepted. Counting equal values per
+table then answers every check without a join, and a value that fills a third of a table is
+combined before the shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,53 +59,73 @@ def declare(
     ]
 
 
-def _telling_value(check: Check) -> Column:
-    """A row's value as text if it can bear on the check, and otherwise null."""
-    value = check.expression or check.column
+def _compares_rows(check: Check) -> bool:
+    return check.kind in (UNIQUE, RELATIONSHIPS)
+
+
+def _telling_value(check: Check) -> str:
+    """SQL for a row's value if it can bear on the check, and otherwise null."""
+    value = f"({check.expression or check.column})"
     if check.kind == NOT_NULL:
-        return F.expr(f"if(({value}) IS NULL, '', NULL)")
-    text = F.expr(f"string({value})")
+        return f"if({value} IS NULL, '', NULL)"
     if check.kind == ACCEPTED_VALUES:
-        return F.when(~F.expr(value).isin(*check.accepted), text)
-    return text
+        return f"if({value} IN ({', '.join(map(repr, check.accepted))}), NULL, {value})"
+    return value
 
 
-def _with_evidence(checks: Sequence[Check], rows: DataFrame, table: str, *kept: str) -> DataFrame:
-    """Per row and check that it bears on: ``number``, ``value``, and ``is_own`` unless a parent."""
-    own = [number for number, check in enumerate(checks) if check.table == table]
-    numbers = own + [number for number, check in enumerate(checks) if check.parent == table]
-    values = F.array(*[_telling_value(checks[number]) for number in numbers])
-    return (
-        rows.select(*kept, F.posexplode(values).alias("_slot", "value"))
-        .where("value IS NOT NULL")
-        .selectExpr(
-            *kept,
-            f"get(array({', '.join(map(str, numbers))}), _slot) AS number",
-            f"_slot < {len(own)} AS is_own",
-            "value",
+class _Tally:
+    """The checks that the same counts answer, by their numbers, and the tables that are counted."""
+
+    def __init__(self, checks: dict[int, Check], read: TableReader):
+        self.checks, first = checks, next(iter(checks.values()))
+        named = (name for check in checks.values() for name in (check.table, check.parent))
+        self.tables = list(dict.fromkeys(filter(None, named)))
+        self._value = _telling_value(first)
+        self._is_integer = _compares_rows(first) and all(
+            dict(read(table).dtypes).get(first.column) in ("int", "bigint") for table in self.tables
         )
-    )
 
+    def evidence(self, table: str) -> str:
+        """SQL for the table's place among those counted, and a value as a number or as text."""
+        number, text = (self._value, "NULL") if self._is_integer else ("NULL", self._value)
+        return f"{self.tables.index(table)}, bigint({number}), string({text})"
 
-def offending_values(checks: Sequence[Check], read: TableReader) -> DataFrame:
-    """Each failing ``value`` as text, with the ``number`` of its check and its ``row_count``."""
-    tables = dict.fromkeys(name for check in checks for name in (check.table, check.parent) if name)
-    evidence = [_with_evidence(checks, read(table), table) for table in tables]
+    def failures(self) -> str:
+        """SQL for each check's number and failing rows, given a value's ``rows_<place>``."""
 
-    def is_of_kind(kind: str) -> Column:
-        return F.col("number").isin([n for n, check in enumerate(checks) if check.kind == kind])
+        def failing(check: Check) -> str:
+            own = f"rows_{self.tables.index(check.table)}"
+            if check.kind == RELATIONSHIPS:
+                return f"if(rows_{self.tables.index(check.parent)} = 0, {own}, 0)"
+            return f"if({own} > 1, {own}, 0)" if check.kind == UNIQUE else own
 
-    fails = (
-        F.when(is_of_kind(UNIQUE), F.col("row_count") > 1)
-        .when(is_of_kind(RELATIONSHIPS), ~F.col("in_parent"))
-        .otherwise(True)
-    )
+        return f"map({', '.join(f'{n}, {failing(check)}' for n, check in self.checks.items())})"
+
+
+def offending_values(checks: Sequence[Check], read: TableReader) -> DataFrame:
+    """Each failing ``value`` as text, with the ``number`` of its check and its ``row_count``."""
+    read, alike = cache(read), defaultdict(dict)
+    for number, check in enumerate(checks):
+        alike[check.column if _compares_rows(check) else number][number] = check
+    tallies = dict(enumerate(_Tally(each, read) for each in alike.values()))
+
+    def evidence(table: str) -> DataFrame:
+        own = [f"{n}, {one.evidence(table)}" for n, one in tallies.items() if table in one.tables]
+        stacked = f"stack({len(own)}, {', '.join(own)}) AS (tally, place, key, text)"
+        return read(table).selectExpr(stacked).where("key IS NOT NULL OR text IS NOT NULL")
+
+    tables = dict.fromkeys(table for tally in tallies.values() for table in tally.tables)
+    places = range(max(len(tally.tables) for tally in tallies.values()))
+    failures = " ".join(f"WHEN {n} THEN {tally.failures()}" for n, tally in tallies.items())
     return (
-        reduce(DataFrame.union, evidence)
-        .groupBy("number", "value")
-        .agg(F.count_if("is_own").alias("row_count"), F.expr("bool_or(NOT is_own) AS in_parent"))
-        .where(fails)
-        .drop("in_parent")
+        reduce(DataFrame.union, map(evidence, tables))
+        .groupBy("tally", "key", "text")
+        .agg(*(F.expr(f"count_if(place = {place}) AS rows_{place}") for place in places))
+        .selectExpr(
+            "coalesce(text, string(key)) AS value",
+            f"explode(CASE tally {failures} END) AS (number, row_count)",
+        )
+        .where("row_count > 0")
     )
 
 
@@ -134,15 +156,29 @@ def summarize(checks: Sequence[Check], offending: DataFrame) -> DataFrame:
 
 
 def failing_rows(
-    checks: Sequence[Check], read: TableReader, table: str, offending: DataFrame
-) -> DataFrame:
-    """A stored table's rows once per failed check, with its ``column_name`` and ``check_name``."""
-    columns = read(table).columns
-    suspects = _with_evidence(checks, read(table), table, *columns).where("is_own")
-    # Exact copies of a row differ only in their position, which in stored files is repeatable.
-    suspects = suspects.withColumn("_position", F.monotonically_increasing_id())
-    return (
-        spread_join(suspects, offending, ["number", "value"], ["_position"], "left_semi")
-        .withColumn("names", _described(checks))
-        .select("names.column_name", "names.check_name", *columns)
-    )
+    checks: Sequence[Check], read: TableReader, offending: DataFrame
+) -> dict[str, DataFrame]:
+    """Each stored table's rows once per failed check, with its ``column_name`` and ``check_name``.
+
+    Only the checks that have failed are applied again, so a table that passes is not read.
+    """
+    failed = sorted(row.number for row in offending.select("number").distinct().collect())
+
+    def rows_of(table: str) -> DataFrame:
+        rows, numbers = read(table), [n for n in failed if checks[n].table == table]
+        own = [f"{number}, string({_telling_value(checks[number])})" for number in numbers]
+        if not own:
+            return rows.limit(0).selectExpr("'' AS column_name", "'' AS check_name", "*")
+        suspects = (
+            rows.selectExpr("*", f"stack({len(own)}, {', '.join(own)}) AS (number, value)")
+            .where("value IS NOT NULL")
+            # Exact copies differ only in their position, which in stored files is repeatable.
+            .withColumn("_position", F.monotonically_increasing_id())
+        )
+        return (
+            spread_join(suspects, offending, ["number", "value"], ["_position"], "left_semi")
+            .withColumn("names", _described(checks))
+            .select("names.column_name", "names.check_name", *rows.columns)
+        )
+
+    return {table: rows_of(table) for table in dict.fromkeys(check.table for check in checks)}

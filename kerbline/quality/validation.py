@@ -1,6 +1,7 @@
 """Running the declared checks over one layer, the stored warehouse or the raw sources."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 
 from kerbline.models.codes import decode
 from kerbline.operators.lineage import materialize
-from kerbline.plans.build import build_all_models
+from kerbline.plans.build import built_store
 from kerbline.plans.warehouse import MODELS, Warehouse
 from kerbline.quality import checks
 from kerbline.quality.rules import MODEL_CHECKS, SOURCE_CHECKS
 from kerbline.sources.store import TableStore
 
+_CHECKED_MODELS = tuple(dict.fromkeys(check.table for check in MODEL_CHECKS))
+# The columns by which a failing row of any model is traced.
+_TRACE = {"collision_id": "long", "segment_id": "long", "contributing_factor": "string"}
+
 
 class CheckOutcome(NamedTuple):
     """One row per check, and whether all of them passed."""
@@ -51,13 +56,44 @@ def check_all_models(
     The warehouse in ``target_dir`` is checked as it is stored, and is built first only if it is
     missing.
     """
-    store = TableStore(spark, target_dir)
-    checked = dict.fromkeys(check.table for check in MODEL_CHECKS)
-    if not all(map(store.has, checked)):
-        build_all_models(spark, data_dir, store.folder, select=checked)
+    store = built_store(spark, data_dir, target_dir, _CHECKED_MODELS)
     return check_warehouse(spark, store.folder).results
 
 
+def _store_failures(
+    store: TableStore, rules: Sequence[checks.Check], read: checks.TableReader
+) -> DataFrame:
+    """Replace ``failing_<table>`` for every checked table, and give the offending values."""
+    offending = materialize(checks.offending_values(rules, read))
+    failing = checks.failing_rows(rules, read, offending)
+    store.write_all({f"failing_{table}": rows for table, rows in failing.items()})
+    return offending
+
+
+def failing_model_rows(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """List the rows behind every failed model check, by their crash, segment and factor.
+
+    The whole rows are stored as ``failing_<model>`` beside the warehouse in ``target_dir``, which
+    is built first only if it is missing.
+    """
+    store = built_store(spark, data_dir, target_dir, _CHECKED_MODELS)
+    _store_failures(store, MODEL_CHECKS, store.read)
+
+    def traced(model: str) -> DataFrame:
+        rows = store.read(f"failing_{model}")
+        return rows.selectExpr(
+            f"'{MODELS[model].layer}' AS layer",
+            f"'{model}' AS model",
+            "column_name",
+            "check_name",
+            *(n if n in rows.columns else f"cast(NULL AS {_TRACE[n]}) AS {n}" for n in _TRACE),
+        )
+
+    return reduce(DataFrame.union, map(traced, _CHECKED_MODELS))
+
+
 def _check_layer(warehouse: Warehouse, layer: str) -> DataFrame:
     rules = [check for check in MODEL_CHECKS if MODELS[check.table].layer == layer]
     return run_model_checks(rules, warehouse.table)
@@ -70,18 +106,22 @@ def check_staging_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_intermediate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys of the street matches and the unpivoted factors."""
-    return _check_layer(Warehouse(spark, data_dir), "intermediate")
+    warehouse = Warehouse(spark, data_dir)
+    warehouse.compute_once("stg_street_segments")
+    return _check_layer(warehouse, "intermediate")
 
 
 def check_mart_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the two dimensions and the two facts."""
-    return _check_layer(Warehouse(spark, data_dir), "marts")
+    warehouse = Warehouse(spark, data_dir)
+    warehouse.compute_once("stg_collisions", "stg_street_segments")
+    return _check_layer(warehouse, "marts")
 
 
 def check_report_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both reports before they are published."""
     warehouse = Warehouse(spark, data_dir)
-    warehouse.compute_once("dim_street_segments", "matched_crashes")
+    warehouse.compute_once("stg_street_segments", "matched_crashes")
     return _check_layer(warehouse, "reports")
 
 
@@ -93,12 +133,6 @@ def check_raw_sources(
     The offending rows of each source are stored as ``failing_<source>``, with the check they fail.
     """
     read = Warehouse(spark, data_dir).table
-    offending = materialize(checks.offending_values(SOURCE_CHECKS, read))
-    TableStore(spark, target_dir).write_all(
-        {
-            f"failing_{source}": checks.failing_rows(SOURCE_CHECKS, read, source, offending)
-            for source in dict.fromkeys(check.table for check in SOURCE_CHECKS)
-        }
-    )
+    offending = _store_failures(TableStore(spark, target_dir), SOURCE_CHECKS, read)
     summary = checks.summarize(SOURCE_CHECKS, offending)
     return summary.withColumnRenamed("table_name", "source_table")

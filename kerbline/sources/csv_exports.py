@@ -2,50 +2,127 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
-
-# RFC 4180 with a header line: quotes are doubled and white space is data.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+from kerbline.operators.lineage import materialize
+from kerbline.sources.csv_lines import record_pattern
+
+# RFC 4180: quotes are doubled and white space is data.
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Columns that older crash exports don't have.
 _OPTIONAL_COLUMNS = {"on_street_name", "cross_street_name"}
+_SPLIT = ("file", "split")
 
 
 def _column_name(heading: str) -> str:
     return re.sub(r"\W+", "_", heading.strip()).lower()
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
-) -> DataFrame:
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` with its number of ``quotes``, and the ``file`` and ``split`` it lies in."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "value AS line",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+    )
+
+
+def _without_line_end(text: str) -> Column:
+    return F.expr(rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})")
+
+
+def _irregular_files(lines: DataFrame, fields: int) -> list[str]:
+    """The files in which some line is not a whole record; the driver lists all files anyway."""
+    line = _without_line_end("line")
+    # Spark's reader would also end a line at a carriage return within it.
+    is_whole = line.rlike(record_pattern(fields)) & ~line.contains("\r")
+    quotes = dict(lines.where(~is_whole & (line != "")).groupBy("file").sum("quotes").collect())
+    if unclosed := [file for file in quotes if quotes[file] % 2]:
+        raise ValueError(f"{min(unclosed)} holds a malformed record with an unclosed quote")
+    return list(quotes)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each ``record``, with every split of a file in a task of its own.
+
+    A line continues a record if an odd number of quotes comes before it in its file. Each line is
+    named after the last one that does not, which the splits before it pass on in a summary.
+    """
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+
+    def last_line_after(parity: int) -> Column:
+        line = F.when(F.col("before") % 2 == parity, F.struct("split", "position"))
+        return F.max(line).over(in_split)
+
+    lines = materialize(
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .withColumn("before", F.sum("quotes").over(in_split) - F.col("quotes"))
+        .withColumns({"after_even": last_line_after(0), "after_odd": last_line_after(1)})
+        .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
+    )
+    own_start = F.expr("if(is_quoted, after_odd, after_even)")
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.sum("quotes"), F.max("after_even"), F.max("after_odd"))
+        .toDF(*_SPLIT, "quotes", "after_even", "after_odd")
+        .withColumn("is_quoted", F.sum("quotes").over(earlier) % 2 == 1)
+        .select(*_SPLIT, "is_quoted", F.max(own_start).over(earlier).alias("earlier_start"))
+    )
+    parts = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
+    return (
+        lines.join(splits, list(_SPLIT))
+        .groupBy("file", F.coalesce(own_start, "earlier_start"))
+        .agg(F.array_join(parts["line"], "\n").alias("text"), F.max("is_header").alias("is_header"))
+        .select("file", "is_header", _without_line_end("text").alias("record"))
+        .where("record <> ''")
+    )
+
+
+def _read_irregular(lines: DataFrame, written: StructType) -> DataFrame:
+    def refusal(what: str) -> Column:
+        return F.raise_error(F.expr(f"concat(file, ' holds {what}: ', left(record, 200))"))
+
+    def as_text(values: Column) -> Column:
+        return F.lower(values.cast("string"))
+
+    fields = F.from_csv("record", written.toDDL(), _DIALECT)
+    is_data = (
+        F.when(~F.col("record").rlike(record_pattern(len(written))), refusal("a malformed record"))
+        .when(~F.col("is_header"), True)
+        .when(as_text(fields) == as_text(F.struct(*map(F.lit, written.names))), False)
+        .otherwise(refusal("another header"))
+    )
+    return materialize(_records(lines).where(is_data).select(fields.alias("row"))).select("row.*")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema`` by heading, so that ``CRASH DATE`` fills ``crash_date``.
 
     The files may hold further columns in any order, but must all have the same header. Counts such
-    as ``1.0`` are rounded half to even, and an unreadable number becomes null. Set ``multiline`` if
-    quoted fields hold line breaks; Spark then reads files side by side but cannot split one.
+    as ``1.0`` are rounded half to even, and an unreadable number becomes null. Quoted fields may
+    hold line breaks; a first pass finds the files where they do. Every file is split over tasks. A
+    record with broken quoting, or too few or too many fields, is an error.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    reader = spark.read.options(**_DIALECT, header=True)
     headings = {_column_name(heading): heading for heading in reader.csv(path).columns}
     missing = set(schema.names) - set(headings) - _OPTIONAL_COLUMNS
     if missing:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
 
-    def as_written(name: str) -> StructField:
-        kind = schema[name].dataType if name in schema.names else StringType()
-        return StructField(headings[name], DoubleType() if kind == IntegerType() else kind)
-
     def as_declared(field: StructField) -> Column:
         value = F.col(field.name) if field.name in headings else F.lit(None)
-        whole = F.rint(value) if field.dataType == IntegerType() else value
+        whole = F.rint(value.try_cast("double")) if field.dataType == IntegerType() else value
         return whole.try_cast(field.dataType).alias(field.name)
 
-    rows = reader.csv(path, StructType(list(map(as_written, headings))), enforceSchema=False)
+    written = StructType([StructField(heading, StringType()) for heading in headings.values()])
+    rows, lines = reader.csv(path, written, enforceSchema=False), _lines(spark, path)
+    if irregular := _irregular_files(lines, len(written)):
+        regular = rows.where(~F.col("_metadata.file_path").isin(irregular))
+        rows = regular.union(_read_irregular(lines.where(F.col("file").isin(irregular)), written))
     return rows.toDF(*headings).select(*map(as_declared, schema.fields))
 
 
@@ -55,4 +132,4 @@ def write_csv(rows: DataFrame, path: str) -> None:
         name.upper() if name.endswith("_id") else name.upper().replace("_", " ")
         for name in rows.columns
     ]
-    rows.toDF(*headings).write.options(**_DIALECT, quoteAll=True).csv(path)
+    rows.toDF(*headings).write.options(**_DIALECT, header=True, quoteAll=True).csv(path)

@@ -23,17 +23,20 @@ _COORDINATES = ("lat", "lon")
 _COUNTS = ("persons_injured", "persons_killed")
 _HEADER_START = "COLLISION_ID,"
 
-# Spark's CSV parser repairs broken quoting silently, so the shape is tested apart from it.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _ID = r"\A\d{1,18}\z"
 _NUMBER = r"\A-?\d{1,9}(?:\.\d+)?\z"
 
 
+def record_pattern(fields: int) -> str:
+    """What a record of so many fields looks like; Spark's parser repairs other shapes silently."""
+    return rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\z"
+
+
 def _status() -> Column:
     bad_number = " OR ".join(f"{name} NOT RLIKE r'{_NUMBER}'" for name in _COORDINATES + _COUNTS)
     return (
-        F.when(~F.col("line_text").rlike(_RECORD), "bad_shape")
+        F.when(~F.col("line_text").rlike(record_pattern(len(FIELDS))), "bad_shape")
         .when(F.isnull("collision_id") | ~F.col("collision_id").rlike(_ID), "bad_id")
         .when(parse_date("crash_date").isNull(), "bad_date")
         .when(F.expr(bad_number), "bad_number")

@@ -9,9 +9,7 @@ from kerbline.sources.schemas import SOURCE_SCHEMAS
 from kerbline.sources.shapefiles import read_centerline
 
 
-def read_source(
-    spark: SparkSession, folder: str, name: str, multiline_csv: bool = False
-) -> DataFrame:
+def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder of files.
 
     The centerline may also be a folder of shapefiles named ``street_segments``.
@@ -20,7 +18,7 @@ def read_source(
     if files.exists(spark, f"{stem}.parquet"):
         return spark.read.schema(schema).parquet(f"{stem}.parquet")
     if files.exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", schema, multiline_csv)
+        return read_csv(spark, f"{stem}.csv", schema)
     if name == "street_segments" and files.exists(spark, stem):
         return read_centerline(spark, stem)
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")

@@ -62,6 +62,13 @@ SOURCE_SCHEMAS = {
         geom=_TEXT,
         **CENTERLINE_ATTRIBUTES,
     ),
+    "street_segment_archive": _schema(
+        archive_id=_LONG,
+        physicalid=_LONG,
+        replaced_on=DateType(),
+        geom=_TEXT,
+        **CENTERLINE_ATTRIBUTES,
+    ),
     "pavement_ratings": _schema(
         oftcode=_TEXT,
         the_geom=_TEXT,

@@ -1,9 +1,12 @@
 """A folder of Parquet tables that a stopped job can always pick up again.
 
 The tables are plain Parquet folders that any tool can read. One job writes to a store at a time.
+New rows are written once, beside their table, and moved into its place when they are complete.
+What they replace is kept under ``_replaced``, except partitions that the same run wrote.
 """
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,24 +18,25 @@ from kerbline.concurrency import side_by_side
 
 # Written into a table's folder after its data; a folder without it is unfinished.
 _DESCRIPTION = "_table.json"
-# Holds an empty file per table, made before its folder. No other folder is ever replaced.
-_CLAIMS = "_tables"
 _STAGING = "_staging"
+_REPLACED = "_replaced"
 _PENDING = "_pending.json"
 
 
 @dataclass(frozen=True)
 class Replacement:
-    """The whole new content of some partitions of a table; a partition may become empty."""
+    """The whole new content of some partitions of a table, or with None of the whole table.
+
+    A partition may become empty.
+    """
 
     table: str
-    partitions: Sequence[int | str]
+    partitions: Sequence[int | str] | None
     rows: DataFrame
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: str | None, scope: str = "static") -> None:
-    """Replace the whole folder, or with scope ``dynamic`` only the partitions that get rows."""
-    writer = rows.write.option("partitionOverwriteMode", scope)
+def _overwrite(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
@@ -42,6 +46,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else files.scratch_folder(spark)
+        self._written_here: set[str] = set()
 
     def path(self, *names: str) -> str:
         """A location inside the store."""
@@ -49,12 +54,16 @@ class TableStore:
 
     def has(self, table: str, run_id: str | None = None) -> bool:
         """Whether the table is completely written, and by that run if one is given."""
-        description = self._note(table, _DESCRIPTION)
+        description = self._description(table)
         return bool(description) and run_id in (None, description["run_id"])
 
+    def run_of(self, table: str) -> str | None:
+        """The run that last wrote the whole table, if it is there."""
+        return self._description(table).get("run_id")
+
     def read(self, table: str) -> DataFrame:
         """A completely written table."""
-        return self._read_as(table, self.path(table))
+        return self._read_as(self._describe(table), self.path(table))
 
     def write(
         self,
@@ -63,15 +72,9 @@ class TableStore:
         partition_by: str | None = None,
         run_id: str | None = None,
     ) -> DataFrame:
-        """Store the rows in place of any earlier table of that name, and read them back."""
-        self._claim(table)
-        _overwrite(rows, self.path(table), partition_by)
-        description = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": partition_by,
-            "run_id": run_id,
-        }
-        files.write_text(self.spark, self.path(table, _DESCRIPTION), json.dumps(description))
+        """Store the rows and read them back. Until they are complete, an earlier table stays."""
+        self._stage_table(table, rows, partition_by, run_id)
+        self._move_in(table)
         return self.read(table)
 
     def write_all(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> None:
@@ -84,60 +87,107 @@ class TableStore:
         """Add or replace one partition with rows that don't have the partition column."""
         _overwrite(rows, self.path(table, f"{self._describe(table)['partition_by']}={value}"), None)
 
-    def replace_partitions(self, *replacements: Replacement) -> None:
-        """Replace partitions of several tables so that a stop loses either all of it or nothing.
-
-        The new rows, which may be computed from the old, are staged first. A note of what is
-        pending is the point of no return: from there on ``finish_pending`` completes the change.
-        """
+    def replace(self, *replacements: Replacement) -> None:
+        """Change several tables so that a stop loses either all of it or nothing."""
         with side_by_side(self.spark) as start:
             for replacement in replacements:
-                start(self._stage, replacement)
-        pending = {each.table: list(each.partitions) for each in replacements}
+                start(self.stage, replacement)
+        self.commit(*replacements)
+
+    def stage(self, replacement: Replacement, run_id: str | None = None) -> DataFrame:
+        """Write new rows, which may be computed from the old, beside their table and read them."""
+        table, staged = replacement.table, self.path(_STAGING, replacement.table)
+        if replacement.partitions is None:
+            description = self._stage_table(table, replacement.rows, None, run_id)
+        else:
+            description = self._describe(table)
+            _overwrite(replacement.rows, staged, description["partition_by"])
+        return self._read_as(description, staged)
+
+    def commit(self, *staged: Replacement) -> None:
+        """Move staged rows into place.
+
+        A note of what is pending is the point of no return: from there on ``finish_pending``
+        completes the change. It lists the folders, and whether each has new rows.
+        """
+        pending = {
+            folder: files.exists(self.spark, self.path(_STAGING, folder))
+            for replacement in staged
+            for folder in self._folders(replacement)
+        }
         files.write_text(self.spark, self.path(_PENDING), json.dumps(pending))
         self.finish_pending()
 
     def finish_pending(self) -> None:
-        """Complete a replacement that was stopped; call it before reading tables to change them."""
+        """Complete a change that was stopped; call it before reading tables to change them."""
         pending = self._note(_PENDING)
         if pending:
             with side_by_side(self.spark) as start:
-                for table, partitions in pending.items():
-                    start(self._publish, table, partitions)
+                for folder, has_rows in pending.items():
+                    start(self._publish, folder, has_rows)
             files.write_text(self.spark, self.path(_PENDING), "{}")
 
-    def _claim(self, table: str) -> None:
-        if files.exists(self.spark, self.path(_CLAIMS, table)):
-            return
-        if files.exists(self.spark, self.path(table)):
+    def _folders(self, replacement: Replacement) -> list[str]:
+        if replacement.partitions is None:
+            return [replacement.table]
+        column = self._describe(replacement.table)["partition_by"]
+        return [f"{replacement.table}/{column}={value}" for value in replacement.partitions]
+
+    def _stage_table(
+        self, table: str, rows: DataFrame, partition_by: str | None, run_id: str | None
+    ) -> dict:
+        replaces = self.has(table)
+        if not replaces and files.exists(self.spark, self.path(table)):
             raise FileExistsError(f"{self.path(table)} is in the way and is no table of this store")
-        files.write_text(self.spark, self.path(_CLAIMS, table), "")
+        _overwrite(rows, self.path(_STAGING, table), partition_by)
+        description = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": partition_by,
+            "run_id": run_id or uuid.uuid4().hex,
+            "replaces": replaces,
+        }
+        note = self.path(_STAGING, table, _DESCRIPTION)
+        files.write_text(self.spark, note, json.dumps(description))
+        return description
 
-    def _stage(self, replacement: Replacement) -> None:
-        column = self._describe(replacement.table)["partition_by"]
-        _overwrite(replacement.rows, self.path(_STAGING, replacement.table), column)
-
-    def _publish(self, table: str, partitions: Sequence[int | str]) -> None:
-        column = self._describe(table)["partition_by"]
-        staged = self._read_as(table, self.path(_STAGING, table))
-        _overwrite(staged, self.path(table), column, scope="dynamic")
-        # A dynamic overwrite passes over partitions that have no rows left.
-        for value in partitions:
-            folder = f"{column}={value}"
-            is_staged = files.exists(self.spark, self.path(_STAGING, table, folder))
-            if not is_staged and files.exists(self.spark, self.path(table, folder)):
-                self.write_partition(table, value, staged.drop(column).limit(0))
-
-    def _read_as(self, table: str, path: str) -> DataFrame:
-        schema = StructType.fromJson(self._describe(table)["schema"])
-        return self.spark.read.schema(schema).parquet(path)
+    def _publish(self, folder: str, has_rows: bool) -> None:
+        if not has_rows:
+            self._make_way(folder)
+        elif files.exists(self.spark, self.path(_STAGING, folder)):
+            self._move_in(folder)
+
+    def _move_in(self, folder: str) -> None:
+        self._make_way(folder)
+        files.move(self.spark, self.path(_STAGING, folder), self.path(folder))
+        self._written_here.add(folder)
+
+    def _make_way(self, folder: str) -> None:
+        if not files.exists(self.spark, self.path(folder)):
+            return
+        table, is_partition, _ = folder.partition("/")
+        if is_partition and not self._written_here.isdisjoint([folder, table]):
+            files.remove(self.spark, self.path(folder))
+        else:
+            kept_as = self.path(_REPLACED, uuid.uuid4().hex, folder)
+            files.move(self.spark, self.path(folder), kept_as)
+
+    def _read_as(self, description: dict, path: str) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(description["schema"])).parquet(path)
 
     def _describe(self, table: str) -> dict:
-        description = self._note(table, _DESCRIPTION)
+        description = self._description(table)
         if not description:
             raise FileNotFoundError(f"{self.path(table)} is not a completely written table")
         return description
 
+    def _description(self, table: str) -> dict:
+        """Empty if there is no such table. One that a stop left between two moves is moved in."""
+        description = self._note(table, _DESCRIPTION)
+        if not description and self._note(_STAGING, table, _DESCRIPTION).get("replaces"):
+            self._move_in(table)
+            return self._note(table, _DESCRIPTION)
+        return description
+
     def _note(self, *names: str) -> dict:
         """A JSON file; empty if it is missing or was cut off by a stop."""
         try:

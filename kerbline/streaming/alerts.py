@@ -41,7 +41,7 @@ class FatalCrashAlerts:
         if changed := ChangedKeys(self.store, fatal, "collision_id"):
             alerts = changed.rows_in(self.TABLE).unionByName(self._with_street(fatal))
             earliest = first_per_key(alerts, ["collision_id"], "update_id")
-            self.store.replace_partitions(changed.replaced_in(self.TABLE, earliest))
+            self.store.replace(changed.replaced_in(self.TABLE, earliest))
 
     def read(self) -> DataFrame:
         """All alerts so far."""

@@ -11,7 +11,9 @@ from kerbline.streaming.runner import CATCH_UP, Pace, file_options, run_stream
 BATCH = "batch_id"
 
 
-def read_landing_folder(spark: SparkSession, landing_dir: str, pace: Pace) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, landing_dir: str, pace: Pace, record_end: str | None = None
+) -> DataFrame:
     """A stream of ``file_name`` and ``line_text`` for the files that arrive in a folder.
 
     A large file may also be delivered in parts, inside a folder called ``file_name=<its name>``.
@@ -19,7 +21,7 @@ def read_landing_folder(spark: SparkSession, landing_dir: str, pace: Pace) -> Da
     lines = (
         spark.readStream.schema("line_text string")
         .options(**file_options(pace), recursiveFileLookup=True)
-        .text(str(landing_dir))
+        .text(str(landing_dir), lineSep=record_end)
     )
 
     def unescaped(text: str) -> str:
@@ -32,14 +34,20 @@ def read_landing_folder(spark: SparkSession, landing_dir: str, pace: Pace) -> Da
 
 
 def ingest_csv_files(
-    spark: SparkSession, landing_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    landing_dir: str,
+    target_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    record_end: str | None = None,
 ) -> DataFrame:
     """Load or quarantine the lines of each new file, and report lines and crashes per status.
 
     Each batch owns one partition of both tables, so a replayed batch replaces its own rows.
+    Damaged lines may hold unclosed quotes, so quotes cannot tell where a record ends. Any line
+    break does, unless the files mark it with a ``record_end`` of their own.
     """
     store = TableStore(spark, target_dir)
-    lines = read_landing_folder(spark, landing_dir, pace)
+    lines = read_landing_folder(spark, landing_dir, pace, record_end)
     for table, rows in sort_crash_lines(no_rows(spark, lines.schema)).items():
         if not store.has(table):
             store.write(table, rows.withColumn(BATCH, F.lit(0).cast("long")), BATCH)

@@ -1,11 +1,10 @@
 """Running counts over the crash feed.
 
-Rows come weeks late and must still count exactly once, so there is no watermark: Spark's state
-keeps one small key per update or citation. ``start_session`` puts that state on disk, in RocksDB.
+Rows come weeks late and must still count exactly once, so there is no watermark and nothing is
+forgotten. The feed checks keep one small key per update in Spark's state, which ``start_session``
+puts on disk. The weekly counts keep one stored row per crash, factor and date.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,13 @@ from kerbline.sources.raw import no_rows
 from kerbline.sources.store import TableStore
 from kerbline.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
+DAILY_CHECKS = "daily_feed_checks"
+WEEKLY_COUNTS = "weekly_factor_counts"
+CITATIONS = "factor_citations"
 # A report published more than this many days after its crash is late.
 LATE_AFTER_DAYS = 7
+# The counts are stored in blocks of this many days, and a batch rewrites only those it touches.
+DAYS_PER_BLOCK = 64
 
 _DAY = ("published_day",)
 _WINDOW = ("window_start", "contributing_factor")
@@ -70,74 +74,97 @@ def daily_counts(faults: DataFrame) -> DataFrame:
     return faults.groupBy(*_DAY).agg(*[F.count_if(name).alias(name) for name in flags])
 
 
-def window_citations(updates: DataFrame, days: int = 7) -> DataFrame:
-    """Each factor of each report, under every window of ``days`` days that holds its crash date.
-
-    A citation stands even if its report is later amended or withdrawn. A crash whose date is
-    corrected can fall into one window twice, so repeats can only be removed per window.
-    """
+def citations(updates: DataFrame) -> DataFrame:
+    """Each factor of each report with its crash date; it stands even if the report is amended."""
     return (
         stage_collisions(updates.where("NOT is_deleted"))
         .where("crash_date IS NOT NULL")
         .withColumn("contributing_factor", F.explode(cited_factors()))
+        .select("collision_id", "contributing_factor", "crash_date")
+    )
+
+
+def added_window_counts(known: DataFrame, new: DataFrame, days: int = 7) -> DataFrame:
+    """What new citations add to the ``crash_count`` of every window of ``days`` days.
+
+    A crash whose date is corrected can fall into one window twice, and then counts only once.
+    """
+    return (
+        known.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
         .withColumn("days_back", F.explode(F.lit(list(range(days)))))
         .withColumn("window_start", F.date_sub("crash_date", "days_back"))
-        .select(*_WINDOW, "collision_id")
+        .groupBy(*_WINDOW, "collision_id")
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .groupBy(*_WINDOW)
+        .agg(F.count("*").alias("crash_count"))
     )
 
 
-def window_counts(citations: DataFrame) -> DataFrame:
-    """Count distinct citations per window and factor."""
-    return citations.groupBy(*_WINDOW).agg(F.count("*").alias("crash_count"))
+def _start_counts(store: TableStore, table: str, counts: DataFrame, day: str) -> None:
+    if not store.has(table):
+        write_keyed(store, f"unix_date({day})", {table: counts}, DAYS_PER_BLOCK)
+
+
+def _days_of(store: TableStore, counts: DataFrame, keys: tuple[str, ...]) -> ChangedKeys:
+    return ChangedKeys(store, counts, f"unix_date({keys[0]})", keys, DAYS_PER_BLOCK)
 
 
-def _keep_counts(
-    stream: DataFrame,
-    count: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    store: TableStore,
-    table: str,
-    pace: Pace,
+def stream_feed_checks(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Add the counts of each batch's new rows to a stored table; the first key is a date.
+    """Follow the feed into daily counts of updates, deletions and faulty or late reports.
 
-    A stored row names the last batch that added to it, so a replayed batch adds nothing.
+    A jump in one of them shows that something has changed at the source. A stored row names the
+    last batch that added to it, so a replayed batch adds nothing.
     """
-    day_number = f"unix_date({keys[0]})"
+    faults, store = update_faults(read_feed(spark, data_dir, pace)), TableStore(spark, target_dir)
 
     def stamped(counts: DataFrame, batch_id: int) -> DataFrame:
         return counts.withColumn(_LAST_BATCH, F.lit(batch_id).cast("long"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         store.finish_pending()
-        more = materialize(count(batch))
-        changed = ChangedKeys(store, more, day_number, keys)
-        so_far = changed.rows_in(table)
+        more = materialize(daily_counts(batch))
+        changed = _days_of(store, more, _DAY)
+        so_far = changed.rows_in(DAILY_CHECKS)
         if changed and so_far.where(F.col(_LAST_BATCH) == batch_id).isEmpty():
-            totals = summed(so_far.drop(_LAST_BATCH), more, keys)
-            store.replace_partitions(changed.replaced_in(table, stamped(totals, batch_id)))
+            totals = summed(so_far.drop(_LAST_BATCH), more, _DAY)
+            store.replace(changed.replaced_in(DAILY_CHECKS, stamped(totals, batch_id)))
 
-    if not store.has(table):
-        nothing_yet = count(no_rows(store.spark, stream.schema))
-        write_keyed(store, day_number, {table: stamped(nothing_yet, -1)})
-    run_stream(first_arrivals(stream), table, store, add, pace)
-    return read_keyed(store, table).drop(_LAST_BATCH)
+    nothing_yet = stamped(daily_counts(no_rows(spark, faults.schema)), -1)
+    _start_counts(store, DAILY_CHECKS, nothing_yet, "published_day")
+    run_stream(first_arrivals(faults), DAILY_CHECKS, store, add, pace)
+    return read_keyed(store, DAILY_CHECKS).drop(_LAST_BATCH)
 
 
-def stream_feed_checks(
+def stream_weekly_factor_counts(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Follow the feed into daily counts of updates, deletions and faulty or late reports.
+    """Follow the feed into counts of crashes per factor for every run of seven days.
 
-    A jump in one of them shows that something has changed at the source.
+    Citations are stored in the same step as their counts, so a replayed batch brings none anew.
     """
-    faults, store = update_faults(read_feed(spark, data_dir, pace)), TableStore(spark, target_dir)
-    return _keep_counts(faults, daily_counts, _DAY, store, "daily_feed_checks", pace)
+    cited, store = citations(read_feed(spark, data_dir, pace)), TableStore(spark, target_dir)
 
+    def add(batch: DataFrame, _: int) -> None:
+        store.finish_pending()
+        arrived = materialize(batch.distinct())
+        crashes = ChangedKeys(store, arrived.select("collision_id").distinct(), "collision_id")
+        known = crashes.rows_in(CITATIONS)
+        more = materialize(added_window_counts(known, arrived))
+        windows = _days_of(store, more, _WINDOW)
+        totals = summed(windows.rows_in(WEEKLY_COUNTS), more, _WINDOW)
+        store.replace(
+            crashes.replaced_in(CITATIONS, known.unionByName(arrived).distinct()),
+            windows.replaced_in(WEEKLY_COUNTS, totals),
+        )
 
-def stream_weekly_factor_counts(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Follow the feed into counts of crashes per factor for every run of seven days."""
-    cited, store = window_citations(read_feed(spark, data_dir, pace)), TableStore(spark, target_dir)
-    return _keep_counts(cited, window_counts, _WINDOW, store, "weekly_factor_counts", pace)
+    nothing_yet = no_rows(spark, cited.schema)
+    if not store.has(CITATIONS):
+        write_keyed(store, "collision_id", {CITATIONS: nothing_yet})
+    no_counts = added_window_counts(nothing_yet, nothing_yet)
+    _start_counts(store, WEEKLY_COUNTS, no_counts, "window_start")
+    run_stream(cited, WEEKLY_COUNTS, store, add, pace)
+    return read_keyed(store, WEEKLY_COUNTS)

@@ -161,6 +161,16 @@ def _edits(draw, segments):
     return rows
 
 
+def _archive(draw, segments):
+    days = [date(2021, 1, 1), date(2023, 1, 2), date(2024, 1, 1), date(2026, 1, 2)]
+    rows = []
+    for number in range(50):
+        state = draw.choice(segments[:20]) | _design(draw)
+        state = draw.choice([state] * 9 + [{}]) | {"physicalid": state["physicalid"] or 902}
+        rows.append(state | {"archive_id": number, "replaced_on": draw.choice(days)})
+    return rows
+
+
 def _inspections(draw, segments):
     whole_street = line((-74.0, 40.00205), (-73.99, 40.00193))
     rows = []
@@ -226,4 +236,5 @@ def awkward_sources(seed=1):
             {"line_id": number, "file_name": name, "line_text": text}
             for number, (name, text) in enumerate(product(file_names, CSV_LINES))
         ],
+        "street_segment_archive": _archive(draw, segments),
     }

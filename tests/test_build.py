@@ -7,10 +7,11 @@ import pytest
 
 from kerbline.analytics.summaries import severity_cube
 from kerbline.cli import main
+from kerbline.jobs import JOBS
 from kerbline.plans.build import build_all_models
-from kerbline.plans.warehouse import MODELS, WORKING
-from kerbline.quality.catalog import describe_models
-from kerbline.quality.validation import check_raw_sources
+from kerbline.plans.warehouse import PUBLISHED
+from kerbline.quality.catalog import describe_models, model_lineage
+from kerbline.quality.validation import check_all_models, check_raw_sources, failing_model_rows
 from kerbline.sources.csv_exports import write_csv
 from kerbline.sources.raw import read_source
 from kerbline.sources.store import TableStore
@@ -19,14 +20,14 @@ from tests.support import (
     assert_as_defined,
     assert_same_rows,
     crash,
+    deliver,
     line,
+    run_sql,
     segment,
     stop_at,
     write_sources,
 )
 
-PUBLISHED = [name for name, model in MODELS.items() if model.layer != WORKING]
-
 
 @pytest.fixture(scope="module")
 def built(spark, small_city, tmp_path_factory):
@@ -57,6 +58,55 @@ def test_the_catalog_explains_and_counts_every_column(spark, built):
     assert_same_rows(catalog.select("model", "column_name", "row_count", "null_count"), expected)
     key = catalog.where("model = 'dim_intersections' AND column_name = 'intersection_id'").first()
     assert (key.built_from, key.checks) == ("dim_street_segments", "unique, not_null")
+    assert key.grain == "lat, lon"
+
+
+def test_lineage_leads_to_the_sources_and_only_the_unpivot_exceeds_its_grain(
+    spark, small_city, built
+):
+    traced = {row.model: row for row in model_lineage(spark, "", built).collect()}
+    assert traced["rpt_dangerous_corridors"].upstream == [
+        *("collisions", "dim_street_segments", "fct_crash_factors", "fct_crashes_enriched"),
+        *("int_collisions_geocoded", "int_crash_factors_unpivoted", "stg_collisions"),
+        *("stg_street_segments", "street_segments"),
+    ]
+    counts = {name: run_sql(small_city, f"FROM ${{{name}}}").num_rows for name in PUBLISHED}
+    assert {name: row.row_count for name, row in traced.items()} == counts
+    assert {name: row.surplus_rows for name, row in traced.items() if row.surplus_rows != 0} == {
+        "stg_pavement": None,
+        "int_crash_factors_unpivoted": (
+            counts["int_crash_factors_unpivoted"] - counts["fct_crash_factors"]
+        ),
+    }
+
+
+def test_failing_model_rows_are_as_many_as_the_failures(spark, built):
+    check = ["layer", "model", "column_name", "check_name"]
+    failed = check_all_models(spark, "", built).where("NOT passed").select(*check, "failures")
+    assert_same_rows(failing_model_rows(spark, "", built).groupBy(*check).count(), failed)
+
+
+def test_single_models_and_failing_rows_follow_a_changed_source(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        street_segments=[segment(1, line((0, 1), (1, 1)), name=None)],
+        collisions=[crash(1, 0.5, 1.0, injured=1, crash_time="")],
+    )
+    untimed = [
+        ("staging", "stg_collisions", "crash_time", "not_null", 1, None, None),
+        ("marts", "fct_crashes_enriched", "crash_time", "not_null", 1, 1, None),
+    ]
+    unnamed = [
+        ("marts", "dim_street_segments", "full_street_name", "not_null", None, 1, None),
+        ("reports", "rpt_dangerous_corridors", "full_street_name", "not_null", None, 1, "Speeding"),
+    ]
+    assert_same_rows(failing_model_rows(spark, folder, folder), untimed + unnamed)
+
+    deliver(folder, "collisions", [crash(2, 0.6, 1.0, injured=3)])
+    deliver(folder, "street_segments", [segment(1, line((0, 1), (1, 1)), fid=0)])
+    for name in PUBLISHED:
+        assert_as_defined(JOBS[name](spark, folder, folder), folder, name)
+    assert_same_rows(failing_model_rows(spark, folder, folder), untimed)
 
 
 def test_a_job_is_run_by_name(spark, small_city, built, tmp_path, capsys):
@@ -103,7 +153,7 @@ def test_a_stopped_build_resumes_and_a_new_one_replaces(spark, small_city, tmp_p
     build("tuesday")
     assert staged_files().isdisjoint(finished_before_the_stop)
     written = {path.name for path in tmp_path.iterdir()}
-    assert written == {"_tables", "stg_collisions", "fct_crash_factors"}
+    assert written == {"_staging", "_replaced", "stg_collisions", "fct_crash_factors"}
 
 
 def test_failing_source_rows_are_kept_with_their_check(spark, awkward_town, tmp_path):

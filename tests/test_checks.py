@@ -46,7 +46,7 @@ def test_failures_count_values_or_rows_by_kind_and_only_not_null_fails_on_nulls(
 
 
 def test_a_row_is_listed_once_for_each_check_it_fails(read):
-    failing = checks.failing_rows(RULES, read, "child", checks.offending_values(RULES, read))
+    failing = checks.failing_rows(RULES, read, checks.offending_values(RULES, read))["child"]
     failed = {
         ("id", "unique"): [0, 1, 2],
         ("id", "not_null"): [4, 5],

@@ -1,16 +1,20 @@
 """Reading CSV exports and shapefiles. The damaged files are made up for the tests."""
 
+import csv
+import random
 import struct
 from itertools import accumulate
 
 import pytest
+from pyspark.sql.types import StructType
 
-from kerbline.plans import loads
-from kerbline.sources.csv_exports import write_csv
+from kerbline.plans import build, loads
+from kerbline.sources.csv_exports import read_csv, write_csv
 from kerbline.sources.raw import read_source
 from kerbline.sources.store import TableStore
-from tests.support import assert_same_rows, rows_of, write_sources
+from tests.support import assert_as_defined, assert_same_rows, crash, rows_of, write_sources
 
+NOTES = StructType().add("id", "long").add("note", "string").add("more", "string")
 FIELDS = {"full_stree": 20, "extra": 3, "physicalid": 12, "rw_type": 4}
 SHAPES = [[[(-74.0, 40.0), (-73.5, 40.25)]], [], [[(1, 1), (2, 2)]], [[(0, 0), (1e-5, 1)]] * 2]
 RECORDS = [
@@ -120,10 +124,56 @@ def test_missing_sources_and_columns_are_named(spark, tmp_path):
 def test_a_source_survives_the_round_trip_through_csv(spark, awkward_town, tmp_path, source):
     original = read_source(spark, awkward_town, source)
     write_csv(original, str(tmp_path / f"{source}.csv"))
-    read_back = read_source(spark, tmp_path, source, multiline_csv=True)
+    read_back = read_source(spark, tmp_path, source)
     assert_same_rows(read_back, original.replace("", None))
 
 
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_records_stay_whole_across_line_breaks_and_splits(spark, tmp_path, small_splits):
+    draw = random.Random(1)
+
+    def export(name, characters, *more):
+        notes = ["".join(draw.choices(characters, k=draw.randint(1, 9))) for _ in range(300)]
+        rows = [*zip(range(150), notes, notes[150:], strict=False), *more]
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([("ID", "NOTE", "MORE"), *rows])
+        return rows
+
+    clean = export("clean.csv", 'é ,"\\#')
+    assert read_csv(spark, str(tmp_path), NOTES).rdd.getNumPartitions() > 2
+    broken = export("with [breaks].csv", 'é ,"\\#\n\r', (-1, "x\n" * 1500, "end"))
+    assert_same_rows(read_csv(spark, str(tmp_path), NOTES), clean + broken)
+
+
+@pytest.mark.parametrize("record", ['1,"open,x', "1,short", "1,too,many,fields", '1,"a"b,c'])
+def test_a_malformed_record_is_refused(spark, tmp_path, record):
+    (tmp_path / "notes.csv").write_text(f"ID,NOTE,MORE\n{record}\n2,a,b\n")
+    with pytest.raises(Exception, match="notes.csv holds a malformed record"):
+        read_csv(spark, str(tmp_path), NOTES).count()
+
+
+def test_line_breaks_need_no_option_in_loading_and_staging(spark, tmp_path):
+    folder = write_sources(
+        tmp_path / "tables",
+        collisions=[crash(1, 0.5, 1.0, 2, 1, on_street_name="MAIN,\nST")],
+        pavement_ratings=[{"nonratingreason": "wet,\nicy", "road_type": "local"}] * 2,
+    )
+    exports = {name: str(tmp_path / f"{name}.csv") for name in ("collisions", "pavement_ratings")}
+    for name, path in exports.items():
+        write_csv(read_source(spark, folder, name), path)
+    assert_as_defined(build.stg_collisions(spark, str(tmp_path)), folder, "stg_collisions")
+    assert_as_defined(build.stg_pavement(spark, str(tmp_path)), folder, "stg_pavement")
+    loads.load_csv_exports(spark, *exports.values(), tmp_path / "loaded")
+    for name in exports:
+        assert_same_rows(*(read_source(spark, at, name) for at in (tmp_path / "loaded", folder)))
+
+
 def test_bad_lines_are_quarantined_and_a_second_load_adds_nothing(spark, awkward_town, tmp_path):
     first = rows_of(loads.load_collision_csv(spark, awkward_town, tmp_path))
     assert_same_rows(loads.load_collision_csv(spark, awkward_town, tmp_path), first)

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from kerbline import files
-from kerbline.operators.lineage import materialize
+from kerbline.operators.lineage import materialize, materialize_by, supersede
 from kerbline.sources.store import Replacement, TableStore
 from tests.support import Stopped, assert_same_rows, stop_at
 
@@ -26,7 +26,7 @@ def change_both(store):
         altered = store.read(table).where("part = 'a'").selectExpr("n + 10 AS n", "part")
         return Replacement(table, ["a", "b"], altered)
 
-    store.replace_partitions(change("left"), change("right"))
+    store.replace(change("left"), change("right"))
 
 
 def test_only_the_named_partitions_are_rewritten(store, tmp_path):
@@ -36,7 +36,7 @@ def test_only_the_named_partitions_are_rewritten(store, tmp_path):
     assert sorted((tmp_path / "left" / "part=c").iterdir()) == untouched
 
 
-@pytest.mark.parametrize(("step", "expected"), [("_stage", BEFORE), ("_publish", AFTER)])
+@pytest.mark.parametrize(("step", "expected"), [("stage", BEFORE), ("_publish", AFTER)])
 def test_a_stop_loses_all_of_a_change_or_none(store, step, expected):
     with stop_at(TableStore, step, call=2), pytest.raises(Stopped):
         change_both(store)
@@ -45,13 +45,37 @@ def test_a_stop_loses_all_of_a_change_or_none(store, step, expected):
     assert_same_rows(store.read("right"), expected)
 
 
-def test_a_table_whose_write_failed_does_not_count_as_present(store):
+def test_a_failed_write_leaves_the_earlier_table_and_no_new_one(store):
     failing = store.spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS n")
-    with pytest.raises(Exception, match="lost"):
-        store.write("left", failing)
-    assert store.has("right") and not store.has("left")
+    for table in ("left", "new"):
+        with pytest.raises(Exception, match="lost"):
+            store.write(table, failing)
+    assert_same_rows(store.read("left"), BEFORE)
+    assert not store.has("new")
     with pytest.raises(FileNotFoundError):
-        store.read("left")
+        store.read("new")
+
+
+def test_a_stop_between_the_two_moves_of_a_write_loses_no_table(store):
+    with stop_at(files, "move", call=2), pytest.raises(Stopped):
+        store.write("left", store.read("left").where("n = 3"))
+    assert_same_rows(TableStore(store.spark, store.folder).read("left"), [(3, "c")])
+
+
+def test_staged_files_are_published_as_they_are(store, tmp_path):
+    with stop_at(TableStore, "finish_pending", call=1), pytest.raises(Stopped):
+        change_both(store)
+    staged = [path.relative_to(tmp_path / "_staging") for path in tmp_path.glob("_*/**/*.parquet")]
+    store.finish_pending()
+    assert staged and all((tmp_path / path).exists() for path in staged)
+    assert not list(tmp_path.glob("_*/**/*.parquet"))
+
+
+def test_what_an_earlier_run_wrote_is_kept_when_it_is_replaced(store, tmp_path):
+    earlier = {path.name for path in tmp_path.glob("**/*.parquet")}
+    change_both(TableStore(store.spark, tmp_path))
+    assert_same_rows(store.read("left"), AFTER)
+    assert earlier < {path.name for path in tmp_path.glob("**/*.parquet")}
 
 
 def test_a_folder_that_is_not_one_of_its_tables_is_left_alone(store, tmp_path):
@@ -61,13 +85,34 @@ def test_a_folder_that_is_not_one_of_its_tables_is_left_alone(store, tmp_path):
     assert not any((tmp_path / "photos").iterdir())
 
 
-def test_intermediate_results_lie_in_the_shared_folder_for_as_long_as_needed(spark):
-    def file_of(rows):
-        return Path(rows.inputFiles()[0].removeprefix("file://"))
+def file_of(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file://"))
 
+
+def test_intermediate_results_lie_in_the_shared_folder_for_as_long_as_needed(spark):
     lasting = file_of(materialize(spark.range(3)))
     with files.short_lived_scratch(spark):
         passing = file_of(materialize(spark.range(3)))
         assert passing.exists()
     assert lasting.is_relative_to(spark.conf.get(files.CHECKPOINT_SETTING))
     assert lasting.exists() and not passing.exists()
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    first = materialize(spark.range(3))
+    first_file = file_of(first)
+    assert_same_rows(supersede(first, first.where("id > 1")), [(2,)])
+    assert not first_file.exists()
+
+
+def test_without_a_checkpoint_folder_the_warehouse_folder_serves(spark, monkeypatch):
+    monkeypatch.setattr(files, "CHECKPOINT_SETTING", "spark.kerbline.neverSet")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert files.scratch_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_bucketed_rows_are_joined_without_being_shuffled(spark, as_on_a_cluster, capsys):
+    joined = materialize_by(spark.range(9), "id").join(spark.range(7, 20), "id")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(joined, [(7,), (8,)])

@@ -1,14 +1,17 @@
 """Incremental and streaming jobs end in the same tables however their input reaches them."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from kerbline.incremental import corridors, crashes, keyed, streets
+from kerbline.incremental import all_models, corridors, crashes, keyed, streets
 from kerbline.plans.loads import LOADED_CRASHES
+from kerbline.plans.warehouse import PUBLISHED
 from kerbline.sources.raw import read_source
 from kerbline.sources.store import TableStore
 from kerbline.streaming import alerts, live_tables, monitors
@@ -23,6 +26,7 @@ from tests.support import (
     deliver,
     edit,
     line,
+    rows_of,
     run_sql,
     segment,
     stop_at,
@@ -90,7 +94,8 @@ def test_a_table_cannot_be_updated_under_another_block_size(spark, awkward_town,
 
 
 def test_the_refreshed_report_and_facts_equal_a_full_rebuild(spark, tmp_path):
-    run_in_two_deliveries(spark, corridors.refresh_dangerous_corridors, tmp_path)
+    refreshed = run_in_two_deliveries(spark, corridors.refresh_dangerous_corridors, tmp_path)
+    assert_as_defined(refreshed, tmp_path, "refresh_dangerous_corridors")
     store, report = TableStore(spark, tmp_path / "target"), corridors.CorridorReport
     rebuilt = "WITH merged AS ${merged_collisions} FROM (WITH collisions AS (FROM merged) FROM %s)"
     for table, model in [
@@ -101,6 +106,59 @@ def test_the_refreshed_report_and_facts_equal_a_full_rebuild(spark, tmp_path):
         assert_same_rows(keyed.read_keyed(store, table), run_sql(tmp_path, rebuilt % model))
 
 
+def comparable(row):
+    """As Spark compares rows: NaN equals NaN, and zero has no sign."""
+    return repr([value + 0.0 if isinstance(value, float) else value for value in row])
+
+
+def test_the_refreshed_warehouse_equals_a_full_rebuild_and_counts_its_changes(spark, tmp_path):
+    job = all_models.refresh_all_models
+    reported = rows_of(run_in_two_deliveries(spark, job, tmp_path, "street_segment_edits"))
+    rebuilt = """
+        WITH merged AS ${merged_collisions},
+        edited AS (
+            FROM street_segments ANTI JOIN street_segment_edits USING (physicalid)
+            UNION ALL BY NAME
+            SELECT 0 AS fid, * EXCLUDE (edit_id, effective_date, is_retired)
+            FROM (
+                SELECT DISTINCT ON (physicalid) * FROM street_segment_edits
+                ORDER BY effective_date DESC, edit_id DESC
+            )
+            WHERE NOT is_retired
+        )
+        FROM (WITH collisions AS (FROM merged), street_segments AS (FROM edited) FROM ${%s})"""
+    expected = []
+    for name in PUBLISHED:
+        before, after = (rows_of(run_sql(tmp_path, sql % name)) for sql in ("FROM ${%s}", rebuilt))
+        assert_same_rows(TableStore(spark, tmp_path / "target").read(name), after)
+        old, new = Counter(map(comparable, before)), Counter(map(comparable, after))
+        expected.append((name, len(before), len(after), (new - old).total(), (old - new).total()))
+    assert_same_rows(reported, expected)
+    assert_same_rows(job(spark, str(tmp_path), str(tmp_path / "target")), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (monitors.stream_feed_checks, monitors.DAILY_CHECKS),
+        (monitors.stream_weekly_factor_counts, monitors.WEEKLY_COUNTS),
+    ],
+)
+def test_a_monitor_rewrites_only_the_periods_that_a_batch_touches(spark, tmp_path, job, table):
+    def report_of(year):
+        dated = crash(year, 0.5, 1.0, crash_date=f"1/1/{year}")
+        return update(year, dated, published_at=datetime(year, 1, 2))
+
+    folder = write_sources(tmp_path, collision_updates=[report_of(2025)] * 2)
+    job(spark, folder, folder)
+    earlier = set((tmp_path / table).glob("*/*.parquet"))
+    deliver(folder, "collision_updates", [report_of(2026)])
+    job(spark, folder, folder)
+    assert earlier and earlier < set((tmp_path / table).glob("*/*.parquet"))
+    if table == monitors.WEEKLY_COUNTS:
+        assert TableStore(spark, folder).read(monitors.CITATIONS).count() == 2
+
+
 def test_edits_may_arrive_in_any_order(spark, tmp_path):
     job = streets.merge_street_edits
     history = run_in_two_deliveries(spark, job, tmp_path, "street_segment_edits")
@@ -118,6 +176,8 @@ def test_only_touched_months_are_rewritten_and_an_emptied_month_keeps_no_rows(sp
         collision_updates=[update(1, in_month(2, 4)), deletion(2, 3)],
     )
     job = crashes.refresh_monthly_crash_folders
+    with stop_at(TableStore, "_publish", call=2), pytest.raises(Exception, match="on purpose"):
+        job(spark, folder, folder)
     assert_same_rows(
         job(spark, folder, folder),
         [
