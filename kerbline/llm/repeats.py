@@ -174,8 +174,8 @@ def _windows_of(passages: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
 
 
 def _find_earlier(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs of ``windows`` from a ``slot`` on that a document with a smaller id holds too."""
-    for rows in whole_groups(batches, "route"):
+    """Per block, runs of ``windows`` from ``slots`` on that a document with a smaller id holds."""
+    for rows in (group.sort_by("home") for group in whole_groups(batches, "route")):
         windows, docs = _windows_of(rows, length), rows["doc_id"].to_numpy()
         example, first_doc, slots = _distinct(rows["passage"], windows, docs)
         text = b"".join(rows["passage"].take(example).to_numpy(zero_copy_only=False))
@@ -189,11 +189,13 @@ def _find_earlier(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         # Adding the row leaves a gap between rows, so that no run goes on into the next.
         firsts = np.flatnonzero(np.diff(repeated + row[repeated], prepend=-2) > 1)
         row = row[repeated[firsts]]
+        first_slots = rows["slot"].to_numpy()[row] + repeated[firsts] - offsets_of(windows)[row]
+        homes, runs = np.unique(rows["home"].to_numpy()[row], return_counts=True)
         yield pa.record_batch(
             {
-                "home": rows["home"].take(row),
-                "slot": rows["slot"].to_numpy()[row] + repeated[firsts] - offsets_of(windows)[row],
-                "windows": np.diff(firsts, append=len(repeated)),
+                "home": homes,
+                "slots": as_lists(first_slots.astype(np.int32), runs),
+                "windows": as_lists(np.diff(firsts, append=len(repeated)).astype(np.int32), runs),
             }
         )
 
@@ -203,7 +205,8 @@ def _cut(row: pa.Table, news: pa.Table, plan: _Settings) -> pa.Table:
     sent, positions, slots = _candidates(block, news, plan)
     first_doc = np.repeat(sent["doc_id"].to_numpy(), _windows_of(sent, plan.length))
     reported = np.zeros(len(first_doc), bool)
-    reported[ranges(*(news[name].drop_null().to_numpy() for name in ("slot", "windows")))] = True
+    runs = (pc.list_flatten(news[name]).to_numpy() for name in ("slots", "windows"))
+    reported[ranges(*runs)] = True
     positions = positions[reported[slots] | (first_doc[slots] < block.doc_at(positions))]
 
     offsets = offsets_of(block.sizes)
@@ -268,11 +271,16 @@ def remove_repeats(
         )
         .repartition("route")
         .sortWithinPartitions("route")
-        .mapInArrow(partial(_find_earlier, length=length), "home long, slot long, windows long")
+        .mapInArrow(
+            partial(_find_earlier, length=length), "home long, slots array<int>, windows array<int>"
+        )
+    )
+    news = anchors.withColumns({"slots": F.array(), "windows": F.array()}).unionByName(
+        reports.withColumns({"keys": F.array(), "hot_keys": F.array()})
     )
     return (
         blocks.groupBy("block")
-        .cogroup(anchors.unionByName(reports, allowMissingColumns=True).groupBy("home"))
+        .cogroup(news.groupBy("home"))
         .applyInArrow(
             lambda row, news: _cut(row, news, plan),
             "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
