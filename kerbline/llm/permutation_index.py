@@ -55,6 +55,15 @@ def _searchable(vectors: DataFrame) -> DataFrame:
     return real.where("exists(embedding, x -> x <> 0)")
 
 
+def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
+    """Each next pivot is the one farthest from all earlier ones, so a dense clump gets few."""
+    squares, gaps, chosen = (sample**2).sum(axis=1), np.full(len(sample), np.inf), []
+    for _ in range(min(count, len(sample))):
+        chosen.append(newest := gaps.argmax())
+        gaps = np.minimum(gaps, squares + squares[newest] - 2 * (sample @ sample[newest]))
+    return sample[chosen]
+
+
 def _nearest_pivots(points: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
     """For each point, the numbers of its nearest pivots, nearest first."""
     width = min(points.shape[1], pivots.shape[1])
@@ -87,13 +96,13 @@ def build_index(
 ) -> PermutationIndex:
     """Index every row of ``vec_id`` and ``embedding`` under its ``prefix`` nearest pivots.
 
-    The pivots are the distinct vectors among ``pivots`` rows drawn by a hash of their ids; only
-    these are collected. Rows with a null id, a null or zero vector or a null or non-finite
+    The ``pivots`` are chosen among twice as many rows, drawn by a hash of their ids; only these
+    are collected. Rows with a null id, a null or zero vector or a null or non-finite
     component take no part. Shorter vectors are filled up with zeros; other columns are ignored.
     """
     vectors = _searchable(vectors)
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(pivots).toArrow()
-    chosen = np.unique(as_matrix(drawn["embedding"]), axis=0)
+    drawn = vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(2 * pivots).toArrow()
+    chosen = _far_apart(np.unique(as_matrix(drawn["embedding"]), axis=0), pivots)
     prefix, shards = min(prefix, len(chosen)), parts_for(vectors, shard_rows)
     entries = (
         vectors.withColumn("shard", part_of("vec_id", shards))

@@ -94,8 +94,10 @@ def test_the_approximate_job_finds_nine_in_ten(spark, large_corpus):
     assert all(found[pair] == pytest.approx(truth[pair], 1e-12) for pair in found.keys() & truth)
 
 
-def test_recall_rises_with_the_number_reranked(spark):
-    frame = vectors(spark, enumerate(np.random.default_rng(3).normal(size=(3000, 24)).tolist()))
+def test_recall_rises_with_the_number_reranked_though_a_third_of_the_rows_clump(spark):
+    points = np.random.default_rng(3).normal(size=(3000, 24))
+    points[2000:] = points[2000:] / 100 + 0.3
+    frame = vectors(spark, enumerate(points.tolist()))
     index, queries = build_index(frame, pivots=512, prefix=64), frame.where("vec_id < 30")
     assert measure_recall(index, queries, 10, 10) < 0.9 <= measure_recall(index, queries, 10, 200)
 
