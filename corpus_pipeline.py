@@ -38,9 +38,11 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the token ``ids`` and ``n_tokens`` for each row of the mixture."""
-    encoded = tokenizing.encode(docs, jobs.default_tokenizer(spark))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """``doc_id``, ``token_ids``, ``n_tokens`` and the ``text`` they decode to, for each row."""
+    tokenizer = jobs.default_tokenizer(spark)
+    encoded = tokenizing.encode(docs, tokenizer)
+    described = encoded.selectExpr("*", "ids AS token_ids", "bigint(size(ids)) AS n_tokens")
+    return tokenizing.decode(described, tokenizer)
 
 
 STAGES = [
