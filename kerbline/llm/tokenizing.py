@@ -140,7 +140,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, block_bytes: int = BLOCK_BYTES)
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate consecutive pieces; the first one of each text carries its ``row``."""
+    """Concatenate consecutive pieces; only the first of each text has a ``row`` in its list."""
 
     def finished(rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
         decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
@@ -148,13 +148,13 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     open_rows, open_texts = [], []
     for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy().astype(np.int64)
+        firsts = np.flatnonzero(batch["row"].value_lengths().to_numpy())
         runs = as_lists(batch["piece"], np.diff(firsts, prepend=0, append=len(batch)))
         continued, *begun = pc.binary_join(runs, b"").to_pylist()
         if open_texts:
             open_texts[-1] += continued
         if begun:
-            rows = pa.concat_arrays([*open_rows, batch["row"].take(firsts)])
+            rows = pa.concat_arrays([*open_rows, batch["row"].flatten()])
             yield finished(rows[:-1], [*open_texts, *begun[:-1]])
             open_rows, open_texts = [rows[-1:]], [bytearray(begun[-1])]
     if open_rows:
@@ -184,7 +184,7 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
         is_own = F.expr(f"get(col, {place}) = id_{place}")
         tokens = tokens.join(pieces.toDF(f"id_{place}", f"piece_{place}"), is_own, "left")
     joined = " || ".join(f"coalesce(piece_{place}, X'')" for place in range(_IDS_PER_ROW))
-    tokens = tokens.selectExpr("if(pos = 0, row, NULL) AS row", f"{joined} AS piece")
-    schema = tokens.selectExpr("row", "string(piece) AS text").schema
+    tokens = tokens.selectExpr("if(pos = 0, array(row), array()) AS row", f"{joined} AS piece")
+    schema = tokens.selectExpr("get(row, 0) AS row", "string(piece) AS text").schema
     texts = tokens.mapInArrow(_join_pieces, schema)
     return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -3,8 +3,6 @@
 import random
 
 import corpus_pipeline
-from kerbline.llm import jobs
-from kerbline.llm.tokenizing import decode
 from tests.llm.samples import prose, table
 from tests.support import assert_same_rows, rows_of
 
@@ -40,7 +38,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         document(304, ""),
     ]
     tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, labels))
-    rows = rows_of(decode(tokens, jobs.default_tokenizer(spark)).select("doc_id", "text"))
+    assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "text"]
+    rows = rows_of(tokens.select("doc_id", "text"))
     assert {row for row in rows if row[0] >= 300} == {(300, f"{spanish} [REDACTED]"), (303, "")}
     assert all(text == docs[n][1] and n % 10 for n, text in rows if n < 300)
     assert {n for n in range(150, 210) if n % 10} <= dict(rows).keys()
