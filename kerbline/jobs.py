@@ -1,4 +1,4 @@
-"""The jobs that can be run by name: the public functions of ``spark`` and ``data_dir``."""
+"""The jobs that can be run by name: public functions from ``spark`` and ``data_dir`` to rows."""
 
 import inspect
 from collections.abc import Callable
@@ -44,4 +44,5 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    and inspect.signature(function).return_annotation is DataFrame
 }
