@@ -1,12 +1,12 @@
-"""Cutting one sheet's ``.shp`` and ``.dbf`` bytes into records, inside a task.
+"""Cutting a sheet's ``.shp`` and ``.dbf`` bytes into parts, and decoding a part, inside tasks.
 
 The layouts are those of the ESRI Shapefile Technical Description (1998) and of dBASE III.
 """
 
 import struct
 import sys
-from collections.abc import Iterator
-from itertools import islice, zip_longest
+from collections.abc import Callable, Iterator
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,7 +17,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _FILE_CODE, _HEADER_BYTES = 9994, 100
 _NULL_SHAPE, _POLYLINE = 0, 3
 _END_OF_FIELDS, _DELETED = 0x0D, ord("*")
-_BATCH_ROWS = 10_000
 
 
 def _pieces(shape: bytes) -> list[list[tuple[float, float]]]:
@@ -35,59 +34,82 @@ def _pieces(shape: bytes) -> list[list[tuple[float, float]]]:
     return [vertices[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
 
 
-def _shapes(shp: bytes) -> Iterator[list]:
-    file_code, words = struct.unpack_from(">i20xI", shp)
-    if file_code != _FILE_CODE or not _HEADER_BYTES <= 2 * words <= len(shp):
-        raise ValueError("the geometry file is cut off or is no shapefile")
-    offset = _HEADER_BYTES
-    while offset < 2 * words:
-        start = offset + 8
-        offset = start + 2 * struct.unpack_from(">4xI", shp, offset)[0]
-        if offset > 2 * words:
-            raise ValueError("a shape runs past the end of the geometry file")
-        yield _pieces(shp[start:offset])
+def _borders(shp: bytes, offset: int, end: int) -> list[int]:
+    """Where each shape's record begins, and lastly the end; only the lengths are read."""
+    borders = [offset]
+    while borders[-1] < end:
+        borders.append(borders[-1] + 8 + 2 * struct.unpack_from(">4xI", shp, borders[-1])[0])
+    if borders[-1] > end:
+        raise ValueError("a shape runs past the end of the geometry file")
+    return borders
 
 
-def _attributes(dbf: bytes) -> Iterator[dict[str, str]]:
-    """The text of each record's fields by name; a deleted record has none."""
-    count, header_size, record_size = struct.unpack_from("<4xIHH", dbf)
+def _fields(header: bytes, record_size: int) -> dict[str, slice]:
     fields, position = {}, 1
-    for offset in range(32, min(header_size, len(dbf)) - 31, 32):
-        if dbf[offset] == _END_OF_FIELDS:
+    for offset in range(32, len(header) - 31, 32):
+        if header[offset] == _END_OF_FIELDS:
             break
-        name, width = struct.unpack_from("<11s5xB", dbf, offset)
+        name, width = struct.unpack_from("<11s5xB", header, offset)
         fields[name.split(b"\0")[0].decode().lower()] = slice(position, position + width)
         position += width
-    end = header_size + count * record_size
-    if not fields or position > record_size or end > len(dbf):
-        raise ValueError("the attribute file is cut off or is no dBASE file")
-    for start in range(header_size, end, record_size):
-        row = dbf[start : start + record_size]
-        yield {name: row[span].decode() for name, span in fields.items() if row[0] != _DELETED}
+    if not fields or position > record_size:
+        raise ValueError("the attribute file is no dBASE file")
+    return fields
 
 
-def _features(shp: bytes | None, dbf: bytes | None) -> Iterator[dict]:
+def sheet_parts(sheet: dict, most_records: int) -> Iterator[dict]:
+    """Runs of a sheet's records, still as bytes, that can be decoded apart from each other."""
+    shp, dbf = sheet["shp_bytes"], sheet["dbf_bytes"]
     if shp is None or dbf is None:
         raise ValueError(f"the {'geometry' if shp is None else 'attribute'} file is missing")
-    for number, (pieces, fields) in enumerate(zip_longest(_shapes(shp), _attributes(dbf)), start=1):
-        if pieces is None or fields is None:
-            raise ValueError("the two files differ in their number of records")
-        if fields:
-            yield {"record_number": number, "pieces": pieces, "fields": fields}
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for sheet in batch.to_pylist():
+    file_code, words = struct.unpack_from(">i20xI", shp)
+    if file_code != _FILE_CODE or not _HEADER_BYTES <= 2 * words <= len(shp):
+        raise ValueError("the geometry file is cut off or is no shapefile")
+    count, header_size, record_size = struct.unpack_from("<4xIHH", dbf)
+    if header_size + count * record_size > len(dbf):
+        raise ValueError("the attribute file is cut off")
+    borders = _borders(shp, _HEADER_BYTES, 2 * words)
+    if len(borders) != count + 1:
+        raise ValueError("the two files differ in their number of records")
+    for first, end in pairwise([*range(0, max(count, 1), most_records), count]):
+        yield {
+            "first_number": first + 1,
+            "shapes": shp[borders[first] : borders[end]],
+            "header": dbf[:header_size],
+            "records": dbf[header_size + first * record_size : header_size + end * record_size],
+        }
+
+
+def part_features(part: dict) -> Iterator[dict]:
+    """The line and the text of the fields of each record in a part that is not deleted."""
+    if part["problem"]:
+        raise ValueError(part["problem"])
+    shapes, (size,) = part["shapes"], struct.unpack_from("<10xH", part["header"])
+    fields = _fields(part["header"], size)
+    for place, (start, end) in enumerate(pairwise(_borders(shapes, 0, len(shapes)))):
+        pieces = _pieces(shapes[start + 8 : end])
+        row = part["records"][place * size : (place + 1) * size]
+        if row[0] != _DELETED:
+            texts = {name: row[span].decode() for name, span in fields.items()}
+            yield {"record_number": part["first_number"] + place, "pieces": pieces, "fields": texts}
+
+
+def expand_rows(
+    batches: Iterator[pa.RecordBatch],
+    expand: Callable[[dict], Iterator[dict]],
+    schema: pa.Schema,
+    batch_rows: int,
+) -> Iterator[pa.RecordBatch]:
+    """The rows that ``expand`` makes of each one; damage ends them with a ``problem``."""
+
+    def expanded() -> Iterator[dict]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sheet = {"file_id": row["file_id"], "file_name": row["file_name"]}
             try:
-                for feature in _features(sheet.pop("shp_bytes"), sheet.pop("dbf_bytes")):
-                    yield sheet | feature
+                yield from (sheet | new for new in expand(row))
             except (ValueError, struct.error) as problem:
                 yield sheet | {"problem": str(problem)}
 
-
-def split_sheets(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One row per live feature. A damaged sheet breaks off with a row that has a ``problem``."""
-    rows = _rows(batches)
-    while some := list(islice(rows, _BATCH_ROWS)):
+    rows = expanded()
+    while some := list(islice(rows, batch_rows)):
         yield pa.RecordBatch.from_pylist(some, schema)

@@ -1,5 +1,6 @@
-"""Street centerline shapefiles. Sheets are decoded side by side; typing and WKT are Spark's."""
+"""Street centerline shapefiles. Parts are decoded side by side; typing and WKT are Spark's."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,15 @@ from kerbline.operators.lineage import materialize
 from kerbline.operators.ordering import running_totals
 from kerbline.operators.skew import spread_join
 from kerbline.sources.schemas import CENTERLINE_ATTRIBUTES, SOURCE_SCHEMAS
-from kerbline.sources.shapefile_records import split_sheets
+from kerbline.sources.shapefile_records import expand_rows, part_features, sheet_parts
 
 ATTRIBUTES = {"physicalid": LongType(), **CENTERLINE_ATTRIBUTES}
+# A sheet is cut into parts of so many records, so that one city-wide file occupies many tasks.
+PART_RECORDS = 2_000
 
+_PARTS = "first_number int, shapes binary, header binary, records binary"
 _RECORDS = f"""
-    file_id long, file_name string, problem string, record_number int,
+    record_number int,
     fields struct<{", ".join(f"{name}: string" for name in ATTRIBUTES)}>,
     pieces array<array<struct<lon: double, lat: double>>>
 """
@@ -30,18 +34,22 @@ def _attribute(name: str, kind: DataType) -> Column:
     return value.alias(name)
 
 
+def _expanded(rows: DataFrame, expand: Callable, columns: str, batch_rows: int) -> DataFrame:
+    schema = StructType.fromDDL(f"file_id long, file_name string, problem string, {columns}")
+    options = {"expand": expand, "schema": to_arrow_schema(schema), "batch_rows": batch_rows}
+    return rows.mapInArrow(partial(expand_rows, **options), schema)
+
+
 def decode_sheets(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The features of the readable sheets, and the other sheets with their ``problem``.
 
     A sheet has ``file_id``, ``file_name``, ``shp_bytes`` and ``dbf_bytes``. It is taken whole or
     not at all, since after a cut nothing says that shapes and attributes still line up.
     """
-    schema = StructType.fromDDL(_RECORDS)
-    records = materialize(
-        sheets.select("file_id", "file_name", "shp_bytes", "dbf_bytes").mapInArrow(
-            partial(split_sheets, schema=to_arrow_schema(schema)), schema
-        )
-    )
+    sheets = sheets.select("file_id", "file_name", "shp_bytes", "dbf_bytes")
+    parts = _expanded(sheets, partial(sheet_parts, most_records=PART_RECORDS), _PARTS, 50)
+    spread = parts.repartition("file_id", "first_number")
+    records = materialize(_expanded(spread, part_features, _RECORDS, 10_000))
     unreadable = records.where("problem IS NOT NULL").select("file_id", "file_name", "problem")
     vertices = F.flatten("pieces")
     start, end = (F.try_element_at(vertices, F.lit(place)) for place in (1, -1))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from kerbline.plans import build, loads
+from kerbline.sources import shapefiles
 from kerbline.sources.csv_exports import read_csv, write_csv
 from kerbline.sources.raw import read_source
 from kerbline.sources.store import TableStore
@@ -49,7 +50,11 @@ def dbf_file(records):
     return content
 
 
-def test_sheets_are_loaded_whole_or_listed_as_unreadable(spark, tmp_path):
+@pytest.mark.parametrize("part_records", [shapefiles.PART_RECORDS, 3])
+def test_sheets_are_loaded_whole_or_listed_as_unreadable(
+    spark, tmp_path, monkeypatch, part_records
+):
+    monkeypatch.setattr(shapefiles, "PART_RECORDS", part_records)
     shp, dbf = shp_file(SHAPES), dbf_file(RECORDS)
     files = [(shp, dbf), (shp[:-9], dbf), (shp, dbf[:-9]), (None, dbf), (shp, b"")]
     files += [(shp, dbf_file(RECORDS[:2])), (b"\xff" * 200, dbf), (shp_file([]), dbf_file([]))]
