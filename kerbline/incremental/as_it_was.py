@@ -1,5 +1,7 @@
 """Crashes on the streets as they were on the day, and what became of them when a design changed."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,19 +37,27 @@ def segment_states(staged: DataFrame, archive: DataFrame, edits: DataFrame) -> D
     """Every version of every segment: the archived ones, the centerline's, and the edited ones.
 
     An archived state holds until the day it was replaced, and the centerline's from the last such
-    day on. An edit overrides both from its date. Of rows for the same day, the last entered counts.
+    day on; a segment that the centerline lacks was demolished then. An edit overrides both from its
+    date. Of rows for the same day, the last entered counts.
     """
     archived = last_per_key(archive, ["physicalid", "replaced_on"], "archive_id")
     edited = last_per_key(edits, ["physicalid", "effective_date"], "edit_id")
+    demolished = (
+        archive.selectExpr("physicalid AS segment_id", "true AS is_retired")
+        .distinct()
+        .join(staged, "segment_id", "left_anti")
+    )
+    sources = (
+        staged,
+        demolished,
+        decode_segments(archived, "replaced_on"),
+        decode_segments(edited, "edit_id", "effective_date", "is_retired"),
+    )
     segment = Window.partitionBy("segment_id")
     began = F.lag("replaced_on").over(segment.orderBy(F.asc_nulls_last("replaced_on"), "edit_id"))
     first_edit = F.min("effective_date").over(segment)
     events = (
-        staged.unionByName(decode_segments(archived, "replaced_on"), allowMissingColumns=True)
-        .unionByName(
-            decode_segments(edited, "edit_id", "effective_date", "is_retired"),
-            allowMissingColumns=True,
-        )
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), sources)
         .withColumns({"began": began, "first_edit": first_edit})
         .where("edit_id IS NOT NULL OR nvl(began < first_edit, true)")
         .withColumn("effective_date", F.coalesce("effective_date", "began"))

@@ -142,4 +142,4 @@ def fit_poisson(groups: DataFrame) -> DataFrame:
             return fitted.drop("joint")
         for category in categories:
             fitted = supersede(fitted, _fit_proportionally(fitted, category))
-    raise RuntimeError(f"The Poisson fit did not converge in {_MAX_PASSES} rounds.")
+    raise RuntimeError(f"The Poisson fit did not converge in {_MAX_PASSES} sweeps.")

@@ -35,7 +35,7 @@ def _without_line_end(text: str) -> Column:
 
 
 def _irregular_files(lines: DataFrame, fields: int) -> list[str]:
-    """The files in which some line is not a whole record; the driver lists all files anyway."""
+    """The files in which some line is not a whole record; no more than Spark has listed."""
     line = _without_line_end("line")
     # Spark's reader would also end a line at a carriage return within it.
     is_whole = line.rlike(record_pattern(fields)) & ~line.contains("\r")

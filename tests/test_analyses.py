@@ -211,6 +211,7 @@ def test_crashes_meet_the_design_of_their_day_and_changes_are_judged_by_controls
         0.5: ["12/31/2020", "1/1/2021", "12/31/2021", "1/1/2022", "1/1/2023", "1/2/2026"],
         2.5: ["6/1/2021", "6/1/2022", "12/31/2022", "1/1/2023"],
         4.5: ["12/31/2021"],
+        6.5: ["1/1/2019", "1/1/2022"],
     }
     dated = [(lon, day) for lon in days for day in days[lon]]
     tables = {
@@ -219,6 +220,7 @@ def test_crashes_meet_the_design_of_their_day_and_changes_are_judged_by_controls
             archived(1, segment(1, between(0, 1), posted_spe=10)),
             archived(2, segment(1, between(0, 1), posted_spe=30, number_tra=None)),
             archived(3, {"physicalid": 3}),
+            archived(4, segment(4, between(6, 7), posted_spe=15)),
         ],
         "street_segment_edits": [edit(1, 2, segment(1, between(0, 1), bike_lane=1))],
         "collisions": [crash(n, lon, 0.0, crash_date=day) for n, (lon, day) in enumerate(dated)],
@@ -226,7 +228,7 @@ def test_crashes_meet_the_design_of_their_day_and_changes_are_judged_by_controls
     met = run("road_design_at_crash_time", **tables).where("segment_id <> 2")
     assert_same_rows(
         met.select("collision_id", "version_number", "speed_limit"),
-        [(0, 1, 30), (1, 1, 30), (2, 1, 30), (3, 2, 25), (4, 2, 25), (5, 3, 25)],
+        [(0, 1, 30), (1, 1, 30), (2, 1, 30), (3, 2, 25), (4, 2, 25), (5, 3, 25), (11, 1, 15)],
     )
     assert_same_rows(
         run("design_change_effects", **tables),
