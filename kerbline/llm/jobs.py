@@ -44,7 +44,7 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """The model learned from the labels, with a third of them held out to judge it by."""
+    """The model learned from the labels, with a third of them held out to test it on."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(3, 1))
     return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
@@ -56,10 +56,10 @@ def domain_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.selectExpr("doc.text", "doc.lang AS domain")
 
 
-def default_tokenizer(spark: SparkSession) -> ByteBpe:
-    """The byte-level tokenizer in the local folder that ``TOKENIZER_DIR`` names."""
-    path = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).absolute()
-    return read_tokenizer(spark, f"file://{path}")
+def default_tokenizer(spark: SparkSession, folder: str | None = None) -> ByteBpe:
+    """The byte-level tokenizer in a folder; by default the local one in ``$TOKENIZER_DIR``."""
+    folder = folder or f"file://{Path(os.environ['TOKENIZER_DIR']).absolute()}"
+    return read_tokenizer(spark, files.join(folder, TOKENIZER_FILE))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,11 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
-def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    tokenizer = default_tokenizer(spark)
+    tokenizer = default_tokenizer(spark, tokenizer_dir)
     encoded = tokenizing.encode(read_table(spark, data_dir, "documents"), tokenizer).selectExpr(
         "*",
         "bigint(size(ids)) AS n_tokens",
