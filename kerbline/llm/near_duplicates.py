@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and exact verification.
 
 Documents with the same weighted shingles are one node. Nodes that agree in a band of their
-signatures share a bucket, and links within buckets are found in two rounds:
+signatures share a bucket, and links within buckets are found in two steps:
 
 1. Each node is verified against one pivot. That joins most of a group of near copies, however
    large, with one comparison per member.
@@ -25,14 +25,17 @@ from kerbline.llm.arrays import as_lists, in_blocks, whole_groups
 from kerbline.llm.corpus import texts_of, whole_text
 from kerbline.llm.probminhash import Bag, shingle_bags, signatures, similarity, similarity_bounds
 from kerbline.operators.graph import connected_components
-from kerbline.operators.lineage import materialize, release
+from kerbline.operators.lineage import materialize, materialize_by, release
+from kerbline.operators.skew import spread_join
 
 _BLOCK_BYTES = 2 * 2**20
 # What a node adds to a tile besides its shingles, which bounds the number of nodes in it.
-_NODE_LOAD = 1024
+_NODE_LOAD = 4096
 # Signatures may agree this many standard deviations less than the threshold and still be verified.
 _DEVIATIONS = 5
 _ROUNDING = 1e-9
+# The 64-bit words of the bitmap that spares texts a shuffle, which bounds its broadcast.
+_BITMAP_WORDS = 2**20
 _TILES = "tile long, node long, component long, partners array<long>"
 
 
@@ -70,6 +73,16 @@ def _row_key() -> Column:
     return F.unhex(F.md5(F.concat_ws(":", doc_id, whole_text())))
 
 
+def _with_suspicion(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``is_suspect``, true for every listed ``key`` and few others, without moving the rows."""
+    word = F.pmod(F.xxhash64("key"), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, hash(key) & 63)")
+    bitmap = listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_suspect = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    marked = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    return marked.select(*rows.columns, is_suspect.alias("is_suspect"))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, _BLOCK_BYTES):
         bags = shingle_bags(block["text"], rule.shingle_words)
@@ -78,7 +91,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.
                 "doc_id": block["doc_id"],
                 "key": block["key"],
                 "content": [xxh3_128_digest(b"".join(bag)) for bag in bags],
-                "load": [len(bag.shingles) + _NODE_LOAD for bag in bags],
+                "load": [min(len(bag.shingles) + _NODE_LOAD, rule.tile_load) for bag in bags],
                 "signature": [row.tobytes() for row in signatures(bags, rule.registers)],
             }
         )
@@ -94,13 +107,13 @@ def _bucket_members(nodes: DataFrame, rule: Similarity) -> DataFrame:
         "load",
     )
     shared = materialize(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = materialize(banded.join(shared, "bucket"))
+    members = materialize(banded.join(shared.hint("merge"), "bucket"))
     release(shared)
     return members
 
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """A tile of two for each node and the pivot that it meets in most buckets, if in several.
+def _pivot_tiles(members: DataFrame, tile_load: int) -> DataFrame:
+    """Tiles of a pivot and nodes that meet it in several buckets, and no other pivot in more.
 
     A bucket's pivot is its most central member: the one whose buckets are fullest.
     """
@@ -110,30 +123,33 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
     )
-    return (
+    followers = materialize(
         members.join(pivots, "bucket")
         .where("node <> pivot")
-        .groupBy("node", "pivot")
+        .groupBy("node", "load", "pivot")
         .count()
         .where("count > 1")
-        .groupBy(F.col("node").alias("tile"))
+        .groupBy("node", "load")
         .agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot"))
-        .selectExpr("tile", "pivot", "explode(array(tile, pivot)) AS node")
-        .selectExpr(
-            "tile", "node", "node AS component", "array_remove(array(pivot), node) AS partners"
-        )
     )
+    tiles = followers.groupBy("pivot").agg(F.ceil(F.sum("load") / tile_load).alias("tiles"))
+    leading = tiles.withColumn("part", F.expr("explode(sequence(0L, tiles - 1))"))
+    following = spread_join(followers, tiles, ["pivot"], ["node"]).selectExpr(
+        "xxhash64(pivot, pmod(xxhash64(node), tiles)) AS tile", "node", "array(pivot) AS partners"
+    )
+    both = following.union(leading.selectExpr("xxhash64(pivot, part)", "pivot", "array()"))
+    return both.withColumn("component", F.col("node"))
 
 
 def _open_tiles(members: DataFrame, tile_load: int) -> DataFrame:
     """Deal out buckets of several components so that any two of those meet in exactly one tile.
 
-    A bucket is hashed into blocks, and a tile is two blocks or one with itself. The largest
-    component has the last blocks to itself, and these never need to meet each other.
+    A bucket is hashed into blocks, and a tile is two blocks or one with itself. Where there are
+    several, the largest component has the last ones to itself, and these never meet each other.
     """
     layouts = materialize(
         members.groupBy("bucket", "component")
-        .agg(F.sum(F.least("load", F.lit(tile_load))).alias("load"))
+        .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(F.max(F.struct("load", "component")).alias("largest"), F.sum("load").alias("total"))
         .where("total > largest.load")
@@ -141,11 +157,12 @@ def _open_tiles(members: DataFrame, tile_load: int) -> DataFrame:
             "bucket",
             "largest.component AS largest",
             f"int(ceil((total - largest.load) / {tile_load})) AS mixed",
-            f"int(ceil(largest.load / {tile_load})) AS uniform",
+            f"if(total > {tile_load}, int(ceil(largest.load / {tile_load})), 0) AS uniform",
         )
     )
-    block = "if(component = largest, mixed + pmod(hash(node), uniform), pmod(hash(node), mixed))"
-    facing = "explode(sequence(0, if(component = largest, mixed, mixed + uniform) - 1))"
+    is_apart = "component = largest AND uniform > 0"
+    block = f"if({is_apart}, mixed + pmod(hash(node), uniform), pmod(hash(node), mixed))"
+    facing = f"explode(sequence(0, if({is_apart}, mixed, mixed + uniform) - 1))"
     return (
         members.join(layouts, "bucket")
         .selectExpr("*", f"{block} AS block", f"{facing} AS facing")
@@ -224,7 +241,8 @@ def _verified_components(tiles: DataFrame, texts: DataFrame, rule: Similarity) -
     """Each ``component`` that a verified pair links to another, and what it is ``merged_into``."""
     links = (
         materialize(tiles)
-        .join(texts, "node")
+        .join(texts.select("node", "key"), "node")
+        .join(texts.drop("node").hint("merge"), "key")
         .repartition("tile")
         .sortWithinPartitions("tile", "node")
         .mapInArrow(partial(_verify, rule=rule), "a long, b long")
@@ -249,16 +267,17 @@ def _classes(docs: DataFrame, rule: Similarity) -> DataFrame:
         .select("content", "first.*", F.monotonically_increasing_id().alias("node"))
     )
     members = _bucket_members(nodes, rule)
-    wanted = materialize(nodes.join(members, "node", "left_semi").select("key", "node"))
-    candidates = materialize(
-        texts.join(wanted, "key").dropDuplicates(["node"]).select("node", "text", "size")
+    wanted = materialize(nodes.join(members.hint("merge"), "node", "left_semi"))
+    suspects = _with_suspicion(texts, wanted).where("is_suspect").dropDuplicates(["key"])
+    candidates = materialize_by(
+        suspects.join(wanted.hint("merge"), "key").select("key", "node", "text", "size"), "key"
     )
 
-    first_merges = _verified_components(_pivot_tiles(members), candidates, rule)
+    first_merges = _verified_components(_pivot_tiles(members, rule.tile_load), candidates, rule)
     placed = materialize(_merged(members.withColumn("component", F.col("node")), first_merges))
     screened = (
         _open_tiles(placed, rule.tile_load)
-        .join(nodes.select("node", "signature"), "node")
+        .join(wanted.select("node", "signature").hint("merge"), "node")
         .repartition("tile")
         .sortWithinPartitions("tile", "side")
         .mapInArrow(partial(_screen, rule=rule), _TILES)
@@ -292,13 +311,14 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = DEFAULT_SIMILARITY)
 
     Of several rows with that id, one stays. A null id stays only where its class has no other.
     """
-    kept = _classes(docs, rule).where("key = first.key").select("key")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
-    return (
-        docs.select(F.struct("*").alias("doc"), _row_key().alias("key"))
+    copies = materialize(_classes(docs, rule).where("class_size > 1"))
+    rows = _with_suspicion(docs.select(F.struct("*").alias("doc"), _row_key().alias("key")), copies)
+    place = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
+    kept = (
+        rows.where("is_suspect")
         .withColumn("tie", F.xxhash64(F.col("doc").cast("string")))
-        .withColumn("copy", copy)
-        .where("copy = 1")
-        .join(kept, "key", "left_semi")
-        .select("doc.*")
+        .withColumn("place", place)
+        .where("place = 1")
+        .join(copies.where("key <> first.key").select("key").distinct(), "key", "left_anti")
     )
+    return rows.where("NOT is_suspect").select("doc.*").union(kept.select("doc.*"))
