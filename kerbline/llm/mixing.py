@@ -183,9 +183,11 @@ def plan_mixture(
 
 def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row with all its columns, as many times as the plan has ``copies`` of its id."""
+    # The plan has a row per document, so it is never one to broadcast.
+    drawn = plan.where("copies > 0").hint("merge")
     return (
         docs.select(F.struct("*").alias("doc"))
-        .join(plan.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+        .join(drawn, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
         .select("doc", F.explode(F.sequence(F.lit(1), "copies")))
         .select("doc.*")
     )
