@@ -81,7 +81,7 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at similarity 0.8 over five-word shingles."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("class_size")
 
 
 def token_round_trip(

@@ -8,6 +8,9 @@ signatures share a bucket, and links within buckets are found in two steps:
 2. Buckets that still hold several components are cut into tiles of bounded size. There the
    signatures of nodes in different components are compared, and the likely pairs are verified
    unless they have been connected meanwhile. No bucket is capped or skipped.
+
+Boilerplate crowds buckets with texts that are not similar. Before those are tiled, they lose the
+nodes that have too many shingles of their own to reach the threshold with any other.
 """
 
 import math
@@ -31,6 +34,8 @@ from kerbline.operators.skew import spread_join
 _BLOCK_BYTES = 2 * 2**20
 # What a node adds to a tile besides its shingles, which bounds the number of nodes in it.
 _NODE_LOAD = 4096
+# A bucket is crowded if the nodes outside its largest component fill more blocks than this.
+_CROWDED_BLOCKS = 8
 # Signatures may agree this many standard deviations less than the threshold and still be verified.
 _DEVIATIONS = 5
 _ROUNDING = 1e-9
@@ -141,13 +146,12 @@ def _pivot_tiles(members: DataFrame, tile_load: int) -> DataFrame:
     return both.withColumn("component", F.col("node"))
 
 
-def _open_tiles(members: DataFrame, tile_load: int) -> DataFrame:
-    """Deal out buckets of several components so that any two of those meet in exactly one tile.
+def _layouts(members: DataFrame, tile_load: int) -> DataFrame:
+    """For each bucket of several components, into how many blocks its nodes are hashed.
 
-    A bucket is hashed into blocks, and a tile is two blocks or one with itself. Where there are
-    several, the largest component has the last ones to itself, and these never meet each other.
+    If one is too few, the ``largest`` component gets ``uniform`` blocks after the ``mixed`` ones.
     """
-    layouts = materialize(
+    return materialize(
         members.groupBy("bucket", "component")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
@@ -160,6 +164,48 @@ def _open_tiles(members: DataFrame, tile_load: int) -> DataFrame:
             f"if(total > {tile_load}, int(ceil(largest.load / {tile_load})), 0) AS uniform",
         )
     )
+
+
+def _shares(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
+    for block in in_blocks(batches, _BLOCK_BYTES):
+        bags = shingle_bags(block["text"], rule.shingle_words)
+        yield pa.record_batch(
+            {
+                "shingle": np.concatenate([bag.shingles for bag in bags]).view(np.int64),
+                "node": np.repeat(block["node"].to_numpy(), [len(bag.shingles) for bag in bags]),
+                "share": np.concatenate([bag.weights / bag.weights.sum() for bag in bags]),
+            }
+        )
+
+
+def _loners(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The nodes that are similar to none of the others, going by the weight that they share.
+
+    A text's similarity to any other is at most the share of its weight on shingles that both hold.
+    """
+    return (
+        texts.mapInArrow(partial(_shares, rule=rule), "shingle long, node long, share double")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(n).alias(n) for n in ("node", "share")))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.sum("share").alias("own"))
+        .where(1 - F.col("own") < rule.threshold - _ROUNDING)
+    )
+
+
+def _open_tiles(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Deal out buckets so that any two nodes that may link components meet in exactly one tile.
+
+    A tile is two blocks or one with itself; the uniform blocks never need to meet each other.
+    """
+    layouts = _layouts(members, rule.tile_load)
+    crowded = layouts.where(f"mixed > {_CROWDED_BLOCKS}")
+    if not crowded.isEmpty():
+        crowd = materialize(members.join(crowded, "bucket", "left_semi"))
+        loners = crowd.join(_loners(texts.join(crowd, "node", "left_semi"), rule), "node")
+        members = materialize(members.join(loners, ["bucket", "node"], "left_anti"))
+        layouts = _layouts(members, rule.tile_load)
     is_apart = "component = largest AND uniform > 0"
     block = f"if({is_apart}, mixed + pmod(hash(node), uniform), pmod(hash(node), mixed))"
     facing = f"explode(sequence(0, if({is_apart}, mixed, mixed + uniform) - 1))"
@@ -276,7 +322,7 @@ def _classes(docs: DataFrame, rule: Similarity) -> DataFrame:
     first_merges = _verified_components(_pivot_tiles(members, rule.tile_load), candidates, rule)
     placed = materialize(_merged(members.withColumn("component", F.col("node")), first_merges))
     screened = (
-        _open_tiles(placed, rule.tile_load)
+        _open_tiles(placed, candidates, rule)
         .join(wanted.select("node", "signature").hint("merge"), "node")
         .repartition("tile")
         .sortWithinPartitions("tile", "side")

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kerbline.llm import near_duplicates
 from kerbline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from kerbline.llm.probminhash import shingle_bags, signatures, similarity, similarity_bounds
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -83,6 +84,23 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tile_load):
     assert_same_rows(found, classes_by_brute_force(rows))
 
 
+def test_a_passage_in_every_document_does_not_make_all_of_them_meet(spark, monkeypatch):
+    draw, open_tiles, tiled_rows = random.Random(4), near_duplicates._open_tiles, []
+
+    def counting(*arguments):
+        tiles = open_tiles(*arguments)
+        tiled_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_open_tiles", counting)
+    passage = prose(draw, 100)
+    texts = [f"{passage} {prose(draw, 30)}" for _ in range(2000)]
+    docs = documents(spark, enumerate([*texts, edited(draw, texts[7], 1)]))
+    found = near_duplicate_classes(docs, Similarity(tile_load=20_000)).where("class_size > 1")
+    assert_same_rows(found, [(7, 7, 2), (2000, 7, 2)])
+    assert sum(tiled_rows) < len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     draw = random.Random(3)
     long_text = prose(draw, 100_000)
