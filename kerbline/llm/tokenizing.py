@@ -8,6 +8,7 @@ ids are joined back to the blocks, where they are laid out by position.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import as_lists, hash_strings, in_blocks, number_words, offsets_of
+from kerbline.llm.arrays import Words, as_lists, hash_strings, in_blocks, number_words, offsets_of
 from kerbline.llm.byte_bpe import ByteBpe, encode_word, split_words
 from kerbline.llm.corpus import texts_of
 from kerbline.operators.lineage import materialize, materialize_by, shuffle_partitions
@@ -24,6 +25,8 @@ from kerbline.operators.lineage import materialize, materialize_by, shuffle_part
 # Bytes of text in a block. A word is shuffled once per block, however often it occurs there.
 BLOCK_BYTES = 32 * 2**20
 
+# A block is read in pages and written in runs of texts, so that a task holds little of it at once.
+_PAGES_PER_BLOCK, _TEXTS_AT_ONCE = 8, 500
 # The words, counted once per block that holds them, for which the table gets one shard.
 _SHARD_WORDS = 2**20
 # Ids that are joined to their pieces in one row; a row per id would cost several times as much.
@@ -41,18 +44,32 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i4").ravel()
 
 
+def _as_block(doc_ids: list[pa.Array], pages: list[Words]) -> pa.RecordBatch:
+    """One row for several pages, with their words numbered in common."""
+    words = pa.concat_arrays([page.distinct for page in pages]).dictionary_encode()
+    firsts = offsets_of([len(page.distinct) for page in pages])
+    slot_of = words.indices.to_numpy()
+    slots = [_pack(slot_of[firsts[at] :][page.numbers]) for at, page in enumerate(pages)]
+    n_words = np.concatenate([page.per_text for page in pages], dtype=np.int32)
+    return pa.record_batch(
+        {
+            "doc_ids": as_lists(pa.concat_arrays(doc_ids), [len(n_words)]),
+            "n_words": as_lists(n_words, [len(n_words)]),
+            "slots": [slots],
+            "words": as_lists(words.dictionary, [len(words.dictionary)]),
+            "n_distinct": [len(words.dictionary)],
+        }
+    )
+
+
 def _number_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, limit):
-        words = number_words(block["words"])
-        yield pa.record_batch(
-            {
-                "doc_ids": as_lists(block["doc_id"], [len(block)]),
-                "n_words": as_lists(words.per_text.astype(np.int32), [len(block)]),
-                "slots": [_pack(words.numbers)],
-                "words": as_lists(words.distinct, [len(words.distinct)]),
-                "n_distinct": [len(words.distinct)],
-            }
-        )
+    # The ids are copied, since a slice would keep the whole batch with its words in memory.
+    pages = (
+        (pa.array(page["doc_id"].to_pylist(), pa.int64()), number_words(page["words"]))
+        for page in in_blocks(batches, limit // _PAGES_PER_BLOCK)
+    )
+    for block in batched(pages, _PAGES_PER_BLOCK):
+        yield _as_block(*map(list, zip(*block, strict=True)))
 
 
 def _by_shard(words: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,17 +110,22 @@ def _encode_shard(asked: pa.Table, tokenizer: ByteBpe) -> pa.Table:
 
 
 def _lay_out(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
-    def unpacked(column: str) -> np.ndarray:
-        parts = map(_unpack, answers.sort_by("shard")[column].to_pylist())
-        return np.concatenate([np.zeros(0, np.int32), *parts])
+    def unpacked(parts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int32), *map(_unpack, parts.to_pylist())])
+
+    answers, (sent, _) = answers.sort_by("shard"), _by_shard(block["words"][0].values, shards)
+    ids_of_slot = as_lists(unpacked(answers["ids"]), unpacked(answers["lengths"]))
+    ids_of_slot = ids_of_slot.take(np.argsort(sent))
+    slots = unpacked(block["slots"][0].values)
+    borders = offsets_of(block["n_words"][0].values.to_numpy())
+
+    def ids_of_texts(own: np.ndarray) -> pa.Array:
+        per_word = ids_of_slot.take(slots[own[0] : own[-1]])
+        return pa.ListArray.from_arrays(per_word.offsets.take(own - own[0]), per_word.values)
 
-    sent, _ = _by_shard(block["words"][0].values, shards)
-    ids_of_slot = as_lists(unpacked("ids"), unpacked("lengths")).take(np.argsort(sent))
-    slots = _unpack(block["slots"][0].as_py())
-    borders = offsets_of(block["n_words"][0].values.to_numpy())[1:-1]
-    per_text = [ids_of_slot.take(own).flatten() for own in np.split(slots, borders)]
-    ids = as_lists(pa.concat_arrays(per_text), [len(own) for own in per_text])
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids})
+    firsts = range(0, len(borders) - 1, _TEXTS_AT_ONCE)
+    ids = [ids_of_texts(borders[first : first + _TEXTS_AT_ONCE + 1]) for first in firsts]
+    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(ids)})
 
 
 def encode(docs: DataFrame, tokenizer: ByteBpe, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -118,7 +140,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, block_bytes: int = BLOCK_BYTES)
     )
     numbered = split.mapInArrow(
         partial(_number_blocks, limit=block_bytes),
-        """doc_ids array<long>, n_words array<int>, slots binary,
+        """doc_ids array<long>, n_words array<int>, slots array<binary>,
            words array<string>, n_distinct long""",
     )
     blocks = materialize_by(numbered.withColumn("block", F.monotonically_increasing_id()), "block")
