@@ -12,8 +12,7 @@ from xxhash import xxh64_intdigest
 _ROW_OVERHEAD = 256
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into blocks that end with the row that takes their ``size`` to the limit."""
+def _cut_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     held, filled = [], 0
     for batch in batches:
         start = 0
@@ -23,10 +22,20 @@ def in_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
                 block = pa.concat_batches([*held, batch[start:end]])
                 held, filled, start = [], 0, end
                 yield block
-        held.append(batch[start:])
+        # A copy, since a slice would keep the whole batch in memory beside the next one.
+        held.append(pa.concat_batches([batch[start:]]))
     if filled:
-        block, held = pa.concat_batches(held), []
-        yield block
+        yield pa.concat_batches(held)
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into blocks that end with the row that takes their ``size`` to the limit.
+
+    Afterwards freed memory is handed back to the system; an idle worker would otherwise keep it.
+    """
+    yield from _cut_blocks(batches, limit)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

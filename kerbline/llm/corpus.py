@@ -7,6 +7,8 @@ columns are never read, whatever their names.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as empty."""
@@ -14,7 +16,13 @@ def whole_text() -> Column:
 
 
 def texts_of(docs: DataFrame, **extra: Column) -> DataFrame:
-    """Only ``doc_id``, ``text``, its ``size`` in bytes, and the extra columns asked for."""
+    """Only ``doc_id``, ``text``, its ``size`` in bytes, and the extra columns asked for.
+
+    These rows are meant for Python workers, which hold several batches at a time, as does the JVM.
+    Unless the session has chosen a size for batches, it is set to a small one.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         whole_text().alias("text"),
