@@ -31,6 +31,8 @@ _PAGES_PER_BLOCK, _TEXTS_AT_ONCE = 8, 500
 _SHARD_WORDS = 2**20
 # Ids that are joined to their pieces in one row; a row per id would cost several times as much.
 _IDS_PER_ROW = 8
+# Texts are first cut into stretches, so that no row of the join carries a whole text's ids.
+_IDS_PER_STRETCH = 64 * _IDS_PER_ROW
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -161,6 +163,22 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, block_bytes: int = BLOCK_BYTES)
     )
 
 
+def _stretches(encoded: DataFrame) -> DataFrame:
+    """Each text's ``ids`` in stretches, of which only the first has the other columns as ``row``.
+
+    Spark may copy a column into every row that a generator makes. Left beside the generator, a
+    column that grows with the text would therefore cost the square of its length.
+    """
+    others = F.struct("*").withField("text", F.lit("")).dropFields("ids")
+    return encoded.select(others.alias("others"), "ids").selectExpr(
+        f"""inline(transform(
+            sequence(1, greatest(array_size(ids), 1), {_IDS_PER_STRETCH}),
+            start -> struct(
+                if(start = 1, array(others), array()) AS row,
+                slice(ids, start, {_IDS_PER_STRETCH}) AS ids)))"""
+    )
+
+
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Concatenate consecutive pieces; only the first of each text has a ``row`` in its list."""
 
@@ -198,15 +216,13 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
         "piece": pa.array(tokenizer.pieces.values(), pa.binary()),
     }
     pieces = F.broadcast(materialize(encoded.sparkSession.createDataFrame(pa.table(vocabulary))))
-    others = F.struct("*").withField("text", F.lit("")).dropFields("ids")
-    firsts = F.sequence(F.lit(1), F.greatest(F.array_size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
-    runs = F.transform(firsts, lambda first: F.slice("ids", first, _IDS_PER_ROW))
-    tokens = encoded.select(others.alias("row"), "ids").select("row", F.posexplode(runs))
+    positions = f"sequence(0, greatest(array_size(ids) - 1, 0), {_IDS_PER_ROW})"
+    tokens = _stretches(encoded).selectExpr("*", f"explode({positions}) AS pos")
     for place in range(_IDS_PER_ROW):
-        is_own = F.expr(f"get(col, {place}) = id_{place}")
+        is_own = F.expr(f"get(ids, pos + {place}) = id_{place}")
         tokens = tokens.join(pieces.toDF(f"id_{place}", f"piece_{place}"), is_own, "left")
     joined = " || ".join(f"coalesce(piece_{place}, X'')" for place in range(_IDS_PER_ROW))
-    tokens = tokens.selectExpr("if(pos = 0, array(row), array()) AS row", f"{joined} AS piece")
+    tokens = tokens.selectExpr("if(pos = 0, row, array()) AS row", f"{joined} AS piece")
     schema = tokens.selectExpr("get(row, 0) AS row", "string(piece) AS text").schema
     texts = tokens.mapInArrow(_join_pieces, schema)
     return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -54,6 +54,17 @@ def test_any_ids_decode_as_in_the_library(spark, library, tokenizer):
     assert_same_rows(decoded.select("text"), [*expected, ("",), ("a",)])
 
 
+def test_texts_of_any_length_keep_a_column_that_is_as_long(spark, library, tokenizer):
+    lengths = [0, 1, 8, 9, 511, 512, 513, 1024, 1_000_000]
+    encoded = table(spark, [(length,) for length in lengths], "length int").selectExpr(
+        "length", "slice(transform(sequence(0, length), x -> 64 + x % 26), 1, length) AS ids"
+    )
+    decoded = decode(encoded.selectExpr("*", "ids AS kept_ids"), tokenizer)
+    letters = library.decode(list(range(64, 90))) * 40_000
+    expected = [(length, length, letters[:length]) for length in lengths]
+    assert_same_rows(decoded.selectExpr("length", "size(kept_ids)", "text"), expected)
+
+
 def test_the_job_digests_ids_and_texts(spark, small_city, library):
     def expected(doc):
         ids = ids_of(library, doc["text"])
