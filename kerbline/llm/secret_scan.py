@@ -4,6 +4,7 @@ A rule's regular expression runs on the documents that the trigram index names f
 without mandatory trigrams, such as one for long hexadecimal numbers, runs on every text.
 """
 
+import codecs
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from kerbline.llm.corpus import whole_text
 from kerbline.operators.lineage import materialize
 
 _SPANS = "array<struct<start: int, rule: int, end: int>>"
+# The decoder drops this from the start of its input, so one is added to spare the text's own.
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 
 
 class SecretRule(NamedTuple):
@@ -76,6 +79,12 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     return F.aggregate(levels, values.cast("array<int>"), widen)
 
 
+def _characters(wide_text: Column, start: Column, length: Column) -> Column:
+    """Part of a text in UTF-32. In UTF-8, every part would be sought from the text's beginning."""
+    part = F.substring(wide_text, 4 * start + 1, 4 * length)
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+
+
 def _spans(text: Column, rule: SecretRule, number: int, is_candidate: Column) -> Column:
     """A rule's matches; their offsets are running sums of the lengths of gaps and matches."""
     pattern = F.lit(rule.pattern)
@@ -164,15 +173,18 @@ def redact_secrets(
     """
     text, spans = F.col("doc.text"), F.col("spans")
 
-    def rewritten(covered: Column) -> Column:
+    def rewritten(once: Column) -> Column:
+        wide_text, covered = once["wide_text"], once["covered"]
+
         def lead_up(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(covered, at - 1), F.lit(0))
-            clean = F.substring(text, done + 1, span.start - done)
+            clean = _characters(wide_text, done, span.start - done)
             return F.when(span.start >= done, F.concat(clean, F.lit(marker)))
 
         rest = F.substr(text, F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, lead_up), ""), rest)
 
-    redacted = _let(_running(spans.getField("end"), F.greatest), rewritten)
+    ends = _running(spans.getField("end"), F.greatest).alias("covered")
+    redacted = _let(F.struct(F.encode(text, "UTF-32").alias("wide_text"), ends), rewritten)
     doc = F.col("doc").withField("text", F.when(F.size(spans) > 0, redacted).otherwise(text))
     return _scan(docs, rules, index).select(doc.alias("doc")).select("doc.*")

@@ -99,6 +99,12 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert redact_secrets(docs.limit(0)).isEmpty()
 
 
+def test_a_long_text_full_of_secrets_keeps_every_other_character(spark):
+    between = "\ufeff🙂 é\0\ufffe "
+    docs = documents(spark, [(1, f"{between}secret=abcdefg" * 60_000 + between)])
+    assert redact_secrets(docs).first().text == f"{between}[REDACTED]" * 60_000 + between
+
+
 @pytest.mark.parametrize(
     ("pattern", "trigrams"),
     [
