@@ -2,12 +2,17 @@
 
 import heapq
 import json
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import files
+from kerbline.llm.arrays import as_lists, offsets_of
 
 # The letters and numbers added in Unicode 14 to 16, which Java 17 takes for unassigned.
 _NEWER_LETTERS = """
@@ -30,18 +35,23 @@ _NEWER_NUMBERS = """
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _HIDDEN_BYTES = sorted(set(range(256)) - set(_VISIBLE_BYTES))
 _TO_BYTES = {0x100 + number: byte for number, byte in enumerate(_HIDDEN_BYTES)}
+# Words of up to so many bytes are merged side by side, so many of them at a time.
+_SHORT_WORD, _WORDS_AT_ONCE = 32, 2**14
 
 
 class ByteBpe(NamedTuple):
     """The bytes of each id, the ids of single bytes and of added tokens, and the merges.
 
-    ``merges`` maps a pair of ids to its rank and the id that replaces it.
+    ``pairs`` is sorted and has the two ids of each merge in one number, the left one in the upper
+    half. ``ranks`` has the rank of each pair, and ``merged`` the new id of each rank.
     """
 
     pieces: dict[int, bytes]
-    byte_ids: list[int]
+    byte_ids: np.ndarray
     added: dict[str, int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    pairs: np.ndarray
+    ranks: np.ndarray
+    merged: np.ndarray
 
 
 def _is_plain_byte_bpe(config: dict) -> bool:
@@ -71,12 +81,15 @@ def read_tokenizer(spark: SparkSession, path: str) -> ByteBpe:
     pieces = {ids[token]: token.translate(_TO_BYTES).encode("latin-1") for token in ids}
     id_of_piece = {piece: number for number, piece in pieces.items()}
     added = {token["content"]: token["id"] for token in config.get("added_tokens", [])}
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+    by_rank = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
     return ByteBpe(
         pieces | {number: token.encode() for token, number in added.items()},
-        [id_of_piece[bytes([byte])] for byte in range(256)],
+        np.array([id_of_piece[bytes([byte])] for byte in range(256)], np.int64),
         added,
-        {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
+        np.sort(by_rank),
+        np.argsort(by_rank),
+        np.array([ids[a + b] for a, b in pairs], np.int64),
     )
 
 
@@ -108,25 +121,88 @@ def split_words(text: Column, tokenizer: ByteBpe) -> Column:
     return F.when(text.rlike(added), F.flatten(around_added)).otherwise(words(text))
 
 
-def encode_word(word: str, tokenizer: ByteBpe) -> list[int]:
-    """Apply the merges by rank, leftmost first; a heap keeps a long word at n log n steps."""
-    if word in tokenizer.added:
-        return [tokenizer.added[word]]
-    merge_of = tokenizer.merges.get
-    # A linked list that ends in None. A symbol that is merged into the one before it becomes None.
-    symbols = [*map(tokenizer.byte_ids.__getitem__, word.encode()), None]
-    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    pairs = map(merge_of, zip(symbols, symbols[1:], strict=False))
-    waiting = sorted((merge, at) for at, merge in enumerate(pairs) if merge)
+def _merge_long_word(ids: list[int], rank_of: dict[int, int], merged: list[int]) -> list[int]:
+    """A heap of the possible merges keeps a word of any length at n log n steps."""
+    # A linked list that ends in -1, which is also left where a symbol has joined the one before.
+    symbols = [*ids, -1]
+    after, before = list(range(1, len(ids) + 2)), list(range(-1, len(ids)))
+
+    def rank_at(at: int) -> int | None:
+        return rank_of.get(symbols[at] << 32 | symbols[after[at]])
+
+    waiting = sorted((rank, at) for at in range(len(ids)) if (rank := rank_at(at)) is not None)
     while waiting:
-        merge, at = heapq.heappop(waiting)
-        if merge_of((symbols[at], symbols[after[at]])) != merge:
+        rank, at = heapq.heappop(waiting)
+        if rank_at(at) != rank:
             continue
-        symbols[at], symbols[after[at]] = merge[1], None
+        symbols[at], symbols[after[at]] = merged[rank], -1
         after[at] = after[after[at]]
         before[after[at]] = at
-        if merge := merge_of((symbols[before[at]], symbols[at])):
-            heapq.heappush(waiting, (merge, before[at]))
-        if merge := merge_of((symbols[at], symbols[after[at]])):
-            heapq.heappush(waiting, (merge, at))
-    return [symbol for symbol in symbols if symbol is not None]
+        for left in (before[at], at):
+            if left >= 0 and (rank := rank_at(left)) is not None:
+                heapq.heappush(waiting, (rank, left))
+    return [symbol for symbol in symbols if symbol >= 0]
+
+
+def _encode_long(words: pa.Array, tokenizer: ByteBpe) -> Iterator[list[int]]:
+    rank_of = dict(zip(tokenizer.pairs.tolist(), tokenizer.ranks.tolist(), strict=True))
+    merged = tokenizer.merged.tolist()
+    for word in words.to_pylist():
+        if word in tokenizer.added:
+            yield [tokenizer.added[word]]
+        else:
+            ids = tokenizer.byte_ids[np.frombuffer(word.encode(), np.uint8)]
+            yield _merge_long_word(ids.tolist(), rank_of, merged)
+
+
+def _ranks(left: np.ndarray, right: np.ndarray, tokenizer: ByteBpe) -> np.ndarray:
+    """The rank of each pair of ids; one that cannot merge ranks after all that can."""
+    wanted = left << 32 | right
+    place = np.searchsorted(tokenizer.pairs, wanted).clip(max=len(tokenizer.pairs) - 1)
+    return np.where(tokenizer.pairs[place] == wanted, tokenizer.ranks[place], len(tokenizer.pairs))
+
+
+def _encode_short(words: pa.Array, tokenizer: ByteBpe) -> pa.ListArray:
+    """Words with the same number of symbols are rows of a matrix, ending in -1, and merge in step.
+
+    A row without a possible merge is finished. The others get one symbol shorter, and are joined
+    by the words that have this length from the start.
+    """
+    sizes = pc.binary_length(words).to_numpy()
+    joined = pc.binary_join(as_lists(words.cast(pa.binary()), [len(words)]), b"")[0].as_py()
+    starts, byte_ids = offsets_of(sizes), tokenizer.byte_ids[np.frombuffer(joined, np.uint8)]
+    merging, finished = [], []
+    for length in range(sizes.max(), 0, -1):
+        word = np.flatnonzero(sizes == length)
+        symbols = np.full((len(word), length + 1), -1)
+        symbols[:, :-1] = byte_ids[starts[word, None] + np.arange(length)]
+        merging.append((word, symbols, _ranks(symbols[:, :-1], symbols[:, 1:], tokenizer)))
+        word, symbols, ranks = map(np.concatenate, zip(*merging, strict=True))
+
+        done = ranks.min(axis=1) == len(tokenizer.pairs)
+        finished.append((word[done], np.full(done.sum(), length), symbols[done, :-1].ravel()))
+        word, symbols, ranks = word[~done], symbols[~done], ranks[~done]
+
+        row, at = np.arange(len(word)), ranks.argmin(axis=1)
+        symbols[row, at + 1] = tokenizer.merged[ranks[row, at]]
+        is_before = np.arange(length) < at[:, None]
+        symbols = np.where(is_before, symbols[:, :-1], symbols[:, 1:])
+        ranks = np.where(is_before[:, :-1], ranks[:, :-1], ranks[:, 1:])
+        for left in (np.maximum(at - 1, 0), at):
+            ranks[row, left] = _ranks(symbols[row, left], symbols[row, left + 1], tokenizer)
+        merging = [(word, symbols, ranks)]
+    word, lengths, ids = map(np.concatenate, zip(*finished, strict=True))
+    return as_lists(ids.astype(np.int32), lengths).take(np.argsort(word))
+
+
+def encode_words(words: pa.Array, tokenizer: ByteBpe) -> pa.ListArray:
+    """The ids of each non-empty word: its bytes after all merges, by rank and leftmost first."""
+    is_added = np.asarray(pc.is_in(words, pa.array(tokenizer.added.keys(), words.type)))
+    is_short = (pc.binary_length(words).to_numpy() <= _SHORT_WORD) & ~is_added
+    short, long = words.filter(is_short), words.filter(~is_short)
+    parts = [
+        _encode_short(short[first : first + _WORDS_AT_ONCE], tokenizer)
+        for first in range(0, len(short), _WORDS_AT_ONCE)
+    ]
+    parts.append(pa.array(_encode_long(long, tokenizer) if len(long) else [], pa.list_(pa.int32())))
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(~is_short, kind="stable")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import Words, as_lists, hash_strings, in_blocks, number_words, offsets_of
-from kerbline.llm.byte_bpe import ByteBpe, encode_word, split_words
+from kerbline.llm.byte_bpe import ByteBpe, encode_words, split_words
 from kerbline.llm.corpus import texts_of
 from kerbline.operators.lineage import materialize, materialize_by, shuffle_partitions
 
@@ -98,8 +98,7 @@ def _send_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
 def _encode_shard(asked: pa.Table, tokenizer: ByteBpe) -> pa.Table:
     """For each block, the ids of the words that it sent, and how many each word has."""
     words = number_words(asked["words"].combine_chunks())
-    encoded = (encode_word(word, tokenizer) for word in words.distinct.to_numpy(False))
-    table = pa.array(encoded, pa.list_(pa.int32()), size=len(words.distinct))
+    table = encode_words(words.distinct, tokenizer)
     answers = [table.take(own) for own in np.split(words.numbers, np.cumsum(words.per_text)[:-1])]
     return pa.table(
         {

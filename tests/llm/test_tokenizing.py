@@ -3,11 +3,12 @@ import random
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from kerbline.llm import jobs
-from kerbline.llm.byte_bpe import read_tokenizer
+from kerbline.llm.byte_bpe import encode_words, read_tokenizer
 from kerbline.llm.tokenizing import decode, encode
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored, table
 from tests.support import assert_same_rows
@@ -45,6 +46,16 @@ def test_odd_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, li
     assert_same_rows(found, [(n, ids_of(library, text), text or "") for n, text in rows])
 
 
+def test_short_and_long_words_are_merged_as_in_the_library(library, tokenizer):
+    draw = random.Random(3)
+    lengths = [*range(1, 80), *draw.choices(range(1, 14), k=70_000)]
+    words = ["".join(draw.choices("aaeetthnsé字", k=length)) for length in lengths]
+    words += ["<|endoftext|>", *(sign * length for sign in "a-0" for length in range(1, 70))]
+    expected = [each.ids for each in library.encode_batch(words, add_special_tokens=False)]
+    assert encode_words(pa.array(words), tokenizer).to_pylist() == expected
+    assert encode_words(pa.array([], pa.string()), tokenizer).to_pylist() == []
+
+
 def test_any_ids_decode_as_in_the_library(spark, library, tokenizer):
     draw = random.Random(2)
     lists = [draw.choices([*range(300), 50256, 60000], k=draw.randrange(9)) for _ in range(300)]
