@@ -4,8 +4,8 @@ Besides a weight, each term has a short vector, and every two terms of a text ad
 of their vectors. So an insult and the mention of a group can count together for more than apart.
 
 Terms are the lower-cased words and their first four to seven characters, which lets one inflected
-form teach the others. Spark counts them and picks those that go with the label; the machine is
-then fitted to the picked terms of a bounded sample.
+form teach the others. Spark counts them and picks those that go with the label, alone or beside
+another term; the machine is then fitted to the picked terms of a bounded sample.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import (
@@ -34,11 +34,15 @@ from kerbline.operators.lineage import materialize, release
 THRESHOLD = 0.7
 MAX_LABELLED_ROWS = 40_000
 MAX_TERMS = 2048
+PAIRED_TERMS = 512
+MAX_PARTNER_TERMS = 64
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _BLOCK_BYTES = 2 * 2**20
 # The likelihood-ratio statistic that a term unrelated to the label passes once in a thousand times.
 _SIGNIFICANT = 10.83
+# The one that any of a quarter of a million unrelated pairs passes as rarely.
+_SIGNIFICANT_PAIR = 34.7
 
 
 class ToxicityModel(NamedTuple):
@@ -95,8 +99,28 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that toxic texts hold most significantly more often than clean ones do."""
+def _count_pairs(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For any two of the terms, by their numbers, how many of a task's texts hold both."""
+    clean, toxic = together = np.zeros((2, len(terms), len(terms)), np.int64)
+    for block in in_blocks(batches, _BLOCK_BYTES):
+        _, held = _term_counts(block["text"], terms)
+        holds = np.zeros((len(block), len(terms)), np.float32)
+        holds[held.row, held.column] = 1
+        for label, counts in enumerate(together):
+            own = holds[block["toxic"].to_numpy() == label]
+            counts += (own.T @ own).astype(np.int64)
+    given, term = seen = np.nonzero(toxic + clean)
+    yield pa.record_batch(
+        {"given": given.copy(), "term": term.copy(), "toxic": toxic[seen], "clean": clean[seen]}
+    )
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _association(all_toxic: Column, all_clean: Column) -> Column:
+    """The likelihood-ratio statistic of a term's ``toxic`` and ``clean`` texts among so many."""
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         return sum(
@@ -104,23 +128,51 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
             for count in (toxic, clean)
         )
 
-    totals = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    all_toxic, all_clean = map(F.lit, totals)
     toxic, clean = F.col("toxic"), F.col("clean")
-    statistic = 2 * (
+    return 2 * (
         log_likelihood(toxic, clean)
         + log_likelihood(all_toxic - toxic, all_clean - clean)
         - log_likelihood(all_toxic, all_clean)
     )
-    telling = (
-        examples.mapInArrow(_count_documents, "term long, toxic long, clean long")
+
+
+def _top_terms(counts: DataFrame, merit: Column, most: int) -> np.ndarray:
+    best = counts.orderBy(merit.desc(), "term").limit(most)
+    return np.array(sorted(row.term for row in best.collect()), np.int64)
+
+
+def _partner_terms(examples: DataFrame, common: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """The further common terms that go with the label, either way, where another one is present."""
+    counted = examples.mapInArrow(
+        partial(_count_pairs, terms=common), "given long, term long, toxic long, clean long"
+    )
+    # A term's largest counts are those with itself, which are all the texts that hold it.
+    holders = (F.max(name).over(Window.partitionBy("given")) for name in ("toxic", "clean"))
+    partners = (
+        _summed(counted, "given", "term")
+        .withColumn("statistic", _association(*holders))
+        .where(F.col("statistic") >= _SIGNIFICANT_PAIR)
+        .select(F.explode(F.array("given", "term")).alias("term"), "statistic")
+        .where(~F.col("term").isin(np.flatnonzero(np.isin(common, telling)).tolist()))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic * all_clean > clean * all_toxic) & (statistic >= _SIGNIFICANT))
-        .orderBy(statistic.desc(), "term")
-        .limit(max_terms)
+        .agg(F.max("statistic").alias("statistic"))
     )
-    return np.array(sorted(row.term for row in telling.collect()), np.int64)
+    return common[_top_terms(partners, F.col("statistic"), MAX_PARTNER_TERMS)]
+
+
+def _choose_terms(examples: DataFrame, max_terms: int, paired_terms: int) -> np.ndarray:
+    """The terms that toxic texts hold significantly more often, and those that tell in pairs."""
+    totals = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
+    all_toxic, all_clean = map(F.lit, totals)
+    counted = examples.mapInArrow(_count_documents, "term long, toxic long, clean long")
+    counts = materialize(_summed(counted, "term").where("toxic > 0"))
+    statistic = _association(all_toxic, all_clean)
+    leans_toxic = F.col("toxic") * all_clean > F.col("clean") * all_toxic
+    significant = counts.where(leans_toxic & (statistic >= _SIGNIFICANT))
+    telling = _top_terms(significant, statistic, max_terms)
+    common = _top_terms(counts, F.col("toxic"), paired_terms)
+    release(counts)
+    return np.union1d(telling, _partner_terms(examples, common, telling))
 
 
 def _describe(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -145,17 +197,21 @@ def fit_toxicity(
     factors: int = 4,
     penalty: float = 0.3,
     steps: int = 300,
+    paired_terms: int = PAIRED_TERMS,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_rows`` labels, each a ``doc_id`` and ``toxic`` 0 or 1.
 
-    Only the ``max_terms`` most telling terms of those texts are collected. Labels that are null
-    or name no document are ignored, and a repeated one counts twice. Without any, every text
-    scores 0.5.
+    Only the ``max_terms`` most telling terms of those texts are collected, and at most
+    ``MAX_PARTNER_TERMS`` that tell only beside another. These are sought among the
+    ``paired_terms`` terms that most toxic texts hold.
+
+    Labels that are null or name no document are ignored, and a repeated one counts twice. Without
+    any, every text scores 0.5.
     """
     known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     sample = labelled_sample(texts_of(docs), known, max_rows)
     examples = materialize(sample.select("doc.*", "label.toxic"))
-    terms = _telling_terms(examples, max_terms)
+    terms = _choose_terms(examples, max_terms, paired_terms)
     schema = "doc_id long, toxic int, columns array<int>, values array<float>"
     described = examples.mapInArrow(partial(_describe, terms=terms), schema)
     # Limited again, because one label can name many rows that repeat an id.

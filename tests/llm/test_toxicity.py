@@ -46,6 +46,14 @@ def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark, examples, mo
     assert verdicts(fit_toxicity(*examples, factors=0)) != list(PHRASES.values())
 
 
+def test_a_pair_is_learned_though_neither_term_leans_to_any_label(spark):
+    draw, phrases = random.Random(3), [*PHRASES] * 100
+    docs = documents(spark, enumerate(f"{prose(draw, 9)} {phrase}" for phrase in phrases))
+    fitted = fit_toxicity(docs, labels_of(spark, enumerate(map(PHRASES.get, phrases))))
+    kept = drop_toxic(documents(spark, enumerate(PHRASES)), fitted)
+    assert_same_rows(kept.select("text"), [(text,) for text in PHRASES if not PHRASES[text]])
+
+
 def test_whole_texts_are_read_and_clean_rows_stay_as_they_are(spark, model):
     long_text = prose(random.Random(2), 100_000)
     clean = [*enumerate([*ODD_TEXTS, long_text]), (0, "again"), (0, "again"), (None, "no id")]
