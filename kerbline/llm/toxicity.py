@@ -39,6 +39,8 @@ MAX_PARTNER_TERMS = 64
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _BLOCK_BYTES = 2 * 2**20
+# Each task sends a count for every pair of terms, so few tasks share the bounded sample.
+_PAIR_TASKS = 12
 # The likelihood-ratio statistic that a term unrelated to the label passes once in a thousand times.
 _SIGNIFICANT = 10.83
 # The one that any of a quarter of a million unrelated pairs passes as rarely.
@@ -143,7 +145,7 @@ def _top_terms(counts: DataFrame, merit: Column, most: int) -> np.ndarray:
 
 def _partner_terms(examples: DataFrame, common: np.ndarray, telling: np.ndarray) -> np.ndarray:
     """The further common terms that go with the label, either way, where another one is present."""
-    counted = examples.mapInArrow(
+    counted = examples.coalesce(_PAIR_TASKS).mapInArrow(
         partial(_count_pairs, terms=common), "given long, term long, toxic long, clean long"
     )
     # A term's largest counts are those with itself, which are all the texts that hold it.
