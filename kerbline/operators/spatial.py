@@ -190,11 +190,12 @@ def lines_along(
 
     Both sides have a unique key and valid WKT in ``geom``.
     """
-    vertices = shapes.select(
-        shape_key,
-        geometry.vertex_count("geom").alias("_vertices"),
-        F.posexplode(F.flatten(geometry.pieces("geom"))).alias("_number", "_vertex"),
-    ).select(shape_key, "_vertices", "_number", "_vertex.*")
+    # Counted in a step of its own: beside the generator, the text would be read once per vertex.
+    vertices = (
+        shapes.select(shape_key, "geom", geometry.vertex_count("geom").alias("_vertices"))
+        .select("*", F.posexplode(F.flatten(geometry.pieces("geom"))).alias("_number", "_vertex"))
+        .select(shape_key, "_vertices", "_number", "_vertex.*")
+    )
     edges = line_edges(lines.select(line_key, "geom"))
     return (
         edges_within(vertices, edges, radius, [shape_key, "_number"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.models.intermediate import match_crashes
 from kerbline.operators.lineage import materialize
-from kerbline.operators.spatial import edges_within
+from kerbline.operators.spatial import edges_within, lines_along
 from kerbline.plans.warehouse import Warehouse
 from tests.support import line
 
@@ -64,6 +64,13 @@ def test_a_cell_with_few_points_and_many_edges_is_spread_over_the_tasks(spark, a
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_a_shape_is_not_copied_into_the_row_of_each_vertex(spark, capsys):
+    shapes = spark.createDataFrame([(1, line((0, 0), (1, 0)))], "shape long, geom string")
+    lines_along(shapes, shapes.toDF("line", "geom"), 0.001, "shape", "line").explain()
+    carried = re.findall(r"Generate posexplode.*, \[(.*?)\], false", capsys.readouterr().out)
+    assert carried and not any("geom" in columns for columns in carried)
+
+
 def test_a_small_batch_shuffles_only_the_streets_around_it(spark, capsys):
     wkt = "format_string('LINESTRING (%f 1, %f 1)', id / 1e3, (id + 1) / 1e3) AS geom"
     streets = materialize(spark.range(50_000).selectExpr("id AS segment_id", wkt))
