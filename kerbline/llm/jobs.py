@@ -121,10 +121,11 @@ def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hundredth vector, the ten nearest others that the permutation index finds."""
+    """For every hundredth vector, the ten nearest others, sought through a permutation index."""
     vectors = read_table(spark, data_dir, "embeddings")
     index = permutation_index.build_index(vectors)
-    return permutation_index.nearest_neighbours(index, vectors.where("vec_id % 100 = 0"), k=10)
+    queries = vectors.where("vec_id % 100 = 0")
+    return permutation_index.nearest_neighbours(index, queries, k=10, exact=True)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

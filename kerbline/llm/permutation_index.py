@@ -1,9 +1,11 @@
-"""Approximate nearest neighbours from a permutation index (Amato and Savino, 2008).
+"""Nearest neighbours from a permutation index (Amato and Savino, 2008).
 
 Vectors that lie close together see a set of pivots in nearly the same order. Each vector is
 represented by its nearest pivots, and posted in their inverted files with the place it gives them.
 A query reads the files of its own nearest pivots, ranks the vectors there by Spearman's footrule,
-and measures the true distance only to the best of them.
+and measures the true distance to the best of them. The footrule can misplace a neighbour, above all
+in or beside a dense clump, so an exact search goes on to every vector that its distance from its
+nearest pivot does not rule out.
 """
 
 from functools import partial
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import as_lists, offsets_of, ranges
+from kerbline.llm.arrays import as_lists, offsets_of, owners, ranges
 from kerbline.llm.vectors import (
     QUERY_BLOCK,
     SHARD_ROWS,
@@ -35,6 +37,8 @@ PREFIX = 128
 RERANK = 512
 
 _ROWS_AT_ONCE = 1024
+# Bounds are loosened by this share of their terms, lest rounding rule out a neighbour.
+_ROUNDING = 1e-9
 # A shard has a row for each of its vectors and one for each pivot's inverted file, in which a
 # member is the number of a vector in the order of the shard.
 _ENTRIES = """shard int, number int, vec_id long, embedding array<double>,
@@ -113,7 +117,13 @@ def build_index(
 
 
 def _search_shard(
-    entries: pa.Table, block: pa.Table, pivots: np.ndarray, prefix: int, k: int, rerank: int | None
+    entries: pa.Table,
+    block: pa.Table,
+    pivots: np.ndarray,
+    prefix: int,
+    k: int,
+    rerank: int | None,
+    exact: bool,
 ) -> pa.Table:
     """A pivot missing from a list counts as placed right after it, at ``prefix``.
 
@@ -126,22 +136,42 @@ def _search_shard(
     sizes = pc.list_value_length(files["members"]).to_numpy()
     starts, ids = offsets_of(sizes), rows["vec_id"].to_numpy()
     points, queries = same_width(rows, block)
+    # The triangle inequality holds for any third point, so pivots may be cut to the shard's width.
+    anchors = np.pad(pivots, ((0, 0), (0, points.shape[1])))[:, : points.shape[1]]
+    anchor_of = owners(sizes)[places == 0][np.argsort(members[places == 0])]
+    radii = np.linalg.norm(points - anchors[anchor_of], axis=1)
 
     def by_footrule(nearest: np.ndarray, others: np.ndarray) -> np.ndarray:
         read = ranges(starts[nearest], sizes[nearest])
         later = np.maximum(places[read], np.arange(prefix, dtype=np.int16).repeat(sizes[nearest]))
         footrule = prefix * (prefix + 1) - 2 * np.bincount(members[read], prefix - later, len(ids))
-        return others[np.argpartition(footrule[others] * len(ids) + others, rerank)[:rerank]]
+        last = np.partition(footrule[others], rerank - 1)[rerank - 1]
+        # Among lists as alike as those of near copies, the footrule says little about distance.
+        return others[footrule[others] <= max(last, prefix * (prefix + 1) / 4)]
+
+    def out_of_reach(query: np.ndarray, reach: float) -> np.ndarray:
+        away = np.linalg.norm(anchors - query, axis=1)[anchor_of]
+        return np.abs(away - radii) - _ROUNDING * (away + radii) > reach
+
+    def closest(query: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = np.array_split(candidates, len(candidates) // _ROWS_AT_ONCE + 1)
+        distances = np.concatenate([np.linalg.norm(points[part] - query, axis=1) for part in parts])
+        best = np.lexsort((candidates, distances))[:k]
+        return candidates[best], distances[best]
 
     found = []
     asked = block["query_id"].to_numpy(), queries, _nearest_pivots(queries, pivots, prefix)
     for query_id, query, nearest in zip(*asked, strict=True):
-        candidates = np.flatnonzero(ids != query_id)
+        is_open = ids != query_id
+        candidates = np.flatnonzero(is_open)
         if rerank is not None and rerank < len(candidates):
             candidates = by_footrule(nearest, candidates)
-        distances = np.linalg.norm(points[candidates] - query, axis=1)
-        best = np.lexsort((candidates, distances))[:k]
-        found.append((np.full(len(best), query_id), ids[candidates[best]], distances[best]))
+        best, distances = closest(query, candidates)
+        is_open[candidates] = False
+        if exact and is_open.any():
+            rest = np.flatnonzero(is_open & ~out_of_reach(query, distances.max(initial=0)))
+            best, distances = closest(query, np.concatenate([best, rest]))
+        found.append((np.full(len(best), query_id), ids[best], distances))
     columns = [np.concatenate(column) for column in zip(*found, strict=True)]
     return pa.table(columns, ["query_id", "vec_id", "score"])
 
@@ -152,11 +182,15 @@ def nearest_neighbours(
     k: int,
     rerank: int | None = RERANK,
     query_block: int = QUERY_BLOCK,
+    exact: bool = False,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the k nearest found for each query.
 
     The score is the Euclidean distance in double precision, measured to the ``rerank`` vectors of
-    each shard that the footrule puts first; None measures all of them, which is brute force.
+    each shard that the footrule puts first, to all that tie with them, and to all within a quarter
+    of the largest footrule; None measures every vector, which is brute force. With ``exact``, the
+    others are measured too unless the triangle inequality puts them beyond the kth found, so no
+    neighbour is lost. That rules out few where vectors spread evenly over many dimensions.
 
     A query never finds its own id, ties go to the smaller id, and a query with fewer than k
     candidates gets them all. Queries are usable as in ``build_index``. Repeated rows are separate
@@ -164,7 +198,9 @@ def nearest_neighbours(
     """
     queries = materialize(one_per_id(_searchable(queries)))
     rerank = None if rerank is None else max(rerank, k)
-    search = partial(_search_shard, pivots=index.pivots, prefix=index.prefix, k=k, rerank=rerank)
+    search = partial(
+        _search_shard, pivots=index.pivots, prefix=index.prefix, k=k, rerank=rerank, exact=exact
+    )
     blocks = parts_for(queries, query_block)
     found = search_shards(index.entries, range(index.shards), queries, blocks, search, "double")
     return best_per_query(found, k, F.asc("score"))
@@ -173,7 +209,7 @@ def nearest_neighbours(
 def measure_recall(
     index: PermutationIndex, queries: DataFrame, k: int, rerank: int = RERANK
 ) -> float:
-    """The share of the true k nearest neighbours that a search finds; 1 if there are none."""
+    """The share of the true k nearest that a search without ``exact`` finds; 1 if none exist."""
     found = nearest_neighbours(index, queries, k, rerank).select("query_id", "vec_id").distinct()
     marked = found.withColumn("is_found", F.lit(1))
     truth = nearest_neighbours(index, queries, k, None).join(marked, found.columns, "left")

@@ -8,6 +8,7 @@ from kerbline.llm import jobs
 from kerbline.llm.ball_tree import Leaders, build_tree, search_tree
 from kerbline.llm.exact_search import top_inner_products
 from kerbline.llm.permutation_index import build_index, measure_recall, nearest_neighbours
+from kerbline.llm.vectors import SHARD_ROWS
 from tests.llm.samples import as_defined, stored, table
 from tests.support import assert_same_rows, rows_of
 
@@ -102,6 +103,33 @@ def test_recall_rises_with_the_number_reranked_though_a_third_of_the_rows_clump(
     assert measure_recall(index, queries, 10, 10) < 0.9 <= measure_recall(index, queries, 10, 200)
 
 
+def clumped_shard(noise, spread):
+    """Unit vectors around one centre: every third a near copy of it, the others farther off."""
+    random = np.random.default_rng(4)
+    scales = np.where(np.arange(SHARD_ROWS) % 3, spread, noise)[:, None]
+    points = random.normal(size=64) / 8 + scales * random.normal(size=(SHARD_ROWS, 64))
+    return list(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+
+
+def test_queries_inside_a_tight_clump_rerank_all_of_it(spark):
+    frame = vectors(spark, clumped_shard(1e-5, 100))
+    assert measure_recall(build_index(frame), frame.where("vec_id % 300 = 0"), 10) == 1
+
+
+def test_the_job_loses_no_neighbour_inside_or_beside_a_tight_clump(spark, tmp_path):
+    rows = clumped_shard(1e-4, 0.15)
+    vectors(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = jobs.nearest_embeddings(spark, str(tmp_path))
+    assert_same_rows(found, by_brute_force(rows, 100, 10, math.dist, 1))
+
+
+def test_an_exact_search_loses_no_tie_however_poor_the_index(spark, grid):
+    frame = vectors(spark, grid)
+    index = build_index(frame, pivots=60, prefix=1, shard_rows=300)
+    found = nearest_neighbours(index, frame.where("vec_id % 20 = 0"), 9, 1, 30, exact=True)
+    assert_same_rows(found, by_brute_force(grid, 20, 9, distance, 1))
+
+
 def test_no_vectors(spark):
     nothing, query = vectors(spark, []), vectors(spark, [(1, [1.0])])
     assert top_inner_products(nothing, query, 3).isEmpty()
