@@ -20,6 +20,8 @@ HOLDOUT_START = date(2024, 1, 1)
 _SITUATION = ("roadway_type", "is_harmful", "hour", "is_weekend", "season")
 # Each factor's traits are blended with those of so many average crashes, lest rare ones stand out.
 _PRIOR_CRASHES = 10
+# Ceilings are raised by this much, lest rounding rule out a factor that ties for the best score.
+_ROUNDING = 1e-6
 
 
 def score_injury_risk(matched: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
@@ -64,11 +66,36 @@ def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_injury_risk(Warehouse(spark, data_dir).crashes)
 
 
+def _ceilings(counts: DataFrame, shares: DataFrame) -> DataFrame:
+    """The ``ceiling`` of each ``factor``: the most it can score above any situation's baseline.
+
+    That is the log of its total plus, for each trait, the log of the lift of its best value. No
+    best lift is below 1, so it also holds where a value is left out because no example has it.
+    Factors with equal counts tie everywhere, so the first by name stands for them all.
+    """
+    unlike = (
+        counts.groupBy("factor")
+        .agg(F.expr("sort_array(collect_list(struct(trait, count))) AS counts"))
+        .groupBy("counts")
+        .agg(F.min("factor").alias("factor"))
+        .selectExpr("factor", "array_max(counts.count) AS total", "inline(counts)")
+    )
+    lift = (F.col("count") / F.col("share") + _PRIOR_CRASHES) / (F.col("total") + _PRIOR_CRASHES)
+    return (
+        unlike.join(shares, "trait")
+        .groupBy("factor", "total", F.substring_index("trait", "=", 1))
+        .agg(F.max(lift).alias("lift"))
+        .groupBy("factor", "total")
+        .agg((F.log("total") + F.sum(F.log("lift")) + _ROUNDING).alias("ceiling"))
+    )
+
+
 def _likeliest_factors(examples: DataFrame, situations: DataFrame) -> DataFrame:
     """The ``predicted_factor`` of each situation, from a ``count`` per situation and ``factor``.
 
-    The counts stay in tables, since factors are free text. A situation chooses among the factors
-    that were reported in it, the commonest one of each of its traits, and the commonest of all.
+    The counts stay in tables, since factors are free text. The factors reported in a situation, the
+    commonest one of each of its traits and the commonest of all set a bar. Every factor whose
+    ceiling reaches that bar is then scored, so the result is that of scoring them all.
     """
     traits = terms(*[f"situation.{name}" for name in _SITUATION])
     # Every crash also has the empty trait, whose counts are each factor's totals.
@@ -85,18 +112,27 @@ def _likeliest_factors(examples: DataFrame, situations: DataFrame) -> DataFrame:
     candidates = commonest.select("situation", "factor").union(examples.drop("count")).distinct()
 
     share = F.col("crashes") / overall(examples, F.sum("count"))
+    # The five traits have some forty values between them.
+    shares = F.broadcast(materialize(per_trait.select("trait", share.alias("share"))))
     total = F.max("count")
     log_likelihood = F.sum(F.log("blended")) - F.count("*") * F.log(total + _PRIOR_CRASHES)
-    scored = (
-        candidates.withColumn("trait", trait)
-        .join(counts, ["trait", "factor"], "left")
-        # The five traits have some forty values between them.
-        .join(F.broadcast(per_trait.drop("factor")), "trait")
-        .withColumn("blended", F.zeroifnull("count") + _PRIOR_CRASHES * share)
-        .groupBy("situation", "factor")
-        .agg(F.round(F.log(total) + log_likelihood, 9).alias("score"))
-    )
-    likeliest = first_per_key(scored, ["situation"], "score DESC, factor")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.withColumn("trait", trait)
+            .join(counts, ["trait", "factor"], "left")
+            .join(shares, "trait")
+            .withColumn("blended", F.zeroifnull("count") + _PRIOR_CRASHES * F.col("share"))
+            .groupBy("situation", "factor")
+            .agg(
+                F.round(F.log(total) + log_likelihood, 9).alias("score"),
+                F.sum(F.log("share")).alias("baseline"),
+            )
+        )
+
+    bars = scored(candidates).groupBy("situation").agg(F.expr("max(score - baseline) AS bar"))
+    rivals = _ceilings(counts, shares).join(F.broadcast(bars), F.col("ceiling") >= F.col("bar"))
+    likeliest = first_per_key(scored(rivals), ["situation"], "score DESC, factor")
     return likeliest.selectExpr("situation", "factor AS predicted_factor")
 
 

@@ -95,6 +95,29 @@ def test_factors_are_suggested_among_a_hundred_thousand_texts(spark):
     assert_same_rows(found, [("Merging", 300), ("Glare", 100_300)])
 
 
+def test_a_factor_that_is_second_in_every_trait_wins_in_an_unseen_situation(spark):
+    def only(place):
+        return [other == place for other in range(5)]
+
+    # Each of five traits is led by its own factor, 60 to 40, but Glare and Ice go with all five.
+    rows = [(f"Leader {place}", 2020, *only(place)) for place in range(5)] * 60
+    for factor in ("Ice", "Glare"):
+        rows += [(factor, 2020, *(not has for has in only(place))) for place in range(5)] * 10
+    rows += [(None, 2025, True, True, True, True, True), (None, 2025, True, True, True, True, None)]
+    traits = ["winter", "weekend", "night", "ramp", "hurt"]
+    crashes = spark.createDataFrame(rows, ["factor_1", "year", *traits]).selectExpr(
+        "monotonically_increasing_id() AS collision_id",
+        "next_day(make_date(year, if(winter, 1, 7), 1), if(weekend, 'SAT', 'MON')) AS crash_date",
+        "if(night, '3:00', '12:00') AS crash_time",
+        "if(ramp, 'ramp', 'street') AS roadway_type",
+        "int(hurt) AS persons_injured",
+        "0 AS persons_killed",
+        "factor_1",
+    )
+    found = outcomes.suggest_factors(crashes).where("reported_factor IS NULL")
+    assert_same_rows(found.select("predicted_factor"), [("Glare",), ("Glare",)])
+
+
 def test_the_forecast_beats_repeating_last_year_without_seeing_the_outcome(warehouse):
     result = frequency.forecast_year(warehouse.crashes, warehouse.segments, 2025)
     found = result.toPandas()
