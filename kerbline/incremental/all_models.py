@@ -11,6 +11,7 @@ from kerbline.incremental.baseline import Baseline
 from kerbline.models.intermediate import MATCH_RADIUS, match_crashes
 from kerbline.models.staging import decode_segments, stage_collisions
 from kerbline.operators.dedupe import last_per_key
+from kerbline.operators.key_sets import KeySet
 from kerbline.operators.lineage import materialize
 from kerbline.operators.spatial import line_edges, points_around
 from kerbline.plans.build import built_store
@@ -39,22 +40,30 @@ class _Feed:
 
     def ledger(self) -> Replacement:
         """The change that records the fresh versions as applied."""
-        versions = _upserted(self._applied, self.keys, self.fresh.select(self._key, "version"))
-        return Replacement(self._ledger, None, versions)
+        kept = self._applied.join(self.keys, self._key, "left_anti")
+        return Replacement(self._ledger, None, kept.union(self.fresh.select(self._key, "version")))
 
 
-def _upserted(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    return stored.join(keys, keys.columns, "left_anti").select(*stored.columns).unionByName(rows)
-
-
-def _differences(before: DataFrame, after: DataFrame, keys: DataFrame | None) -> DataFrame:
+def _differences(before: DataFrame, after: DataFrame, keys: KeySet | None = None) -> DataFrame:
     """Distinct rows with their ``gain`` in copies; only rows with the given keys can differ."""
     both = before.withColumn("gain", F.lit(-1)).unionByName(after.withColumn("gain", F.lit(1)))
     if keys is not None:
-        both = both.join(keys, keys.columns, "left_semi")
+        both = keys.rows_in(both)
     return both.groupBy(*before.columns).agg(F.sum("gain").alias("gain")).where("gain <> 0")
 
 
+def _affected_crashes(crashes: DataFrame, matched: DataFrame, altered: DataFrame) -> DataFrame:
+    """Ids of the crashes whose match the ``_differences`` of the segments can change.
+
+    These are the crashes on an altered segment, and those around a line that is new or has moved.
+    A segment that keeps its line cannot take a crash from another.
+    """
+    on_altered = KeySet(altered.select("segment_id")).rows_in(matched)
+    drawn = altered.groupBy("segment_id", "geom").agg(F.sum("gain").alias("gain")).where("gain > 0")
+    nearby = points_around(crashes, line_edges(drawn), MATCH_RADIUS)
+    return on_altered.select("collision_id").union(nearby.select("collision_id"))
+
+
 def _apply(store: TableStore, updates: _Feed, edits: _Feed, baseline: Baseline) -> None:
     """Stage every model after its inputs, then switch to all of them in one step."""
     run_id, changes, new = uuid.uuid4().hex, [], {}
@@ -63,40 +72,54 @@ def _apply(store: TableStore, updates: _Feed, edits: _Feed, baseline: Baseline)
         changes.append(change)
         new[change.table] = store.stage(change, run_id)
 
-    def upsert(name: str, keys: DataFrame, rows: DataFrame) -> None:
-        stage(Replacement(name, None, _upserted(store.read(name), keys, rows)))
+    def upsert(name: str, keys: KeySet, rows: DataFrame) -> None:
+        stage(Replacement(name, None, keys.replaced_in(store.read(name), rows)))
 
     def derive(name: str) -> None:
         stage(Replacement(name, None, MODELS[name].derive(*map(new.get, MODELS[name].inputs))))
 
-    edited = edits.keys.toDF("segment_id")
+    updated, edited = KeySet(updates.keys), KeySet(edits.keys.toDF("segment_id"))
     with side_by_side(store.spark) as start:
         start(stage, updates.ledger())
         start(stage, edits.ledger())
         arriving = stage_collisions(updates.fresh.where("NOT is_deleted"))
-        start(upsert, "stg_collisions", updates.keys, arriving)
+        start(upsert, "stg_collisions", updated, arriving)
         upsert("stg_street_segments", edited, decode_segments(edits.fresh.where("NOT is_retired")))
         derive("dim_street_segments")
 
     crashes, segments = new["stg_collisions"], new["dim_street_segments"]
-    altered = line_edges(_differences(store.read("dim_street_segments"), segments, edited))
-    nearby = points_around(crashes, altered, MATCH_RADIUS, ["collision_id"])
-    suspects = materialize(_upserted(nearby, updates.keys, arriving))
-    touched = updates.keys.union(suspects.select("collision_id"))
-    upsert("matched_crashes", touched, match_crashes(suspects, segments))
+    altered = materialize(_differences(store.read("dim_street_segments"), segments, edited))
+    affected = _affected_crashes(crashes, store.read("matched_crashes"), altered)
+    touched = KeySet(updates.keys.union(affected))
+    upsert("matched_crashes", touched, match_crashes(touched.rows_in(crashes), segments))
     with side_by_side(store.spark) as start:
         for name in [n for n, model in MODELS.items() if n not in new and model.inputs[0] in new]:
             start(derive, name)
 
+    # Most crashes that are matched again keep all that the published models show of their road.
+    placed = [name for name in PUBLISHED if MODELS[name].inputs == ("matched_crashes",)]
+    shown = [column for column in segments.columns if any(column in new[n].columns for n in placed)]
+    states = (store.read("matched_crashes"), new["matched_crashes"])
+    moves = _differences(*(state.select("collision_id", *shown) for state in states), touched)
+    keys_by_input = {
+        ("collisions",): updated,
+        ("stg_collisions",): updated,
+        ("street_segments",): edited,
+        ("stg_street_segments",): edited,
+        ("matched_crashes",): KeySet(updates.keys.union(moves.select("collision_id"))),
+    }
+
     def changed_rows(name: str) -> DataFrame:
-        keys = touched if "collision_id" in new[name].columns else None
+        keys = keys_by_input.get(MODELS[name].inputs)
         row = F.sha2(F.to_json(F.struct(*new[name].columns)), 256).alias("row")
         rows = _differences(store.read(name), new[name], keys)
         return rows.select(F.lit(name).alias("model"), row, "gain")
 
-    earlier = baseline.carried_on(_no_changes(store.spark))
-    gains = reduce(DataFrame.union, [changed_rows(n) for n in PUBLISHED if n in new], earlier)
-    stage(baseline.replaced_by(gains.groupBy("model", "row").agg(F.sum("gain").alias("gain"))))
+    gains = reduce(DataFrame.union, [changed_rows(n) for n in PUBLISHED if n in new])
+    if baseline.is_open():
+        both = gains.union(store.read(_ROW_CHANGES))
+        gains = both.groupBy("model", "row").agg(F.sum("gain").alias("gain"))
+    stage(baseline.replaced_by(gains))
     store.commit(*changes)
 
 

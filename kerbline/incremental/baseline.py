@@ -17,11 +17,14 @@ class Baseline:
         self._store, self._table = store, table
         self._receipt = store.path(f"_{table}_reported")
 
+    def is_open(self) -> bool:
+        """Whether a change has been made and not yet reported."""
+        reported = files.read_text(self._store.spark, self._receipt)
+        return self._store.run_of(self._table) not in (None, reported)
+
     def carried_on(self, present: DataFrame) -> DataFrame:
         """The figures to go on from: those of a change not yet reported, else the present ones."""
-        reported = files.read_text(self._store.spark, self._receipt)
-        is_open = self._store.run_of(self._table) not in (None, reported)
-        return self._store.read(self._table) if is_open else present
+        return self._store.read(self._table) if self.is_open() else present
 
     def replaced_by(self, figures: DataFrame) -> Replacement:
         """The part of a change that stores the figures."""

@@ -127,7 +127,7 @@ class CrashMatches:
             old.unionByName(new).groupBy(*new.columns).count().where("count = 1").drop("count")
         )
         suspects = materialize(
-            points_around(self._points, line_edges(redrawn), MATCH_RADIUS, ["collision_id"])
+            points_around(self._points, line_edges(redrawn), MATCH_RADIUS)
         )
         before = self.read().selectExpr("collision_id", "segment_id AS old_segment_id")
         changes = materialize(

@@ -3,7 +3,8 @@
 Each edge of a line is listed under every cell that comes within the radius of it, and each point
 under its own cell only. All candidates of a point therefore meet in one task, and picking among
 them needs no further shuffle: the points cross the network once. Cells with many points, or with
-many pairs of a point and an edge, are salted.
+many pairs of a point and an edge, are salted. The number of tasks grows with the input, so that the
+pairs that one task sorts or groups don't.
 
 Points carry ``lon`` and ``lat``; all other columns of both sides are passed through.
 """
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from kerbline.functions import geometry
 from kerbline.functions.geometry import EDGE_COLUMNS
 from kerbline.operators.dedupe import first_per_key
-from kerbline.operators.lineage import input_bytes, materialize
-from kerbline.operators.skew import SALT, salt_both, spread_join
+from kerbline.operators.key_sets import KeySet
+from kerbline.operators.lineage import input_bytes, materialize, tasks_for
+from kerbline.operators.skew import SALT, salt_both
 
 DISTANCE = "distance_degrees"
 # Pairs are partitioned by these columns. Grouping by them as well as by the point is free.
@@ -27,6 +29,10 @@ MIN_CELL_DEGREES = 0.001
 # For points from less input than this, such as one batch of a feed, the occupied cells are
 # broadcast, so that the rest of a far larger map is dropped before the shuffle.
 FEW_POINTS_BYTES = 2**25
+# Input per task of a join: about 100,000 points in Parquet, which make a million pairs in a city.
+TASK_INPUT_BYTES = 2**21
+# Cells go to a task in squares of this many by this many.
+CELLS_PER_SIDE = 4
 # Cells are listed this much too generously, so that rounding at a border loses no pair.
 _MARGIN = 1e-9
 _CELL_OF_COLUMN_AND_ROW = f"_column * {geometry.CELL_STRIDE} + _row AS _cell"
@@ -90,13 +96,23 @@ def _edge_cells(edges: DataFrame, radius: float, size: float) -> DataFrame:
     )
 
 
-def points_around(
-    points: DataFrame, edges: DataFrame, radius: float, point_keys: Sequence[str]
-) -> DataFrame:
+def points_around(points: DataFrame, edges: DataFrame, radius: float) -> DataFrame:
     """The points in the cells that the edges reach: all within ``radius``, and some beyond."""
-    cells = _edge_cells(edges, radius, _cell_size(radius)).select("_cell").distinct()
-    located = _point_cells(points, radius)
-    return spread_join(located, materialize(cells), ["_cell"], point_keys, "semi").drop("_cell")
+    cells = KeySet(_edge_cells(edges, radius, _cell_size(radius)).select("_cell"))
+    return cells.rows_in(_point_cells(points, radius)).drop("_cell")
+
+
+def _deal_out(salted: DataFrame, tasks: int) -> DataFrame:
+    """Deal salted cells out to a fixed number of tasks.
+
+    Adaptive execution would size the tasks by what they read, blind to the pairs made from it.
+    Neighbouring cells stay together, so that the copies of an edge compress to little more than
+    one. The salt names the task, and so the parts of a hot cell go to one task after another.
+    """
+    column, row = f"_cell div {geometry.CELL_STRIDE}", f"pmod(_cell, {geometry.CELL_STRIDE})"
+    square = f"hash({column} div {CELLS_PER_SIDE}, {row} div {CELLS_PER_SIDE})"
+    task = F.expr(f"int(pmod({square}, {tasks}) + {SALT})")
+    return salted.withColumn(SALT, task).repartitionById(tasks, SALT)
 
 
 def edges_within(
@@ -112,9 +128,14 @@ def edges_within(
     has one row with nulls.
     """
     located, listed = _point_cells(points, radius), _edge_cells(edges, radius, _cell_size(radius))
-    if input_bytes(points) < min(FEW_POINTS_BYTES, input_bytes(edges) / 8):
+    point_bytes, edge_bytes = input_bytes(points), input_bytes(edges)
+    if point_bytes < min(FEW_POINTS_BYTES, edge_bytes / 8):
         listed = listed.join(F.broadcast(located.select("_cell").distinct()), "_cell", "left_semi")
+        # What is left of the map goes with the size of the batch.
+        edge_bytes = 8 * point_bytes
     located, listed = salt_both(located, listed, ["_cell"], point_keys, weigh_other=True)
+    if tasks := tasks_for(points.sparkSession, point_bytes + edge_bytes, TASK_INPUT_BYTES):
+        located, listed = _deal_out(located, tasks), _deal_out(listed, tasks)
     # Spark's size estimate ignores how often edges are repeated, so it must not broadcast them.
     listed = listed.withColumnsRenamed({"_cell": "_edge_cell", SALT: "_edge_salt"}).hint("merge")
     distance = geometry.distance_to_edge()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from kerbline.incremental import all_models, corridors, crashes, keyed, streets
+from kerbline.models.intermediate import match_crashes
 from kerbline.plans.loads import LOADED_CRASHES
 from kerbline.plans.warehouse import PUBLISHED
 from kerbline.sources.raw import read_source
@@ -137,6 +138,37 @@ def test_the_refreshed_warehouse_equals_a_full_rebuild_and_counts_its_changes(sp
     assert_same_rows(job(spark, str(tmp_path), str(tmp_path / "target")), expected)
 
 
+def test_a_new_speed_limit_rematches_no_neighbour_and_shuffles_no_stored_crash(
+    spark, tmp_path, as_on_a_cluster, monkeypatch, capsys
+):
+    street, beside = line((0, 1), (0.01, 1)), line((0, 1.0005), (0.01, 1.0005))
+    folder = write_sources(
+        tmp_path,
+        street_segments=[segment(1, street), segment(2, beside)],
+        collisions=[crash(1, 0.005, 1.0001), crash(2, 0.005, 1.0004)],
+        street_segment_edits=[edit(1, 2, segment(1, street, posted_spe=20))],
+    )
+    rematched, stage = [], TableStore.stage
+
+    def watched_match(suspects, segments):
+        rematched.extend(row.collision_id for row in suspects.collect())
+        return match_crashes(suspects, segments)
+
+    def watched_stage(store, change, run_id):
+        if change.table in ("stg_collisions", "matched_crashes"):
+            change.rows.explain()
+        return stage(store, change, run_id)
+
+    monkeypatch.setattr(all_models, "match_crashes", watched_match)
+    monkeypatch.setattr(TableStore, "stage", watched_stage)
+    all_models.refresh_all_models(spark, folder, folder)
+    assert rematched == [1]
+    plans = capsys.readouterr().out
+    assert plans and "hashpartitioning(collision_id" not in plans
+    matched = TableStore(spark, folder).read("matched_crashes")
+    assert_same_rows(matched.select("collision_id", "speed_limit"), [(1, 20), (2, 25)])
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
