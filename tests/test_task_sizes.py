@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.models.intermediate import match_crashes
 from kerbline.operators import spatial
 from kerbline.operators.lineage import input_bytes, materialize
+from kerbline.quality.match_audits import candidate_segments
 from tests.support import assert_same_rows
 
 
@@ -54,3 +55,7 @@ def test_dealing_salted_cells_out_changes_no_match(spark, cities, salt_everythin
     found = match_crashes(crashes.union(lost), segments, keep_unmatched=True)
     expected = [(-1, None), (-2, None), *((number, number // 10) for number in range(10_000))]
     assert_same_rows(found.select("collision_id", "segment_id"), expected)
+
+
+def test_the_candidates_of_a_task_do_not_grow_with_the_city(cities):
+    assert_tasks_keep_their_size(candidate_segments, cities)
