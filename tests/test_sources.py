@@ -8,8 +8,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql.types import StructType
 
+from kerbline.operators.lineage import materialize
 from kerbline.plans import build, loads
-from kerbline.sources import shapefiles
+from kerbline.sources import csv_exports, shapefiles
 from kerbline.sources.csv_exports import read_csv, write_csv
 from kerbline.sources.raw import read_source
 from kerbline.sources.store import TableStore
@@ -156,6 +157,43 @@ def test_records_stay_whole_across_line_breaks_and_splits(spark, tmp_path, small
     assert_same_rows(read_csv(spark, str(tmp_path), NOTES), clean + broken)
 
 
+@pytest.fixture
+def several_files_and_batches_per_task(spark):
+    settings = {
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_lines_are_numbered_where_they_are_read(
+    spark,
+    tmp_path,
+    small_splits,
+    several_files_and_batches_per_task,
+    as_on_a_cluster,
+    monkeypatch,
+    capsys,
+):
+    def explained(rows, *options):
+        rows.explain()
+        return materialize(rows, *options)
+
+    rows = [(number, "a\n" * (number % 5) + "b", "c") for number in range(300)]
+    for start, end in ((0, 5), (5, 12), (12, 110), (110, 300)):
+        with open(tmp_path / f"{start}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("ID", "NOTE", "MORE"), *rows[start:end]])
+    monkeypatch.setattr(csv_exports, "materialize", explained)
+    assert_same_rows(read_csv(spark, str(tmp_path), NOTES), rows)
+    _, numbering, joining = capsys.readouterr().out.split("== Physical Plan ==")
+    assert "Exchange" not in numbering and "SortMergeJoin" not in joining
+
+
 @pytest.mark.parametrize("record", ['1,"open,x', "1,short", "1,too,many,fields", '1,"a"b,c'])
 def test_a_malformed_record_is_refused(spark, tmp_path, record):
     (tmp_path / "notes.csv").write_text(f"ID,NOTE,MORE\n{record}\n2,a,b\n")
