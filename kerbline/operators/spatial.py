@@ -133,8 +133,11 @@ def edges_within(
         listed = listed.join(F.broadcast(located.select("_cell").distinct()), "_cell", "left_semi")
         # What is left of the map goes with the size of the batch.
         edge_bytes = 8 * point_bytes
-    located, listed = salt_both(located, listed, ["_cell"], point_keys, weigh_other=True)
-    if tasks := tasks_for(points.sparkSession, point_bytes + edge_bytes, TASK_INPUT_BYTES):
+    tasks = tasks_for(points.sparkSession, point_bytes + edge_bytes, TASK_INPUT_BYTES)
+    located, listed = salt_both(
+        located, listed, ["_cell"], point_keys, weigh_other=True, tasks=tasks
+    )
+    if tasks:
         located, listed = _deal_out(located, tasks), _deal_out(listed, tasks)
     # Spark's size estimate ignores how often edges are repeated, so it must not broadcast them.
     listed = listed.withColumnsRenamed({"_cell": "_edge_cell", SALT: "_edge_salt"}).hint("merge")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.models.intermediate import match_crashes
-from kerbline.operators import spatial
+from kerbline.operators import skew, spatial
 from kerbline.operators.lineage import input_bytes, materialize
 from kerbline.quality.match_audits import candidate_segments
 from tests.support import assert_same_rows
@@ -59,3 +59,15 @@ def test_dealing_salted_cells_out_changes_no_match(spark, cities, salt_everythin
 
 def test_the_candidates_of_a_task_do_not_grow_with_the_city(cities):
     assert_tasks_keep_their_size(candidate_segments, cities)
+
+
+def test_a_hot_site_is_spread_over_more_tasks_as_the_city_grows(
+    cities, salt_everything, monkeypatch
+):
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda spark: 1)
+
+    def with_hot_site(crashes, segments):
+        lon = F.expr("if(collision_id % 10 = 0, lon, 0.0005D)")
+        return candidate_segments(crashes.withColumn("lon", lon), segments)
+
+    assert_tasks_keep_their_size(with_hot_site, cities)
