@@ -5,7 +5,7 @@ issued in order, so millions of keys make few words, and these are broadcast. A
 than that allows is joined by a shuffle, with the same result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.lineage import materialize
@@ -14,13 +14,27 @@ from kerbline.operators.lineage import materialize
 MAX_BROADCAST_WORDS = 2**22
 
 
+def is_integer(rows: DataFrame, column: str) -> bool:
+    """Whether the rows have such a column and a bitmap can hold its values."""
+    return dict(rows.dtypes).get(column) in ("int", "bigint")
+
+
+def word_of(key: str) -> Column:
+    """The number of the word that holds an integer key."""
+    return F.expr(f"shiftright(bigint({key}), 6)")
+
+
+def bit_of(key: str) -> Column:
+    """A word in which only the key's bit is set."""
+    return F.expr(f"shiftleft(1L, int({key} & 63))")
+
+
 class KeySet:
     """The values of a table of one integer column, computed once. A null matches nothing."""
 
     def __init__(self, keys: DataFrame):
         (key,) = keys.columns
-        self._word = F.expr(f"shiftright(bigint({key}), 6)")
-        self._bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+        self._word, self._bit = word_of(key), bit_of(key)
         words = keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bit).alias("_bits"))
         bitmap = materialize(words)
         self._bitmap = F.broadcast(bitmap) if bitmap.count() <= MAX_BROADCAST_WORDS else bitmap

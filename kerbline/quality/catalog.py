@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.crashes import FACTOR_COLUMNS
+from kerbline.operators.key_sets import bit_of, is_integer, word_of
 from kerbline.plans.build import built_store
 from kerbline.plans.warehouse import MODELS, PUBLISHED, Warehouse
 from kerbline.quality.rules import MODEL_CHECKS
@@ -151,21 +152,30 @@ def upstream_of(name: str) -> set[str]:
     return set(parents).union(*map(upstream_of, parents))
 
 
+def grain_counts(rows: DataFrame, grain: tuple[str, ...]) -> DataFrame:
+    """Counts of ``rows`` and of distinct grain ``values`` that add up to those of the table.
+
+    A grain has about as many values as the table has rows, so grouping by it would hold and shuffle
+    them all. An integer id is therefore counted as a bit, 64 neighbouring ids to a group.
+    """
+    key = next((name for name in grain if is_integer(rows, name)), None)
+    groups = [word_of(name) if name == key else name for name in grain]
+    # A null id sets no bit and is one value.
+    values = F.coalesce(F.bit_count(F.bit_or(bit_of(key))), F.lit(1)) if key else F.lit(1)
+    return rows.groupBy(*groups).agg(F.count("*").alias("rows"), values.alias("values"))
+
+
 def trace_model(name: str, rows: DataFrame) -> DataFrame:
     """One row with a model's lineage, its ``row_count`` and the rows that exceed its grain."""
     entry = ENTRIES[name]
     names = {"parents": entry.parents, "upstream": upstream_of(name), "grain": entry.grain}
-    surplus = F.zeroifnull(F.sum(F.col("count") - 1)) if entry.grain else F.lit(None)
-    return (
-        rows.groupBy(*entry.grain)
-        .count()
-        .select(
-            F.lit(name).alias("model"),
-            F.lit(entry.description).alias("description"),
-            *(F.lit(sorted(names[each])).cast("array<string>").alias(each) for each in names),
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            surplus.cast("long").alias("surplus_rows"),
-        )
+    surplus = F.zeroifnull(F.sum("rows") - F.sum("values")) if entry.grain else F.lit(None)
+    return grain_counts(rows, entry.grain).select(
+        F.lit(name).alias("model"),
+        F.lit(entry.description).alias("description"),
+        *(F.lit(sorted(names[each])).cast("array<string>").alias(each) for each in names),
+        F.zeroifnull(F.sum("rows")).alias("row_count"),
+        surplus.cast("long").alias("surplus_rows"),
     )
 
 
