@@ -1,9 +1,13 @@
-"""Four kinds of column check, all evaluated by one aggregation.
+"""Four kinds of column check, all evaluated by the same aggregation.
 
 Each table is scanned once. It emits each of its keys once, under the key's own type and however
 many checks concern it, and its values that are null or not accepted. Counting equal values per
 table then answers every check without a join, and a value that fills a third of a table is
 combined before the shuffle.
+
+Integer keys are first compared as bitmaps, 64 neighbours to a row, so that sound ones need not be
+held and shuffled one by one. Only where that shows a fault are their tables scanned again, to count
+the keys of the faulty rows singly.
 """
 
 from collections import defaultdict
@@ -14,6 +18,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.key_sets import KeySet, bit_of, is_integer, word_of
+from kerbline.operators.lineage import materialize
 from kerbline.operators.skew import spread_join
 
 NOT_NULL = "not_null"
@@ -82,7 +88,7 @@ class _Tally:
         self.tables = list(dict.fromkeys(filter(None, named)))
         self._value = _telling_value(first)
         self._is_integer = _compares_rows(first) and all(
-            dict(read(table).dtypes).get(first.column) in ("int", "bigint") for table in self.tables
+            is_integer(read(table), first.column) for table in self.tables
         )
 
     def evidence(self, table: str) -> str:
@@ -99,36 +105,73 @@ class _Tally:
                 return f"if(rows_{self.tables.index(check.parent)} = 0, {own}, 0)"
             return f"if({own} > 1, {own}, 0)" if check.kind == UNIQUE else own
 
+        return self._by_number(failing)
+
+    def faults(self) -> str:
+        """Like ``failures``, but of a word's keys, in ``bits_<place>``, only whether any fail."""
+
+        def faulty(check: Check) -> str:
+            own = self.tables.index(check.table)
+            if check.kind == RELATIONSHIPS:
+                return f"bit_count(bits_{own} & ~bits_{self.tables.index(check.parent)})"
+            return f"rows_{own} - bit_count(bits_{own})"
+
+        return self._by_number(faulty) if self._is_integer else self.failures()
+
+    def _by_number(self, failing: Callable[[Check], str]) -> str:
         return f"map({', '.join(f'{n}, {failing(check)}' for n, check in self.checks.items())})"
 
 
-def offending_values(checks: Sequence[Check], read: TableReader) -> DataFrame:
-    """Each failing ``value`` as text, with the ``number`` of its check and its ``row_count``."""
-    read, alike = cache(read), defaultdict(dict)
-    for number, check in enumerate(checks):
-        alike[check.column if _compares_rows(check) else number][number] = check
-    tallies = dict(enumerate(_Tally(each, read) for each in alike.values()))
+def _evidence(tallies: dict[int, _Tally], read: TableReader) -> DataFrame:
+    """The telling values of all tables, each as a ``key`` in its ``word`` or as ``text``."""
 
-    def evidence(table: str) -> DataFrame:
+    def of(table: str) -> DataFrame:
         own = [f"{n}, {one.evidence(table)}" for n, one in tallies.items() if table in one.tables]
         stacked = f"stack({len(own)}, {', '.join(own)}) AS (tally, place, key, text)"
         return read(table).selectExpr(stacked).where("key IS NOT NULL OR text IS NOT NULL")
 
     tables = dict.fromkeys(table for tally in tallies.values() for table in tally.tables)
+    return reduce(DataFrame.union, map(of, tables)).withColumn("word", word_of("key"))
+
+
+def _judge(
+    evidence: DataFrame, tallies: dict[int, _Tally], unit: str, verdict: Callable[[_Tally], str]
+) -> DataFrame:
+    """The texts and the keys or words, whichever is the ``unit``, with each check they fail."""
     places = range(max(len(tally.tables) for tally in tallies.values()))
-    failures = " ".join(f"WHEN {n} THEN {tally.failures()}" for n, tally in tallies.items())
+    verdicts = " ".join(f"WHEN {n} THEN {verdict(tally)}" for n, tally in tallies.items())
     return (
-        reduce(DataFrame.union, map(evidence, tables))
-        .groupBy("tally", "key", "text")
-        .agg(*(F.expr(f"count_if(place = {place}) AS rows_{place}") for place in places))
+        evidence.withColumn("bit", bit_of("key"))
+        .groupBy("tally", unit, "text")
+        .agg(
+            *(F.expr(f"count_if(place = {place}) AS rows_{place}") for place in places),
+            *(F.expr(f"bit_or(if(place = {place}, bit, 0)) AS bits_{place}") for place in places),
+        )
         .selectExpr(
-            "coalesce(text, string(key)) AS value",
-            f"explode(CASE tally {failures} END) AS (number, row_count)",
+            "tally",
+            unit,
+            f"coalesce(text, string({unit})) AS value",
+            f"explode(CASE tally {verdicts} END) AS (number, row_count)",
         )
         .where("row_count > 0")
     )
 
 
+def offending_values(checks: Sequence[Check], read: TableReader) -> DataFrame:
+    """Each failing ``value`` as text, with the ``number`` of its check and its ``row_count``."""
+    read, alike = cache(read), defaultdict(dict)
+    for number, check in enumerate(checks):
+        alike[check.column if _compares_rows(check) else number][number] = check
+    tallies = dict(enumerate(_Tally(each, read) for each in alike.values()))
+
+    faults = materialize(_judge(_evidence(tallies, read), tallies, "word", _Tally.faults))
+    offending, words = faults.where("word IS NULL"), faults.where("word IS NOT NULL")
+    if faulty := {n: tallies[n] for (n,) in words.select("tally").distinct().collect()}:
+        suspects = KeySet(words.select("word")).rows_in(_evidence(faulty, read))
+        offending = offending.union(_judge(suspects, faulty, "key", _Tally.failures))
+    return offending.selectExpr("value", "number", "bigint(row_count) AS row_count")
+
+
 def _described(checks: Sequence[Check]) -> Column:
     """The names of the check whose position in ``checks`` is the row's ``number``."""
     names = ", ".join(

@@ -58,3 +58,21 @@ def test_a_row_is_listed_once_for_each_check_it_fails(read):
 
 def test_no_model_check_is_declared_twice():
     assert len({(c.table, c.column, c.kind) for c in MODEL_CHECKS}) == len(MODEL_CHECKS) == 61
+
+
+def test_faults_are_found_among_neighbouring_negative_and_extreme_keys(spark):
+    known = [*range(-70, 130), 2**63 - 1, -(2**63)]
+    keys = {"parent": known, "child": [*known, 63, 63, -1, -(2**63), 130, 130, -71, 2**63 - 2]}
+    read = {name: spark.createDataFrame(zip(keys[name]), "id long") for name in keys}.get
+    rules = checks.declare("child", unique=["id"], relationships={"id": "parent"})
+    repeated = [("63", 0, 3), ("-1", 0, 2), (str(-(2**63)), 0, 2), ("130", 0, 2)]
+    orphans = [("130", 1, 2), ("-71", 1, 1), (str(2**63 - 2), 1, 1)]
+    assert_same_rows(checks.offending_values(rules, read), repeated + orphans)
+
+
+def test_sound_keys_are_not_shuffled_one_by_one(spark, capsys):
+    rules = checks.declare("child", unique=["id"], relationships={"id": "parent"})
+    found = checks.offending_values(rules, lambda _: spark.range(6400))
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert found.isEmpty()
