@@ -222,3 +222,19 @@ def test_bad_lines_are_quarantined_and_a_second_load_adds_nothing(spark, awkward
     assert_same_rows(loads.load_collision_csv(spark, awkward_town, tmp_path), first)
     rejected = TableStore(spark, tmp_path).read(loads.REJECTED_LINES).drop("line_id")
     assert ("plain.csv", "12,2/30/2014,,,,,,,,,,two,0", "bad_date") in rows_of(rejected)
+
+
+def test_a_compressed_export_is_smaller_comes_in_parts_and_holds_the_same_rows(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(csv_exports, "ROWS_PER_COMPRESSED_FILE", 500)
+    notes = [(n, 'two\n"lines"' if n == 700 else "Turn Made Badly", None) for n in range(2000)]
+    rows = spark.createDataFrame(notes, NOTES).coalesce(1)
+    write_csv(rows, str(tmp_path / "plain"))
+    write_csv(rows, str(tmp_path / "packed"), compressed=True)
+    plain, packed = (
+        [part.stat().st_size for part in (tmp_path / name).glob("part-*")]
+        for name in ("plain", "packed")
+    )
+    assert len(packed) == 4 and sum(packed) < sum(plain) / 4
+    assert_same_rows(read_csv(spark, str(tmp_path / "packed"), NOTES), notes)
