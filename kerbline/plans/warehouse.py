@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.crashes import cites_factor
+from kerbline.functions.crashes import FACTOR_COLUMNS, cites_factor
 from kerbline.models import intermediate, marts, reports, staging
 from kerbline.operators.lineage import materialize
 from kerbline.sources.raw import read_source
@@ -21,7 +23,8 @@ class Model:
     """A table that ``derive`` computes from ``inputs``.
 
     ``-name`` in ``order`` is descending. A model that ignores some crashes says in ``counts_only``
-    which ones it needs, so that the others are not matched just for its sake.
+    which ones it needs, so that the others are not matched just for its sake. One that is made
+    from the matched crashes lists in ``reads`` the columns that it needs of them.
     """
 
     layer: str
@@ -29,6 +32,7 @@ class Model:
     inputs: tuple[str, ...]
     order: tuple[str, ...] = ()
     counts_only: Callable[[], Column] | None = None
+    reads: tuple[str, ...] = ()
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The rows in the order in which the model is read, if it has one."""
@@ -40,6 +44,9 @@ def _match_staged(crashes: DataFrame, segments: DataFrame) -> DataFrame:
     return intermediate.match_crashes(crashes, marts.driveable_segments(segments))
 
 
+_PLACED = ("collision_id", "lon", "lat", "segment_id")
+_CASUALTIES = ("persons_injured", "persons_killed")
+
 # Each model comes after its inputs. An input that is not a model is a raw source.
 MODELS = {
     "stg_collisions": Model("staging", staging.stage_collisions, ("collisions",)),
@@ -48,13 +55,21 @@ MODELS = {
     "dim_street_segments": Model("marts", marts.driveable_segments, ("stg_street_segments",)),
     "matched_crashes": Model(WORKING, _match_staged, ("stg_collisions", "stg_street_segments")),
     "int_collisions_geocoded": Model(
-        "intermediate", intermediate.crash_matches, ("matched_crashes",)
+        "intermediate",
+        intermediate.crash_matches,
+        ("matched_crashes",),
+        reads=(*_PLACED, "roadway_type"),
     ),
     "int_crash_factors_unpivoted": Model(
         "intermediate", intermediate.unpivot_factors, ("stg_collisions",)
     ),
     "dim_intersections": Model("marts", marts.intersections, ("dim_street_segments",)),
-    "fct_crashes_enriched": Model("marts", marts.crash_facts, ("matched_crashes",)),
+    "fct_crashes_enriched": Model(
+        "marts",
+        marts.crash_facts,
+        ("matched_crashes",),
+        reads=(*_PLACED, "crash_date", "crash_time", *_CASUALTIES),
+    ),
     "fct_crash_factors": Model("marts", marts.crash_factors, ("stg_collisions",)),
     "rpt_dangerous_corridors": Model(
         "reports",
@@ -62,6 +77,7 @@ MODELS = {
         ("matched_crashes", "dim_street_segments"),
         order=("-total_severity_score", "segment_id", "factor_rank", "contributing_factor"),
         counts_only=cites_factor,
+        reads=("segment_id", *FACTOR_COLUMNS, *_CASUALTIES),
     ),
     "rpt_factor_contributions": Model(
         "reports",
@@ -69,6 +85,7 @@ MODELS = {
         ("matched_crashes", "dim_street_segments"),
         order=("attribute_name", "-rate_ratio", "attribute_value", "contributing_factor"),
         counts_only=cites_factor,
+        reads=(*reports.DESIGN, *FACTOR_COLUMNS, *_CASUALTIES),
     ),
 }
 PUBLISHED = tuple(name for name, model in MODELS.items() if model.layer != WORKING)
@@ -144,6 +161,31 @@ class Warehouse:
                 self._tables[name] = materialize(self.table(name))
                 self._materialized.add(name)
 
+    def match_once(self, *names: str) -> None:
+        """Let models that are about to be read share one street match.
+
+        Only the columns that one of them reads go through the match and are materialized.
+        """
+        models = {
+            name: MODELS[name]
+            for name in names
+            if MODELS[name].reads and not self._is_computed(name)
+        }
+        if not models or self._is_computed("matched_crashes"):
+            return
+        columns = dict.fromkeys(column for model in models.values() for column in model.reads)
+        matched = materialize(self._crashes_for(models.values()).select(*columns), "zstd")
+        for name, model in models.items():
+            inputs = (matched if n == "matched_crashes" else self.table(n) for n in model.inputs)
+            self._tables[name] = model.derive(*inputs)
+
+    def _crashes_for(self, models: Iterable[Model]) -> DataFrame:
+        """The matched crashes that count in any of the models."""
+        conditions = dict.fromkeys(model.counts_only for model in models)
+        if None in conditions:
+            return self.crashes
+        return self.crashes_where(reduce(or_, (condition() for condition in conditions)))
+
     @property
     def segments(self) -> DataFrame:
         """The driveable segments."""

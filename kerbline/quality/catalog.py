@@ -142,7 +142,8 @@ def describe_model(name: str, rows: DataFrame) -> DataFrame:
 def describe_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog every model column with its meaning, lineage, checks and number of nulls."""
     warehouse = Warehouse(spark, data_dir)
-    warehouse.compute_once("stg_street_segments", "matched_crashes")
+    warehouse.compute_once("stg_street_segments")
+    warehouse.match_once(*PUBLISHED)
     return reduce(DataFrame.union, [describe_model(n, warehouse.table(n)) for n in PUBLISHED])
 
 
