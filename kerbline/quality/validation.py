@@ -121,7 +121,8 @@ def check_mart_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_report_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both reports before they are published."""
     warehouse = Warehouse(spark, data_dir)
-    warehouse.compute_once("stg_street_segments", "matched_crashes")
+    warehouse.compute_once("stg_street_segments")
+    warehouse.match_once("rpt_dangerous_corridors", "rpt_factor_contributions")
     return _check_layer(warehouse, "reports")
 
 

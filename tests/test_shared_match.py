@@ -4,7 +4,7 @@ import pytest
 
 from kerbline.operators.lineage import materialize
 from kerbline.plans import warehouse
-from kerbline.quality import catalog
+from kerbline.quality import catalog, validation
 from tests.support import assert_as_defined, crash, line, segment, write_sources
 
 
@@ -42,3 +42,10 @@ def test_the_catalog_matches_no_columns_that_no_model_reads(spark, town, kept_ma
     (matched,) = kept_matches
     assert matched.count() == 2
     assert {"full_street_name", "borough", "distance_degrees"}.isdisjoint(matched.columns)
+
+
+def test_the_report_checks_match_only_what_the_reports_count(spark, town, kept_matches):
+    validation.check_report_models(spark, town)
+    (matched,) = kept_matches
+    assert [row.factor_1 for row in matched.collect()] == ["Speeding"]
+    assert {"crash_date", "lon", "lat", "full_street_name"}.isdisjoint(matched.columns)
