@@ -4,7 +4,8 @@ Each edge of a line is listed under every cell that comes within the radius of i
 under its own cell only. All candidates of a point therefore meet in one task, and picking among
 them needs no further shuffle: the points cross the network once. Cells with many points, or with
 many pairs of a point and an edge, are salted. The number of tasks grows with the input, so that the
-pairs that one task sorts or groups don't.
+pairs that one task sorts or groups don't. A large map travels in squares of cells and is listed by
+cell only where it arrives, so that few copies of an edge are buffered and shuffled.
 
 Points carry ``lon`` and ``lat``; all other columns of both sides are passed through.
 """
@@ -66,20 +67,40 @@ def _cell_size(radius: float) -> float:
     return max(2 * radius, MIN_CELL_DEGREES)
 
 
-def _point_cells(points: DataFrame, radius: float) -> DataFrame:
-    cell = geometry.grid_cell("lon", "lat", _cell_size(radius))
+def _point_cells(points: DataFrame, radius: float, size: float) -> DataFrame:
+    cell = geometry.grid_cell("lon", "lat", size)
     return points.withColumn("_cell", F.when(geometry.is_on_globe("lon", "lat", radius), cell))
 
 
-def _covering(low: str, high: str, reach: str, size: float) -> str:
-    """A generator of the grid columns, or rows, within ``reach`` of a range of coordinates."""
+def _covering(low: str, high: str, reach: str, size: float, square: str | None = None) -> str:
+    """A generator of the grid columns, or rows, within ``reach`` of a range of coordinates.
+
+    Given the column, or row, of a ``square``, it leaves out those of other squares.
+    """
     first, last = f"floor(({low} - {reach}) / {size}D)", f"floor(({high} + {reach}) / {size}D)"
-    return f"explode(sequence({first}, {last}))"
+    if square is None:
+        return f"explode(sequence({first}, {last}))"
+    first = f"greatest({first}, {square} * {CELLS_PER_SIDE})"
+    last = f"least({last}, ({square} + 1) * {CELLS_PER_SIDE} - 1)"
+    return f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))"
+
+
+def _column_and_row(cell: str) -> tuple[str, str]:
+    """SQL for the two parts of a cell's number, either of which may be negative."""
+    half = geometry.CELL_STRIDE // 2
+    row = f"(pmod({cell} + {half}, {geometry.CELL_STRIDE}) - {half})"
+    return f"(({cell} - {row}) div {geometry.CELL_STRIDE})", row
 
 
-def _edge_cells(edges: DataFrame, radius: float, size: float) -> DataFrame:
-    """Walk each edge column by column, so a long diagonal covers a strip and not its whole box."""
+def _edge_cells(
+    edges: DataFrame, radius: float, size: float, square: str | None = None
+) -> DataFrame:
+    """Walk each edge column by column, so a long diagonal covers a strip and not its whole box.
+
+    If ``square`` names a column, each walk stays inside the square of cells with that number.
+    """
     reach = f"{radius + _MARGIN}D"
+    across, up = _column_and_row(square) if square else (None, None)
 
     def lat_at(lon: str) -> str:
         return f"""CASE WHEN {lon} <= a_lon THEN a_lat
@@ -87,9 +108,9 @@ def _edge_cells(edges: DataFrame, radius: float, size: float) -> DataFrame:
                         ELSE a_lat + (b_lat - a_lat) * ({lon} - a_lon) / (b_lon - a_lon) END"""
 
     west, east = f"_column * {size}D - {reach}", f"(_column + 1) * {size}D + {reach}"
-    rows = _covering("least(_enters, _leaves)", "greatest(_enters, _leaves)", reach, size)
+    rows = _covering("least(_enters, _leaves)", "greatest(_enters, _leaves)", reach, size, up)
     return (
-        edges.selectExpr("*", f"{_covering('a_lon', 'b_lon', reach, size)} AS _column")
+        edges.selectExpr("*", f"{_covering('a_lon', 'b_lon', reach, size, across)} AS _column")
         .selectExpr("*", f"{lat_at(west)} AS _enters", f"{lat_at(east)} AS _leaves")
         .selectExpr("*", f"{rows} AS _row")
         .selectExpr(*edges.columns, _CELL_OF_COLUMN_AND_ROW)
@@ -98,23 +119,53 @@ def _edge_cells(edges: DataFrame, radius: float, size: float) -> DataFrame:
 
 def points_around(points: DataFrame, edges: DataFrame, radius: float) -> DataFrame:
     """The points in the cells that the edges reach: all within ``radius``, and some beyond."""
-    cells = KeySet(_edge_cells(edges, radius, _cell_size(radius)).select("_cell"))
-    return cells.rows_in(_point_cells(points, radius)).drop("_cell")
+    size = _cell_size(radius)
+    cells = KeySet(_edge_cells(edges, radius, size).select("_cell"))
+    return cells.rows_in(_point_cells(points, radius, size)).drop("_cell")
 
 
-def _deal_out(salted: DataFrame, tasks: int) -> DataFrame:
-    """Deal salted cells out to a fixed number of tasks.
+def _deal_out(salted: DataFrame, tasks: int, together: int) -> DataFrame:
+    """Deal salted cells out to a fixed number of tasks, in squares ``together`` cells wide.
 
     Adaptive execution would size the tasks by what they read, blind to the pairs made from it.
     Neighbouring cells stay together, so that the copies of an edge compress to little more than
     one. The salt names the task, and so the parts of a hot cell go to one task after another.
     """
     column, row = f"_cell div {geometry.CELL_STRIDE}", f"pmod(_cell, {geometry.CELL_STRIDE})"
-    square = f"hash({column} div {CELLS_PER_SIDE}, {row} div {CELLS_PER_SIDE})"
+    square = f"hash({column} div {together}, {row} div {together})"
     task = F.expr(f"int(pmod({square}, {tasks}) + {SALT})")
     return salted.withColumn(SALT, task).repartitionById(tasks, SALT)
 
 
+def _salted_cells(
+    points: DataFrame, edges: DataFrame, radius: float, point_keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the ``PAIR_PARTITION`` under which each point meets the edges in reach."""
+    point_bytes, edge_bytes = input_bytes(points), input_bytes(edges)
+    are_few = point_bytes < min(FEW_POINTS_BYTES, edge_bytes / 8)
+    if are_few:
+        # What is left of the map goes with the size of the batch.
+        edge_bytes = 8 * point_bytes
+    tasks = tasks_for(points.sparkSession, point_bytes + edge_bytes, TASK_INPUT_BYTES)
+    # Around few points, single cells keep less of the map than whole squares would.
+    width, size = CELLS_PER_SIDE if tasks and not are_few else 1, _cell_size(radius)
+    located = _point_cells(points, radius, width * size)
+    listed = _edge_cells(edges, radius, width * size)
+    if are_few:
+        listed = listed.join(F.broadcast(located.select("_cell").distinct()), "_cell", "left_semi")
+    located, listed = salt_both(
+        located, listed, ["_cell"], point_keys, weigh_other=True, tasks=tasks
+    )
+    if tasks:
+        together = CELLS_PER_SIDE // width
+        located, listed = _deal_out(located, tasks, together), _deal_out(listed, tasks, together)
+    if width > 1:
+        located = _point_cells(located, radius, size)
+        arrived = listed.withColumnRenamed("_cell", "_square")
+        listed = _edge_cells(arrived, radius, size, "_square").drop("_square")
+    return located, listed
+
+
 def edges_within(
     points: DataFrame,
     edges: DataFrame,
@@ -127,18 +178,7 @@ def edges_within(
     Adds ``DISTANCE`` and ``PAIR_PARTITION``. With ``keep_unmatched``, a point without such an edge
     has one row with nulls.
     """
-    located, listed = _point_cells(points, radius), _edge_cells(edges, radius, _cell_size(radius))
-    point_bytes, edge_bytes = input_bytes(points), input_bytes(edges)
-    if point_bytes < min(FEW_POINTS_BYTES, edge_bytes / 8):
-        listed = listed.join(F.broadcast(located.select("_cell").distinct()), "_cell", "left_semi")
-        # What is left of the map goes with the size of the batch.
-        edge_bytes = 8 * point_bytes
-    tasks = tasks_for(points.sparkSession, point_bytes + edge_bytes, TASK_INPUT_BYTES)
-    located, listed = salt_both(
-        located, listed, ["_cell"], point_keys, weigh_other=True, tasks=tasks
-    )
-    if tasks:
-        located, listed = _deal_out(located, tasks), _deal_out(listed, tasks)
+    located, listed = _salted_cells(points, edges, radius, point_keys)
     # Spark's size estimate ignores how often edges are repeated, so it must not broadcast them.
     listed = listed.withColumnsRenamed({"_cell": "_edge_cell", SALT: "_edge_salt"}).hint("merge")
     distance = geometry.distance_to_edge()

@@ -1,8 +1,11 @@
 """A larger city makes more tasks for the street match, not larger ones."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.functions.geometry import EDGE_COLUMNS, distance_to_edge
 from kerbline.models.intermediate import match_crashes
 from kerbline.operators import skew, spatial
 from kerbline.operators.lineage import input_bytes, materialize
@@ -71,3 +74,42 @@ def test_a_hot_site_is_spread_over_more_tasks_as_the_city_grows(
         return candidate_segments(crashes.withColumn("lon", lon), segments)
 
     assert_tasks_keep_their_size(with_hot_site, cities)
+
+
+def test_a_large_map_is_not_shuffled_once_per_cell(cities, monkeypatch):
+    sent, deal_out = [], spatial._deal_out
+
+    def counted(rows, *options):
+        sent.append(rows.count())
+        return deal_out(rows, *options)
+
+    monkeypatch.setattr(spatial, "_deal_out", counted)
+    crashes, segments = cities[0]
+    # Each of these streets reaches four cells in the middle of one square.
+    edges = segments.selectExpr(
+        "segment_id * 0.008D + 0.0038D AS a_lon",
+        "1.004D AS a_lat",
+        "a_lon + 0.0004D AS b_lon",
+        "a_lat AS b_lat",
+    )
+    spatial.edges_within(crashes, edges, 0.001, ["collision_id"])
+    assert sent == [10_000, 1000]
+
+
+@pytest.mark.parametrize("radius", [0.0003, 0.001, 0.0025])
+def test_travelling_in_squares_loses_and_repeats_no_pair(
+    spark, radius, salt_everything, monkeypatch
+):
+    monkeypatch.setattr(spatial, "tasks_for", lambda *sizes: 11)
+    draw = random.Random(5)
+
+    def scattered(count, *columns):
+        """On both sides of the equator and the meridian, and often on the border of a cell."""
+        rows = [(n, *(draw.randint(-40, 40) / 2e3 for _ in columns[1:])) for n in range(count)]
+        return spark.createDataFrame(rows, columns)
+
+    points = scattered(1500, "point", "lon", "lat")
+    edges = scattered(300, "edge", *EDGE_COLUMNS).where("a_lon <= b_lon")
+    found = spatial.edges_within(points, edges, radius, ["point"])
+    expected = points.crossJoin(F.broadcast(edges)).where(distance_to_edge() <= radius)
+    assert_same_rows(found.select("point", "edge"), expected.select("point", "edge"))
