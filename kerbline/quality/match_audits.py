@@ -170,11 +170,29 @@ def approx_match_distance_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return distance_percentiles(Warehouse(spark, data_dir).crashes)
 
 
+def _contenders(crashes: DataFrame, stratum: list[str], ticket: Column, size: int) -> DataFrame:
+    """A few crashes per stratum that include its ``size`` lowest tickets, with ``stratum_size``.
+
+    Tickets are counted in bands that double in width, and bands are taken until there are enough.
+    """
+    band = F.floor(F.log2(F.shiftright(ticket, 12) + 2**51 + 1)).alias("band")
+    lower = F.sum("tickets").over(Window.partitionBy(*stratum).orderBy("band")) - F.col("tickets")
+    strata = (
+        crashes.groupBy(*stratum, band)
+        .agg(F.count("*").alias("tickets"), F.max(ticket).alias("highest"))
+        .withColumn("cutoff", F.when(lower < size, F.col("highest")))
+        .groupBy(*stratum)
+        .agg(F.sum("tickets").alias("stratum_size"), F.max("cutoff").alias("cutoff"))
+    )
+    # Both stratum columns are decoded from short code lists, which bounds this table.
+    return crashes.join(F.broadcast(strata), stratum).where(ticket <= F.col("cutoff"))
+
+
 def stratified_sample(matched: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """``size`` crashes per borough and road class, weighted to stand for their whole stratum.
 
     The draw takes the lowest hashes of id and seed, so it does not depend on the order of rows.
-    Each task passes on only its own ``size`` lowest per stratum.
+    Only the few crashes that can be among the lowest are sorted, however large a stratum is.
     """
     stratum = ["borough", "roadway_type"]
     crashes = materialize(
@@ -182,13 +200,12 @@ def stratified_sample(matched: DataFrame, size: int = 100, seed: int = 0) -> Dat
             "collision_id", "segment_id", *stratum
         )
     )
-    # Both stratum columns are decoded from short code lists, which bounds this table.
-    sizes = F.broadcast(crashes.groupBy(*stratum).agg(F.count("*").alias("stratum_size")))
-    lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "collision_id"))
+    ticket = F.xxhash64(F.lit(seed), "collision_id")
+    lottery = Window.partitionBy(*stratum).orderBy(ticket)
     return (
-        crashes.withColumn("draw", F.row_number().over(lottery))
+        _contenders(crashes, stratum, ticket, size)
+        .withColumn("draw", F.row_number().over(lottery))
         .where(F.col("draw") <= size)
-        .join(sizes, stratum)
         .withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))
         .select(*crashes.columns, "stratum_size", "weight")
     )
