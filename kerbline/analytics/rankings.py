@@ -7,7 +7,7 @@ from kerbline.functions import geometry
 from kerbline.functions.crashes import harm_totals, is_harmful, severity
 from kerbline.functions.numbers import overall
 from kerbline.models.marts import road_totals
-from kerbline.operators.lineage import materialize
+from kerbline.operators.lineage import materialize, materialize_all
 from kerbline.operators.ordering import leaders, rank_by, running_totals
 from kerbline.operators.spatial import nearest_line, points_as_edges
 from kerbline.plans.warehouse import Warehouse
@@ -45,6 +45,8 @@ def per_mile(corridors: DataFrame, segments: DataFrame) -> DataFrame:
         "segment_id", "full_street_name", "crash_count", "total_severity_score"
     ).distinct()
     lengths = segments.select("segment_id", geometry.length_miles("geom").alias("length_miles"))
+    # Otherwise one task holds all sorts of the report and the join, and ordering runs them twice.
+    scores, lengths = materialize_all(scores, lengths)
     return (
         scores.join(lengths, "segment_id")
         .withColumn("crashes_per_mile", F.try_divide("crash_count", "length_miles"))
@@ -59,6 +61,7 @@ def corridors_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
     Totals favour long segments. Rates favour very short ones, so the length is shown too.
     """
     warehouse = Warehouse(spark, data_dir)
+    warehouse.compute_once("stg_street_segments")
     return per_mile(warehouse.table("rpt_dangerous_corridors"), warehouse.segments)
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.analytics.rankings import corridors_per_mile
 from kerbline.models.intermediate import match_crashes
 from kerbline.operators.lineage import materialize
 from kerbline.operators.spatial import edges_within, lines_along
@@ -79,3 +80,10 @@ def test_a_small_batch_shuffles_only_the_streets_around_it(spark, capsys):
     matched.explain()
     assert re.search("BroadcastHashJoin .*_cell.* LeftSemi", capsys.readouterr().out)
     assert matched.first().segment_id == 42
+
+
+def test_ordering_by_score_per_mile_does_not_rank_the_factors_again(spark, small_city, capsys):
+    corridors_per_mile(spark, small_city).explain()
+    plan = capsys.readouterr().out
+    assert "rangepartitioning" in plan
+    assert "Window" not in plan and "Aggregate" not in plan
