@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.crashes import FACTOR_COLUMNS
 from kerbline.incremental.baseline import Baseline
 from kerbline.incremental.feed_target import MatchingTarget
 from kerbline.incremental.keyed import ChangedKeys, negated, summed, write_keyed
@@ -39,8 +40,12 @@ class CorridorReport(MatchingTarget):
         score = F.col("total_severity_score").alias("previous_severity_score")
         return self.read().select("segment_id", score).distinct()
 
+    def _facts_with_factors(self, crashes: DataFrame) -> DataFrame:
+        """Match the crashes once, carrying only what the crash fact and the tallies read."""
+        return materialize(crash_facts(self._match(crashes), *FACTOR_COLUMNS))
+
     def _create(self, crashes: DataFrame) -> None:
-        matched = materialize(self._match(crashes))
+        matched = self._facts_with_factors(crashes)
         tallies = materialize(tally_factors(matched, "segment_id"))
         facts = {self.CRASHES: crash_facts(matched), self.FACTORS: crash_factors(crashes)}
         write_keyed(self.store, "collision_id", facts)
@@ -58,7 +63,7 @@ class CorridorReport(MatchingTarget):
         return tally_factors(crashes, "segment_id", factors=F.col("factors"))
 
     def _replacements(self, changed: ChangedKeys, crashes: DataFrame) -> list[Replacement]:
-        matched = materialize(self._match(crashes))
+        matched = self._facts_with_factors(crashes)
         taken_back = negated(self._stored_tallies(changed), _TALLY_KEYS)
         change = materialize(summed(taken_back, tally_factors(matched, "segment_id"), _TALLY_KEYS))
         affected = ChangedKeys(self.store, change, "segment_id")

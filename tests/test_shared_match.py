@@ -2,6 +2,7 @@
 
 import pytest
 
+from kerbline.incremental import corridors
 from kerbline.operators.lineage import materialize
 from kerbline.plans import warehouse
 from kerbline.quality import catalog, validation
@@ -26,6 +27,7 @@ def kept_matches(monkeypatch):
         return stored
 
     monkeypatch.setattr(warehouse, "materialize", keep)
+    monkeypatch.setattr(corridors, "materialize", keep)
     return kept
 
 
@@ -49,3 +51,10 @@ def test_the_report_checks_match_only_what_the_reports_count(spark, town, kept_m
     (matched,) = kept_matches
     assert [row.factor_1 for row in matched.collect()] == ["Speeding"]
     assert {"crash_date", "lon", "lat", "full_street_name"}.isdisjoint(matched.columns)
+
+
+def test_the_corridor_refresh_matches_only_the_columns_that_it_stores(spark, town, kept_matches):
+    assert corridors.refresh_dangerous_corridors(spark, town).first().total_severity_score == 1
+    (matched,) = kept_matches
+    assert matched.count() == 2
+    assert {"borough", "update_id", "distance_degrees"}.isdisjoint(matched.columns)
